@@ -58,16 +58,19 @@ def clean_records(
     columns: Sequence[str] | None = None,
     delay: timedelta = WATERMARK_DELAY,
     salts: int = 1,
+    clock: str | None = None,
 ) -> DataFrame:
     """One valid record per id and event time, with ``columns`` (by default all fields).
 
     Validation comes first, so that a corrupt copy cannot displace a good one. A stream also drops
     records that are ``delay`` or more behind the newest, and forgets keys once they are that old.
+    It goes by the event time, unless ``clock`` names another time on which copies agree.
     """
-    columns = columns or topic.schema.names
-    records = valid_records(messages, topic, [*topic.key, *columns, "msg_offset"])
-    timed = records.withWatermark(topic.time_field, duration_text(delay))
-    return drop_repeats(timed, topic.key, salts).select(*columns)
+    columns, clock = columns or topic.schema.names, clock or topic.time_field
+    key = list(dict.fromkeys([*topic.key, clock]))
+    records = valid_records(messages, topic, [*key, *columns, "msg_offset"])
+    timed = records.withWatermark(clock, duration_text(delay))
+    return drop_repeats(timed, key, salts).select(*columns)
 
 
 def drop_repeats(

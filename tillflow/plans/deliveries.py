@@ -66,6 +66,21 @@ def hourly_performance(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def hourly_trip_times(deliveries: DataFrame) -> DataFrame:
+    """Mean minutes and number of deliveries per delivery hour and speed, from whole records.
+
+    An archived delivery carries its own order, so there is no join and repeated ids do not mix.
+    """
+    return (
+        _timed(deliveries)
+        .groupBy(utc_hour("delivery_timestamp").alias("window_start"), "delivery_speed")
+        .agg(
+            F.avg(delivery_minutes()).alias("avg_delivery_minutes"),
+            F.count("*").alias("completed_deliveries"),
+        )
+    )
+
+
 def promise_breaches(deliveries: DataFrame) -> DataFrame:
     """Per location and speed: deliveries, those slower than promised, and the worst overrun."""
     overrun = delivery_minutes() - F.col("promised_minutes")
@@ -137,6 +152,11 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(PERFORMANCE_VIEW)
 
 
+def lake_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly delivery times per speed from the lake, each delivery against its own order."""
+    return hourly_trip_times(load(spark, data_dir, "lake_deliveries"))
+
+
 def order_delivery_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders paired with their deliveries, and the minutes that each took."""
     return pair_with_deliveries(*load_all(spark, data_dir, *_SERVING))

@@ -72,10 +72,11 @@ def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant skips the merge, which fails without input, if there are no sketches.
+    merged = sketches.groupBy(F.lit(True).alias("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total").alias("total"),
-    ).where(present("total"))
+    )
     candidates = F.expr(f"approx_top_k_estimate(sketch, {round(2 / share)})")
     return (
         merged.select("total", F.inline(candidates))

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillflow.schemas import TEXT, record
 from tillflow.storage.tables import Batch
@@ -109,14 +109,19 @@ class JdbcTable:
         clear_staging = f"DELETE FROM {self._staging}"
         self.store.execute(clear_staging)
         self._writer(rows, self._staging).mode("append").save()
+        incoming = {column.name: self._staged_value(column) for column in rows.schema}
         self.store.execute(
-            *self._drop_replaced(), self._insert(rows.schema), *self._note(batch), clear_staging
+            *self._drop_replaced(incoming), self._insert(incoming), *self._note(batch), clear_staging
         )
 
-    def _drop_replaced(self) -> list[str]:
+    def _staged_value(self, column: StructField) -> str:
+        value, text_type = f'incoming."{column.name}"', self.store.text_type
+        return f"CAST({value} AS {text_type})" if text_type and column.dataType == TEXT else value
+
+    def _drop_replaced(self, incoming: dict[str, str]) -> list[str]:
         if not self._key:
             return []
-        sides = [(f'{self.name}."{name}"', f'incoming."{name}"') for name in self._key]
+        sides = [(f'{self.name}."{name}"', incoming[name]) for name in self._key]
         equal = [f"{old} = {new}" for old, new in sides]
         both_null = [f"{old} IS NULL AND {new} IS NULL" for old, new in sides]
         others = [f"({same} OR {null})" for same, null in zip(equal[1:], both_null[1:])]
@@ -127,17 +132,12 @@ class JdbcTable:
             for first in (equal[0], both_null[0])
         ]
 
-    def _insert(self, schema: StructType) -> str:
-        text_type = self.store.text_type
-        names = [f'"{name}"' for name in schema.names]
-        values = [
-            f"CAST({name} AS {text_type})" if text_type and column.dataType == TEXT else name
-            for name, column in zip(names, schema)
-        ]
+    def _insert(self, incoming: dict[str, str]) -> str:
+        names = ", ".join(f'"{name}"' for name in incoming)
         # DISTINCT removes what a task wrote twice because its executor was lost after the write.
         return (
-            f"INSERT INTO {self.name} ({', '.join(names)})"
-            f" SELECT DISTINCT {', '.join(values)} FROM {self._staging}"
+            f"INSERT INTO {self.name} ({names})"
+            f" SELECT DISTINCT {', '.join(incoming.values())} FROM {self._staging} incoming"
         )
 
     def _note(self, batch: Batch | None) -> list[str]:

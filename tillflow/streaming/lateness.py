@@ -1,5 +1,6 @@
-"""What the watermark lets through as carts arrive, and how to get back what it dropped."""
+"""What the watermark lets through as records arrive, and how to get back what it dropped."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from tillflow.operators.cleaning import WATERMARK_DELAY, valid_records
 from tillflow.operators.joins import missing_from
 from tillflow.operators.timeline import batch_watermarks
 from tillflow.sources.datasets import load_messages
-from tillflow.sources.topics import CARTS
+from tillflow.sources.topics import CARTS, DELIVERIES
 from tillflow.storage.scratch import materialize, materialize_lookup
 from tillflow.storage.tables import FolderStore
+from tillflow.streaming.ingest import RAW_DELIVERIES, start_raw_deliveries
 from tillflow.streaming.replay import arrival_hour, replay_by_hour
 from tillflow.streaming.runtime import Runtime
 
@@ -70,3 +72,16 @@ def late_cart_backfill(
     table = FolderStore.in_work_dir(spark, work_dir).table(RECOVERED_CARTS).create(lost.schema)
     table.write(missing_from(lost, table.read(), CARTS.key))
     return table.read()
+
+
+def deliveries_on_order_clock(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """``raw_deliveries`` after an hour-by-hour replay whose watermark follows the order's time.
+
+    Deliveries are dated up to a week ahead, so a watermark on their own time drops most of them.
+    """
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = replace(runtime, clocks={DELIVERIES.name: "order_timestamp"})
+    replay_by_hour(runtime, [DELIVERIES], start_raw_deliveries)
+    return runtime.read(RAW_DELIVERIES)

@@ -1,18 +1,28 @@
 """What each batch did with its messages."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+from uuid import UUID
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
-from pyspark.sql.streaming.listener import QueryProgressEvent
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+)
 from pyspark.sql.types import LongType
 
-from tillflow.operators.cleaning import clean_records, decode, is_valid
+from tillflow.operators.cleaning import decode, is_valid
 from tillflow.operators.timeline import time_bounds, watermark_after
 from tillflow.schemas import TEXT, TIME, record
 from tillflow.sources.topics import TOPICS, Topic
 from tillflow.storage.tables import Batch, Table
 from tillflow.streaming.replay import arrival_hour, replay_by_hour
-from tillflow.streaming.runtime import Runtime
+from tillflow.streaming.runtime import Runtime, start_all
 
 BATCH_METRICS = "batch_metrics"
 STREAM_PROGRESS = "stream_progress"
@@ -39,26 +49,25 @@ def start_batch_metrics(runtime: Runtime) -> list[StreamingQuery]:
 
     The rows are counted from the data. Spark's own counters run high when tasks are repeated.
     """
-    return [_start_topic_metrics(runtime, topic) for topic in TOPICS]
+    return start_all(runtime, (partial(_start_topic_metrics, topic=topic) for topic in TOPICS))
 
 
 def _start_topic_metrics(runtime: Runtime, topic: Topic) -> StreamingQuery:
     # A batch holds a row for every message that came in, and another for each that got through.
-    messages, delay = runtime.messages(topic), runtime.watermark_delay
-    received = decode(messages, topic, [topic.time_field, "cart_total"]).select(
+    messages, clock = runtime.messages(topic), runtime.clock(topic)
+    received = decode(messages, topic, [clock, "cart_total"]).select(
         "arrived_at",
         is_valid(topic).alias("valid"),
-        F.when(is_valid(topic), F.col(topic.time_field)).alias("event_time"),
+        F.when(is_valid(topic), F.col(clock)).alias("event_time"),
     )
-    passed = clean_records(messages, topic, topic.key, delay, runtime.sizing.salts)
-    marks = passed.select(F.lit(True).alias("passed"))
-    both = received.unionByName(marks, allowMissingColumns=True)
+    passed = runtime.clean(messages, topic, topic.key).select(F.lit(True).alias("passed"))
+    both = received.unionByName(passed, allowMissingColumns=True)
     table = runtime.folder_store.table(BATCH_METRICS).create(_METRICS_SCHEMA)
 
     def count(rows: DataFrame, batch: Batch) -> DataFrame:
         earlier = table.read().where(F.col("writer") == batch.writer)
         _, newest_event = time_bounds(earlier, "newest_event")
-        watermark = watermark_after(newest_event, delay)
+        watermark = watermark_after(newest_event, runtime.watermark_delay)
         counts = rows.agg(
             F.lit(topic.name).alias("topic"),
             F.lit(batch.writer).alias("writer"),
@@ -85,11 +94,28 @@ def stream_progress_metrics(
     return runtime.folder_store.table(BATCH_METRICS).read().drop("writer", "newest_event")
 
 
-class ProgressRecorder(StreamingQueryListener):
-    """Appends what Spark reports about every batch of every stream to a table, for operators."""
+@contextmanager
+def recording_progress(table: Table) -> Iterator[None]:
+    """During a block, append what Spark reports about every batch of every stream to ``table``."""
+    recorder = _ProgressRecorder(table.create(_PROGRESS_SCHEMA))
+    table.spark.streams.addListener(recorder)
+    try:
+        yield
+    finally:
+        recorder.await_last_reports()
+        table.spark.streams.removeListener(recorder)
 
+
+class _ProgressRecorder(StreamingQueryListener):
     def __init__(self, table: Table):
-        self.table = table.create(_PROGRESS_SCHEMA)
+        self.table = table
+        self._running: set[UUID] = set()
+        self._changed = threading.Condition()
+
+    def await_last_reports(self, seconds: float = 60) -> None:
+        """Reports come in order and a stream's end comes last, so wait for the ends."""
+        with self._changed:
+            self._changed.wait_for(lambda: not self._running, seconds)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress, operators = event.progress, event.progress.stateOperators
@@ -106,8 +132,11 @@ class ProgressRecorder(StreamingQueryListener):
         row = (F.lit(values[c.name]).cast(c.dataType).alias(c.name) for c in _PROGRESS_SCHEMA)
         self.table.write(self.table.spark.range(1, numPartitions=1).select(*row))
 
-    def onQueryStarted(self, event: object) -> None:
-        """Starts are not recorded."""
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        with self._changed:
+            self._running.add(event.runId)
 
-    def onQueryTerminated(self, event: object) -> None:
-        """Failures reach whoever awaits the stream."""
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        with self._changed:
+            self._running.discard(event.runId)
+            self._changed.notify_all()

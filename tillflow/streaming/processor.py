@@ -1,6 +1,5 @@
 """The stream processor: three topics into five serving tables, two views and two lake folders."""
 
-from contextlib import ExitStack
 from functools import reduce
 from importlib import resources
 
@@ -13,7 +12,7 @@ from tillflow.plans.deliveries import PERFORMANCE_VIEW, hourly_performance
 from tillflow.sources.datasets import load
 from tillflow.storage.jdbc import JdbcStore
 from tillflow.streaming import ingest, revenue
-from tillflow.streaming.runtime import Runtime, await_all
+from tillflow.streaming.runtime import Runtime, await_all, start_all, stop_all
 
 STREAMS = (
     ingest.start_raw_carts,
@@ -35,15 +34,14 @@ TABLES = (
 
 def start_processor(runtime: Runtime) -> list[StreamingQuery]:
     """Set up the serving store and start the seven core streams, each with its own checkpoint."""
-    with ExitStack() as on_failure:
-        queries = []
-        for start in STREAMS:
-            queries.append(start(runtime))
-            on_failure.callback(queries[-1].stop)
-        store = runtime.serving
-        if isinstance(store, JdbcStore) and store.url.startswith("jdbc:postgresql:"):
+    queries = start_all(runtime, STREAMS)
+    store = runtime.serving
+    if isinstance(store, JdbcStore) and store.url.startswith("jdbc:postgresql:"):
+        try:
             store.execute(*postgres_setup())
-        on_failure.pop_all()
+        except BaseException:
+            stop_all(queries)
+            raise
     return queries
 
 

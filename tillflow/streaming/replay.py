@@ -1,20 +1,17 @@
 """Replay of archived topics hour by hour, to see what a stream does as time passes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from itertools import zip_longest
 
 from pyspark.sql import Column
-from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.times import HOUR, period_number, utc_hour
 from tillflow.sources.bus import FolderBus
 from tillflow.sources.datasets import load_messages
 from tillflow.sources.topics import Topic
 from tillflow.storage.files import Location, unique_name
-from tillflow.streaming.runtime import Pace, Runtime
-
-Starter = Callable[[Runtime], StreamingQuery | list[StreamingQuery]]
+from tillflow.streaming.runtime import Pace, Runtime, Starter, start_all, stop_all
 
 
 def arrival_hour() -> Column:
@@ -37,8 +34,7 @@ def replay_by_hour(runtime: Runtime, topics: Sequence[Topic], start: Starter) ->
         hours = pending_hours(runtime, topic)
         schedules.append([(files, target / str(hour)) for hour, files in hours])
 
-    started = start(replace(runtime, bus=inbox, pace=Pace.EAGER))
-    queries = started if isinstance(started, list) else [started]
+    queries = start_all(replace(runtime, bus=inbox, pace=Pace.EAGER), [start])
     try:
         # The first step moves nothing: it finishes an hour that an interrupted run left behind.
         for moves in [(), *zip_longest(*schedules)]:
@@ -47,8 +43,7 @@ def replay_by_hour(runtime: Runtime, topics: Sequence[Topic], start: Starter) ->
             for query in queries:
                 query.processAllAvailable()
     finally:
-        for query in queries:
-            query.stop()
+        stop_all(queries)
 
 
 def pending_hours(runtime: Runtime, topic: Topic) -> list[tuple[int, Location]]:

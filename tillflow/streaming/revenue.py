@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.functions.times import duration_text
 from tillflow.operators.revenue import (
     CATEGORY_FIELDS,
     CATEGORY_KEY,
@@ -12,6 +13,7 @@ from tillflow.operators.revenue import (
     revenue_by_category,
     revenue_by_location,
 )
+from tillflow.sources.datasets import load_stream
 from tillflow.sources.topics import ORDERS
 from tillflow.storage.tables import Batch
 from tillflow.streaming.replay import arrival_hour, replay_by_hour
@@ -22,6 +24,7 @@ CATEGORY_WINDOWS = "revenue_category_windows"
 LOCATION_CHANGELOG = "revenue_changelog"
 FINAL_LOCATION_WINDOWS = "revenue_final_windows"
 DATED_CATEGORY_WINDOWS = "revenue_category_dated_windows"
+LAKE_FED_WINDOWS = "revenue_lake_fed_windows"
 
 _EVERY = "30 seconds"
 
@@ -60,6 +63,26 @@ def start_revenue_changelog(runtime: Runtime) -> StreamingQuery:
     return runtime.write(LOCATION_CHANGELOG, totals, log, _EVERY, "update", prepare=numbered)
 
 
+def latest_versions(changelog: DataFrame) -> DataFrame:
+    """Each window of the changelog with the totals of its last batch, and how many it had."""
+    windows = changelog.groupBy(*LOCATION_KEY).agg(
+        F.max_by(F.struct("total_revenue", "total_orders"), "batch_id").alias("latest"),
+        F.count("*").alias("versions"),
+    )
+    return windows.select(*LOCATION_KEY, "latest.*", "versions")
+
+
+def start_lake_revenue(runtime: Runtime) -> StreamingQuery:
+    """Keep the location windows current from the lake's new files instead of from the topic.
+
+    The lake's orders are clean and columnar, so this decodes nothing, remembers no order and reads
+    four columns. It trails the topic by the lake's trigger interval.
+    """
+    orders = load_stream(runtime.spark, runtime.data_dir, "lake_orders").select(*LOCATION_FIELDS)
+    timed = orders.withWatermark("order_timestamp", duration_text(runtime.watermark_delay))
+    return runtime.serve(LAKE_FED_WINDOWS, revenue_by_location(timed), _EVERY, key=LOCATION_KEY)
+
+
 def start_final_revenue(runtime: Runtime) -> StreamingQuery:
     """Append each location window once, when the watermark shows that it cannot change."""
     totals = revenue_by_location(runtime.records(ORDERS, LOCATION_FIELDS))
@@ -110,3 +133,21 @@ def revenue_windows_finalized(
     runtime = Runtime.over_archive(spark, data_dir, work_dir)
     replay_by_hour(runtime, [ORDERS], start_final_revenue)
     return runtime.read(FINAL_LOCATION_WINDOWS)
+
+
+def revenue_changelog_latest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The current totals that a reader gets from the changelog of an hour-by-hour replay."""
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    replay_by_hour(runtime, [ORDERS], start_revenue_changelog)
+    return latest_versions(runtime.read(LOCATION_CHANGELOG))
+
+
+def stream_revenue_from_lake(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Revenue per minute and location, updated from the lake files added since the last run."""
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, also_streams=["lake_orders"])
+    await_all(start_lake_revenue(runtime))
+    return runtime.read(LAKE_FED_WINDOWS)

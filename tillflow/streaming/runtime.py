@@ -2,7 +2,7 @@
 
 import json
 import zlib
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 from enum import Enum
@@ -67,6 +67,8 @@ class Runtime:
     pace: Pace = Pace.LIVE
     sizing: StateSizing = StateSizing()
     watermark_delay: timedelta = WATERMARK_DELAY
+    clocks: Mapping[str, str] = field(default_factory=dict)
+    """By topic name, the field that its watermark follows, where that is not its event time."""
     intervals: Mapping[str, str] = field(default_factory=dict)
     """Trigger intervals by stream name, where they differ from the stream's default."""
 
@@ -114,8 +116,19 @@ class Runtime:
         self, topic: Topic, columns: Sequence[str] | None = None, until_end: bool = False
     ) -> DataFrame:
         """The topic's valid, timely and new records, as a stream with a watermark."""
-        messages = self.messages(topic, until_end)
-        return clean_records(messages, topic, columns, self.watermark_delay, self.sizing.salts)
+        return self.clean(self.messages(topic, until_end), topic, columns)
+
+    def clean(
+        self, messages: DataFrame, topic: Topic, columns: Sequence[str] | None = None
+    ) -> DataFrame:
+        """``messages`` cleaned with this runtime's watermark and sizing."""
+        return clean_records(
+            messages, topic, columns, self.watermark_delay, self.sizing.salts, self.clock(topic)
+        )
+
+    def clock(self, topic: Topic) -> str:
+        """The field that the topic's watermark follows."""
+        return self.clocks.get(topic.name, topic.time_field)
 
     def end_input(self) -> None:
         """Declare that nothing follows the next batch, so that open sessions and waits close."""
@@ -216,6 +229,27 @@ class Runtime:
         return folder
 
 
+Starter = Callable[[Runtime], StreamingQuery | list[StreamingQuery]]
+
+
+def start_all(runtime: Runtime, starters: Iterable[Starter]) -> list[StreamingQuery]:
+    """Start several streams. If one cannot start, none is left running."""
+    queries: list[StreamingQuery] = []
+    try:
+        for start in starters:
+            started = start(runtime)
+            queries += started if isinstance(started, list) else [started]
+    except BaseException:
+        stop_all(queries)
+        raise
+    return queries
+
+
+def stop_all(queries: Iterable[StreamingQuery]) -> None:
+    for query in queries:
+        query.stop()
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     waiting = list(queries)
@@ -223,5 +257,4 @@ def await_all(*queries: StreamingQuery) -> None:
         while waiting:
             waiting = [query for query in waiting if not query.awaitTermination(0.2)]
     finally:
-        for query in waiting:
-            query.stop()
+        stop_all(waiting)
