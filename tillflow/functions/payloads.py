@@ -1,6 +1,6 @@
 """Reading and writing the JSON text of payloads, without leaving the JVM."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,10 @@ from tillflow.schemas import TEXT, TIME, record
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
 _WIRE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
-_JSON_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
+_WHITE_SPACE = " \t\r\n"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# With such escapes a field's name can be spelled in more than one way.
+_ESCAPED_LETTER = r"\\u00[3-7]"
 # A line that reads like a JSON value other than a string.
 _NOT_A_STRING = r'(?m)\n(?:[\[{"]|(?:true|false|[-+.\deE]++)$)'
 
@@ -22,20 +25,18 @@ def with_parsed(frame: DataFrame, name: str, text: Column, data_type: DataType)
     The column is null unless the text is exactly one whole JSON value of the right kind.
     ``from_json`` alone accepts trailing junk and salvages parts of broken text, so the text is
     parsed inside an envelope whose last field is only reached if everything before it is sound.
-
-    Parsing happens inside one-row generators. Filters cannot be pushed below a generator, which
-    keeps Spark from parsing the text again for every filter on the result.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"_body":['), text, F.lit('],"_whole":true}')),
         record(_body=ArrayType(data_type), _whole=BooleanType()),
         _STRICT_JSON,
     )
-    parsed = frame.select("*", F.inline(F.array(envelope))).withColumn(
-        "_value", F.expr("if(_whole and size(_body) = 1, get(_body, 0), null)")
+    body = F.col("_envelope._body")
+    only_value = F.when(F.col("_envelope._whole") & (F.size(body) == 1), F.get(body, 0))
+    parsed = frame.withColumn("_envelope", envelope).select(
+        *frame.columns, _computed_once(only_value).alias(name)
     )
-    exact = _without_coercion("_value", text, data_type)
-    return parsed.select(*frame.columns, F.explode(F.array(exact)).alias(name))
+    return _without_coercion(parsed, name, text, data_type)
 
 
 def to_payload(fields: Column) -> Column:
@@ -43,15 +44,39 @@ def to_payload(fields: Column) -> Column:
     return F.to_json(fields, _WIRE_FORMAT)
 
 
-def set_fields(payload: Column, **fields: Column) -> Column:
-    """A readable ``payload`` with the scalar top-level ``fields`` added or replaced.
+def with_fields_set(frame: DataFrame, name: str, payload: Column, **fields: Column) -> DataFrame:
+    """Add column ``name``: a readable ``payload`` with scalar top-level ``fields`` set.
 
     All other fields pass through with their JSON type, also unknown and ill-typed ones.
+
+    Old values of the fields are usually absent or lie after the last nested value, where they can
+    be cut out of the text. Only payloads that may still hold one are taken apart.
     """
-    # In a map of texts the string "1" looks like the number 1. A second map, of the payload with
+    quoted_name = f'"(?:{"|".join(fields)})"'
+    in_flat_tail = rf",\s*+{quoted_name}\s*+:\s*+{_JSON_STRING}(?=[^\[\]{{}}]*+\}}\s*+\z)"
+    cut = F.col(name)
+    kept = F.when(cut.rlike(f"{quoted_name}|{_ESCAPED_LETTER}"), _members_except(cut, fields))
+    kept = kept.otherwise(_members(cut))
+    added = _members(to_payload(F.struct(*(value.alias(key) for key, value in fields.items()))))
+    return (
+        frame.withColumn(name, F.regexp_replace(payload, in_flat_tail, ""))
+        .withColumn(name, F.concat_ws(",", F.array_remove(F.array(kept, added), "")))
+        .withColumn(name, F.concat(F.lit("{"), name, F.lit("}")))
+    )
+
+
+def _members(json_object: Column) -> Column:
+    """The text between an object's outer braces."""
+    braced = F.btrim(json_object, F.lit(_WHITE_SPACE)).cast("binary")
+    inside = F.substring(braced, 2, F.length(braced) - 2).cast("string")
+    return F.btrim(inside, F.lit(_WHITE_SPACE))
+
+
+def _members_except(json_object: Column, names: Iterable[str]) -> Column:
+    # In a map of texts the string "1" looks like the number 1. A second map, of the object with
     # every string emptied, tells them apart: only strings are empty there.
-    entries = F.map_entries(F.from_json(payload, "map<string,string>", _STRICT_JSON))
-    emptied = F.regexp_replace(payload, _JSON_STRING, '""')
+    entries = F.map_entries(F.from_json(json_object, "map<string,string>", _STRICT_JSON))
+    emptied = F.regexp_replace(json_object, _JSON_STRING, '""')
     outlines = F.map_values(F.from_json(emptied, "map<string,string>", _STRICT_JSON))
 
     def member(entry: Column, outline: Column) -> Column:
@@ -59,26 +84,32 @@ def set_fields(payload: Column, **fields: Column) -> Column:
             F.when(outline == "", _quoted(entry["value"])), entry["value"], F.lit("null")
         )
         text = F.concat(_quoted(entry["key"]), F.lit(":"), value)
-        return F.when(~entry["key"].isin(*fields), text)
+        return F.when(~entry["key"].isin(*names), text)
 
-    new_fields = F.struct(*(value.alias(name) for name, value in fields.items()))
-    added = F.nullif(F.btrim(to_payload(new_fields), F.lit("{}")), F.lit(""))
-    members = F.concat_ws(",", F.zip_with(entries, outlines, member), added)
-    return F.concat(F.lit("{"), members, F.lit("}"))
+    return F.concat_ws(",", F.zip_with(entries, outlines, member))
 
 
 def _quoted(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def _without_coercion(parsed: str, text: Column, data_type: DataType) -> Column:
-    """Column ``parsed``, with null wherever Spark made a value out of the wrong JSON type.
+def _computed_once(value: Column) -> Column:
+    """``value`` as a generator of one row.
+
+    Spark pushes a filter below a projection by computing the filtered value a second time. It
+    cannot do that with a generator.
+    """
+    return F.explode(F.array(value))
+
+
+def _without_coercion(frame: DataFrame, name: str, text: Column, data_type: DataType) -> DataFrame:
+    """``frame`` with null in column ``name`` wherever Spark converted the wrong JSON type.
 
     Spark reads any value as text, and takes a number or a bare year for a time. The few records
     whose values could have come about that way are parsed again with the offending fields renamed,
-    so that they count as missing. Doing so for every record would nearly double the cost.
+    so that they count as missing. Doing so for every record would more than double the cost.
     """
-    leaves = dict(_leaves(parsed, data_type))
+    leaves = dict(_leaves(name, data_type))
     signs, offenders = [], []
     if texts := [path for path, kind in leaves.items() if kind == TEXT]:
         signs.append(rf"concat_ws('\n', '', {', '.join(texts)}) rlike r'{_NOT_A_STRING}'")
@@ -87,10 +118,15 @@ def _without_coercion(parsed: str, text: Column, data_type: DataType) -> Column:
         signs.extend(f"unix_micros({path}) % 1000000 = 0" for path in times)
         offenders.append(_named_unless(times, r'"\d{4}-\d\d-\d\d'))
     if not signs:
-        return F.col(parsed)
+        return frame
     renamed = F.regexp_replace(text, f'"(?={"|".join(offenders)})', '"~')
     parsed_again = F.from_json(renamed, data_type, _STRICT_JSON)
-    return F.when(F.expr(" or ".join(signs)), parsed_again).otherwise(F.col(parsed))
+    return (
+        frame.withColumn("_suspect", F.expr(" or ".join(signs)))
+        .withColumn(name, F.when(F.col("_suspect"), parsed_again).otherwise(F.col(name)))
+        .withColumn(name, _computed_once(F.col(name)))
+        .drop("_suspect")
+    )
 
 
 def _named_unless(paths: list[str], right_start: str) -> str:

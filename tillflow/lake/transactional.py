@@ -45,7 +45,7 @@ def transactional_lake_commits(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the archived orders into the lake while it is compacted; return its last version."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
     appending = start_transactional_lake(runtime)
     try:
         orders_table(runtime).compact()

@@ -1,14 +1,16 @@
 """From messages to records: decode, validate, drop repeats. Works on streams and on batches."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.payloads import with_parsed
 from tillflow.functions.times import duration_text
-from tillflow.schemas import pick
+from tillflow.schemas import pick, top_level
 from tillflow.sources.topics import Topic
 
 WATERMARK_DELAY = timedelta(minutes=5)
@@ -46,10 +48,10 @@ def rejection_reason(topic: Topic) -> Column:
 
 
 def valid_records(messages: DataFrame, topic: Topic, columns: Sequence[str]) -> DataFrame:
-    """The valid records' ``columns``, which may be record fields or message columns."""
-    fields = [name for name in columns if name in topic.schema.names]
+    """The valid records' ``columns``: record fields, fields of their items, or message columns."""
+    fields = [path for path in columns if path not in messages.columns]
     decoded = decode(messages, topic, [*fields, "cart_total"] if topic.checks_total else fields)
-    return decoded.where(is_valid(topic)).select(*dict.fromkeys(columns))
+    return decoded.where(is_valid(topic)).select(*top_level(columns))
 
 
 def clean_records(
@@ -57,43 +59,44 @@ def clean_records(
     topic: Topic,
     columns: Sequence[str] | None = None,
     delay: timedelta = WATERMARK_DELAY,
-    salts: int = 1,
     clock: str | None = None,
+    large_batches: bool = False,
 ) -> DataFrame:
-    """One valid record per id and event time, with ``columns`` (by default all fields).
+    """One valid record per id and event time, nulls counting as equal, with ``columns``.
 
     Validation comes first, so that a corrupt copy cannot displace a good one. A stream also drops
     records that are ``delay`` or more behind the newest, and forgets keys once they are that old.
     It goes by the event time, unless ``clock`` names another time on which copies agree.
     """
     columns, clock = columns or topic.schema.names, clock or topic.time_field
-    key = list(dict.fromkeys([*topic.key, clock]))
-    records = valid_records(messages, topic, [*key, *columns, "msg_offset"])
-    timed = records.withWatermark(clock, duration_text(delay))
-    return drop_repeats(timed, key, salts).select(*columns)
+    key = top_level([*topic.key, clock])
+    records = valid_records(messages, topic, [*key, *columns])
+    if large_batches:
+        records = thin_out(records, key, clock)
+    unique = records.withWatermark(clock, duration_text(delay)).dropDuplicates(key)
+    return unique.select(*top_level(columns))
 
 
-def drop_repeats(
-    records: DataFrame, key: Sequence[str], salts: int = 1, within_watermark: bool = False
-) -> DataFrame:
-    """One row per ``key``, nulls counting as equal.
-
-    A batch drops copies before its shuffle, but a stream sends all copies of a key to one task.
-    With several ``salts``, a first pass thins each key out on that many tasks, chosen by the
-    column ``msg_offset``, so that at most ``salts`` copies meet in the second.
+def thin_out(records: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+    """Keep one row per ``key`` within each Arrow batch, without a shuffle or state.
 
-    ``within_watermark`` is for keys without the event time: the stream remembers each for at least
-    the watermark's delay.
+    A stream sends all copies of a key to one task before it drops any. After this step a key that
+    floods a topic brings that task one row in every ten thousand. The row with the newest ``time``
+    stays, so neither the watermark nor the set of keys that are on time changes.
     """
-    if not records.isStreaming:
-        return records.dropDuplicates(list(key))
-    once = DataFrame.dropDuplicatesWithinWatermark if within_watermark else DataFrame.dropDuplicates
-    if salts > 1:
-        salted = records.withColumn("_salt", F.pmod(F.xxhash64("msg_offset"), F.lit(salts)))
-        records = once(salted, [*key, "_salt"]).drop("_salt")
-    return once(records, list(key))
+
+    def newest_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            newest_first = pc.array_sort_indices(batch[time], order="descending")
+            keys = pa.table(batch.select(key)).take(newest_first).append_column("row", newest_first)
+            kept = keys.group_by(key, use_threads=False).aggregate([("row", "first")])
+            yield batch.take(kept["row_first"].combine_chunks())
+
+    return records.mapInArrow(newest_of_each, records.schema)
 
 
 def flatten_items(records: DataFrame) -> DataFrame:
     """``records`` with their item list, if they have one, as the JSON text of serving tables."""
-    return records.withColumn("items", F.to_json("items")) if "items" in records.columns else records
+    if "items" not in records.columns:
+        return records
+    return records.withColumn("items", F.to_json("items"))

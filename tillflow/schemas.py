@@ -1,5 +1,7 @@
 """Schemas of the shop's records and stored tables. Every field may be null."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -24,9 +26,23 @@ def record(base: StructType | None = None, /, **fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
-def pick(schema: StructType, *names: str) -> StructType:
-    """The named fields of ``schema``, once each, in the order given."""
-    return StructType([schema[name] for name in dict.fromkeys(names)])
+def pick(schema: StructType, *paths: str) -> StructType:
+    """The named fields of ``schema``, once each, in the order given.
+
+    Paths such as ``items.quantity`` narrow a list's elements to those fields.
+    """
+    fields = {}
+    for name in top_level(paths):
+        fields[name] = schema[name].dataType
+        if name not in paths:
+            inner = (path.partition(".")[2] for path in paths if path.startswith(f"{name}."))
+            fields[name] = ArrayType(pick(fields[name].elementType, *inner))
+    return record(**fields)
+
+
+def top_level(paths: Iterable[str]) -> list[str]:
+    """The columns that ``paths`` lie in, once each."""
+    return list(dict.fromkeys(path.partition(".")[0] for path in paths))
 
 
 # The JSON records that producers send. An order extends its cart, a delivery its order.

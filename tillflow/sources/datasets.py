@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.sources.topics import TOPICS, Topic
-from tillflow.storage.files import Location
+from tillflow.storage.files import Location, Usage
 from tillflow.storage.scratch import broadcast_if_small
 
 SCHEMAS = {
@@ -33,6 +33,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_usage(spark: SparkSession, data_dir: str, name: str) -> Usage:
+    return Location(spark, table_path(data_dir, name)).usage()
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table, with its declared schema. Columns that older files lack are null."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
@@ -70,7 +74,7 @@ def spread_for_decoding(messages: DataFrame, data_dir: str, topic: Topic) -> Dat
     """
     spark = messages.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    usage = Location(spark, table_path(data_dir, topic.archive)).usage()
+    usage = table_usage(spark, data_dir, topic.archive)
     tasks = min(cores, usage.bytes // _LEAST_TASK_BYTES)
     if tasks <= 2 * usage.files or usage.bytes >= cores * _FULL_TASK_BYTES:
         return messages

@@ -88,7 +88,7 @@ def start_sliding_top_items(
 
 def conversions_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fill the dashboard's source table from the archived orders, one row per sold line."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
     await_all(start_conversions(runtime))
     return runtime.read(CONVERSIONS)
 
@@ -97,7 +97,7 @@ def stream_sliding_sales_kpis(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The dashboard's cards for every 15-minute window, streamed from the archived orders."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
     await_all(start_sliding_kpis(runtime))
     return runtime.read(SLIDING_KPIS)
 
@@ -106,7 +106,7 @@ def stream_sliding_top_items(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The five best-selling items of every 15-minute window, streamed from the archived orders."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
     await_all(start_sliding_top_items(runtime))
     return runtime.read(SLIDING_TOP_ITEMS)
 

@@ -93,13 +93,13 @@ def order_velocity_alerts(
     min_orders: int = BURST_ORDERS,
 ) -> DataFrame:
     """The shoppers of the archived order stream who place five or more orders in ten minutes."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
     await_all(start_velocity_alerts(runtime, span, min_orders))
     return runtime.read(VELOCITY_ALERTS)
 
 
 def fraud_detection(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """A fraud score from 0 to 1, with its reasons, for each valid archived cart and order."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS, ORDERS])
     await_all(start_fraud_scores(runtime))
     return runtime.read(FRAUD_SCORES)

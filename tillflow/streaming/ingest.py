@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow import schemas
 from tillflow.functions.nulls import present
 from tillflow.functions.times import duration_text
-from tillflow.operators.cleaning import drop_repeats, flatten_items, valid_records
+from tillflow.operators.cleaning import flatten_items, valid_records
 from tillflow.sources.datasets import load, table_path
 from tillflow.sources.topics import CARTS, DELIVERIES, ORDERS, Topic
 from tillflow.streaming.runtime import Runtime, await_all
@@ -68,14 +68,16 @@ def start_unique_orders(runtime: Runtime) -> StreamingQuery:
     An id is remembered for at least the watermark's delay. Orders without a time are dated by their
     arrival for that purpose.
     """
-    columns = [*_UNIQUE_ORDER_COLUMNS, "arrived_at", "msg_offset"]
     orders = (
-        valid_records(runtime.messages(ORDERS), ORDERS, columns)
+        valid_records(runtime.messages(ORDERS), ORDERS, [*_UNIQUE_ORDER_COLUMNS, "arrived_at"])
         .where(present("order_id"))
         .withColumn("seen_at", F.coalesce("order_timestamp", "arrived_at"))
+    )
+    unique = (
+        runtime.thinned(orders, ["order_id"], "seen_at")
         .withWatermark("seen_at", duration_text(runtime.watermark_delay))
+        .dropDuplicatesWithinWatermark(["order_id"])
     )
-    unique = drop_repeats(orders, ["order_id"], runtime.sizing.salts, within_watermark=True)
     return runtime.serve(UNIQUE_ORDERS, unique.select(*_UNIQUE_ORDER_COLUMNS), every="5 seconds")
 
 
@@ -83,7 +85,7 @@ def orders_to_serving_table(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the archived orders into ``live_orders``: validated, without re-sends, flattened."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
     await_all(start_live_orders(runtime))
     return runtime.read(LIVE_ORDERS)
 
@@ -92,7 +94,7 @@ def carts_to_serving_table(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the archived carts into ``raw_carts``: validated, without re-sends, flattened."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS])
     await_all(start_raw_carts(runtime))
     return runtime.read(RAW_CARTS)
 
@@ -101,14 +103,14 @@ def deliveries_to_serving_table(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the archived deliveries into ``raw_deliveries``, without re-sends."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [DELIVERIES])
     await_all(start_raw_deliveries(runtime))
     return runtime.read(RAW_DELIVERIES)
 
 
 def orders_to_lake(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the archived orders into a Parquet lake folder, and read it back."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
     await_all(start_orders_lake(runtime))
     return load(spark, runtime.lake_dir, "lake_orders")
 
@@ -117,7 +119,7 @@ def deliveries_to_lake(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the archived deliveries into a Parquet lake folder, and read it back."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [DELIVERIES])
     await_all(start_deliveries_lake(runtime))
     return load(spark, runtime.lake_dir, "lake_deliveries")
 
@@ -126,6 +128,6 @@ def stream_dedup_orders_by_id(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the archived orders into a table that holds each order id once."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
     await_all(start_unique_orders(runtime))
     return runtime.read(UNIQUE_ORDERS)

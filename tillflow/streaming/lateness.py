@@ -59,7 +59,7 @@ def stream_late_cart_filter(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The carts that the watermark lets through in an hour-by-hour replay."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS])
     replay_by_hour(runtime, [CARTS], start_timely_carts)
     return runtime.read(TIMELY_CARTS)
 
@@ -81,7 +81,7 @@ def deliveries_on_order_clock(
 
     Deliveries are dated up to a week ahead, so a watermark on their own time drops most of them.
     """
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [DELIVERIES])
     runtime = replace(runtime, clocks={DELIVERIES.name: "order_timestamp"})
     replay_by_hour(runtime, [DELIVERIES], start_raw_deliveries)
     return runtime.read(RAW_DELIVERIES)

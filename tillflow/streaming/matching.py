@@ -1,5 +1,6 @@
 """Joins between streams: carts with their orders, and orders with their deliveries."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from tillflow.functions.times import (
     shifted,
     utc_hour,
 )
-from tillflow.operators.cleaning import clean_records, valid_records
+from tillflow.operators.cleaning import valid_records
 from tillflow.sources.topics import CARTS, DELIVERIES, ORDERS
 from tillflow.storage.tables import Batch, Table
 from tillflow.streaming.runtime import Runtime, await_all
@@ -85,13 +86,9 @@ def start_delivery_times(runtime: Runtime, wait: timedelta = TIME_TO_DELIVER) ->
     Otherwise one slow delivery would make all quick ones late.
     """
     orders = runtime.records(ORDERS, [*ORDERS.key, "delivery_speed"])
-    deliveries = clean_records(
-        runtime.messages(DELIVERIES),
-        DELIVERIES,
-        DELIVERIES.key,
-        runtime.watermark_delay + wait,
-        runtime.sizing.salts,
-    ).withColumnRenamed("order_id", "delivered_order")
+    patient = replace(runtime, watermark_delay=runtime.watermark_delay + wait, clocks={})
+    deliveries = patient.records(DELIVERIES, DELIVERIES.key)
+    deliveries = deliveries.withColumnRenamed("order_id", "delivered_order")
     # An interval of days follows the session's clock changes; the exact bound is applied below.
     pairs = orders.join(
         deliveries,
@@ -120,7 +117,7 @@ def stream_cart_order_matches(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Each archived cart with the orders placed for it within 30 minutes, and how long it took."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS, ORDERS])
     await_all(start_cart_order_matches(runtime))
     return runtime.read(CART_ORDER_MATCHES)
 
@@ -129,7 +126,7 @@ def stream_abandoned_carts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The archived carts that are not ordered within 30 minutes; the archive's end decides all."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS, ORDERS])
     runtime.end_input()
     await_all(start_expired_carts(runtime))
     return runtime.read(EXPIRED_CARTS)
@@ -139,7 +136,7 @@ def stream_delivery_performance(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Hourly delivery times per speed, from joining the archived order and delivery streams."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS, DELIVERIES])
     await_all(start_delivery_times(runtime))
     return delivery_times_table(runtime).read()
 

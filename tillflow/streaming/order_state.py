@@ -52,7 +52,7 @@ def order_state_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """One current row per order, after merging the archived topics into the lake's history."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS, DELIVERIES])
     await_all(start_order_state(runtime))
     return current_orders(runtime)
 

@@ -90,7 +90,7 @@ def stream_catalog_check(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The archived order lines with unknown items, wrong categories or wrong prices."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
     await_all(start_catalog_check(runtime))
     return runtime.read(CATALOG_FINDINGS)
 

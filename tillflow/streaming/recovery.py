@@ -49,7 +49,7 @@ def resume_after_stop(
     The restarted stream runs the unfinished batch again to rebuild its state. The table knows the
     batch and does not take it twice, so it ends up as after an undisturbed run.
     """
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
     table = runtime.folder_store.table(DRILL_ORDERS)
     last_batch = min(stop_after_batches, len(pending_hours(runtime, ORDERS))) - 1
     crashing = _CrashingTable(spark, table.root.uri, last_batch)

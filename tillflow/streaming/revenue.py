@@ -93,7 +93,7 @@ def stream_revenue_by_location(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Revenue and order count per minute and location, streamed from the archived orders."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
     await_all(start_location_revenue(runtime))
     return runtime.read(LOCATION_WINDOWS)
 
@@ -102,7 +102,7 @@ def stream_revenue_by_category(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Revenue and units per minute and item category, streamed from the archived orders."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
     await_all(start_category_revenue(runtime))
     return runtime.read(CATEGORY_WINDOWS)
 
@@ -111,7 +111,7 @@ def category_windows_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The category windows after an hour-by-hour replay that upserts each batch's changes."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
     replay_by_hour(runtime, [ORDERS], start_dated_category_revenue)
     return runtime.read(DATED_CATEGORY_WINDOWS)
 
@@ -120,7 +120,7 @@ def revenue_window_changelog(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Every version of every location window that an hour-by-hour replay goes through."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
     replay_by_hour(runtime, [ORDERS], start_revenue_changelog)
     log = runtime.read(LOCATION_CHANGELOG)
     return log.select("batch_hour", *LOCATION_KEY, "total_revenue", "total_orders")
@@ -130,7 +130,7 @@ def revenue_windows_finalized(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The location windows that close during an hour-by-hour replay; the newest stay open."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
     replay_by_hour(runtime, [ORDERS], start_final_revenue)
     return runtime.read(FINAL_LOCATION_WINDOWS)
 
@@ -139,7 +139,7 @@ def revenue_changelog_latest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The current totals that a reader gets from the changelog of an hour-by-hour replay."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
     replay_by_hour(runtime, [ORDERS], start_revenue_changelog)
     return latest_versions(runtime.read(LOCATION_CHANGELOG))
 
@@ -148,6 +148,6 @@ def stream_revenue_from_lake(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Revenue per minute and location, updated from the lake files added since the last run."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, also_streams=["lake_orders"])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, ["lake_orders"])
     await_all(start_lake_revenue(runtime))
     return runtime.read(LAKE_FED_WINDOWS)

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillflow.operators.cleaning import WATERMARK_DELAY, clean_records
+from tillflow.operators.cleaning import WATERMARK_DELAY, clean_records, thin_out
 from tillflow.session import Setting, session_settings
 from tillflow.sources.bus import Bus, FolderBus
-from tillflow.sources.datasets import table_path
 from tillflow.sources.topics import TOPICS, Topic
 from tillflow.storage.files import Location, work_folder
 from tillflow.storage.jdbc import JdbcStore, JdbcTable
@@ -78,15 +77,15 @@ class Runtime:
         spark: SparkSession,
         data_dir: str,
         work_dir: str | None = None,
-        also_streams: Sequence[str] = (),
+        reads: Sequence[Topic | str] = TOPICS,
     ) -> "Runtime":
         """A runtime that takes each archived topic of ``data_dir`` as one backlog.
 
+        Its state is sized for the topics and stored tables that the job ``reads`` as streams.
         Outputs go to ``work_dir``. Given the same one again, a job resumes where it stopped.
         """
         work_dir = work_folder(spark, work_dir)
-        inputs = [*(topic.archive for topic in TOPICS), *also_streams]
-        largest = max(Location(spark, table_path(data_dir, name)).usage().bytes for name in inputs)
+        tables = [source.archive if isinstance(source, Topic) else source for source in reads]
         return cls(
             spark,
             bus=FolderBus(data_dir),
@@ -96,7 +95,7 @@ class Runtime:
             lake_dir=f"{work_dir}/lake",
             data_dir=data_dir,
             pace=Pace.BACKLOG,
-            sizing=StateSizing.for_backlog(spark, largest),
+            sizing=StateSizing.for_backlog(spark, data_dir, tables),
         )
 
     @property
@@ -122,9 +121,12 @@ class Runtime:
         self, messages: DataFrame, topic: Topic, columns: Sequence[str] | None = None
     ) -> DataFrame:
         """``messages`` cleaned with this runtime's watermark and sizing."""
-        return clean_records(
-            messages, topic, columns, self.watermark_delay, self.sizing.salts, self.clock(topic)
-        )
+        delay, clock = self.watermark_delay, self.clock(topic)
+        return clean_records(messages, topic, columns, delay, clock, self.sizing.large_batches)
+
+    def thinned(self, records: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+        """``records`` made ready for dropping repeats of ``key``, however many one key has."""
+        return thin_out(records, key, time) if self.sizing.large_batches else records
 
     def clock(self, topic: Topic) -> str:
         """The field that the topic's watermark follows."""

@@ -17,7 +17,7 @@ from tillflow.functions.fulfilment import (
     draw_delivery_minutes,
     draw_speed,
 )
-from tillflow.functions.payloads import set_fields
+from tillflow.functions.payloads import with_fields_set
 from tillflow.functions.times import plus_minutes
 from tillflow.operators.cleaning import decode, payload_text
 from tillflow.operators.joins import flag_matches, lookup
@@ -94,7 +94,7 @@ def outcome_by_location(carts: DataFrame, orders: DataFrame, deliveries: DataFra
 
 def carts_to_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the order service over the archived carts, and show the messages that it published."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS])
     await_all(start_order_service(runtime))
     fields = ["user_id", "cart_total", "order_id", "order_timestamp", "delivery_speed", "status"]
     return _published(runtime, ORDERS, fields).select(*_POSITION, "msg_key", "payload", *fields)
@@ -104,7 +104,7 @@ def orders_to_deliveries(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Run the delivery service over the archived orders, and show the messages it published."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
     await_all(start_delivery_service(runtime))
     fields = ["order_id", "cart_total", "delivery_speed", "status", "delivery_timestamp"]
     return _published(runtime, DELIVERIES, [*fields, "order_timestamp"]).select(
@@ -116,7 +116,7 @@ def cart_to_delivery_end_to_end(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Take the archived carts through both services into tables, and report per location."""
-    upstream = Runtime.over_archive(spark, data_dir, work_dir)
+    upstream = Runtime.over_archive(spark, data_dir, work_dir, [CARTS])
     downstream = replace(upstream, bus=upstream.outbox)
     carts = upstream.records(CARTS, ["cart_id", "timestamp", "location"])
     # Each topic's two consumers run together, once the topic has been published.
@@ -132,12 +132,12 @@ def _start_time() -> Column:
 
 
 def _answers(messages: DataFrame, key: Column, **fields: Column) -> DataFrame:
-    return messages.select(
+    return with_fields_set(messages, "answer", payload_text(), **fields).select(
         "msg_offset",
         "partition_id",
         "arrived_at",
         key.cast("binary").alias("msg_key"),
-        set_fields(payload_text(), **fields).cast("binary").alias("msg_value"),
+        F.col("answer").cast("binary").alias("msg_value"),
     )
 
 

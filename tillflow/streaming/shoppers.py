@@ -103,7 +103,7 @@ def stream_cart_sessions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The archived carts grouped into visits that end after 30 quiet minutes."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS])
     runtime.end_input()
     await_all(start_cart_sessions(runtime))
     return runtime.read(CART_SESSIONS)
@@ -113,7 +113,7 @@ def approx_active_shoppers(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Estimated distinct shoppers per hour and location, streamed from the archived carts."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS])
     await_all(start_active_shoppers(runtime))
     return runtime.read(ACTIVE_SHOPPERS)
 
@@ -122,7 +122,7 @@ def stream_customer_totals(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Each shopper's lifetime orders and spending: the lake plus the archived order stream."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, also_streams=["lake_orders"])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS, "lake_orders"])
     await_all(start_customer_totals(runtime))
     return customer_totals_table(runtime).read()
 
