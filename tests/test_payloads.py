@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.shop import START, at, cart, item
-from tillflow.functions.payloads import set_fields
+from tillflow.functions.payloads import with_fields_set
 from tillflow.operators.cleaning import decode, flatten_items
 from tillflow.schemas import CART, DELIVERY, ORDER
 from tillflow.sources.topics import CARTS
@@ -116,8 +116,8 @@ def test_item_json_is_compact_and_leaves_out_null_fields(shop):
 @given(documents=st.lists(json_objects, min_size=5, max_size=20))
 def test_setting_a_field_leaves_all_others_as_they_were(spark, documents):
     texts = spark.range(1).select(F.explode(F.lit([json.dumps(d) for d in documents])).alias("text"))
-    changed = texts.select(set_fields(F.col("text"), status=F.lit("Delivered"))).collect()
-    for document, (payload,) in zip(documents, changed, strict=True):
+    changed = with_fields_set(texts, "payload", F.col("text"), status=F.lit("Delivered"))
+    for document, (_, payload) in zip(documents, changed.collect(), strict=True):
         others = {name: value for name, value in document.items() if name != "status"}
         assert json.dumps(json.loads(payload)) == json.dumps(others | {"status": "Delivered"})
         assert len(json.loads(payload, object_pairs_hook=list)) == len(others) + 1

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions.nulls import present
 from tillflow.functions.times import duration_text
 from tillflow.models.risk import learn_habits, score_purchases
-from tillflow.operators.cleaning import drop_repeats, valid_records
+from tillflow.operators.cleaning import valid_records
 from tillflow.sources.datasets import load
 from tillflow.sources.topics import CARTS, ORDERS, Topic
 from tillflow.streaming.runtime import Runtime, await_all
@@ -33,7 +33,7 @@ def start_velocity_alerts(
     is left is counted.
     """
     facts = ("order_id", "location", "cart_total")
-    columns = [*facts, "user_id", "order_timestamp", "msg_offset"]
+    columns = [*facts, "user_id", "order_timestamp"]
     one_fact_each = (
         F.struct(*(F.when(F.lit(name == kept), F.col(name)).alias(name) for name in facts))
         for kept in facts
@@ -43,10 +43,10 @@ def start_velocity_alerts(
         .where(present("order_id", "user_id"))
         .withWatermark("order_timestamp", duration_text(runtime.watermark_delay))
         .withColumn("window", F.window("order_timestamp", duration_text(span)))
-        .select("user_id", "window", "msg_offset", F.inline(F.array(*one_fact_each)))
+        .select("user_id", "window", F.inline(F.array(*one_fact_each)))
     )
     totals = (
-        drop_repeats(split, ["user_id", "window", *facts], runtime.sizing.salts)
+        split.dropDuplicates()
         .groupBy("user_id", "window")
         .agg(
             F.count("order_id").alias("distinct_orders"),
