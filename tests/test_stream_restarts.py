@@ -23,7 +23,7 @@ from tillflow.streaming import (
 from tillflow.streaming.runtime import await_all
 from tillflow.streaming.sizing import StateSizing
 
-LARGE = StateSizing(partitions=3, on_disk=True, salts=4)
+LARGE = StateSizing(partitions=3, on_disk=True, large_batches=True)
 
 
 def step(runtime, start, table) -> list[dict]:
@@ -273,12 +273,12 @@ def test_every_message_is_quarantined_or_accepted_once(shop):
         (ingest.start_unique_orders, ingest.UNIQUE_ORDERS),
     ],
 )
-def test_salting_spreads_a_flood_of_copies_and_changes_no_result(shop, start, table):
+def test_a_flood_of_copies_is_thinned_out_before_it_meets_in_one_task(shop, start, table):
     runtime = replace(shop.runtime(), sizing=LARGE)
     for other in ("b", "c"):
         shop.send(ORDERS, *[order("a")] * 200, order(other))
         query = start(runtime)
         await_all(query)
     assert values(rows_of(runtime.read(table)), "order_id") == ["a", "b", "c"]
-    second_pass, first_pass = query.lastProgress.stateOperators
-    assert (first_pass.numRowsTotal, second_pass.numRowsTotal) == (LARGE.salts + 2, 3)
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (1, 1)

@@ -1,22 +1,28 @@
-"""Reading and writing the JSON text of payloads, without leaving the JVM."""
+"""Reading and writing the JSON text of payloads, without leaving the JVM.
+
+Patterns that every record meets begin with four or more fixed characters. Java then skips through
+the text; otherwise it tries each position, which costs more than parsing the JSON.
+"""
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
-from tillflow.schemas import TEXT, TIME, record
+from tillflow.schemas import TEXT, record
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WIRE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
-_WHITE_SPACE = " \t\r\n"
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # With such escapes a field's name can be spelled in more than one way.
 _ESCAPED_LETTER = r"\\u00[3-7]"
-# A line that reads like a JSON value other than a string.
-_NOT_A_STRING = r'(?m)\n(?:[\[{"]|(?:true|false|[-+.\deE]++)$)'
+# Text, after a break, that reads like a JSON value other than a string.
+_BREAK = r"\n\n\n\n"
+_NOT_A_STRING = _BREAK + r"(?m:[\[{]|(?:true|false|[-+.\deE]++)$)"
 
 
 def with_parsed(frame: DataFrame, name: str, text: Column, data_type: DataType) -> DataFrame:
@@ -27,16 +33,22 @@ def with_parsed(frame: DataFrame, name: str, text: Column, data_type: DataType)
     parsed inside an envelope whose last field is only reached if everything before it is sound.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"_body":['), text, F.lit('],"_whole":true}')),
-        record(_body=ArrayType(data_type), _whole=BooleanType()),
+        F.concat(F.lit('{"body":['), text, F.lit('],"_whole":true}')),
+        record(body=ArrayType(data_type), _whole=BooleanType()),
         _STRICT_JSON,
     )
-    body = F.col("_envelope._body")
-    only_value = F.when(F.col("_envelope._whole") & (F.size(body) == 1), F.get(body, 0))
-    parsed = frame.withColumn("_envelope", envelope).select(
-        *frame.columns, _computed_once(only_value).alias(name)
-    )
-    return _without_coercion(parsed, name, text, data_type)
+    is_whole = F.expr("_envelope._whole AND size(_envelope.body) = 1")
+    value = F.when(is_whole, _with_true_texts("get(_envelope.body, 0)", text, data_type))
+    parsed = frame.withColumn("_envelope", envelope).withColumn(name, value)
+    # Spark pushes a filter below a projection by parsing again for it, but not below a generator.
+    return parsed.select(*frame.columns, F.explode(F.array(name)).alias(name))
+
+
+def parse_time(text: Column) -> Column:
+    """An ISO-8601 date and time, in UTC unless it names a zone; null for any other text."""
+    has_date_and_time = (text.substr(5, 1) == "-") & (F.octet_length(text) > len("yyyy-mm-dd"))
+    as_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")))
+    return F.when(has_date_and_time, F.coalesce(as_utc, F.try_to_timestamp(text)))
 
 
 def to_payload(fields: Column) -> Column:
@@ -52,24 +64,27 @@ def with_fields_set(frame: DataFrame, name: str, payload: Column, **fields: Colu
     Old values of the fields are usually absent or lie after the last nested value, where they can
     be cut out of the text. Only payloads that may still hold one are taken apart.
     """
-    quoted_name = f'"(?:{"|".join(fields)})"'
-    in_flat_tail = rf",\s*+{quoted_name}\s*+:\s*+{_JSON_STRING}(?=[^\[\]{{}}]*+\}}\s*+\z)"
-    cut = F.col(name)
-    kept = F.when(cut.rlike(f"{quoted_name}|{_ESCAPED_LETTER}"), _members_except(cut, fields))
-    kept = kept.otherwise(_members(cut))
-    added = _members(to_payload(F.struct(*(value.alias(key) for key, value in fields.items()))))
-    return (
-        frame.withColumn(name, F.regexp_replace(payload, in_flat_tail, ""))
-        .withColumn(name, F.concat_ws(",", F.array_remove(F.array(kept, added), "")))
-        .withColumn(name, F.concat(F.lit("{"), name, F.lit("}")))
+    members = _members(payload)
+    for field in fields:
+        old_member = rf'"{field}"(?<!\\"{field}")\s*+:\s*+{_JSON_STRING}\s*+,'
+        members = F.regexp_replace(members, old_member + r"(?=[^\[\]{}]*+\z)", "")
+    traces = [*(f'"{field}"' for field in fields), _ESCAPED_LETTER]
+    may_hold_more = reduce(or_, map(F.col(name).rlike, traces))
+    kept = F.when(may_hold_more, _members_except(payload, fields)).otherwise(F.col(name))
+    added = F.to_json(
+        F.struct(*(value.alias(field) for field, value in fields.items())),
+        {**_WIRE_FORMAT, "ignoreNullFields": "false"},
     )
+    answer = F.concat(F.lit("{"), kept, F.substr(added, F.lit(2)))
+    return frame.withColumn(name, members).withColumn(name, answer)
 
 
 def _members(json_object: Column) -> Column:
-    """The text between an object's outer braces."""
-    braced = F.btrim(json_object, F.lit(_WHITE_SPACE)).cast("binary")
-    inside = F.substring(braced, 2, F.length(braced) - 2).cast("string")
-    return F.btrim(inside, F.lit(_WHITE_SPACE))
+    """The text of an object's members, each followed by a comma."""
+    up_to_brace = F.btrim(json_object, F.lit(" \t\r\n{")).cast("binary")
+    length = F.length(up_to_brace) - 1
+    comma = F.when(length > 0, ",").otherwise("")
+    return F.concat(F.substring(up_to_brace, 1, length).cast("string"), comma)
 
 
 def _members_except(json_object: Column, names: Iterable[str]) -> Column:
@@ -83,62 +98,37 @@ def _members_except(json_object: Column, names: Iterable[str]) -> Column:
         value = F.coalesce(
             F.when(outline == "", _quoted(entry["value"])), entry["value"], F.lit("null")
         )
-        text = F.concat(_quoted(entry["key"]), F.lit(":"), value)
+        text = F.concat(_quoted(entry["key"]), F.lit(":"), value, F.lit(","))
         return F.when(~entry["key"].isin(*names), text)
 
-    return F.concat_ws(",", F.zip_with(entries, outlines, member))
+    return F.array_join(F.zip_with(entries, outlines, member), "")
 
 
 def _quoted(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def _computed_once(value: Column) -> Column:
-    """``value`` as a generator of one row.
+def _with_true_texts(parsed: str, text: Column, data_type: DataType) -> Column:
+    """The expression ``parsed``, with null in the text fields that were not sent as strings.
 
-    Spark pushes a filter below a projection by computing the filtered value a second time. It
-    cannot do that with a generator.
+    Spark reads any JSON value as text. The few records whose texts could have come about that way
+    are parsed again with the offending fields renamed, so that those count as missing.
     """
-    return F.explode(F.array(value))
-
-
-def _without_coercion(frame: DataFrame, name: str, text: Column, data_type: DataType) -> DataFrame:
-    """``frame`` with null in column ``name`` wherever Spark converted the wrong JSON type.
-
-    Spark reads any value as text, and takes a number or a bare year for a time. The few records
-    whose values could have come about that way are parsed again with the offending fields renamed,
-    so that they count as missing. Doing so for every record would more than double the cost.
-    """
-    leaves = dict(_leaves(name, data_type))
-    signs, offenders = [], []
-    if texts := [path for path, kind in leaves.items() if kind == TEXT]:
-        signs.append(rf"concat_ws('\n', '', {', '.join(texts)}) rlike r'{_NOT_A_STRING}'")
-        offenders.append(_named_unless(texts, '"'))
-    if times := [path for path, kind in leaves.items() if kind == TIME]:
-        signs.extend(f"unix_micros({path}) % 1000000 = 0" for path in times)
-        offenders.append(_named_unless(times, r'"\d{4}-\d\d-\d\d'))
-    if not signs:
-        return frame
-    renamed = F.regexp_replace(text, f'"(?={"|".join(offenders)})', '"~')
-    parsed_again = F.from_json(renamed, data_type, _STRICT_JSON)
-    return (
-        frame.withColumn("_suspect", F.expr(" or ".join(signs)))
-        .withColumn(name, F.when(F.col("_suspect"), parsed_again).otherwise(F.col(name)))
-        .withColumn(name, _computed_once(F.col(name)))
-        .drop("_suspect")
-    )
-
-
-def _named_unless(paths: list[str], right_start: str) -> str:
+    paths = list(_text_fields(parsed, data_type))
+    if not paths:
+        return F.expr(parsed)
+    is_suspect = F.expr(f"concat_ws('{_BREAK}', '', {', '.join(paths)})").rlike(_NOT_A_STRING)
     names = "|".join(path.rpartition(".")[2] for path in paths)
-    return rf'(?:{names})"\s*+:\s*+(?!{right_start})'
+    renamed = F.regexp_replace(text, rf'"(?=(?:{names})"\s*+:\s*+[^"])', '"~')
+    parsed_again = F.from_json(renamed, data_type, _STRICT_JSON)
+    return F.when(is_suspect, parsed_again).otherwise(F.expr(parsed))
 
 
-def _leaves(path: str, data_type: DataType) -> Iterator[tuple[str, DataType]]:
+def _text_fields(path: str, data_type: DataType) -> Iterator[str]:
     if isinstance(data_type, ArrayType):
-        yield from _leaves(path, data_type.elementType)
+        yield from _text_fields(path, data_type.elementType)
     elif isinstance(data_type, StructType):
         for field in data_type:
-            yield from _leaves(f"{path}.{field.name}", field.dataType)
-    else:
-        yield path, data_type
+            yield from _text_fields(f"{path}.{field.name}", field.dataType)
+    elif data_type == TEXT:
+        yield path

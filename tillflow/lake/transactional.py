@@ -12,6 +12,7 @@ from tillflow.operators.orders import not_yet_archived
 from tillflow.schemas import ORDER
 from tillflow.sources.datasets import load
 from tillflow.sources.topics import ORDERS
+from tillflow.storage.scratch import cached
 from tillflow.storage.tables import Batch, Table
 from tillflow.streaming.runtime import Runtime, await_all
 
@@ -34,11 +35,12 @@ def start_transactional_lake(runtime: Runtime) -> StreamingQuery:
     lake = orders_table(runtime)
     lake.write(load(runtime.spark, runtime.data_dir, "lake_orders"), _HISTORY)
 
-    def new_orders(orders: DataFrame, _: Batch) -> DataFrame:
-        return not_yet_archived(orders.dropDuplicates(list(ORDERS.key)), lake.read())
+    def append_new(orders: DataFrame, batch: Batch) -> None:
+        with cached(orders.dropDuplicates(list(ORDERS.key))) as unique:
+            lake.write(not_yet_archived(unique, lake.read()), batch)
 
     orders = valid_records(runtime.messages(ORDERS), ORDERS, ORDER.names)
-    return runtime.write(TRANSACTIONAL_ORDERS, orders, lake, "5 minutes", prepare=new_orders)
+    return runtime.for_each_batch(TRANSACTIONAL_ORDERS, orders, append_new, "5 minutes")
 
 
 def transactional_lake_commits(

@@ -11,21 +11,26 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillflow.functions.amounts import array_total
 from tillflow.functions.nulls import present
 from tillflow.functions.payloads import with_parsed
 from tillflow.models.evaluation import HOLDOUT_START, record_quality
+from tillflow.operators.joins import salted_lookup
 from tillflow.operators.orders import ordered_cart_ids
-from tillflow.schemas import ITEMS
+from tillflow.schemas import ITEM, pick
 from tillflow.sources.datasets import load_all
-from tillflow.storage.files import unique_name, work_folder
+from tillflow.storage.files import dated_name, work_folder
 from tillflow.storage.scratch import materialize
 from tillflow.storage.tables import FolderStore
 
 # Shoppers' offsets in log odds are taken to vary this much, which pulls thin histories to zero.
 _OFFSET_VARIANCE = 0.25
 _SCORE_BINS = 10_000
+# Carts whose values are within about 1% of each other count as alike.
+_VALUE_STEPS = 100
+_LINES = ArrayType(pick(ITEM, "subtotal"))
 
 
 class PropensityModel(NamedTuple):
@@ -34,27 +39,35 @@ class PropensityModel(NamedTuple):
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "PropensityModel":
+        """Fit on counts of alike carts, so that the regression's many passes cost nothing."""
+        alike = examples.groupBy("converted", "features").agg(F.count("*").alias("carts"))
         # One blank cart of each outcome acts as a prior, so that any history can be fitted.
         prior = examples.sparkSession.range(2, numPartitions=1).select(
             (F.col("id") == 1).alias("converted"),
-            _features(F.lit(None).cast(ITEMS)).alias("features"),
+            _features(F.lit(None).cast(_LINES)).alias("features"),
+            F.lit(1).alias("carts"),
         )
-        training = examples.select(*prior.columns).unionByName(prior)
-        regression = LogisticRegression(regParam=1e-4, tol=1e-4).fit(
-            training.select(
+        regression = LogisticRegression(regParam=1e-4, tol=1e-4, weightCol="carts").fit(
+            alike.unionByName(prior).select(
                 F.col("converted").cast("double").alias("label"),
                 array_to_vector("features").alias("features"),
+                "carts",
             )
         )
         chance = _probability(_log_odds(regression))
         surprise = F.sum(F.col("converted").cast("double") - chance)
         offset = surprise / (F.sum(chance * (1 - chance)) + 1 / _OFFSET_VARIANCE)
-        offsets = examples.where(present("user_id")).groupBy("user_id").agg(offset.alias("offset"))
+        offsets = (
+            examples.where(present("user_id"))
+            .groupBy("user_id")
+            .agg(offset.alias("offset"), F.count("*").alias("past_carts"))
+        )
         return cls(regression, offsets)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PropensityModel":
-        offsets = spark.read.schema("user_id string, offset double").parquet(f"{path}/shoppers")
+        reader = spark.read.schema("user_id string, offset double, past_carts long")
+        offsets = reader.parquet(f"{path}/shoppers")
         return cls(LogisticRegressionModel.load(f"{path}/carts"), offsets)
 
     def save(self, path: str) -> None:
@@ -64,7 +77,7 @@ class PropensityModel(NamedTuple):
     def score(self, carts: DataFrame) -> DataFrame:
         """``carts``, with ``user_id`` and ``features``, and their ``probability`` of converting."""
         log_odds = _log_odds(self.carts) + F.coalesce("offset", F.lit(0.0))
-        known = carts.join(self.shopper_offsets, "user_id", "left")
+        known = salted_lookup(carts, self.shopper_offsets, "user_id", "past_carts")
         return known.select(*carts.columns, _probability(log_odds).alias("probability"))
 
 
@@ -73,7 +86,7 @@ def cart_examples(carts: DataFrame, orders: DataFrame) -> DataFrame:
     texts = carts.where(present("cart_id", "timestamp")).withColumnRenamed("items", "items_text")
     seen = F.struct("timestamp", "user_id", _features(F.col("items")).alias("features"))
     return (
-        with_parsed(texts, "items", F.col("items_text"), ITEMS)
+        with_parsed(texts, "items", F.col("items_text"), _LINES)
         .groupBy("cart_id")
         .agg(F.min(seen).alias("first"))
         .join(ordered_cart_ids(orders).withColumn("ordered", F.lit(True)), "cart_id", "left")
@@ -104,7 +117,8 @@ def conversion_propensity(
 ) -> DataFrame:
     """Learn from the carts before ``cut`` which become orders, and score the carts from then on."""
     work_dir = work_folder(spark, work_dir)
-    store, model_path = FolderStore.in_work_dir(spark, work_dir), f"{work_dir}/models/{unique_name()}"
+    store = FolderStore.in_work_dir(spark, work_dir)
+    model_path = f"{work_dir}/models/conversion_propensity/{dated_name()}"
     stored = load_all(spark, data_dir, "serving_carts", "serving_orders")
     examples = materialize(cart_examples(*stored))
     is_past = F.col("timestamp") < cut
@@ -119,7 +133,7 @@ def _features(items: Column) -> Column:
     is_priced = F.coalesce((value > 0) & (value < float("inf")), F.lit(False))
     return F.array(
         is_priced.cast("double"),
-        F.when(is_priced, F.log1p(value)).otherwise(0.0),
+        F.when(is_priced, F.rint(F.log1p(value) * _VALUE_STEPS) / _VALUE_STEPS).otherwise(0.0),
         F.log1p(F.coalesce(F.array_size(items), F.lit(0))),
     )
 

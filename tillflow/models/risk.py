@@ -7,12 +7,12 @@ can check. It orders purchases for review; it is not a calibrated probability.
 from math import prod
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import HALF_CENT, array_total
 from tillflow.functions.nulls import present
-from tillflow.operators.joins import lookup
+from tillflow.operators.joins import salted_lookup
 from tillflow.operators.orders import first_orders
 from tillflow.storage.scratch import materialize, materialize_lookup
 
@@ -68,10 +68,12 @@ def learn_habits(orders: DataFrame) -> Habits:
 def score_purchases(purchases: DataFrame, habits: Habits) -> DataFrame:
     """``purchases``, a stream or a batch, with ``fraud_score``, ``reasons`` and ``needs_review``."""
     signals = {name: F.coalesce(hit, F.lit(False)) for name, hit in _signals(habits).items()}
-    flagged = purchases.join(habits.shoppers, "user_id", "left").withColumns(signals)
-    innocence = prod(F.when(F.col(name), 1 - w).otherwise(1.0) for name, w in SIGNAL_WEIGHTS.items())
+    known = salted_lookup(purchases, habits.shoppers, "user_id", "past_orders")
+    innocence = prod(
+        F.when(F.col(name), 1 - weight).otherwise(1.0) for name, weight in SIGNAL_WEIGHTS.items()
+    )
     reasons = F.concat_ws(",", *(F.when(F.col(name), name) for name in SIGNAL_WEIGHTS))
-    return flagged.select(
+    return known.withColumns(signals).select(
         *purchases.columns,
         F.coalesce("past_orders", F.lit(0)).alias("past_orders"),
         F.round(1 - innocence, 4).alias("fraud_score"),
@@ -80,21 +82,26 @@ def score_purchases(purchases: DataFrame, habits: Habits) -> DataFrame:
 
 
 def _usual_values(history: DataFrame) -> DataFrame:
-    values = history.select(
-        "user_id", F.posexplode(F.array_prepend(F.coalesce("categories", F.array()), F.col("location")))
-    )
+    location_first = F.array_prepend(F.coalesce("categories", F.array()), F.col("location"))
     uses = (
-        values.where(present("col"))
-        .groupBy("user_id", (F.col("pos") == 0).alias("is_location"), F.col("col").alias("value"))
-        .count()
+        history.select("user_id", F.posexplode(location_first).alias("position", "value"))
+        .where(present("value"))
+        .groupBy("user_id", (F.col("position") == 0).alias("is_location"), "value")
+        .agg(F.count("*").alias("uses"))
     )
-    totals = uses.groupBy("user_id", "is_location").agg(F.sum("count").alias("total"))
-    usual = lookup(uses, totals, ["user_id", "is_location"], "inner").where(
-        F.col("count") >= _USUAL_SHARE * F.col("total")
+
+    def if_usual(of_kind: Column) -> Column:
+        all_uses = F.sum(F.when(of_kind, F.col("uses"))).over(Window.partitionBy("user_id"))
+        return F.when(of_kind & (F.col("uses") >= _USUAL_SHARE * all_uses), F.col("value"))
+
+    usual = uses.select(
+        "user_id",
+        if_usual(F.col("is_location")).alias("location"),
+        if_usual(~F.col("is_location")).alias("category"),
     )
     return usual.groupBy("user_id").agg(
-        F.collect_list(F.when(F.col("is_location"), F.col("value"))).alias("usual_locations"),
-        F.collect_list(F.when(~F.col("is_location"), F.col("value"))).alias("usual_categories"),
+        F.collect_list("location").alias("usual_locations"),
+        F.collect_list("category").alias("usual_categories"),
     )
 
 
@@ -109,8 +116,9 @@ def _signals(habits: Habits) -> dict[str, Column]:
     )
     has_habits = F.col("past_orders") >= _HABIT_ORDERS
     categories = F.array_compact("items.category")
+    line_total = array_total(F.array_compact("items.subtotal"))
     return {
-        "underpaid": F.col("cart_total") < array_total(F.array_compact("items.subtotal")) - HALF_CENT,
+        "underpaid": F.col("cart_total") < line_total - HALF_CENT,
         "unusual_spend": deviations > _UNUSUAL_DEVIATIONS,
         "bulk_purchase": array_total(F.array_compact("items.quantity")) >= _BULK_UNITS,
         "underpriced_line": F.exists(

@@ -8,9 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.payloads import with_parsed
+from tillflow.functions.payloads import parse_time, with_parsed
 from tillflow.functions.times import duration_text
-from tillflow.schemas import pick, top_level
+from tillflow.schemas import TEXT, TIME, pick, record, top_level
 from tillflow.sources.topics import Topic
 
 WATERMARK_DELAY = timedelta(minutes=5)
@@ -28,9 +28,13 @@ def decode(messages: DataFrame, topic: Topic, fields: Sequence[str] | None = Non
     Missing and ill-typed fields are null. Fields that are not asked for are not converted.
     """
     schema = pick(topic.schema, *fields) if fields else topic.schema
-    parsed = with_parsed(messages, "_record", payload_text(), schema)
-    readable = F.col("_record").isNotNull().alias("readable")
-    return parsed.select(*messages.columns, readable, "_record.*")
+    times = [field.name for field in schema if field.dataType == TIME]
+    as_sent = record(schema, **dict.fromkeys(times, TEXT))
+    return (
+        with_parsed(messages, "_record", payload_text(), as_sent)
+        .selectExpr(*messages.columns, "_record IS NOT NULL AS readable", "_record.*")
+        .withColumns({name: parse_time(F.col(name)) for name in times})
+    )
 
 
 def is_valid(topic: Topic) -> Column:

@@ -7,10 +7,11 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# No key beyond this many of the busiest can hold more than a hundredth of the rows.
+_BUSY_KEYS = 100
 
-def lookup(
-    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left"
-) -> DataFrame:
+
+def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``summary`` that has one row per key. Null keys never match.
 
     Adaptive execution splits a hot key over many tasks, but only if both sides of the join come
@@ -23,6 +24,20 @@ def lookup(
     return joined.select(*rows.columns, *added)
 
 
+def salted_lookup(rows: DataFrame, summary: DataFrame, key: str, traffic: str) -> DataFrame:
+    """:func:`lookup` for a ``summary`` whose column ``traffic`` tells which keys are busy.
+
+    The rows of the busiest keys, and those without a key, are dealt out over all cores, each of
+    which gets a copy of their summaries. That needs no adaptive execution, so it suits streams.
+    """
+    busiest = summary.orderBy(F.desc(traffic), key).select(key).take(_BUSY_KEYS)
+    is_busy = F.col(key).isNull() | F.col(key).isin([row[key] for row in busiest])
+    salts = F.when(is_busy, rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """``rows`` with a boolean ``flag``: whether the row is among the distinct ``keys``."""
     return lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns).fillna({flag: False})

@@ -7,7 +7,7 @@ from tillflow.operators.orders import item_lines
 
 LOCATION_FIELDS = ("order_id", "order_timestamp", "location", "cart_total")
 LOCATION_KEY = ("window_start", "location")
-CATEGORY_FIELDS = ("order_timestamp", "items")
+CATEGORY_FIELDS = ("order_timestamp", "items.category", "items.quantity", "items.subtotal")
 CATEGORY_KEY = ("window_start", "category")
 
 

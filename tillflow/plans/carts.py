@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillflow.functions.amounts import sum_or_zero
 from tillflow.functions.nulls import present
@@ -13,7 +14,7 @@ from tillflow.operators.cleaning import clean_records, valid_records
 from tillflow.operators.joins import flag_matches, lookup
 from tillflow.operators.orders import item_lines, ordered_cart_ids
 from tillflow.operators.timeline import next_event
-from tillflow.schemas import ITEMS
+from tillflow.schemas import ITEM, pick
 from tillflow.sources.datasets import load_all, load_messages
 from tillflow.sources.topics import CARTS, ORDERS
 
@@ -47,17 +48,18 @@ def next_orders(carts: DataFrame, orders: DataFrame, within: timedelta = DAY) ->
         F.col("order_id").alias("next_order_id"),
         F.col("order_timestamp").alias("next_order_time"),
     )
-    followed = next_event(abandoned, candidates, ["user_id"], "timestamp", "next_order_time", within)
-    cart_time = F.col("timestamp").alias("cart_time")
-    return followed.select("cart_id", "user_id", cart_time, "next_order_id", "next_order_time")
+    waiting = abandoned.withColumnRenamed("timestamp", "cart_time")
+    followed = next_event(waiting, candidates, ["user_id"], "cart_time", "next_order_time", within)
+    return followed.select(*waiting.columns, "next_order_id", "next_order_time")
 
 
 def abandonment_by_item(carts: DataFrame, orders: DataFrame) -> DataFrame:
     """Per item: the distinct carts that hold it, and the carts, units and value abandoned."""
-    flagged = flag_matches(carts.distinct(), ordered_cart_ids(orders), "ordered")
-    texts = flagged.select("ordered", F.col("items").alias("items_text"))
-    parsed = with_parsed(texts, "items", F.col("items_text"), ITEMS)
-    lines = item_lines(parsed.withColumn("names", F.col("items.item_name")), "ordered", "names")
+    texts = carts.distinct().select("cart_id", F.col("items").alias("text"))
+    line = pick(ITEM, "item_name", "quantity", "subtotal")
+    parsed = with_parsed(texts, "items", F.col("text"), ArrayType(line)).drop("text")
+    flagged = flag_matches(parsed, ordered_cart_ids(orders), "ordered")
+    lines = item_lines(flagged.withColumn("names", F.col("items.item_name")), "ordered", "names")
     first_mention = F.array_position("names", F.col("item_name")) == F.col("line_no")
     abandoned = ~F.col("ordered")
     return (
@@ -113,7 +115,7 @@ def conversion_by_code(carts: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define and return the view ``abandoned_carts``: stored carts for which no order id is found."""
+    """Define and return the view ``abandoned_carts``: the stored carts without an order id."""
     view = carts_without_order_id(*load_all(spark, data_dir, *_CARTS_AND_ORDERS))
     view.createOrReplaceTempView(ABANDONED_CARTS_VIEW)
     return spark.table(ABANDONED_CARTS_VIEW)

@@ -4,7 +4,7 @@ The jobs look back from ``as_of``, by default the newest sale. A live dashboard
 ``current_timestamp()``.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tillflow.functions.amounts import ratio_or_zero, sum_or_zero, to_cents
 from tillflow.functions.times import shifted
 from tillflow.operators.ranking import TOP_ITEMS, by_revenue, top
 from tillflow.sources.datasets import load
-from tillflow.storage.files import Location, work_folder
+from tillflow.storage.files import Location, dated_name, work_folder
 from tillflow.storage.scratch import materialize
 
 RECENT = timedelta(minutes=15)
@@ -35,7 +35,8 @@ def best_sellers(sales: DataFrame, count: int = TOP_ITEMS) -> DataFrame:
     items = sales.groupBy("item").agg(
         F.count("*").alias("total_sales"), F.sum("price").alias("total_revenue")
     )
-    return top(items, count, by_revenue("total_revenue", "item")).select("item_rank", *items.columns)
+    ranked = top(items, count, by_revenue("total_revenue", "item"))
+    return ranked.select("item_rank", *items.columns)
 
 
 def sales_kpis(sales: DataFrame) -> DataFrame:
@@ -96,5 +97,5 @@ def dashboard_payload(
     sales = recent_sales(load(spark, data_dir, "live_conversions"), as_of)
     document = materialize(live_sales_document(sales))
     folder = Location(spark, f"{work_folder(spark, work_dir)}/live_sales")
-    folder.add_text(f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}.json", document.first()["payload"])
+    folder.add_text(f"{dated_name()}.json", document.first()["payload"])
     return document

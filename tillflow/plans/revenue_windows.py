@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tillflow.functions.nulls import present
 from tillflow.functions.times import utc_hour
 from tillflow.operators.cleaning import clean_records
-from tillflow.operators.orders import not_yet_archived
+from tillflow.operators.orders import keep_item_fields, not_yet_archived
 from tillflow.operators.revenue import (
-    CATEGORY_FIELDS,
     LOCATION_FIELDS,
     LOCATION_KEY,
     revenue_by_category,
@@ -48,7 +47,7 @@ def final_versions(log: DataFrame) -> DataFrame:
 def lake_revenue_by_location(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Recompute and publish revenue per minute and location from the lake; nothing is late there."""
+    """Recompute and publish revenue per minute and location from the lake, where none is late."""
     windows = revenue_by_location(load(spark, data_dir, "lake_orders"))
     return FolderStore.in_work_dir(spark, work_dir).publish("lake_location_windows", windows)
 
@@ -57,7 +56,8 @@ def lake_revenue_by_category(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Recompute and publish revenue and units per minute and item category from the lake."""
-    windows = revenue_by_category(load(spark, data_dir, "lake_orders").select(*CATEGORY_FIELDS))
+    orders = load(spark, data_dir, "lake_orders")
+    windows = revenue_by_category(keep_item_fields(orders, "category", "quantity", "subtotal"))
     return FolderStore.in_work_dir(spark, work_dir).publish("lake_category_windows", windows)
 
 

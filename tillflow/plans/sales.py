@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillflow.functions.amounts import sum_or_zero
 from tillflow.functions.nulls import present
 from tillflow.functions.times import HOUR, numbered_period_start, period_number, utc_date
-from tillflow.operators.joins import lookup
 from tillflow.operators.orders import first_orders, item_lines, keep_item_fields
 from tillflow.operators.ranking import TOP_ITEMS, by_revenue, top
 from tillflow.sources.datasets import load
@@ -17,29 +16,37 @@ _FLAT_DEVIATION = 0.01
 
 
 def daily_overcount(orders: DataFrame) -> DataFrame:
-    """Per day and location: what was booked, and the part that repeats an earlier order's id."""
-    booked = _dated(orders.where(present("order_id", "order_timestamp")))
-    repeated_ids = (
-        booked.groupBy("order_id")
-        .agg(F.min("order_timestamp").alias("genuine_at"), F.count("*").alias("bookings"))
-        .where(F.col("bookings") > 1)
+    """Per day and location: what was booked, and the part that repeats an earlier order's id.
+
+    An id's rows are summed per day and location before they meet, however often it repeats.
+    """
+    bookings = (
+        _dated(orders.where(present("order_id", "order_timestamp")))
+        .groupBy("order_id", *_DAY_AND_PLACE)
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("cart_total").alias("revenue"),
+            F.min("order_timestamp").alias("first_time"),
+            F.min_by("cart_total", "order_timestamp").alias("first_total"),
+        )
     )
-    is_extra = F.col("order_timestamp") > F.col("genuine_at")
+    has_genuine = F.col("first_time") == F.min("first_time").over(Window.partitionBy("order_id"))
     return (
-        lookup(booked, repeated_ids, ["order_id"])
+        bookings.withColumn("genuine", has_genuine.cast("int"))
         .groupBy(*_DAY_AND_PLACE)
         .agg(
-            F.count("*").alias("booked_orders"),
-            F.sum("cart_total").alias("booked_revenue"),
-            F.count_if(is_extra).alias("extra_orders"),
-            sum_or_zero(F.when(is_extra, F.col("cart_total"))).alias("extra_revenue"),
+            F.sum("orders").alias("booked_orders"),
+            F.sum("revenue").alias("booked_revenue"),
+            F.expr("sum(orders - genuine)").alias("extra_orders"),
+            F.expr("sum(revenue - if(genuine = 1, first_total, 0))").alias("extra_revenue"),
         )
     )
 
 
 def daily_best_sellers(orders: DataFrame, count: int = TOP_ITEMS) -> DataFrame:
     """The ``count`` items with most revenue per day and location, each order counted once."""
-    dated = keep_item_fields(_dated(orders.where(present("order_timestamp"))), "item_name", "subtotal")
+    priced = keep_item_fields(orders, "item_name", "subtotal")
+    dated = _dated(priced.where(present("order_timestamp")))
     items = (
         item_lines(first_orders(dated, *_DAY_AND_PLACE, "items"), *_DAY_AND_PLACE)
         .where(present("item_name", "subtotal"))
@@ -124,7 +131,7 @@ def hourly_anomalies(orders: DataFrame, hours: int = 24, threshold: float = 3.0)
 
 
 def duplicate_order_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue that is booked twice because a re-sent cart is ordered again, by day and place."""
+    """The revenue booked twice because a re-sent cart is ordered again, by day and place."""
     return daily_overcount(load(spark, data_dir, "lake_orders"))
 
 

@@ -28,20 +28,30 @@ def label_counts(messages: DataFrame, topic: Topic) -> DataFrame:
 
 
 def field_usage(messages: DataFrame, topic: Topic) -> DataFrame:
-    """Each top-level field of the readable payloads: whether it is declared, how often and when."""
-    names = F.array_distinct(F.json_object_keys(payload_text()))
-    return (
+    """Each top-level field of the readable payloads: whether it is declared, how often and when.
+
+    Producers use few layouts, so messages are counted by their list of names before it is split.
+    """
+    layouts = (
         decode(messages, topic, ["cart_total"])
         .where("readable")
-        .select(F.explode(names).alias("field_name"), "arrived_at")
-        .groupBy("field_name")
+        .groupBy(F.json_object_keys(payload_text()).alias("names"))
         .agg(
-            F.col("field_name").isin(topic.schema.names).alias("declared"),
             F.count("*").alias("messages"),
             F.min("arrived_at").alias("first_seen"),
             F.max("arrived_at").alias("last_seen"),
         )
     )
+    return (
+        layouts.withColumn("field_name", F.explode(F.array_distinct("names")))
+        .groupBy("field_name")
+        .agg(
+            F.col("field_name").isin(topic.schema.names).alias("declared"),
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
 
 
 def arrival_lags(events: DataFrame) -> DataFrame:
@@ -67,7 +77,9 @@ def arrival_lags(events: DataFrame) -> DataFrame:
     )
 
 
-def lateness_profile(events: DataFrame, delays: Sequence[int] = CANDIDATE_DELAY_MINUTES) -> DataFrame:
+def lateness_profile(
+    events: DataFrame, delays: Sequence[int] = CANDIDATE_DELAY_MINUTES
+) -> DataFrame:
     """For every topic and delay in minutes: how many events lag by more than that."""
     every_topic = events.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit([topic.name for topic in TOPICS])).alias("topic")

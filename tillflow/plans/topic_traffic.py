@@ -15,7 +15,7 @@ _TRACKED_KEYS = 4096
 _SKETCH_GROUPS = 1024
 
 
-def offset_gaps(messages: DataFrame, block_bits: int = 20) -> DataFrame:
+def offset_gaps(messages: DataFrame, block_bits: int = 16) -> DataFrame:
     """The runs of absent offsets between each partition's first and last message.
 
     A partition is not sorted as a whole. Gaps are found within blocks of ``2 ** block_bits``

@@ -20,6 +20,10 @@ def build_session(
         # Unlike the default INT96, this type has min/max statistics, so time filters skip data.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.ui.enabled": False,
+        # Seven streams need more generated classes than the default hundred that Spark keeps.
+        "spark.sql.codegen.cache.maxEntries": 2000,
+        # Recording the Python line of every column makes building each batch's plan much slower.
+        "spark.python.sql.dataFrameDebugging.enabled": False,
     }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

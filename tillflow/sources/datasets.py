@@ -1,4 +1,4 @@
-"""The stored tables of a data folder. Each is a Parquet file or folder named ``<table>.parquet``."""
+"""The stored tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
 from collections.abc import Callable
 from functools import reduce
@@ -24,9 +24,9 @@ SCHEMAS = {
     "product_catalog": schemas.PRODUCT,
 }
 
-# Compressed messages that are worth a task of their own, and that make a task long enough.
-_LEAST_TASK_BYTES = 256 << 10
-_FULL_TASK_BYTES = 64 << 20
+# Compressed messages that are worth a task of their own, and the least that Spark splits a file at.
+_LEAST_TASK_BYTES = 160 << 10
+_LEAST_SPLIT_BYTES = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -68,15 +68,19 @@ def load_messages(spark: SparkSession, data_dir: str, topic: Topic) -> DataFrame
 
 
 def spread_for_decoding(messages: DataFrame, data_dir: str, topic: Topic) -> DataFrame:
-    """Deal out an archive that is too small for its files to keep all cores busy.
+    """Deal out an archive whose scan would leave most cores idle.
 
     Decoding costs far more than reading. Large archives split by themselves and are not shuffled.
     """
     spark = messages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     usage = table_usage(spark, data_dir, topic.archive)
-    tasks = min(cores, usage.bytes // _LEAST_TASK_BYTES)
-    if tasks <= 2 * usage.files or usage.bytes >= cores * _FULL_TASK_BYTES:
+    tasks = min(spark.sparkContext.defaultParallelism, usage.bytes // _LEAST_TASK_BYTES)
+    readers = usage.files
+    if tasks > 2 * readers and usage.bytes > readers * _LEAST_SPLIT_BYTES:
+        # A file splits only between its row groups. Counting the splits with rows reads no column.
+        splits = load(spark, data_dir, topic.archive).select(F.spark_partition_id())
+        readers = splits.distinct().count()
+    if tasks <= 2 * readers:
         return messages
     return messages.repartition(tasks, "partition_id", "msg_offset")
 

@@ -5,6 +5,7 @@ Nothing here deletes or overwrites what an earlier run wrote.
 
 import tempfile
 import uuid
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -86,13 +87,18 @@ def unique_name() -> str:
     return uuid.uuid4().hex
 
 
+def dated_name() -> str:
+    """A file or folder name that sorts after those that earlier runs chose."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors see and that outlives them: ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
     return context.getCheckpointDir()

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType
 
 from tillflow.functions.amounts import ratio_or_zero, sum_or_zero
 from tillflow.functions.nulls import present
@@ -13,6 +14,7 @@ from tillflow.operators.orders import item_lines
 from tillflow.operators.ranking import TOP_ITEMS, by_revenue, top
 from tillflow.operators.timeline import time_bounds
 from tillflow.plans.dashboard import RECENT
+from tillflow.schemas import MONEY, TEXT, TIME, record
 from tillflow.sources.topics import ORDERS
 from tillflow.storage.scratch import cached
 from tillflow.storage.tables import Batch
@@ -23,13 +25,15 @@ SLIDING_KPIS = "sliding_sales_kpis"
 SLIDING_TOP_ITEMS = "sliding_top_items"
 ITEM_MINUTES = "item_minute_sales"
 
+_RANKING = record(
+    window_end=TIME, item_rank=IntegerType(), item=TEXT, total_sales=LongType(), total_revenue=MONEY
+)
 _EVERY = "5 seconds"
 
 
 def start_conversions(runtime: Runtime) -> StreamingQuery:
     """Append one row per sold line to ``live_conversions``; its price is the line's subtotal."""
-    lines = item_lines(runtime.records(ORDERS, [*ORDERS.key, "items"]), *ORDERS.key)
-    conversions = lines.select(
+    conversions = _sold_lines(runtime, "item_name", "subtotal").select(
         "order_id",
         F.col("order_timestamp").alias("order_time"),
         "line_no",
@@ -42,7 +46,7 @@ def start_conversions(runtime: Runtime) -> StreamingQuery:
 def start_sliding_kpis(runtime: Runtime, span: timedelta = RECENT) -> StreamingQuery:
     """Keep sales, revenue and mean price current for the ``span`` before every whole minute."""
     kpis = (
-        _sold_lines(runtime)
+        _sold_lines(runtime, "subtotal")
         .groupBy(_sliding("order_timestamp", span))
         .agg(
             F.count("*").alias("total_sales"),
@@ -64,7 +68,7 @@ def start_sliding_top_items(
     rank replaces its whole ranking.
     """
     totals = (
-        _sold_lines(runtime)
+        _sold_lines(runtime, "item_name", "subtotal")
         .where(present("item_name", "subtotal"))
         .groupBy(F.window("order_timestamp", duration_text(MINUTE)), "item_name")
         .agg(F.count("*").alias("sales"), F.sum("subtotal").alias("revenue"))
@@ -72,18 +76,19 @@ def start_sliding_top_items(
     )
     minutes = runtime.folder_store.table(ITEM_MINUTES)
     minutes.create(totals.schema, key=["minute", "item_name"])
+    rankings = runtime.serving.table(SLIDING_TOP_ITEMS)
+    rankings.create(_RANKING, key=["window_end", "item_rank"])
 
-    def ranked_anew(changes: DataFrame, batch: Batch) -> DataFrame:
+    def rank_anew(changes: DataFrame, batch: Batch) -> None:
         with cached(changes):
             first, last = time_bounds(changes, "minute")
             minutes.write(changes, batch)
         nearby = F.col("minute").between(shifted(first, -span), shifted(last, span))
         touched = F.col("window_end").between(shifted(first, MINUTE), shifted(last, span))
-        return _rank_windows(minutes.read().where(nearby), span, count).where(touched)
+        ranked = _rank_windows(minutes.read().where(nearby), span, count)
+        rankings.write(ranked.where(touched), batch)
 
-    rankings = runtime.serving.table(SLIDING_TOP_ITEMS)
-    rankings.create(_rank_windows(minutes.read(), span, count).schema, ["window_end", "item_rank"])
-    return runtime.write(SLIDING_TOP_ITEMS, totals, rankings, _EVERY, "update", ranked_anew)
+    return runtime.for_each_batch(SLIDING_TOP_ITEMS, totals, rank_anew, _EVERY, "update")
 
 
 def conversions_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -111,8 +116,9 @@ def stream_sliding_top_items(
     return runtime.read(SLIDING_TOP_ITEMS)
 
 
-def _sold_lines(runtime: Runtime) -> DataFrame:
-    return item_lines(runtime.records(ORDERS, ["order_timestamp", "items"]), "order_timestamp")
+def _sold_lines(runtime: Runtime, *item_fields: str) -> DataFrame:
+    orders = runtime.records(ORDERS, [*ORDERS.key, *(f"items.{name}" for name in item_fields)])
+    return item_lines(orders, *ORDERS.key)
 
 
 def _sliding(time: str, span: timedelta) -> Column:

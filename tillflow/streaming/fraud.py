@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.nulls import present
-from tillflow.functions.times import duration_text
+from tillflow.functions.times import duration_text, period_number
 from tillflow.models.risk import learn_habits, score_purchases
 from tillflow.operators.cleaning import valid_records
 from tillflow.sources.datasets import load
@@ -33,20 +33,22 @@ def start_velocity_alerts(
     is left is counted.
     """
     facts = ("order_id", "location", "cart_total")
-    columns = [*facts, "user_id", "order_timestamp"]
+    time = ORDERS.time_field
     one_fact_each = (
         F.struct(*(F.when(F.lit(name == kept), F.col(name)).alias(name) for name in facts))
         for kept in facts
     )
     split = (
-        valid_records(runtime.messages(ORDERS), ORDERS, columns)
+        valid_records(runtime.messages(ORDERS), ORDERS, [*facts, "user_id", time])
         .where(present("order_id", "user_id"))
-        .withWatermark("order_timestamp", duration_text(runtime.watermark_delay))
-        .withColumn("window", F.window("order_timestamp", duration_text(span)))
-        .select("user_id", "window", F.inline(F.array(*one_fact_each)))
+        .withColumn("period", period_number(time, span))
+        .select("user_id", "period", time, F.inline(F.array(*one_fact_each)))
     )
     totals = (
-        split.dropDuplicates()
+        runtime.thinned(split, ["user_id", "period", *facts], time)
+        .withWatermark(time, duration_text(runtime.watermark_delay))
+        .select("user_id", F.window(time, duration_text(span)), *facts)
+        .dropDuplicates()
         .groupBy("user_id", "window")
         .agg(
             F.count("order_id").alias("distinct_orders"),
@@ -68,7 +70,7 @@ def start_fraud_scores(runtime: Runtime) -> StreamingQuery:
     """
 
     def purchases(topic: Topic) -> DataFrame:
-        shared = ["user_id", "location", "items", "cart_total"]
+        shared = ["user_id", "location", "items", "cart_total", "msg_offset"]
         return valid_records(runtime.messages(topic), topic, [*topic.key, *shared]).select(
             F.lit(topic.name).alias("topic"),
             F.col(topic.id_field).alias("record_id"),
@@ -77,7 +79,8 @@ def start_fraud_scores(runtime: Runtime) -> StreamingQuery:
         )
 
     habits = learn_habits(load(runtime.spark, runtime.data_dir, "lake_orders"))
-    scores = score_purchases(purchases(CARTS).unionByName(purchases(ORDERS)), habits).drop("items")
+    scores = score_purchases(purchases(CARTS).unionByName(purchases(ORDERS)), habits)
+    scores = scores.drop("items", "msg_offset")
     key = ["topic", "record_id", "event_time"]
     table = runtime.serving.table(FRAUD_SCORES).create(scores.schema, key)
     return runtime.write(

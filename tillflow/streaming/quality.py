@@ -69,7 +69,8 @@ def catalog_findings(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def start_catalog_check(runtime: Runtime) -> StreamingQuery:
     """Append the streamed order lines that contradict the catalog to ``catalog_findings``."""
-    orders = runtime.records(ORDERS, [*ORDERS.key, "items"])
+    checked = ["items.item_name", "items.category", "items.unit_price"]
+    orders = runtime.records(ORDERS, [*ORDERS.key, *checked])
     findings = catalog_findings(orders, load_catalog(runtime.spark, runtime.data_dir))
     return runtime.serve(CATALOG_FINDINGS, findings, every="1 minute")
 

@@ -54,7 +54,9 @@ def pending_hours(runtime: Runtime, topic: Topic) -> list[tuple[int, Location]]:
         draft = root / unique_name()
         messages = load_messages(runtime.spark, runtime.data_dir, topic)
         by_hour = messages.withColumn("hour", period_number("arrived_at", HOUR))
-        by_hour.write.partitionBy("hour").parquet(draft.uri)
+        # Payloads hardly repeat, so building dictionaries of them would be wasted.
+        writer = by_hour.write.option("parquet.enable.dictionary", False)
+        writer.partitionBy("hour").parquet(draft.uri)
         draft.move_to(folder)
     hours = sorted(int(name.removeprefix("hour=")) for name in folder.names())
     return [(hour, folder / f"hour={hour}") for hour in hours]

@@ -23,7 +23,7 @@ from tillflow.streaming.sizing import StateSizing
 
 # A valid record that is dated after any real one. It moves the watermark past everything that is
 # waiting, and is never emitted itself because no watermark ever passes it.
-_END_OF_TIME = "+10001-01-01T00:00:00.000001"
+_END_OF_TIME = "9999-12-31T23:59:59-18:00"
 _END_MARKER = {
     **dict.fromkeys(("cart_id", "order_id", "user_id"), "end of input"),
     **dict.fromkeys(("timestamp", "order_timestamp"), _END_OF_TIME),
@@ -170,20 +170,35 @@ class Runtime:
     ) -> StreamingQuery:
         """Stream ``rows`` into ``table`` exactly once, passing each batch through ``prepare``."""
 
-        @cache
-        def writer_id() -> str:
-            # Batch numbers start again with a new checkpoint, so the checkpoint names the writer.
-            return json.loads((self._checkpoint(name) / "metadata").read_text())["id"]
-
-        def write_batch(batch_rows: DataFrame, number: int) -> None:
-            batch = Batch(writer_id(), number)
+        def write_batch(batch_rows: DataFrame, batch: Batch) -> None:
             if table.holds(batch):
                 # The replayed batch must still run, or the stream's state would miss it.
                 batch_rows.write.format("noop").mode("append").save()
             else:
                 table.write(prepare(batch_rows, batch), batch)
 
-        writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch)
+        return self.for_each_batch(name, rows, write_batch, every, mode, waits_for_watermark)
+
+    def for_each_batch(
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, Batch], None],
+        every: str,
+        mode: str = "append",
+        waits_for_watermark: bool = False,
+    ) -> StreamingQuery:
+        """Give each batch of ``rows`` to ``handle``; after a crash, the last one again."""
+
+        @cache
+        def writer_id() -> str:
+            # Batch numbers start again with a new checkpoint, so the checkpoint names the writer.
+            return json.loads((self._checkpoint(name) / "metadata").read_text())["id"]
+
+        def handle_batch(batch_rows: DataFrame, number: int) -> None:
+            handle(batch_rows, Batch(writer_id(), number))
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle_batch)
         return self.start(name, writer, every, waits_for_watermark)
 
     def start(
