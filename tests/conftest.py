@@ -1,21 +1,29 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tests.comparing import rows_of
 from tests.shop import Shop
+from tillflow.jobs import jobs
 from tillflow.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # The tests run much code on few rows, for which Java's quick compiler is the better one.
+    java_options = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m"]
+    java_options.append(f"-Dderby.stream.error.file={scratch}/derby.log")
     session = build_session(
         "tillflow tests",
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
+            "spark.checkpoint.dir": str(scratch / "shared"),
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": " ".join(java_options),
             "spark.sql.shuffle.partitions": 8,
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": False,
@@ -38,3 +46,24 @@ def sample_root() -> Path:
 def shop(spark, tmp_path) -> Shop:
     """An empty data folder and work folder for a test to fill."""
     return Shop(spark, tmp_path)
+
+
+@pytest.fixture(scope="module")
+def run_jobs(spark, request):
+    """Starts the jobs that a module's selected tests ``name``, several at a time.
+
+    On small data a job mostly waits. Each gets a session of its own, for its views and settings.
+    """
+    known = jobs()
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name: str, data_dir: str) -> list[dict]:
+        return rows_of(known[name](spark.newSession(), data_dir))
+
+    def start(data_dir: str) -> dict[str, Future]:
+        return {name: pool.submit(run, name, data_dir) for name in names}
+
+    pool = ThreadPoolExecutor(min(6, os.cpu_count()))
+    yield start
+    pool.shutdown(cancel_futures=True)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, sql_rows, values
-from tests.shop import at, cart, order
+from tests.shop import at, cart, delivery, order
 from tillflow.definitions import definition
 from tillflow.plans.customers import approx_rolling_buyers, daily_buyer_sketches, rolling_buyers
 from tillflow.plans.deliveries import approx_delivery_percentiles
@@ -24,7 +24,8 @@ def data_dir(sample_root):
 def assert_counts_close(estimated, exact, key, counts):
     assert values(estimated, *key) == values(exact, *key)
     for name in counts:
-        for (*_, found), (*_, true) in zip(values(estimated, *key, name), values(exact, *key, name)):
+        pairs = zip(values(estimated, *key, name), values(exact, *key, name))
+        for (*_, found), (*_, true) in pairs:
             assert found >= 1 and abs(found - true) <= max(2, 0.05 * true)
 
 
@@ -108,6 +109,17 @@ def test_delivery_percentiles(spark, data_dir):
             assert row[f"p{percent}_minutes"] in durations[first - 1 : last]
 
 
+def test_percentiles_keep_negative_times_repeated_ids_and_null_groups(shop):
+    nowhere = {"location": None, "delivery_speed": None}
+    timed = (delivery("again", at(minutes), **nowhere) for minutes in (-30, 0.5, 90))
+    shop.store("lake_deliveries", *timed, delivery(None, at(7)), delivery("undated", None))
+    found = shop.report(approx_delivery_percentiles)
+    assert values(found, *found[0]) == [
+        (None, None, 3, 0.5, 90, 90),
+        ("Town", "Standard", 1, 7, 7, 7),
+    ]
+
+
 def assert_hot_keys(found: dict, exact: Counter):
     total = exact.total()
     assert {key for key, count in exact.items() if count >= 0.01 * total} <= set(found)
@@ -122,6 +134,13 @@ def test_hot_keys(spark, data_dir):
     assert_hot_keys(found, Counter(values(keys, "k")))
 
 
+def test_hot_keys_compare_bytes_and_ignore_payloads_and_null_keys(shop):
+    for key, count in ((b"a", 200), (b"A", 96), ("é".encode(), 3), (b"rare", 1), (None, 900)):
+        shop.send(CARTS, *[None] * count, key=key)
+    found = values(shop.report(approx_hot_keys), "msg_key", "messages")
+    assert found == [("A", 96), ("a", 200), ("é", 3)]
+
+
 def test_hot_keys_among_far_more_keys_than_the_sketch_tracks(spark):
     key = "CASE WHEN id % 100 = 0 THEN '' WHEN id % 250 = 1 THEN 'warm' ELSE string(id) END"
     messages = spark.range(200_000, numPartitions=5).selectExpr(f"binary({key}) AS msg_key")

@@ -56,6 +56,15 @@ def test_a_failed_batch_leaves_no_trace(spark, store):
     assert not table.holds(Batch("x", 1))
 
 
+def test_a_table_is_read_over_several_connections(spark, store):
+    times = [None, *(at(minute) for minute in range(40))]
+    written = spark.createDataFrame([(time,) for time in times], "`timestamp` timestamp")
+    table = store.table("visits").create(written.schema)
+    table.write(written)
+    assert values(rows_of(table.read()), "timestamp") == times
+    assert table.read().rdd.getNumPartitions() == store.max_connections
+
+
 def test_table_names_cannot_carry_sql(store):
     with pytest.raises(ValueError):
         store.table("sales; DROP TABLE sales")

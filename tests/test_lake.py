@@ -47,7 +47,8 @@ def test_compacting_again_gives_the_same_rows(shop):
 
 def test_a_large_date_is_split_by_the_file_size(spark, tmp_path):
     deliveries = spark.range(40_000, numPartitions=16).select(
-        F.sha1(F.col("id").cast("string")).alias("order_id"), F.lit(at()).alias("delivery_timestamp")
+        F.sha1(F.col("id").cast("string")).alias("order_id"),
+        F.lit(at()).alias("delivery_timestamp"),
     )
     target = Table(spark, str(tmp_path))
     compact_by_date(deliveries, target, file_bytes=500_000)
@@ -85,7 +86,8 @@ def test_a_second_repair_changes_nothing(shop):
     shop.store("lake_orders", order(None, None), order("only archived"))
     lake = shop.table("lake_orders")
     once = repair(shop.table("serving_orders"), lake)
-    assert values(rows_of(once), "order_id", "origin") == [(None, "serving"), ("only archived", "lake")]
+    origins = values(rows_of(once), "order_id", "origin")
+    assert origins == [(None, "serving"), ("only archived", "lake")]
     repaired = once.drop("origin")
     assert_same_rows(rows_of(repair(repaired, lake).drop("origin")), rows_of(repaired))
     assert reconcile(repaired, lake).isEmpty() and reconcile(flatten_items(lake), lake).isEmpty()

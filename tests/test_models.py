@@ -158,11 +158,12 @@ def test_recommendations_equal_full_scoring_and_beat_best_sellers(
 
     buyers = Counter(name for names in earlier.values() for name in names)
     category_buyers = Counter(category[name] for name in buyers.elements())
+    common_taste = PRIOR_ITEMS / buyers.total()
     testable = hits = best_seller_hits = 0
     for user, owned in earlier.items():
         taste = Counter(category[name] for name in owned)
         scores = {
-            name: buyers[name] * (taste[kind] / category_buyers[kind] + PRIOR_ITEMS / buyers.total())
+            name: buyers[name] * (taste[kind] / category_buyers[kind] + common_taste)
             for name, kind in category.items()
             if name not in owned
         }
@@ -206,7 +207,8 @@ def test_the_forecast_beats_each_categorys_mean(spark, data_dir, tmp_path, recor
         if timedelta(0) < HOLDOUT_START - row["hour"] <= timedelta(hours=504):
             mean[row["category"]] += row["units"] / 504
     assert len(set(values(forecast, "category", "window_start"))) == len(forecast) == 12 * 144
-    assert all(row["actual_units"] == units[row["category"], row["window_start"]] for row in forecast)
+    for row in forecast:
+        assert row["actual_units"] == units[row["category"], row["window_start"]]
     error = sum(abs(row["forecast_units"] - row["actual_units"]) for row in forecast)
     assert error <= 0.95 * sum(abs(mean[row["category"]] - row["actual_units"]) for row in forecast)
     assert recorded()["mean_absolute_error"] == pytest.approx(error / len(forecast))
@@ -248,7 +250,7 @@ def test_fraud_scores_name_what_is_unusual(shop):
 
 def test_few_sample_purchases_need_review(spark, data_dir):
     scores = pd.DataFrame(rows_of(fraud_detection(spark, data_dir)))
-    statement = f"SELECT count(*) AS n FROM ({definition('clean_records')}) WHERE topic <> 'deliveries'"
-    assert [{"n": len(scores)}] == sql_rows(data_dir, statement)
+    purchases = f"FROM ({definition('clean_records')}) WHERE topic <> 'deliveries'"
+    assert [{"n": len(scores)}] == sql_rows(data_dir, f"SELECT count(*) AS n {purchases}")
     assert all(math.isfinite(score) and 0 <= score <= 1 for score in scores.fraud_score)
     assert 0 < scores.needs_review.mean() < 0.03

@@ -34,6 +34,15 @@ def decoded(shop, *payloads) -> list[dict]:
     return rows_of(records.select("readable", *CART.names))
 
 
+def assert_only_the_status_changes(spark, texts: list[str]) -> None:
+    sent = spark.range(1).select(F.explode(F.lit(texts)).alias("text"))
+    changed = with_fields_set(sent, "payload", F.col("text"), status=F.lit("Delivered"))
+    for text, (_, payload) in zip(texts, changed.collect(), strict=True):
+        others = {name: value for name, value in json.loads(text).items() if name != "status"}
+        assert json.dumps(json.loads(payload)) == json.dumps(others | {"status": "Delivered"})
+        assert len(json.loads(payload, object_pairs_hook=list)) == len(others) + 1
+
+
 def test_each_record_has_its_own_schema():
     assert [len(schema) for schema in (CART, ORDER, DELIVERY)] == [9, 13, 14]
 
@@ -105,6 +114,13 @@ def test_times_are_utc_with_or_without_a_fraction(shop):
     assert [record["timestamp"] for record in records] == times
 
 
+def test_a_time_may_name_its_zone_but_must_have_a_real_date(shop):
+    good = ["2025-03-03T10:00:00Z", "2025-03-03T11:30:00+01:30", "2025-03-03 10:00:00"]
+    bad = ["2025-02-30T10:00:00", "2025-03-03T25:00:00", "10:00:00.000000", "now", ""]
+    records = decoded(shop, *(cart(time=text) for text in good + bad))
+    assert [record["timestamp"] for record in records] == [START] * len(good) + [None] * len(bad)
+
+
 def test_item_json_is_compact_and_leaves_out_null_fields(shop):
     lists = [None, [], [None, {"item_name": 'Café "A"', "subtotal": 9.0}]]
     shop.store("lake_orders", *(cart(items=items) for items in lists))
@@ -115,9 +131,20 @@ def test_item_json_is_compact_and_leaves_out_null_fields(shop):
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(documents=st.lists(json_objects, min_size=5, max_size=20))
 def test_setting_a_field_leaves_all_others_as_they_were(spark, documents):
-    texts = spark.range(1).select(F.explode(F.lit([json.dumps(d) for d in documents])).alias("text"))
-    changed = with_fields_set(texts, "payload", F.col("text"), status=F.lit("Delivered"))
-    for document, (_, payload) in zip(documents, changed.collect(), strict=True):
-        others = {name: value for name, value in document.items() if name != "status"}
-        assert json.dumps(json.loads(payload)) == json.dumps(others | {"status": "Delivered"})
-        assert len(json.loads(payload, object_pairs_hook=list)) == len(others) + 1
+    assert_only_the_status_changes(spark, [json.dumps(document) for document in documents])
+
+
+def test_setting_a_field_is_not_misled_by_text_that_resembles_it(spark):
+    texts = [
+        " { } ",
+        '{"status":"old"}',
+        '\n{ "status" : "old" , "status": "older", "é": "🎁"\n}\n',
+        '{"a": {"status": "inner", "b": 1}}',
+        '{"status": "old", "a": [{"status": "inner"}]}',
+        '{"status": "old", "a": "}"}',
+        '{"a": "status", "b": "c"}',
+        r'{"say \"status": "kept", "b": "c"}',
+        r'{"a": "\"status\": \"kept\",", "status": null}',
+        r'{"status": "old"}',
+    ]
+    assert_only_the_status_changes(spark, texts)

@@ -10,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 from tests.comparing import rows_of, values
 from tests.shop import at, cart, delivery, order
 from tillflow.cli import main
+from tillflow.jobs import jobs, streams
+from tillflow.plans.carts import abandoned_carts
 from tillflow.settings import Settings
 from tillflow.sources.bus import FolderBus, KafkaBus
 from tillflow.sources.topics import CARTS, DELIVERIES, ORDERS
@@ -18,7 +20,7 @@ from tillflow.streaming.monitoring import STREAM_PROGRESS
 from tillflow.streaming.processor import run_stream_processor
 from tillflow.streaming.runtime import Pace, await_all, start_all
 
-EXAMPLE_SETTINGS = Path(__file__).parents[1] / "settings.example.toml"
+ROOT = Path(__file__).parents[1]
 
 
 def test_running_the_processor_again_adds_only_what_is_new(shop):
@@ -103,7 +105,7 @@ def test_kafka_is_read_from_the_start_in_bounded_batches_and_past_gaps():
 def test_the_example_settings_describe_a_live_deployment(spark, monkeypatch):
     # A made-up password.
     monkeypatch.setenv("SHOP_DB_PASSWORD", "not-a-real-password")
-    runtime = Settings.read(EXAMPLE_SETTINGS).runtime(spark)
+    runtime = Settings.read(ROOT / "settings.example.toml").runtime(spark)
     assert isinstance(runtime.bus, KafkaBus) and runtime.pace is Pace.LIVE
     assert runtime.clock(DELIVERIES) == "order_timestamp"
     assert runtime.serving.options("t")["password"] == "not-a-real-password"
@@ -115,15 +117,30 @@ def test_settings_need_exactly_one_bus():
         Settings(work_dir="work", lake_dir="lake")
 
 
-def test_the_command_line_drains_a_stream_and_records_its_progress(shop, tmp_path):
-    settings = tmp_path / "settings.toml"
-    settings.write_text(
+@pytest.fixture
+def settings(shop, tmp_path) -> str:
+    path = tmp_path / "settings.toml"
+    path.write_text(
         f'work_dir = "{shop.work_dir}"\nlake_dir = "{tmp_path}/lake"\n'
         f'[folder]\ndata_dir = "{shop.data_dir}"\n[state]\npartitions = 1\n'
     )
+    return str(path)
+
+
+def test_reports_run_on_exported_serving_tables(shop, settings, tmp_path):
+    shop.send(CARTS, cart("c1"), cart("left"))
+    shop.send(ORDERS, order())
+    serving_streams = ["raw_carts", "live_orders", "raw_deliveries"]
+    main(["stream", *serving_streams, "--settings", settings, "--drain"])
+    exported = str(tmp_path / "exported")
+    main(["export", "--settings", settings, "--data", exported])
+    assert values(rows_of(abandoned_carts(shop.spark, exported)), "cart_id") == ["left"]
+
+
+def test_the_command_line_drains_a_stream_and_records_its_progress(shop, settings):
     for minute in (60, 0):
         shop.send(ORDERS, order("a", at(minute)), None)
-        main(["stream", "live_orders", "--settings", str(settings), "--drain"])
+        main(["stream", "live_orders", "--settings", settings, "--drain"])
     progress = rows_of(shop.runtime().read(STREAM_PROGRESS))
     assert values(progress, "stream", "batch_id", "input_rows", "late_rows") == [
         ("live_orders", 0, 2, 0),
@@ -144,3 +161,11 @@ def test_the_command_line_lists_and_checks_names(capsys):
     with pytest.raises(SystemExit):
         main(["run", "nothing", "--data", "anywhere"])
     assert "no job 'nothing'" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        main(["stream", "all", "--settings", "anywhere"])
+    assert "no stream 'all'" in capsys.readouterr().err
+
+
+def test_the_readme_names_every_job_and_stream():
+    readme = (ROOT / "README.md").read_text()
+    assert [name for name in (*jobs(), *streams()) if f"`{name}`" not in readme] == []

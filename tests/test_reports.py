@@ -4,6 +4,7 @@ import json
 import random
 from datetime import timedelta
 from itertools import combinations
+from math import ceil
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,8 @@ from tests.shop import at, delivery, item, order
 from tillflow.definitions import definition
 from tillflow.operators.graph import connected_components
 from tillflow.operators.timeline import next_event
-from tillflow.plans import baskets, dashboard, deliveries, sales
+from tillflow.plans import baskets, dashboard, deliveries, sales, topic_traffic
+from tillflow.sources.topics import ORDERS
 
 
 def sale(name, price, time=at()):
@@ -33,7 +35,8 @@ def test_the_payload_holds_chart_and_cards_of_one_period(shop):
         ("Free", 1, 0),
         (None, 1, 0),
     ]
-    assert document["stats"] == pytest.approx({"orders": 5, "revenue": 4.004, "avg_order": 4.004 / 3})
+    stats = {"orders": 5, "revenue": 4.004, "avg_order": 4.004 / 3}
+    assert document["stats"] == pytest.approx(stats)
     assert row == {
         "chart_items": ["A", "B", "Free", None],
         "chart_sales": [2, 1, 1, 1],
@@ -84,7 +87,7 @@ def test_long_baskets_count_in_full(shop):
 
 
 def test_the_support_bound_is_exact_at_its_edge(spark):
-    basket = "CASE WHEN id < 7 THEN array('a', 'b') WHEN id < 13 THEN array('c') ELSE array('d') END"
+    basket = "if(id < 7, array('a', 'b'), if(id < 13, array('c'), array('d')))"
     found = rows_of(baskets.frequent_sets(spark.range(14_000).selectExpr(f"{basket} AS basket")))
     assert values(found, "item_set") == [["a"], ["a", "b"], ["b"], ["d"]]
 
@@ -121,3 +124,21 @@ def test_the_next_event_does_not_depend_on_the_slices(spark, slice_minutes):
 
     expected = [(number, brute_force(who, asked)) for who, asked, number in rows]
     assert values(rows_of(found), "row", "event") == expected
+
+
+def test_the_backlog_is_that_of_a_queue_that_is_served_batch_by_batch(shop):
+    draw, limit = random.Random(5), 7
+    arrivals = {second: draw.choice([1, 2, 30]) for second in draw.sample(range(200), 25)}
+    for second, count in arrivals.items():
+        shop.send(ORDERS, *[None] * count, arrived=at(seconds=second + 0.9))
+
+    def served_every(seconds: int) -> tuple:
+        waiting = peak = busiest = 0
+        for start in range(0, 200, seconds):
+            new = sum(arrivals.get(start + offset, 0) for offset in range(seconds))
+            waiting = max(waiting + new - limit, 0)
+            peak, busiest = max(peak, waiting), max(busiest, new)
+        return "orders", seconds, busiest, peak, ceil(peak / limit) * seconds
+
+    found = shop.report(topic_traffic.batch_limit_backlog, limit=limit, intervals=[1, 5, 30])
+    assert values(found, *found[0]) == [served_every(seconds) for seconds in (1, 5, 30)]

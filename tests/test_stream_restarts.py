@@ -1,6 +1,8 @@
 """Streams across batches and restarts. Each run of a job is one batch from the same checkpoint."""
 
+import json
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -23,6 +25,7 @@ from tillflow.streaming import (
 from tillflow.streaming.runtime import await_all
 from tillflow.streaming.sizing import StateSizing
 
+SMALL = StateSizing(partitions=1, on_disk=False)
 LARGE = StateSizing(partitions=3, on_disk=True, large_batches=True)
 
 
@@ -123,7 +126,8 @@ def test_a_crash_between_write_and_commit_doubles_nothing(shop, hours):
         resent = order(f"o{max(hour - 1, 0)}", at(0))
         shop.send(ORDERS, order(f"o{hour}", at(0)), resent, arrived=at(hours=hour))
     stored = shop.run(recovery.resume_after_stop)
-    assert values(stored, "order_id", "batch_hour") == [(f"o{h}", at(hours=h)) for h in range(hours)]
+    expected = [(f"o{hour}", at(hours=hour)) for hour in range(hours)]
+    assert values(stored, "order_id", "batch_hour") == expected
     table = shop.runtime().folder_store.table(recovery.DRILL_ORDERS)
     assert len(table.latest().segments) == hours
 
@@ -151,12 +155,13 @@ def test_a_match_is_found_whichever_side_comes_first(shop):
     assert values(matches, "order_id", "seconds_to_order") == [("early", 60), ("last moment", 1800)]
 
 
-@pytest.mark.parametrize("sizing", [StateSizing(1, on_disk=False), LARGE])
+@pytest.mark.parametrize("sizing", [SMALL, LARGE])
 def test_a_cart_is_abandoned_only_when_both_streams_are_past_its_time(shop, sizing):
     runtime = replace(shop.runtime(), sizing=sizing)
 
     def abandoned():
-        return values(step(runtime, matching.start_expired_carts, matching.EXPIRED_CARTS), "cart_id")
+        rows = step(runtime, matching.start_expired_carts, matching.EXPIRED_CARTS)
+        return values(rows, "cart_id")
 
     shop.send(CARTS, cart("left", at(0)), cart("bought", at(0)), cart("newest", at(100)))
     shop.send(ORDERS, order("other", at(34), cart_id="unknown"))
@@ -171,7 +176,8 @@ def test_a_cart_is_abandoned_only_when_both_streams_are_past_its_time(shop, sizi
 
 def test_delivery_times_pool_batches_and_keep_quick_deliveries(shop):
     shop.send(ORDERS, order("slow"), order("a", at(0)), order("b", at(0)), order("over", at(0)))
-    shop.send(DELIVERIES, delivery("slow", at(days=7)), delivery("a", at(60)), delivery("c", at(90)))
+    shop.send(DELIVERIES, delivery("slow", at(days=7)))
+    shop.send(DELIVERIES, delivery("a", at(60)), delivery("c", at(90)))
     shop.run(matching.stream_delivery_performance)
     shop.send(ORDERS, order("c", at(0)))
     shop.send(DELIVERIES, delivery("b", at(90)), delivery("over", at(days=7, microseconds=1)))
@@ -237,11 +243,27 @@ def test_sliding_cards_go_on_after_a_restart(shop):
     assert values(cards, "total_sales", "total_revenue", "avg_price") == [(3, 6.0, 3.0)] * 15
 
 
-def test_a_burst_over_several_batches_gives_one_alert(shop):
+def test_the_live_document_follows_the_clock(shop):
+    runtime = shop.runtime()
+
+    def shown():
+        await_all(dashboard.start_conversions(runtime))
+        [page] = step(runtime, dashboard.start_live_sales, dashboard.LIVE_SALES)
+        return json.loads(page["payload"])["chart"]
+
+    shop.send(ORDERS, order("stale", datetime.now(UTC) - timedelta(minutes=16)))
+    assert shown() == []
+    shop.send(ORDERS, order("fresh", datetime.now(UTC)))
+    assert shown() == [{"item": "Lamp", "sales": 1, "revenue": 10.0}]
+
+
+@pytest.mark.parametrize("sizing", [SMALL, LARGE])
+def test_a_burst_over_several_batches_gives_one_alert(shop, sizing):
+    runtime = replace(shop.runtime(), sizing=sizing)
     counts = []
     for names, place, total in (("aabc", "Town", 1.0), ("cde", None, 9.0), ("ef", "City", 2.0)):
         shop.send(ORDERS, *(order(name, at(1), total, location=place) for name in names))
-        alerts = shop.run(fraud.order_velocity_alerts)
+        alerts = step(runtime, fraud.start_velocity_alerts, fraud.VELOCITY_ALERTS)
         counts.append(values(alerts, "distinct_orders", "distinct_locations", "largest_total"))
     assert counts == [[], [(5, 1, 9.0)], [(6, 2, 9.0)]]
 

@@ -13,8 +13,8 @@ from tillflow.storage.tables import MAX_SMALL_SEGMENTS, Batch, Table, WriteConfl
 @pytest.fixture
 def rows(spark):
     def build(*pairs):
-        lines = (F.struct(F.lit(k).cast("string").alias("k"), F.lit(v).alias("v")) for k, v in pairs)
-        return spark.range(1, numPartitions=1).select(F.inline(F.array(*lines)))
+        lines = (F.struct(F.lit(k).cast("string"), F.lit(v)) for k, v in pairs)
+        return spark.range(1, numPartitions=1).select(F.inline(F.array(*lines))).toDF("k", "v")
 
     return build
 
@@ -99,6 +99,17 @@ def test_small_segments_do_not_pile_up(open_table, rows):
     assert table.holds(Batch("x", 3))
 
 
+def test_merging_leaves_a_much_larger_old_segment_alone(spark, open_table, rows):
+    table = open_table()
+    table.write(spark.range(5000).selectExpr("sha1(string(id)) AS k", "int(id) AS v"))
+    [old] = table.latest().segments
+    for number in range(MAX_SMALL_SEGMENTS - 1):
+        table.write(rows(("a", number)))
+    kept, _ = table.latest().segments
+    assert kept == old
+    assert table.read().count() == 5000 + MAX_SMALL_SEGMENTS - 1
+
+
 def test_concurrent_writers_lose_nothing(open_table, rows):
     def write(number):
         open_table().write(rows(("a", number)))

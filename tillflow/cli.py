@@ -8,6 +8,7 @@ from tillflow.jobs import jobs, streams
 from tillflow.session import build_session
 from tillflow.settings import Settings
 from tillflow.streaming.monitoring import STREAM_PROGRESS, recording_progress
+from tillflow.streaming.processor import export_serving_tables
 from tillflow.streaming.runtime import Pace, await_all, start_all
 
 
@@ -31,6 +32,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     stream.add_argument("--drain", action="store_true", help="end when the backlog is worked off")
     stream.set_defaults(action=_stream)
 
+    export = commands.add_parser("export", help="copy the serving tables into a data folder")
+    export.add_argument("--settings", required=True, help="TOML file with bus, store and folders")
+    export.add_argument("--data", required=True, help="folder that does not hold them yet")
+    export.set_defaults(action=_export)
+
     options = parser.parse_args(arguments)
     options.action(options, parser)
 
@@ -59,11 +65,20 @@ def _stream(options: argparse.Namespace, parser: argparse.ArgumentParser) -> Non
     known = streams()
     if unknown := [name for name in options.streams if name not in known]:
         parser.error(f"no stream {unknown[0]!r}; see 'tillflow list'")
-    try:
-        settings = Settings.read(options.settings)
-    except (OSError, TypeError, ValueError) as error:
-        parser.error(f"cannot use {options.settings}: {error}")
+    settings = _settings(options, parser)
     spark = build_session(" ".join(options.streams))
     runtime = settings.runtime(spark, Pace.BACKLOG if options.drain else Pace.LIVE)
     with recording_progress(runtime.folder_store.table(STREAM_PROGRESS)):
         await_all(*start_all(runtime, [known[name] for name in options.streams]))
+
+
+def _export(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    runtime = _settings(options, parser).runtime(build_session("export"))
+    export_serving_tables(runtime, options.data)
+
+
+def _settings(options: argparse.Namespace, parser: argparse.ArgumentParser) -> Settings:
+    try:
+        return Settings.read(options.settings)
+    except (OSError, TypeError, ValueError) as error:
+        parser.error(f"cannot use {options.settings}: {error}")

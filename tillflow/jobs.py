@@ -22,12 +22,16 @@ def streams() -> dict[str, Callable]:
     }
 
 
-def _functions_taking(*first_parameters: str) -> Iterator[Callable]:
+def _functions_taking(*required: str) -> Iterator[Callable]:
     for package in (streaming, plans, lake, models):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                parameters = tuple(inspect.signature(function).parameters)
                 is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and parameters[: len(first_parameters)] == first_parameters:
+                if is_own and _required_parameters(function) == required:
                     yield function
+
+
+def _required_parameters(function: Callable) -> tuple[str, ...]:
+    parameters = inspect.signature(function).parameters.values()
+    return tuple(each.name for each in parameters if each.default is each.empty)

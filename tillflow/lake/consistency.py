@@ -16,8 +16,8 @@ _BOTH_STORES = ("serving_orders", "lake_orders")
 def reconcile(serving: DataFrame, lake: DataFrame) -> DataFrame:
     """The orders, by id and time, that one store lacks, totals differently, or has twice."""
     serving_total, lake_total = F.col("serving_total"), F.col("lake_total")
-    both = serving.select(*ORDERS.key, F.col("cart_total").alias("serving_total")).unionByName(
-        lake.select(*ORDERS.key, F.col("cart_total").alias("lake_total"), F.lit(1).alias("in_lake")),
+    both = serving.selectExpr(*ORDERS.key, "cart_total AS serving_total").unionByName(
+        lake.selectExpr(*ORDERS.key, "cart_total AS lake_total", "true AS in_lake"),
         allowMissingColumns=True,
     )
     lake_rows = F.count("in_lake")

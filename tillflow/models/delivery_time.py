@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from tillflow.functions.fulfilment import SPEED_MINUTES, by_speed, speed_class
 from tillflow.functions.nulls import present
 from tillflow.models.evaluation import HOLDOUT_START, record_quality
+from tillflow.operators.joins import lookup
 from tillflow.plans.deliveries import delivery_minutes
 from tillflow.sources.datasets import load
+from tillflow.storage.scratch import broadcast_if_small
 from tillflow.storage.tables import FolderStore
 
+MODEL_TABLE = "delivery_time_model"
+
 # A location's factor moves halfway from 1 to its own median with this many deliveries.
 _PRIOR_DELIVERIES = 2
 
@@ -47,7 +51,7 @@ def predict_delivery_times(orders: DataFrame, model: DataFrame) -> DataFrame:
     speed = F.col("delivery_speed")
     anywhere = model.where(F.col("location").isNull()).select("speed", "minutes")
     fallback = by_speed(speed, dict(anywhere.take(len(SPEED_MINUTES))))
-    known = orders.withColumn("speed", speed_class(speed)).join(model, ["speed", "location"], "left")
+    known = lookup(orders.withColumn("speed", speed_class(speed)), model, ["speed", "location"])
     return known.select(*orders.columns, F.coalesce("minutes", fallback).alias("predicted_minutes"))
 
 
@@ -62,7 +66,8 @@ def delivery_time_model(
         .withColumn("actual_minutes", delivery_minutes())
     )
     is_past = F.col("order_timestamp") < cut
-    model = store.publish("delivery_time_model", fit_delivery_times(trips.where(is_past)))
+    saved = store.publish(MODEL_TABLE, fit_delivery_times(trips.where(is_past)))
+    model = broadcast_if_small(saved, store.table(MODEL_TABLE).size_bytes())
     predicted = predict_delivery_times(trips.where(~is_past), model)
     error = predicted.selectExpr(
         "avg(abs(predicted_minutes - actual_minutes)) AS mean_absolute_error",

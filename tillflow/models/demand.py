@@ -76,7 +76,7 @@ def forecast_units(
 def category_demand_forecast(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, cut: datetime = HOLDOUT_START
 ) -> DataFrame:
-    """Publish hourly units per catalog category for the six days from ``cut``, beside the actuals."""
+    """Forecast hourly units per catalog category for six days from ``cut``, beside the actuals."""
     store = FolderStore.in_work_dir(spark, work_dir)
     orders, catalog = load_all(spark, data_dir, "lake_orders", "product_catalog")
     first_hour = int(cut.timestamp() // HOUR.total_seconds())

@@ -66,7 +66,7 @@ def learn_habits(orders: DataFrame) -> Habits:
 
 
 def score_purchases(purchases: DataFrame, habits: Habits) -> DataFrame:
-    """``purchases``, a stream or a batch, with ``fraud_score``, ``reasons`` and ``needs_review``."""
+    """Streamed or stored ``purchases`` with ``fraud_score``, ``reasons`` and ``needs_review``."""
     signals = {name: F.coalesce(hit, F.lit(False)) for name, hit in _signals(habits).items()}
     known = salted_lookup(purchases, habits.shoppers, "user_id", "past_orders")
     innocence = prod(

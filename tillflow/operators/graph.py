@@ -42,8 +42,8 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("place"), F.col(end).alias("name"))
         for end in ("node", "other")
     )
-    ends = edges.select(F.explode(F.array("node", "other")).alias("old"), F.least(*places).alias("first"))
-    return ends.groupBy("old").agg(F.min("first")["name"].alias("new"))
+    ends = edges.withColumn("old", F.explode(F.array("node", "other")))
+    return ends.groupBy("old").agg(F.min(F.least(*places))["name"].alias("new"))
 
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:

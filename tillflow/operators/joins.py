@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 # No key beyond this many of the busiest can hold more than a hundredth of the rows.
 _BUSY_KEYS = 100
+# Portions land on tasks by hash. With several for each task, collisions even out.
+_PORTIONS_PER_CORE = 16
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,14 +28,19 @@ def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "l
 
 
 def salted_lookup(rows: DataFrame, summary: DataFrame, key: str, traffic: str) -> DataFrame:
-    """:func:`lookup` for a ``summary`` whose column ``traffic`` tells which keys are busy.
+    """:func:`lookup` for a ``summary`` whose positive column ``traffic`` tells which keys are busy.
 
-    The rows of the busiest keys, and those without a key, are dealt out over all cores, each of
-    which gets a copy of their summaries. That needs no adaptive execution, so it suits streams.
+    The rows of the busiest keys, and those without a key, are dealt out into portions, each with a
+    copy of the key's summary. That needs no adaptive execution, so it also suits streams. The keys
+    share the portions by their traffic, so the summary grows by only a few rows per core.
     """
-    busiest = summary.orderBy(F.desc(traffic), key).select(key).take(_BUSY_KEYS)
-    is_busy = F.col(key).isNull() | F.col(key).isin([row[key] for row in busiest])
-    salts = F.when(is_busy, rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
+    portions = _PORTIONS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    busiest = dict(summary.orderBy(F.desc(traffic), key).select(key, traffic).take(_BUSY_KEYS))
+    salts = F.when(F.col(key).isNull(), portions)
+    for value, amount in busiest.items():
+        if (share := ceil(portions * amount / sum(busiest.values()))) > 1:
+            salts = salts.when(F.col(key) == value, share)
+    salts = salts.otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copies, [key, "_salt"], "left").drop("_salt")

@@ -50,7 +50,7 @@ def ordered_cart_ids(orders: DataFrame) -> DataFrame:
 
 
 def not_yet_archived(orders: DataFrame, lake: DataFrame) -> DataFrame:
-    """The ``orders`` whose id and time the lake lacks. Only their period of the lake is searched."""
+    """The ``orders`` whose id and time the lake lacks. Only their period of it is searched."""
     time = F.col("order_timestamp")
     in_period = time.between(*time_bounds(orders, "order_timestamp")) | time.isNull()
     return missing_from(orders, lake.where(in_period), ORDERS.key)

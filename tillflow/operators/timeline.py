@@ -62,10 +62,11 @@ def batch_watermarks(
     """The ``watermark`` that a stream applies to each ``batch_hour`` of ``records``.
 
     That is the newest event time of all earlier batches, cut to milliseconds, less ``delay``.
+    The window sorts one row per hour, not the records.
     """
     newest = records.groupBy(*by, "batch_hour").agg(F.max(event_time).alias("_newest"))
     newest_before = F.max("_newest").over(strictly_before(by, F.unix_micros("batch_hour")))
-    return newest.select(*by, "batch_hour", watermark_after(newest_before, delay).alias("watermark"))
+    return newest.withColumn("watermark", watermark_after(newest_before, delay)).drop("_newest")
 
 
 def watermark_after(newest_event: Column, delay: timedelta) -> Column:

@@ -18,9 +18,10 @@ _LONG_BASKET = 100
 
 
 def order_baskets(orders: DataFrame) -> DataFrame:
-    """Each order's non-empty ``basket``, written out once because it is read several times."""
-    named = orders.withColumn("basket", F.array_distinct(F.array_compact("items.item_name")))
-    return materialize(first_orders(named, "basket").where(F.size("basket") > 0))
+    """Each order's non-empty, sorted ``basket``, written out because it is read several times."""
+    names = F.sort_array(F.array_distinct(F.array_compact("items.item_name")))
+    baskets = first_orders(orders.withColumn("basket", names), "basket")
+    return materialize(baskets.where(F.size("basket") > 0))
 
 
 def item_counts(baskets: DataFrame) -> DataFrame:
@@ -32,16 +33,11 @@ def item_counts(baskets: DataFrame) -> DataFrame:
 def pair_counts(baskets: DataFrame, items: DataFrame, min_together: int) -> DataFrame:
     """The pairs of items that share at least ``min_together`` baskets, with all three counts.
 
-    Items too rare to be in such a pair are left out first. Each remaining item is then paired with
-    the later items of its own basket only, and tasks add their pairs up before the shuffle.
+    There is no self-join: an item meets only the later items of its own order, and tasks add their
+    pairs up before the shuffle. A long basket first loses the items that are too rare to be in
+    such a pair, and is then counted by many tasks.
     """
     common = items.where(F.col("baskets") >= min_together)
-    pruned = (
-        baskets.select("order_id", F.explode("basket").alias("item"))
-        .join(common, "item", "left_semi")
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list("item")).alias("basket"))
-    )
     length = F.size("basket")
 
     def with_later_items(some: DataFrame) -> DataFrame:
@@ -49,10 +45,16 @@ def pair_counts(baskets: DataFrame, items: DataFrame, min_together: int) -> Data
         later = F.slice("basket", F.col("position") + 2, length)
         return anchored.select("item_a", later.alias("later"))
 
-    short = with_later_items(pruned.where(length.between(2, _LONG_BASKET)))
-    long = with_later_items(pruned.where(length > _LONG_BASKET)).hint("rebalance", "item_a")
+    pruned = (
+        baskets.where(length > _LONG_BASKET)
+        .select("order_id", F.explode("basket").alias("item"))
+        .join(common, "item", "left_semi")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_list("item")).alias("basket"))
+    )
     return (
-        short.unionByName(long)
+        with_later_items(baskets.where(length.between(2, _LONG_BASKET)))
+        .unionByName(with_later_items(pruned).hint("rebalance", "item_a"))
         .select("item_a", F.explode("later").alias("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("together"))

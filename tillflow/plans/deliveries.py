@@ -55,7 +55,8 @@ def hourly_performance(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
         "order_id", utc_hour("delivery_timestamp").alias("window_start")
     ).agg(F.count("*").alias("deliveries"), summed("delivery_timestamp").alias("delivery_micros"))
     total_micros = F.expr("sum(timed_orders * delivery_micros - deliveries * order_micros)")
-    mean_micros = F.try_divide(total_micros.cast("double"), F.expr("sum(timed_orders * deliveries)"))
+    timed_pairs = F.expr("sum(timed_orders * deliveries)")
+    mean_micros = F.try_divide(total_micros.cast("double"), timed_pairs)
     return (
         placed.join(arrived, "order_id")
         .groupBy("window_start", "delivery_speed")

@@ -1,14 +1,20 @@
-"""How messages flow over the bus: lost offsets, partition load and dominant keys."""
+"""How messages flow over the bus: lost offsets, partition load, dominant keys and backlog."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import sum_or_zero
 from tillflow.functions.nulls import present
-from tillflow.functions.times import utc_hour
+from tillflow.functions.times import SECOND, period_number, utc_hour
+from tillflow.sources.bus import MAX_MESSAGES_PER_BATCH
 from tillflow.sources.datasets import for_all_topics, load
 from tillflow.sources.topics import CARTS
 
+# The trigger intervals of the core streams.
+TRIGGER_SECONDS = (5, 30, 120, 300)
+
 _PARTITION = ("topic", "partition_id")
 # Counts are off by at most 3.5 in this many messages, however many keys there are.
 _TRACKED_KEYS = 4096
@@ -88,6 +94,37 @@ def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+def backlog_under_limit(messages: DataFrame, limit: int, intervals: Sequence[int]) -> DataFrame:
+    """Per topic and trigger interval: how far a stream that takes ``limit`` a batch falls behind.
+
+    What a batch leaves waiting is how far arrivals less capacity have risen above their lowest
+    point so far. Messages are counted per second first, so the window's size follows the time
+    span and not the traffic.
+    """
+    stream = ("topic", "interval_seconds")
+    batches = (
+        messages.groupBy("topic", period_number("arrived_at", SECOND).alias("second"))
+        .agg(F.count("*").alias("arrivals"))
+        .withColumn("interval_seconds", F.explode(F.lit(list(intervals))))
+        .groupBy(*stream, F.floor(F.col("second") / F.col("interval_seconds")).alias("batch"))
+        .agg(F.sum("arrivals").alias("arrivals"))
+    )
+    so_far = Window.partitionBy(*stream).orderBy("batch")
+    surplus = F.sum("arrivals").over(so_far) - limit * F.col("batch")
+    lowest_before = F.min(F.col("surplus") - F.col("arrivals") + limit).over(so_far)
+    peak = F.greatest(F.max("left_waiting"), F.lit(0))
+    return (
+        batches.withColumn("surplus", surplus)
+        .withColumn("left_waiting", F.col("surplus") - lowest_before)
+        .groupBy(*stream)
+        .agg(
+            F.max("arrivals").alias("peak_arrivals"),
+            peak.alias("peak_backlog"),
+            (F.ceil(peak / limit) * F.col("interval_seconds")).alias("extra_wait_seconds"),
+        )
+    )
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lost messages that streams pass over silently, as holes in each partition's offsets."""
     return offset_gaps(_all_messages(spark, data_dir))
@@ -103,6 +140,16 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_keys(load(spark, data_dir, CARTS.archive))
 
 
+def batch_limit_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = MAX_MESSAGES_PER_BATCH,
+    intervals: Sequence[int] = TRIGGER_SECONDS,
+) -> DataFrame:
+    """Whether each trigger interval keeps up with each topic under the limit on a batch's size."""
+    return backlog_under_limit(_all_messages(spark, data_dir), limit, intervals)
+
+
 def _all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_all_topics(lambda topic: load(spark, data_dir, topic.archive))
 

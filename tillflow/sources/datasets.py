@@ -58,8 +58,8 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, **options: int |
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product catalog, ready for joins."""
-    files = Location(spark, table_path(data_dir, "product_catalog"))
-    return broadcast_if_small(load(spark, data_dir, "product_catalog"), files)
+    size = table_usage(spark, data_dir, "product_catalog").bytes
+    return broadcast_if_small(load(spark, data_dir, "product_catalog"), size)
 
 
 def load_messages(spark: SparkSession, data_dir: str, topic: Topic) -> DataFrame:

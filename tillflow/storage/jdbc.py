@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillflow.schemas import TEXT, record
+from tillflow.schemas import TEXT, TIME, record
 from tillflow.storage.tables import Batch
 
 LEDGER = "written_batches"
@@ -44,6 +44,13 @@ class JdbcStore:
             for statement in statements:
                 runner.execute(statement)
 
+    def first_row(self, query: str) -> list[str | None] | None:
+        """The values of a query's first row as text, or None if it has no row."""
+        with self.transaction() as connection, closing(connection.createStatement()) as runner:
+            rows = runner.executeQuery(query)
+            columns = range(1, rows.getMetaData().getColumnCount() + 1)
+            return [rows.getString(number) for number in columns] if rows.next() else None
+
     @contextmanager
     def transaction(self) -> Iterator[JavaObject]:
         """A connection that commits when the block ends, and rolls back if it raises."""
@@ -92,15 +99,21 @@ class JdbcTable:
         return self
 
     def read(self) -> DataFrame:
-        """The table's rows, over one connection; filters are passed on to the database."""
-        return self.store.spark.read.format("jdbc").options(**self.store.options(self.name)).load()
+        """The table's rows. Connections share the work by ranges of its first time column."""
+        reader = self.store.spark.read.format("jdbc").options(**self.store.options(self.name))
+        rows = reader.load()
+        time = next((column.name for column in rows.schema if column.dataType == TIME), None)
+        if time is None:
+            return rows
+        first, last = self.store.first_row(f'SELECT min("{time}"), max("{time}") FROM {self.name}')
+        if first == last:
+            return rows
+        return reader.options(partitionColumn=time, lowerBound=first, upperBound=last).load()
 
     def holds(self, batch: Batch) -> bool:
         """Whether ``batch`` has been written."""
         query = f'SELECT 1 FROM {LEDGER} WHERE {self._entry(batch)} AND "number" >= {batch.number}'
-        with self.store.transaction() as connection:
-            with closing(connection.createStatement()) as runner:
-                return runner.executeQuery(query).next()
+        return self.store.first_row(query) is not None
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add distinct ``rows``, unless they are a ``batch`` that the table holds."""
@@ -110,9 +123,8 @@ class JdbcTable:
         self.store.execute(clear_staging)
         self._writer(rows, self._staging).mode("append").save()
         incoming = {column.name: self._staged_value(column) for column in rows.schema}
-        self.store.execute(
-            *self._drop_replaced(incoming), self._insert(incoming), *self._note(batch), clear_staging
-        )
+        move = [*self._drop_replaced(incoming), self._insert(incoming), clear_staging]
+        self.store.execute(*move, *self._note(batch))
 
     def _staged_value(self, column: StructField) -> str:
         value, text_type = f'incoming."{column.name}"', self.store.text_type
@@ -143,9 +155,10 @@ class JdbcTable:
     def _note(self, batch: Batch | None) -> list[str]:
         if not batch:
             return []
+        entry = f"'{self.name}', {_literal(batch.writer)}, {batch.number}"
         return [
             f"DELETE FROM {LEDGER} WHERE {self._entry(batch)}",
-            f"INSERT INTO {LEDGER} VALUES ('{self.name}', {_literal(batch.writer)}, {batch.number})",
+            f"INSERT INTO {LEDGER} VALUES ({entry})",
         ]
 
     def _entry(self, batch: Batch) -> str:

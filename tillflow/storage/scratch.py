@@ -18,12 +18,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_lookup(frame: DataFrame) -> DataFrame:
     """:func:`materialize` for the small side of a join: broadcast if it turns out to be small."""
-    return broadcast_if_small(*_written(frame))
+    stored, files = _written(frame)
+    return broadcast_if_small(stored, files.usage().bytes)
 
 
-def broadcast_if_small(frame: DataFrame, files: Location) -> DataFrame:
+def broadcast_if_small(frame: DataFrame, file_bytes: int) -> DataFrame:
     """Mark ``frame`` for broadcast if the files it reads are small; otherwise it is shuffled."""
-    return F.broadcast(frame) if files.usage().bytes <= BROADCAST_LIMIT_BYTES else frame
+    return F.broadcast(frame) if file_bytes <= BROADCAST_LIMIT_BYTES else frame
 
 
 @contextmanager

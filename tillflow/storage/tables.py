@@ -7,6 +7,7 @@ versions stay readable. Commits need what Spark's checkpoints need: atomic renam
 
 import json
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from itertools import takewhile
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from tillflow.schemas import TEXT, record
 from tillflow.storage.files import Location, unique_name, work_folder
 
-# Frequent batches leave many small segments. When this many have piled up they become one.
+# Frequent batches leave many small segments. When this many have piled up they are merged.
 SMALL_SEGMENT_BYTES = 128 << 20
 MAX_SMALL_SEGMENTS = 16
 
@@ -84,6 +85,10 @@ class Table:
         commit = self._current() if version is None else self._load(version)
         return self._rows(commit, list(commit.segments))
 
+    def size_bytes(self) -> int:
+        """The size of the files that the newest version reads."""
+        return sum(self._current().segments.values())
+
     def holds(self, batch: Batch) -> bool:
         """Whether ``batch`` has been written."""
         return self._current().holds(batch)
@@ -175,11 +180,14 @@ class Table:
         commit = self._current()
         sizes = commit.segments
         small = list(takewhile(lambda name: sizes[name] < SMALL_SEGMENT_BYTES, reversed(sizes)))
-        if len(small) >= MAX_SMALL_SEGMENTS:
-            try:
-                self._merge(commit, small[::-1])
-            except WriteConflict:
-                pass  # A compaction got there first and has done the work.
+        if len(small) < MAX_SMALL_SEGMENTS:
+            return
+        # A segment that outweighs all newer ones stays, so a row is rewritten only a few times.
+        while len(small) > 2 and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+            small.pop()
+        # On a conflict, a compaction got there first and has done the work.
+        with suppress(WriteConflict):
+            self._merge(commit, small[::-1])
 
     def _commit(self, change: Callable[[Commit | None], Commit | None]) -> None:
         """Publish ``change(latest)`` as the next version; try again if another writer took it."""

@@ -1,6 +1,6 @@
 """The dashboard's numbers, kept ready straight from the order stream."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tillflow.functions.times import MINUTE, duration_text, shifted
 from tillflow.operators.orders import item_lines
 from tillflow.operators.ranking import TOP_ITEMS, by_revenue, top
 from tillflow.operators.timeline import time_bounds
-from tillflow.plans.dashboard import RECENT
+from tillflow.plans.dashboard import RECENT, live_sales_document, recent_sales
 from tillflow.schemas import MONEY, TEXT, TIME, record
 from tillflow.sources.topics import ORDERS
 from tillflow.storage.scratch import cached
@@ -21,10 +21,12 @@ from tillflow.storage.tables import Batch
 from tillflow.streaming.runtime import Runtime, await_all
 
 CONVERSIONS = "live_conversions"
+LIVE_SALES = "live_sales"
 SLIDING_KPIS = "sliding_sales_kpis"
 SLIDING_TOP_ITEMS = "sliding_top_items"
 ITEM_MINUTES = "item_minute_sales"
 
+_PAGE = record(page=TEXT, as_of=TIME, payload=TEXT)
 _RANKING = record(
     window_end=TIME, item_rank=IntegerType(), item=TEXT, total_sales=LongType(), total_revenue=MONEY
 )
@@ -43,6 +45,23 @@ def start_conversions(runtime: Runtime) -> StreamingQuery:
     return runtime.serve(CONVERSIONS, conversions, _EVERY)
 
 
+def start_live_sales(runtime: Runtime) -> StreamingQuery:
+    """Keep the dashboard's JSON document current in ``live_sales``, from ``live_conversions``.
+
+    The clock triggers it and not the orders, so that sales also leave the chart in quiet times.
+    """
+    page = runtime.serving.table(LIVE_SALES).create(_PAGE, key=["page"])
+
+    def refresh(_: DataFrame, batch: Batch) -> None:
+        now = F.lit(datetime.now(UTC))
+        document = live_sales_document(recent_sales(runtime.read(CONVERSIONS), now))
+        dated = document.withColumns({"page": F.lit(LIVE_SALES), "as_of": now})
+        page.write(dated.select(*_PAGE.names), batch)
+
+    ticks = runtime.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return runtime.for_each_batch(LIVE_SALES, ticks, refresh, every="3 seconds")
+
+
 def start_sliding_kpis(runtime: Runtime, span: timedelta = RECENT) -> StreamingQuery:
     """Keep sales, revenue and mean price current for the ``span`` before every whole minute."""
     kpis = (

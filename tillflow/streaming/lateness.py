@@ -1,5 +1,6 @@
 """What the watermark lets through as records arrive, and how to get back what it dropped."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 
@@ -7,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.functions.amounts import sum_or_zero
+from tillflow.functions.nulls import present
 from tillflow.functions.times import utc_hour
 from tillflow.operators.cleaning import WATERMARK_DELAY, valid_records
 from tillflow.operators.joins import missing_from
 from tillflow.operators.timeline import batch_watermarks
 from tillflow.sources.datasets import load_messages
-from tillflow.sources.topics import CARTS, DELIVERIES
+from tillflow.sources.topics import CARTS, DELIVERIES, ORDERS, Topic
 from tillflow.storage.scratch import materialize, materialize_lookup
 from tillflow.storage.tables import FolderStore
 from tillflow.streaming.ingest import RAW_DELIVERIES, start_raw_deliveries
@@ -32,26 +35,42 @@ def start_timely_carts(runtime: Runtime) -> StreamingQuery:
     return runtime.serve(TIMELY_CARTS, dated, every="5 minutes")
 
 
-def carts_lost_to_watermark(messages: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
-    """The valid carts of which no copy was on time, given one batch per hour of arrival.
+def flag_lost_records(
+    messages: DataFrame, topic: Topic, columns: Sequence[str], delay: timedelta = WATERMARK_DELAY
+) -> DataFrame:
+    """Each valid record once, with ``is_lost``: no copy was on time, given one batch per hour.
 
-    The watermark never falls, so a cart is lost exactly if its first copy was late. First copies
-    also set the watermark, which lets everything after the decoding work on one row per cart.
+    The watermark never falls, so a record is lost exactly if its first copy was late. First copies
+    also set the watermark, which lets everything after the decoding work on one row per record.
     """
-    carts = materialize(
-        valid_records(messages, CARTS, [*_COLUMNS, "arrived_at"])
-        .groupBy(*CARTS.key)
+    records = materialize(
+        valid_records(messages, topic, [*topic.key, *columns, "arrived_at"])
+        .groupBy(*topic.key)
         .agg(
-            F.min_by(F.struct("user_id", "cart_total"), "arrived_at").alias("cart"),
+            F.min_by(F.struct(*columns), "arrived_at").alias("first"),
             F.min("arrived_at").alias("first_arrived_at"),
             F.count("*").alias("copies"),
         )
     ).withColumn("batch_hour", utc_hour("first_arrived_at"))
-    watermarks = materialize_lookup(batch_watermarks(carts, "timestamp", delay))
+    watermarks = materialize_lookup(batch_watermarks(records, topic.time_field, delay))
+    is_lost = F.coalesce(F.col(topic.time_field) <= F.col("watermark"), F.lit(False))
+    return records.join(watermarks, "batch_hour").select(
+        *topic.key, "first.*", "first_arrived_at", "copies", is_lost.alias("is_lost")
+    )
+
+
+def hourly_losses(orders: DataFrame) -> DataFrame:
+    """Per hour and location: revenue and orders in all, and the part flagged ``is_lost``."""
+    is_lost = F.col("is_lost")
     return (
-        carts.join(watermarks, "batch_hour")
-        .where(F.col("timestamp") <= F.col("watermark"))
-        .select(*CARTS.key, "cart.*", "first_arrived_at", "copies")
+        orders.where(present("order_timestamp"))
+        .groupBy(utc_hour("order_timestamp").alias("window_start"), "location")
+        .agg(
+            F.sum("cart_total").alias("total_revenue"),
+            F.count("order_id").alias("total_orders"),
+            sum_or_zero(F.when(is_lost, F.col("cart_total"))).alias("lost_revenue"),
+            F.count(F.when(is_lost, F.col("order_id"))).alias("lost_orders"),
+        )
     )
 
 
@@ -68,12 +87,20 @@ def late_cart_backfill(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Insert the carts that the watermark dropped into ``recovered_carts``, unless it has them."""
-    lost = carts_lost_to_watermark(load_messages(spark, data_dir, CARTS))
+    messages = load_messages(spark, data_dir, CARTS)
+    carts = flag_lost_records(messages, CARTS, ["user_id", "cart_total"])
+    lost = carts.where("is_lost").drop("is_lost")
     table = FolderStore.in_work_dir(spark, work_dir).table(RECOVERED_CARTS).create(lost.schema)
     table.write(missing_from(lost, table.read(), CARTS.key))
     return table.read()
 
 
+def late_revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much revenue the streamed windows miss because orders come late, by hour and location."""
+    messages = load_messages(spark, data_dir, ORDERS)
+    return hourly_losses(flag_lost_records(messages, ORDERS, ["location", "cart_total"]))
+
+
 def deliveries_on_order_clock(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.plans.carts import ABANDONED_CARTS_VIEW, carts_without_order_id
 from tillflow.plans.deliveries import PERFORMANCE_VIEW, hourly_performance
-from tillflow.sources.datasets import load
+from tillflow.sources.datasets import load, table_path
 from tillflow.storage.jdbc import JdbcStore
 from tillflow.streaming import ingest, revenue
 from tillflow.streaming.runtime import Runtime, await_all, start_all, stop_all
@@ -31,6 +31,12 @@ TABLES = (
     revenue.CATEGORY_WINDOWS,
 )
 
+_EXPORTS = {
+    ingest.RAW_CARTS: "serving_carts",
+    ingest.LIVE_ORDERS: "serving_orders",
+    ingest.RAW_DELIVERIES: "serving_deliveries",
+}
+
 
 def start_processor(runtime: Runtime) -> list[StreamingQuery]:
     """Set up the serving store and start the seven core streams, each with its own checkpoint."""
@@ -63,6 +69,12 @@ def define_views(runtime: Runtime) -> dict[str, DataFrame]:
     return views
 
 
+def export_serving_tables(runtime: Runtime, data_dir: str) -> None:
+    """Copy the stored carts, orders and deliveries into a new data folder, for the reports."""
+    for table, stored_name in _EXPORTS.items():
+        runtime.read(table).write.parquet(table_path(data_dir, stored_name))
+
+
 def output_sizes(runtime: Runtime) -> DataFrame:
     """The number of rows in each of the processor's tables, views and lake folders."""
     outputs = {

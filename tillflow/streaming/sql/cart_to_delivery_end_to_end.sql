@@ -7,7 +7,7 @@ placed AS (
     SELECT
         location,
         count(*) AS carts,
-        count(*) FILTER (cart_id IS NULL OR cart_id NOT IN (SELECT cart_id FROM placed)) AS abandoned
+        count(*) - count(*) FILTER (cart_id IN (SELECT cart_id FROM placed)) AS abandoned
     FROM carts
     GROUP BY location
 ), order_totals AS (

@@ -3,7 +3,8 @@ WITH messages AS MATERIALIZED (FROM {decoded_messages} WHERE valid), placed AS (
     WHERE order_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY order_id
-        ORDER BY order_timestamp NULLS LAST, user_id NULLS FIRST, cart_total, delivery_speed NULLS FIRST
+        ORDER BY
+            order_timestamp NULLS LAST, user_id NULLS FIRST, cart_total, delivery_speed NULLS FIRST
     ) = 1
 ), delivered AS (
     SELECT order_id, min(delivery_timestamp) AS delivered_at

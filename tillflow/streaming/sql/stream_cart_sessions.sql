@@ -8,7 +8,9 @@ WITH carts AS (
     FROM {clean_records}
     WHERE topic = 'carts' AND user_id IS NOT NULL AND "timestamp" IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY "timestamp") AS visit
+    SELECT
+        *,
+        count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY "timestamp") AS visit
     FROM carts
 )
 SELECT
