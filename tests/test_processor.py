@@ -148,11 +148,14 @@ def test_the_command_line_drains_a_stream_and_records_its_progress(shop, setting
     ]
 
 
-def test_the_command_line_runs_a_job(shop, tmp_path):
+@pytest.mark.parametrize(
+    ("options", "cards"), [([], (1, 4.0, 4.0)), (["--as-of", "2025-03-03T10:15"], (0, 0, 0))]
+)
+def test_the_command_line_runs_a_job(shop, tmp_path, options, cards):
     shop.store("live_conversions", {"item": "Lamp", "price": 4.0, "order_time": at()})
     output = str(tmp_path / "result")
-    main(["run", "dashboard_sales_kpis", "--data", shop.data_dir, "--output", output])
-    assert tuple(shop.spark.read.parquet(output).first()) == (1, 4.0, 4.0)
+    main(["run", "dashboard_sales_kpis", "--data", shop.data_dir, "--output", output, *options])
+    assert tuple(shop.spark.read.parquet(output).first()) == cards
 
 
 def test_the_command_line_lists_and_checks_names(capsys):

@@ -50,7 +50,7 @@ def test_the_payload_holds_chart_and_cards_of_one_period(shop):
 
 def test_a_quiet_period_shows_zeros(shop):
     shop.store("live_conversions", sale("A", 2.0))
-    [row] = shop.run(dashboard.dashboard_payload, as_of=F.lit(at(15)))
+    [row] = shop.run(dashboard.dashboard_payload, as_of=at(15))
     stats = {"orders": 0, "revenue": 0, "avg_order": 0}
     assert json.loads(row["payload"]) == {"chart": [], "stats": stats}
     assert row["chart_items"] == row["chart_sales"] == []
@@ -59,8 +59,8 @@ def test_a_quiet_period_shows_zeros(shop):
 def test_orders_are_overdue_as_of_a_given_time(shop):
     shop.store("lake_orders", *(order(name, delivery_speed="Urgent") for name in "ab"))
     shop.store("lake_deliveries", delivery("a", at(130)), delivery("b", at(131)))
-    assert shop.report(deliveries.overdue_orders, as_of=F.lit(at(120))) == []
-    overdue = shop.report(deliveries.overdue_orders, as_of=F.lit(at(130)))
+    assert shop.report(deliveries.overdue_orders, as_of=at(120)) == []
+    overdue = shop.report(deliveries.overdue_orders, as_of=at(130))
     assert values(overdue, "order_id", "minutes_overdue") == [("b", 10.0)]
 
 

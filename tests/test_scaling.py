@@ -75,7 +75,7 @@ def test_reports_stay_in_the_jvm_and_shuffle_little(
 
 
 def test_the_dashboard_filters_in_the_scan_and_sorts_only_its_top(shop, plan_of):
-    plan = plan_of(dashboard.dashboard_top_items(shop.spark, shop.data_dir, F.lit(at())))
+    plan = plan_of(dashboard.dashboard_top_items(shop.spark, shop.data_dir, as_of=at()))
     assert "GreaterThan(order_time" in plan and "TakeOrderedAndProject" in plan
 
 

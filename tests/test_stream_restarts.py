@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparing import rows_of, values
 from tests.shop import at, cart, delivery, item, order
+from tillflow.sources.datasets import load
 from tillflow.sources.topics import CARTS, DELIVERIES, ORDERS
 from tillflow.streaming import (
     dashboard,
@@ -85,6 +86,18 @@ def test_readers_of_the_lake_ignore_files_of_unfinished_batches(shop):
     assert len(shop.run(ingest.deliveries_to_lake)) == 1
 
 
+def test_a_lake_by_date_reads_and_streams_like_a_plain_one(shop):
+    runtime = replace(shop.runtime(), lake_by_date=True)
+    for day in range(2):
+        shop.send(ORDERS, order(f"o{day}", at(days=day)), order("undated", None))
+        await_all(ingest.start_orders_lake(runtime))
+        windows = revenue.stream_revenue_from_lake(shop.spark, runtime.lake_dir, shop.work_dir)
+    assert values(rows_of(windows), "window_start") == [at(), at(days=1)]
+    assert len(list(Path(runtime.lake_dir).glob("lake_orders.parquet/order_date=*"))) == 3
+    lake = load(shop.spark, runtime.lake_dir, "lake_orders")
+    assert (lake.columns, lake.count()) == (ORDERS.schema.names, 3)
+
+
 def test_an_order_id_is_remembered_across_restarts(shop):
     shop.send(ORDERS, order("a", at(0)), order("a", at(-2)), order("b", None), order(None))
     assert values(shop.run(ingest.stream_dedup_orders_by_id), "order_id") == ["a", "b"]

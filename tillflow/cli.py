@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from tillflow.jobs import jobs, streams
 from tillflow.session import build_session
@@ -24,6 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
     run.add_argument("--work", help="folder for tables and checkpoints; reuse it to resume")
     run.add_argument("--output", help="new Parquet folder for the result, instead of a preview")
+    run.add_argument("--as-of", type=utc_time, help="for the dashboard and overdue orders: now")
+    run.add_argument("--cut", type=utc_time, help="for models: learn from before this time")
     run.set_defaults(action=_run)
 
     stream = commands.add_parser("stream", help="run streams until one fails or they are stopped")
@@ -41,6 +44,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.action(options, parser)
 
 
+def utc_time(text: str) -> datetime:
+    """An ISO-8601 date or time, in UTC unless it names a zone."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _list(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
     for title, functions in (("Jobs", jobs()), ("Streams", streams())):
         print(f"{title}:")
@@ -52,9 +61,11 @@ def _run(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
     job = jobs().get(options.job)
     if job is None:
         parser.error(f"no job {options.job!r}; see 'tillflow list'")
-    keeps_files = "work_dir" in inspect.signature(job).parameters
-    folders = {"work_dir": options.work} if keeps_files else {}
-    result = job(build_session(options.job), options.data, **folders)
+    offered = {"work_dir": options.work, "as_of": options.as_of, "cut": options.cut}
+    given = {name: value for name, value in offered.items() if value}
+    if unused := given.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{options.job} takes no {unused.pop()}")
+    result = job(build_session(options.job), options.data, **given)
     if options.output:
         result.write.parquet(options.output)
     else:

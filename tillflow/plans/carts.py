@@ -42,7 +42,7 @@ def unordered_carts(carts: DataFrame, orders: DataFrame) -> DataFrame:
 def next_orders(carts: DataFrame, orders: DataFrame, within: timedelta = DAY) -> DataFrame:
     """Each distinct unordered cart with its shopper's next order, if one follows ``within``."""
     columns = ("cart_id", "user_id", "timestamp")
-    abandoned = unordered_carts(carts.where(present(*columns)).select(*columns), orders).distinct()
+    abandoned = unordered_carts(carts.where(present(*columns)).select(*columns).distinct(), orders)
     candidates = orders.where(present("user_id", *ORDERS.key)).select(
         "user_id",
         F.col("order_id").alias("next_order_id"),

@@ -1,12 +1,11 @@
 """The live-sales dashboard: a chart of best sellers and three cards, over the last 15 minutes.
 
-The jobs look back from ``as_of``, by default the newest sale. A live dashboard passes
-``current_timestamp()``.
+The jobs look back from ``as_of``, by default the time of the newest sale.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import ratio_or_zero, sum_or_zero, to_cents
@@ -20,13 +19,13 @@ RECENT = timedelta(minutes=15)
 
 
 def recent_sales(
-    conversions: DataFrame, as_of: Column | None = None, span: timedelta = RECENT
+    conversions: DataFrame, as_of: datetime | None = None, span: timedelta = RECENT
 ) -> DataFrame:
     """The sold lines strictly after ``as_of`` less ``span``."""
     if as_of is None:
         since = conversions.agg(shifted(F.max("order_time"), -span)).scalar()
     else:
-        since = shifted(as_of, -span)
+        since = shifted(F.lit(as_of), -span)
     return conversions.where(F.col("order_time") > since)
 
 
@@ -77,21 +76,21 @@ def live_sales_document(sales: DataFrame) -> DataFrame:
 
 
 def dashboard_top_items(
-    spark: SparkSession, data_dir: str, as_of: Column | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The dashboard's chart: the five items with most revenue in the last 15 minutes."""
     return best_sellers(recent_sales(load(spark, data_dir, "live_conversions"), as_of))
 
 
 def dashboard_sales_kpis(
-    spark: SparkSession, data_dir: str, as_of: Column | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The dashboard's cards: sales, revenue and average value in the last 15 minutes."""
     return sales_kpis(recent_sales(load(spark, data_dir, "live_conversions"), as_of))
 
 
 def dashboard_payload(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: Column | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Write the dashboard's JSON document into ``live_sales/``, where the last name is current."""
     sales = recent_sales(load(spark, data_dir, "live_conversions"), as_of)

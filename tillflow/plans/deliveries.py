@@ -1,5 +1,7 @@
 """How long deliveries take, and which promises are broken."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -173,12 +175,11 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return duration_percentiles(load(spark, data_dir, "lake_deliveries"))
 
 
-def overdue_orders(spark: SparkSession, data_dir: str, as_of: Column | None = None) -> DataFrame:
+def overdue_orders(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The undelivered orders past their promise, by default as of the lake's newest order."""
     orders, deliveries = load_all(spark, data_dir, *_LAKE)
-    if as_of is None:
-        as_of = orders.agg(F.max("order_timestamp")).scalar()
-    return past_due(orders, deliveries, as_of)
+    now = F.lit(as_of) if as_of else orders.agg(F.max("order_timestamp")).scalar()
+    return past_due(orders, deliveries, now)
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

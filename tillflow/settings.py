@@ -23,6 +23,7 @@ class Settings:
     work_dir: str
     lake_dir: str
     data_dir: str | None = None
+    lake_by_date: bool = False
     watermark_minutes: float = WATERMARK_DELAY / MINUTE
     kafka: dict[str, Any] | None = field(default=None, repr=False)
     folder: dict[str, Any] | None = None
@@ -49,6 +50,7 @@ class Settings:
             work_dir=self.work_dir,
             lake_dir=self.lake_dir,
             data_dir=self.data_dir or self.lake_dir,
+            lake_by_date=self.lake_by_date,
             pace=pace,
             sizing=StateSizing(**self.state),
             watermark_delay=timedelta(minutes=self.watermark_minutes),

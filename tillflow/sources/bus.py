@@ -82,10 +82,8 @@ class FolderBus:
         return Location(spark, table_path(self.data_dir, topic.archive))
 
     def subscribe(self, spark: SparkSession, topic: Topic) -> DataFrame:
-        options = {"recursiveFileLookup": True}
-        if self.max_files_per_batch:
-            options["maxFilesPerTrigger"] = self.max_files_per_batch
-        messages = load_stream(spark, self.data_dir, topic.archive, **options)
+        limit = {"maxFilesPerTrigger": self.max_files_per_batch} if self.max_files_per_batch else {}
+        messages = load_stream(spark, self.data_dir, topic.archive, **limit)
         return spread_for_decoding(messages, self.data_dir, topic)
 
     def publisher(self, messages: DataFrame, topic: Topic) -> Writer:

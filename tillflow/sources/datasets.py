@@ -39,7 +39,8 @@ def table_usage(spark: SparkSession, data_dir: str, name: str) -> Usage:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table, with its declared schema. Columns that older files lack are null."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    schema = SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
 
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -47,13 +48,14 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
     return [load(spark, data_dir, name) for name in names]
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str, **options: int | bool) -> DataFrame:
+def load_stream(spark: SparkSession, data_dir: str, name: str, **options: int) -> DataFrame:
     """A stored table as a stream of its present and future files."""
     path = table_path(data_dir, name)
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, but not the plain name of a file.
         path = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **options)
+    return reader.parquet(path)
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,9 +53,9 @@ def start_live_sales(runtime: Runtime) -> StreamingQuery:
     page = runtime.serving.table(LIVE_SALES).create(_PAGE, key=["page"])
 
     def refresh(_: DataFrame, batch: Batch) -> None:
-        now = F.lit(datetime.now(UTC))
+        now = datetime.now(UTC)
         document = live_sales_document(recent_sales(runtime.read(CONVERSIONS), now))
-        dated = document.withColumns({"page": F.lit(LIVE_SALES), "as_of": now})
+        dated = document.withColumns({"page": F.lit(LIVE_SALES), "as_of": F.lit(now)})
         page.write(dated.select(*_PAGE.names), batch)
 
     ticks = runtime.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import schemas
 from tillflow.functions.nulls import present
-from tillflow.functions.times import duration_text
+from tillflow.functions.times import duration_text, utc_date
 from tillflow.operators.cleaning import flatten_items, valid_records
 from tillflow.sources.datasets import load, table_path
 from tillflow.sources.topics import CARTS, DELIVERIES, ORDERS, Topic
@@ -56,9 +56,16 @@ def start_deliveries_lake(runtime: Runtime) -> StreamingQuery:
 
 
 def _start_archiving(runtime: Runtime, topic: Topic) -> StreamingQuery:
+    # Deliveries also go by their order's date: a batch holds a week of their own dates.
+    folders = {"order_date": utc_date("order_timestamp")} if runtime.lake_by_date else {}
     # The file sink logs the files of each finished batch, and readers of the folder follow the log.
-    path = table_path(runtime.lake_dir, f"lake_{topic.name}")
-    writer = runtime.records(topic).writeStream.format("parquet").option("path", path)
+    writer = (
+        runtime.records(topic)
+        .withColumns(folders)
+        .writeStream.format("parquet")
+        .partitionBy(*folders)
+        .option("path", table_path(runtime.lake_dir, f"lake_{topic.name}"))
+    )
     return runtime.start(f"{topic.name}_lake", writer, every="5 minutes")
 
 

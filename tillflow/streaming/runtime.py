@@ -68,6 +68,8 @@ class Runtime:
     watermark_delay: timedelta = WATERMARK_DELAY
     clocks: Mapping[str, str] = field(default_factory=dict)
     """By topic name, the field that its watermark follows, where that is not its event time."""
+    lake_by_date: bool = False
+    """Whether the lake has a folder per UTC order date, so that readers can skip whole days."""
     intervals: Mapping[str, str] = field(default_factory=dict)
     """Trigger intervals by stream name, where they differ from the stream's default."""
 
