@@ -1,8 +1,4 @@
-"""Reading and writing the JSON text of payloads, without leaving the JVM.
-
-Patterns that every record meets begin with four or more fixed characters. Java then skips through
-the text; otherwise it tries each position, which costs more than parsing the JSON.
-"""
+"""Reading and writing the JSON text of payloads, without leaving the JVM."""
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -12,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
-from tillflow.schemas import TEXT, record
+from tillflow.schemas import TEXT, TIME, record
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WIRE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
@@ -20,9 +16,11 @@ _WIRE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # With such escapes a field's name can be spelled in more than one way.
 _ESCAPED_LETTER = r"\\u00[3-7]"
-# Text, after a break, that reads like a JSON value other than a string.
-_BREAK = r"\n\n\n\n"
-_NOT_A_STRING = _BREAK + r"(?m:[\[{]|(?:true|false|[-+.\deE]++)$)"
+# Whether a text reads like a JSON value other than a string. Its first character mostly tells.
+_NOT_A_STRING = (
+    r"contains('[{{tf-0123456789', left({0}, 1))"
+    r" AND {0} RLIKE r'^(?:[\[{{]|(?:true|false|[-+.\deE]++)$)'"
+)
 
 
 def with_parsed(frame: DataFrame, name: str, text: Column, data_type: DataType) -> DataFrame:
@@ -31,10 +29,12 @@ def with_parsed(frame: DataFrame, name: str, text: Column, data_type: DataType)
     The column is null unless the text is exactly one whole JSON value of the right kind.
     ``from_json`` alone accepts trailing junk and salvages parts of broken text, so the text is
     parsed inside an envelope whose last field is only reached if everything before it is sound.
+
+    A record's times are left as text, for :func:`parse_time`.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"body":['), text, F.lit('],"_whole":true}')),
-        record(body=ArrayType(data_type), _whole=BooleanType()),
+        record(body=ArrayType(_as_sent(data_type)), _whole=BooleanType()),
         _STRICT_JSON,
     )
     is_whole = F.expr("_envelope._whole AND size(_envelope.body) = 1")
@@ -62,7 +62,8 @@ def with_fields_set(frame: DataFrame, name: str, payload: Column, **fields: Colu
     All other fields pass through with their JSON type, also unknown and ill-typed ones.
 
     Old values of the fields are usually absent or lie after the last nested value, where they can
-    be cut out of the text. Only payloads that may still hold one are taken apart.
+    be cut out of the text. Only payloads that may still hold one are taken apart. Each field has
+    its own pattern, because Java finds fixed text many times faster than one of several choices.
     """
     members = _members(payload)
     for field in fields:
@@ -108,27 +109,36 @@ def _quoted(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
+def _as_sent(data_type: DataType) -> DataType:
+    """``data_type`` with text for its times; Spark would take a number or a bare year for one."""
+    if not isinstance(data_type, StructType):
+        return data_type
+    return record(data_type, **{field.name: TEXT for field in data_type if field.dataType == TIME})
+
+
 def _with_true_texts(parsed: str, text: Column, data_type: DataType) -> Column:
     """The expression ``parsed``, with null in the text fields that were not sent as strings.
 
     Spark reads any JSON value as text. The few records whose texts could have come about that way
     are parsed again with the offending fields renamed, so that those count as missing.
     """
-    paths = list(_text_fields(parsed, data_type))
-    if not paths:
+    signs = dict(_coercion_signs(parsed, data_type))
+    if not signs:
         return F.expr(parsed)
-    is_suspect = F.expr(f"concat_ws('{_BREAK}', '', {', '.join(paths)})").rlike(_NOT_A_STRING)
-    names = "|".join(path.rpartition(".")[2] for path in paths)
-    renamed = F.regexp_replace(text, rf'"(?=(?:{names})"\s*+:\s*+[^"])', '"~')
-    parsed_again = F.from_json(renamed, data_type, _STRICT_JSON)
-    return F.when(is_suspect, parsed_again).otherwise(F.expr(parsed))
+    renamed = F.regexp_replace(text, rf'"(?=(?:{"|".join(signs)})"\s*+:\s*+[^"])', '"~')
+    parsed_again = F.from_json(renamed, _as_sent(data_type), _STRICT_JSON)
+    return F.when(F.expr(" OR ".join(signs.values())), parsed_again).otherwise(F.expr(parsed))
 
 
-def _text_fields(path: str, data_type: DataType) -> Iterator[str]:
+def _coercion_signs(
+    path: str, data_type: DataType, in_list: bool = False
+) -> Iterator[tuple[str, str]]:
+    """The name of each text field under ``path``, with the condition that makes it suspect."""
     if isinstance(data_type, ArrayType):
-        yield from _text_fields(path, data_type.elementType)
+        yield from _coercion_signs(path, data_type.elementType, in_list=True)
     elif isinstance(data_type, StructType):
         for field in data_type:
-            yield from _text_fields(f"{path}.{field.name}", field.dataType)
+            yield from _coercion_signs(f"{path}.{field.name}", field.dataType, in_list)
     elif data_type == TEXT:
-        yield path
+        in_any_element = f"exists({path}, text -> {_NOT_A_STRING.format('text')})"
+        yield path.rpartition(".")[2], in_any_element if in_list else _NOT_A_STRING.format(path)

@@ -14,8 +14,8 @@ from tillflow.functions.amounts import ratio_or_zero, sum_or_zero
 from tillflow.functions.nulls import present
 from tillflow.models.evaluation import HOLDOUT_START, record_quality
 from tillflow.operators.ranking import TOP_ITEMS, top
-from tillflow.sources.datasets import load, load_catalog
-from tillflow.storage.scratch import materialize
+from tillflow.sources.datasets import load_all, load_catalog
+from tillflow.storage.scratch import materialize, materialize_lookup
 from tillflow.storage.tables import FolderStore
 
 # Everybody's taste weighs as much as this many of the shopper's own items.
@@ -65,11 +65,14 @@ def recommend(purchases: DataFrame, catalog: DataFrame, count: int = TOP_ITEMS)
         .join(top(items, depth, popular_first), "item_rank")
         .select(*_scored(common_taste))
     )
+    # A shopper has at most three rows per catalog item, so one shuffle by shopper serves the rest.
     unbought = (
         from_own_categories.unionByName(from_anywhere)
+        .unionByName(purchases.select("user_id", "item_name"), allowMissingColumns=True)
+        .repartition("user_id")
         .groupBy("user_id", "item_name")
-        .agg(F.max("score").alias("score"))
-        .join(purchases, ["user_id", "item_name"], "left_anti")
+        .agg(F.max("score").alias("score"), F.bool_and(present("score")).alias("is_new"))
+        .where("is_new")
     )
     best = top(unbought, count, [F.desc("score"), F.asc("item_name")], per=["user_id"])
     return best.select("user_id", "item_rank", "item_name", "score")
@@ -91,8 +94,8 @@ def item_recommendations(
 ) -> DataFrame:
     """Publish five new catalog items for each shopper who bought before ``cut``."""
     store = FolderStore.in_work_dir(spark, work_dir)
-    catalog = load_catalog(spark, data_dir)
-    purchases = materialize(first_purchases(load(spark, data_dir, "lake_orders"), catalog))
+    orders, catalog = load_all(spark, data_dir, "lake_orders", "product_catalog")
+    purchases = materialize(first_purchases(orders, load_catalog(spark, data_dir)))
     is_past = F.col("bought_at") < cut
     advice = store.publish("item_recommendations", recommend(purchases.where(is_past), catalog))
     record_quality(store, "item_recommendations", hit_rate(advice, purchases.where(~is_past)))
@@ -101,7 +104,7 @@ def item_recommendations(
 
 def _popularity(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     listed = catalog.select("item_name", "category")
-    return materialize(
+    return materialize_lookup(
         purchases.unionByName(listed, allowMissingColumns=True)
         .groupBy("item_name", "category")
         .agg(F.count("user_id").alias("buyers"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.payloads import parse_time, with_parsed
 from tillflow.functions.times import duration_text
-from tillflow.schemas import TEXT, TIME, pick, record, top_level
+from tillflow.schemas import TIME, pick, top_level
 from tillflow.sources.topics import Topic
 
 WATERMARK_DELAY = timedelta(minutes=5)
@@ -29,9 +29,8 @@ def decode(messages: DataFrame, topic: Topic, fields: Sequence[str] | None = Non
     """
     schema = pick(topic.schema, *fields) if fields else topic.schema
     times = [field.name for field in schema if field.dataType == TIME]
-    as_sent = record(schema, **dict.fromkeys(times, TEXT))
     return (
-        with_parsed(messages, "_record", payload_text(), as_sent)
+        with_parsed(messages, "_record", payload_text(), schema)
         .selectExpr(*messages.columns, "_record IS NOT NULL AS readable", "_record.*")
         .withColumns({name: parse_time(F.col(name)) for name in times})
     )
