@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import replace
+from math import prod
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +14,7 @@ from tests.shop import at, order
 from tillflow.operators.cleaning import thin_out, valid_records
 from tillflow.operators.joins import lookup, salted_lookup
 from tillflow.operators.revenue import LOCATION_FIELDS, LOCATION_KEY, revenue_by_location
+from tillflow.operators.trips import trip_times
 from tillflow.plans import carts, customers, dashboard, deliveries, sales, topic_traffic
 from tillflow.session import session_settings
 from tillflow.sources.datasets import load_messages
@@ -130,6 +132,18 @@ def test_thinning_keeps_the_newest_row_of_every_key(spark):
     assert values(kept, "key", "time") == [(None, at(3)), ("a", at(2)), ("b", None)]
 
 
+def test_billions_of_pairs_of_one_order_id_are_averaged_without_forming_them(spark):
+    count, step_minutes = 100_000, 0.001
+    orders = spark.range(count).selectExpr(
+        "'flood' AS order_id", "timestamp_millis(60 * id) AS time", "'Urgent' AS delivery_speed"
+    )
+    hours = rows_of(trip_times(orders, orders.drop("delivery_speed"), max_hours=1))
+    pairs_by_gap = {steps * step_minutes: count - steps for steps in range(60_001)}
+    found = values(hours, "avg_delivery_minutes", "completed_deliveries")
+    assert sum(pairs for _, pairs in found) == sum(pairs_by_gap.values())
+    assert sum(map(prod, found)) == pytest.approx(sum(map(prod, pairs_by_gap.items())), rel=1e-9)
+
+
 def test_state_moves_to_disk_and_more_partitions_as_the_backlog_grows():
     cores, memory = 4000, 16 << 40
     modest = StateSizing.for_records(1_000_000, cores, memory)

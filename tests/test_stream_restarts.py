@@ -6,13 +6,16 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.comparing import rows_of, values
 from tests.shop import at, cart, delivery, item, order
 from tillflow.sources.datasets import load
 from tillflow.sources.topics import CARTS, DELIVERIES, ORDERS
+from tillflow.storage.tables import Table
 from tillflow.streaming import (
     dashboard,
+    delivery_times,
     fraud,
     ingest,
     lateness,
@@ -191,13 +194,32 @@ def test_delivery_times_pool_batches_and_keep_quick_deliveries(shop):
     shop.send(ORDERS, order("slow"), order("a", at(0)), order("b", at(0)), order("over", at(0)))
     shop.send(DELIVERIES, delivery("slow", at(days=7)))
     shop.send(DELIVERIES, delivery("a", at(60)), delivery("c", at(90)))
-    shop.run(matching.stream_delivery_performance)
+    shop.run(delivery_times.stream_delivery_performance)
     shop.send(ORDERS, order("c", at(0)))
     shop.send(DELIVERIES, delivery("b", at(90)), delivery("over", at(days=7, microseconds=1)))
-    hours = shop.run(matching.stream_delivery_performance)
+    hours = shop.run(delivery_times.stream_delivery_performance)
     assert values(hours, "avg_delivery_minutes", "completed_deliveries") == [(80, 3), (10080, 1)]
 
 
+@pytest.mark.parametrize("name", [delivery_times.HOURLY_DELIVERY_TIMES, delivery_times.TRIP_EVENTS])
+def test_a_crash_after_either_write_counts_no_delivery_twice(shop, monkeypatch, name):
+    write = Table.write
+
+    def write_and_crash(table, rows, batch):
+        write(table, rows, batch)
+        if table.root.uri.endswith(name):
+            raise OSError("crashed")
+
+    shop.send(ORDERS, order("a", at(0)))
+    shop.send(DELIVERIES, delivery("a", at(60)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        patch.setattr(Table, "write", write_and_crash)
+        shop.run(delivery_times.stream_delivery_performance)
+    shop.send(ORDERS, order("a", at(0)), order("a", at(20)))
+    hours = shop.run(delivery_times.stream_delivery_performance)
+    assert values(hours, "avg_delivery_minutes", "completed_deliveries") == [(50, 2)]
+
+
 def test_a_session_stays_open_across_restarts_until_it_is_quiet(shop):
     runtime = shop.runtime()
 

@@ -1,6 +1,5 @@
-"""Joins between streams: carts with their orders, and orders with their deliveries."""
+"""Joins between the cart and order streams: carts that are ordered in time, and the others."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,27 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.nulls import present
-from tillflow.functions.times import (
-    HOUR,
-    MINUTE,
-    SECOND,
-    duration_text,
-    elapsed,
-    period_number,
-    shifted,
-    utc_hour,
-)
+from tillflow.functions.times import MINUTE, SECOND, duration_text, elapsed, period_number, shifted
 from tillflow.operators.cleaning import valid_records
-from tillflow.sources.topics import CARTS, DELIVERIES, ORDERS
-from tillflow.storage.tables import Batch, Table
+from tillflow.sources.topics import CARTS, ORDERS
 from tillflow.streaming.runtime import Runtime, await_all
 
 CART_ORDER_MATCHES = "cart_order_matches"
 EXPIRED_CARTS = "expired_carts"
-HOURLY_DELIVERY_TIMES = "hourly_delivery_times"
 
 TIME_TO_ORDER = timedelta(minutes=30)
-TIME_TO_DELIVER = timedelta(days=7)
 
 _CART_COLUMNS = ("cart_id", "cart_time", "user_id", "cart_total")
 _EVERY = "30 seconds"
@@ -79,40 +66,6 @@ def start_expired_carts(runtime: Runtime, wait: timedelta = TIME_TO_ORDER) -> St
     return runtime.serve(EXPIRED_CARTS, expired, _EVERY, waits_for_watermark=True)
 
 
-def start_delivery_times(runtime: Runtime, wait: timedelta = TIME_TO_DELIVER) -> StreamingQuery:
-    """Keep the mean minutes from order to door current, per delivery hour and ordered speed.
-
-    Deliveries are announced up to ``wait`` ahead, so their watermark trails by that much more.
-    Otherwise one slow delivery would make all quick ones late.
-    """
-    orders = runtime.records(ORDERS, [*ORDERS.key, "delivery_speed"])
-    patient = replace(runtime, watermark_delay=runtime.watermark_delay + wait, clocks={})
-    deliveries = patient.records(DELIVERIES, DELIVERIES.key)
-    deliveries = deliveries.withColumnRenamed("order_id", "delivered_order")
-    # An interval of days follows the session's clock changes; the exact bound is applied below.
-    pairs = orders.join(
-        deliveries,
-        (F.col("order_id") == F.col("delivered_order"))
-        & _follows("order_timestamp", "delivery_timestamp", wait + 2 * HOUR),
-    ).select(
-        utc_hour("delivery_timestamp").alias("window_start"),
-        "delivery_speed",
-        elapsed("order_timestamp", "delivery_timestamp", MINUTE).alias("avg_delivery_minutes"),
-        F.lit(1).cast("long").alias("completed_deliveries"),
-    )
-
-    def averaged(rows: DataFrame, _: Batch) -> DataFrame:
-        return _pool_means(rows.where(F.col("avg_delivery_minutes") <= wait / MINUTE))
-
-    table = delivery_times_table(runtime).create(pairs.schema, ["window_start", "delivery_speed"])
-    return runtime.write(HOURLY_DELIVERY_TIMES, pairs, table, _EVERY, prepare=averaged)
-
-
-def delivery_times_table(runtime: Runtime) -> Table:
-    """One row per delivery hour and speed, pooled over all batches."""
-    return runtime.folder_store.table(HOURLY_DELIVERY_TIMES, combine=_pool_means)
-
-
 def stream_cart_order_matches(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -132,15 +85,6 @@ def stream_abandoned_carts(
     return runtime.read(EXPIRED_CARTS)
 
 
-def stream_delivery_performance(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Hourly delivery times per speed, from joining the archived order and delivery streams."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS, DELIVERIES])
-    await_all(start_delivery_times(runtime))
-    return delivery_times_table(runtime).read()
-
-
 def _waiting_carts(runtime: Runtime, wait: timedelta, until_end: bool = False) -> DataFrame:
     """Dated carts with a time slice that is part of the join key and so splits up a busy id.
 
@@ -167,11 +111,3 @@ def _follows(first: str, second: str, within: timedelta) -> Column:
     """A time bound in the form from which Spark works out when a waiting row can be dropped."""
     limit = F.col(first) + F.expr(f"interval {duration_text(within)}")
     return F.col(second).between(F.col(first), limit)
-
-
-def _pool_means(parts: DataFrame) -> DataFrame:
-    count = F.sum("completed_deliveries")
-    minutes = F.sum(F.col("avg_delivery_minutes") * F.col("completed_deliveries"))
-    return parts.groupBy("window_start", "delivery_speed").agg(
-        (minutes / count).alias("avg_delivery_minutes"), count.alias("completed_deliveries")
-    )
