@@ -13,9 +13,8 @@ from tillflow.operators.timeline import time_bounds
 from tillflow.operators.trips import TRIP_KEY, pool_means, trip_times
 from tillflow.schemas import TEXT, TIME, record
 from tillflow.sources.topics import DELIVERIES, ORDERS
-from tillflow.storage.scratch import cached
 from tillflow.storage.tables import Batch, Table
-from tillflow.streaming.runtime import Runtime, await_all
+from tillflow.streaming.runtime import Runtime, await_all, write_once
 
 HOURLY_DELIVERY_TIMES = "hourly_delivery_times"
 TRIP_EVENTS = "trip_events"
@@ -33,31 +32,22 @@ _HOURLY = record(
 def start_delivery_times(runtime: Runtime, max_hours: int = HOURS_TO_DELIVER) -> StreamingQuery:
     """Keep the mean minutes from order to door current, per delivery hour and ordered speed.
 
-    Orders and deliveries wait for each other in the table ``trip_events``. A batch adds the pairs
-    that it completes to the totals, and only then enters that table, so a replay counts none twice.
+    Orders and deliveries wait for each other in the table ``trip_events``. A batch first enters
+    that table, and then adds the pairs that it completes to the totals.
     """
     events = _trip_events(runtime, max_hours)
-    waiting = runtime.folder_store.table(TRIP_EVENTS).create(events.schema)
+    waiting = runtime.folder_store.table(TRIP_EVENTS).create(record(events.schema, batch=TEXT))
     totals = delivery_times_table(runtime).create(_HOURLY, TRIP_KEY)
 
-    def completed_by(new: DataFrame) -> DataFrame:
-        is_order = F.col("is_order")
-        if not waiting.size_bytes():
-            return trip_times(new.where(is_order), new.where(~is_order), max_hours)
-        first, _ = time_bounds(new, "time")
-        recent = waiting.read().where(F.col("time") >= shifted(first, -max_hours * HOUR))
-        old = recent.join(new.select("order_id").distinct(), "order_id", "left_semi")
-        of_old_orders = trip_times(old.where(is_order), new.where(~is_order), max_hours)
-        all_deliveries = old.unionByName(new).where(~is_order)
-        of_new_orders = trip_times(new.where(is_order), all_deliveries, max_hours)
-        return pool_means(of_old_orders.unionByName(of_new_orders))
-
-    def add(new: DataFrame, batch: Batch) -> None:
-        with cached(new):
-            # Counting also runs a replayed batch, which the stream's state must not miss.
-            if new.count():
-                totals.write(completed_by(new), batch)
-                waiting.write(new, batch)
+    def add(rows: DataFrame, batch: Batch) -> None:
+        label, is_first = f"{batch.writer}/{batch.number}", waiting.size_bytes() == 0
+        write_once(waiting, rows.withColumn("batch", F.lit(label)), batch)
+        stored = waiting.read()
+        new, old = stored.where(stored["batch"] == label), stored.where(stored["batch"] != label)
+        completed = trip_times(new.where("is_order"), new.where("NOT is_order"), max_hours)
+        if not is_first:
+            completed = pool_means(completed.unionByName(_across_batches(old, new, max_hours)))
+        totals.write(completed, batch)
 
     return runtime.for_each_batch(HOURLY_DELIVERY_TIMES, events, add, every="30 seconds")
 
@@ -92,3 +82,13 @@ def _trip_events(runtime: Runtime, max_hours: int) -> DataFrame:
     )
     events = orders.unionByName(deliveries, allowMissingColumns=True)
     return events.where(present("order_id", "time"))
+
+
+def _across_batches(old: DataFrame, new: DataFrame, max_hours: int) -> DataFrame:
+    """The trips that have one end among the ``old`` events and the other among the ``new``."""
+    first, _ = time_bounds(new, "time")
+    recent = old.where(F.col("time") >= shifted(first, -max_hours * HOUR))
+    awaited = recent.join(new.select("order_id").distinct(), "order_id", "left_semi")
+    late_deliveries = trip_times(awaited.where("is_order"), new.where("NOT is_order"), max_hours)
+    late_orders = trip_times(new.where("is_order"), awaited.where("NOT is_order"), max_hours)
+    return late_deliveries.unionByName(late_orders)

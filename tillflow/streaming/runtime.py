@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 from enum import Enum
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,8 @@ _MOUNTED_CHECKPOINTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
 }
 
+Preparation = Callable[[DataFrame, Batch], DataFrame]
+
 
 class Pace(Enum):
     LIVE = "live"
@@ -167,18 +169,11 @@ class Runtime:
         table: Table | JdbcTable,
         every: str,
         mode: str = "append",
-        prepare: Callable[[DataFrame, Batch], DataFrame] = lambda rows, _: rows,
+        prepare: Preparation | None = None,
         waits_for_watermark: bool = False,
     ) -> StreamingQuery:
         """Stream ``rows`` into ``table`` exactly once, passing each batch through ``prepare``."""
-
-        def write_batch(batch_rows: DataFrame, batch: Batch) -> None:
-            if table.holds(batch):
-                # The replayed batch must still run, or the stream's state would miss it.
-                batch_rows.write.format("noop").mode("append").save()
-            else:
-                table.write(prepare(batch_rows, batch), batch)
-
+        write_batch = partial(write_once, table, prepare=prepare)
         return self.for_each_batch(name, rows, write_batch, every, mode, waits_for_watermark)
 
     def for_each_batch(
@@ -251,6 +246,17 @@ class Runtime:
 Starter = Callable[[Runtime], StreamingQuery | list[StreamingQuery]]
 
 
+def write_once(
+    table: Table | JdbcTable, rows: DataFrame, batch: Batch, prepare: Preparation | None = None
+) -> None:
+    """Write a stream's batch, after ``prepare``, unless the table got it before a crash."""
+    if table.holds(batch):
+        # The replayed batch must still run, or the stream's state would miss it.
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.write(prepare(rows, batch) if prepare else rows, batch)
+
+
 def start_all(runtime: Runtime, starters: Iterable[Starter]) -> list[StreamingQuery]:
     """Start several streams. If one cannot start, none is left running."""
     queries: list[StreamingQuery] = []
