@@ -86,6 +86,7 @@ def test_an_ill_typed_field_is_null_and_the_rest_stands(shop):
         ("user_id", True),
         ("location", {"town": "Town"}),
         ("items", "unavailable"),
+        ("items", ["not a line", item()]),
     ]
     records = decoded(shop, *(cart() | {name: value} for name, value in faults))
     assert records == [{"readable": True} | NO_FIELDS | cart() | {name: None} for name, _ in faults]

@@ -13,7 +13,7 @@ from tillflow.cli import main
 from tillflow.jobs import jobs, streams
 from tillflow.plans.carts import abandoned_carts
 from tillflow.settings import Settings
-from tillflow.sources.bus import FolderBus, KafkaBus
+from tillflow.sources.bus import FolderBus, KafkaBus, from_kafka, to_kafka
 from tillflow.sources.topics import CARTS, DELIVERIES, ORDERS
 from tillflow.streaming import ingest
 from tillflow.streaming.monitoring import STREAM_PROGRESS
@@ -102,6 +102,16 @@ def test_kafka_is_read_from_the_start_in_bounded_batches_and_past_gaps():
     assert bus.write_options(ORDERS) == connection | {"topic": "orders"}
 
 
+def test_messages_keep_their_key_and_value_through_kafkas_columns(shop):
+    shop.send(ORDERS, order(), key=b"o1")
+    sent = shop.table(ORDERS.archive)
+    assigned = {"partition": F.lit(3), "offset": F.lit(2**40), "timestamp": F.lit(at(1))}
+    received = from_kafka(to_kafka(sent).withColumns(assigned))
+    position = {"partition_id": 3, "msg_offset": 2**40, "arrived_at": at(1)}
+    assert received.dtypes == sent.dtypes
+    assert rows_of(received) == [message | position for message in rows_of(sent)]
+
+
 def test_the_example_settings_describe_a_live_deployment(spark, monkeypatch):
     # A made-up password.
     monkeypatch.setenv("SHOP_DB_PASSWORD", "not-a-real-password")

@@ -221,18 +221,15 @@ def test_a_crash_after_either_write_counts_no_delivery_twice(shop, monkeypatch,
 
 
 def test_a_session_stays_open_across_restarts_until_it_is_quiet(shop):
-    runtime = shop.runtime()
-
-    def closed():
-        rows = step(runtime, shoppers.start_cart_sessions, shoppers.CART_SESSIONS)
+    def closed(input_ends=False):
+        rows = shop.run(shoppers.stream_cart_sessions, input_ends=input_ends)
         return values(rows, "first_cart", "carts")
 
     shop.send(CARTS, cart("a", at(0)))
     assert closed() == []
     shop.send(CARTS, cart("b", at(30)), cart("c", at(60, microseconds=1)), cart("d", at(70)))
     assert closed() == [(at(0), 2)]
-    runtime.end_input()
-    assert closed() == [(at(0), 2), (at(60, microseconds=1), 2)]
+    assert closed(input_ends=True) == [(at(0), 2), (at(60, microseconds=1), 2)]
 
 
 def test_lifetime_totals_count_no_order_twice_and_touch_only_changed_shoppers(shop):

@@ -26,7 +26,10 @@ def delivery_minutes() -> Column:
 
 
 def pair_with_deliveries(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One row per order row and delivery row of the same id, with the minutes between them."""
+    """One row per order row and delivery row of the same id, with the minutes between them.
+
+    The pairs are the result, so they must be formed. Adaptive execution splits up a hot id.
+    """
     pairs = orders.join(deliveries.select("order_id", "delivery_timestamp"), "order_id")
     return pairs.select(
         "order_id",

@@ -53,18 +53,11 @@ class KafkaBus:
         return {**self._connection(), "topic": topic.name}
 
     def subscribe(self, spark: SparkSession, topic: Topic) -> DataFrame:
-        records = spark.readStream.format("kafka").options(**self.read_options(topic)).load()
-        return records.select(
-            F.col("offset").alias("msg_offset"),
-            F.col("partition").cast("long").alias("partition_id"),
-            F.col("timestamp").alias("arrived_at"),
-            F.col("key").alias("msg_key"),
-            F.col("value").alias("msg_value"),
-        )
+        reader = spark.readStream.format("kafka").options(**self.read_options(topic))
+        return from_kafka(reader.load())
 
     def publisher(self, messages: DataFrame, topic: Topic) -> Writer:
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        return _writer(records).format("kafka").options(**self.write_options(topic))
+        return _writer(to_kafka(messages)).format("kafka").options(**self.write_options(topic))
 
     def _connection(self) -> dict[str, str]:
         client = {"bootstrap.servers": self.servers, **self.client_options}
@@ -91,5 +84,21 @@ class FolderBus:
         return _writer(messages).format("parquet").option("path", path)
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka source as messages."""
+    return records.select(
+        F.col("offset").alias("msg_offset"),
+        F.col("partition").cast("long").alias("partition_id"),
+        F.col("timestamp").alias("arrived_at"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+    )
+
+
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Messages as rows for Spark's Kafka sink. The broker gives them their position and time."""
+    return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+
+
 def _writer(frame: DataFrame) -> Writer:
     return frame.writeStream if frame.isStreaming else frame.write.mode("append")

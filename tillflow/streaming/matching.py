@@ -76,11 +76,15 @@ def stream_cart_order_matches(
 
 
 def stream_abandoned_carts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, input_ends: bool = True
 ) -> DataFrame:
-    """The archived carts that are not ordered within 30 minutes; the archive's end decides all."""
+    """The archived carts that are not ordered within 30 minutes.
+
+    If ``input_ends``, every cart is decided. Otherwise the newest wait for a later run.
+    """
     runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS, ORDERS])
-    runtime.end_input()
+    if input_ends:
+        runtime.end_input()
     await_all(start_expired_carts(runtime))
     return runtime.read(EXPIRED_CARTS)
 

@@ -137,7 +137,10 @@ class Runtime:
         return self.clocks.get(topic.name, topic.time_field)
 
     def end_input(self) -> None:
-        """Declare that nothing follows the next batch, so that open sessions and waits close."""
+        """Declare that nothing follows the next batch, so that open sessions and waits close.
+
+        This is final for the work folder: streams that hear of it take later records as late.
+        """
         folder = self._end_markers()
         if not folder.names():
             folder.add_text("end.json", json.dumps(_END_MARKER))

@@ -100,11 +100,15 @@ def customer_totals_table(runtime: Runtime) -> Table:
 
 
 def stream_cart_sessions(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, input_ends: bool = True
 ) -> DataFrame:
-    """The archived carts grouped into visits that end after 30 quiet minutes."""
+    """The archived carts grouped into visits that end after 30 quiet minutes.
+
+    If ``input_ends``, every visit is reported. Otherwise the newest stay open for a later run.
+    """
     runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS])
-    runtime.end_input()
+    if input_ends:
+        runtime.end_input()
     await_all(start_cart_sessions(runtime))
     return runtime.read(CART_SESSIONS)
 
