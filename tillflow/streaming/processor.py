@@ -1,4 +1,8 @@
-"""The stream processor: three topics into five serving tables, two views and two lake folders."""
+"""The stream processor: three topics into five serving tables, two views and two lake folders.
+
+``python -m tillflow stream processor --settings FILE`` runs it live, with the bus, the limit on a
+batch's size, the store and the lake that the file names.
+"""
 
 from functools import reduce
 from importlib import resources
