@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, values
 from tests.shop import at, cart, delivery, order
@@ -127,6 +128,12 @@ def test_settings_need_exactly_one_bus():
         Settings(work_dir="work", lake_dir="lake")
 
 
+@pytest.mark.parametrize("clocks", [{"orders": "timestamp"}, {"deliveries": "status"}])
+def test_settings_refuse_a_clock_that_cannot_work(clocks):
+    with pytest.raises(ValueError, match="clocks"):
+        Settings(work_dir="work", lake_dir="lake", folder={"data_dir": "topics"}, clocks=clocks)
+
+
 @pytest.fixture
 def settings(shop, tmp_path) -> str:
     path = tmp_path / "settings.toml"

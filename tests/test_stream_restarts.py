@@ -157,6 +157,14 @@ def test_a_second_backfill_inserts_nothing(shop):
         assert values(recovered, "cart_id", "copies") == [(None, 1), ("lost", 2)]
 
 
+def test_the_reported_loss_is_what_the_streamed_windows_lack(shop):
+    shop.send(ORDERS, order("on time", at(0), 1.0), order("newest", at(50), 2.0))
+    shop.send(ORDERS, order("on time", at(0), 1.0), order("lost", at(45), 4.0), arrived=at(60))
+    streamed = sum(values(shop.run(revenue.revenue_changelog_latest), "total_revenue"))
+    [hour] = shop.report(lateness.late_revenue_loss)
+    assert (streamed, hour["lost_revenue"], hour["total_revenue"]) == (3.0, 4.0, 7.0)
+
+
 def test_a_match_is_found_whichever_side_comes_first(shop):
     shop.send(CARTS, cart("waits", at(0)))
     shop.send(ORDERS, order("early", at(2), cart_id="follows"))

@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 
 from tillflow.functions.times import MINUTE
 from tillflow.operators.cleaning import WATERMARK_DELAY
+from tillflow.schemas import TIME
 from tillflow.sources.bus import FolderBus, KafkaBus
+from tillflow.sources.topics import DELIVERIES
 from tillflow.storage.jdbc import JdbcStore
 from tillflow.storage.tables import FolderStore
 from tillflow.streaming.runtime import Pace, Runtime
@@ -35,6 +37,10 @@ class Settings:
     def __post_init__(self) -> None:
         if (self.kafka is None) == (self.folder is None):
             raise ValueError("name exactly one bus, in a section [kafka] or [folder]")
+        # Windows and joins need the watermark of carts and orders on their own event time.
+        times = [column.name for column in DELIVERIES.schema if column.dataType == TIME]
+        if any(name != DELIVERIES.name or time not in times for name, time in self.clocks.items()):
+            raise ValueError(f"[clocks] can only set deliveries, to one of {', '.join(times)}")
 
     @classmethod
     def read(cls, path: str) -> "Settings":

@@ -13,6 +13,8 @@ from tillflow.sources.topics import Topic
 from tillflow.storage.files import Location
 
 MAX_MESSAGES_PER_BATCH = 15_000
+# Payloads hardly repeat, so building dictionaries of them would be wasted.
+MESSAGE_FILE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
 Writer = DataFrameWriter | DataStreamWriter
 
@@ -81,7 +83,7 @@ class FolderBus:
 
     def publisher(self, messages: DataFrame, topic: Topic) -> Writer:
         path = table_path(self.data_dir, topic.archive)
-        return _writer(messages).format("parquet").option("path", path)
+        return _writer(messages).format("parquet").options(path=path, **MESSAGE_FILE_OPTIONS)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

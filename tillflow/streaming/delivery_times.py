@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, LongType
 
 from tillflow.functions.nulls import present
 from tillflow.functions.times import HOUR, shifted
+from tillflow.operators.joins import lookup
 from tillflow.operators.timeline import time_bounds
 from tillflow.operators.trips import TRIP_KEY, pool_means, trip_times
 from tillflow.schemas import TEXT, TIME, record
@@ -88,7 +89,7 @@ def _across_batches(old: DataFrame, new: DataFrame, max_hours: int) -> DataFrame
     """The trips that have one end among the ``old`` events and the other among the ``new``."""
     first, _ = time_bounds(new, "time")
     recent = old.where(F.col("time") >= shifted(first, -max_hours * HOUR))
-    awaited = recent.join(new.select("order_id").distinct(), "order_id", "left_semi")
+    awaited = lookup(recent, new.select("order_id").distinct(), ["order_id"], "left_semi")
     late_deliveries = trip_times(awaited.where("is_order"), new.where("NOT is_order"), max_hours)
     late_orders = trip_times(new.where("is_order"), awaited.where("NOT is_order"), max_hours)
     return late_deliveries.unionByName(late_orders)

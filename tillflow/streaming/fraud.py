@@ -70,6 +70,7 @@ def start_fraud_scores(runtime: Runtime) -> StreamingQuery:
     """
 
     def purchases(topic: Topic) -> DataFrame:
+        # The offset tells copies apart, so that the join can deal a flood of them out.
         shared = ["user_id", "location", "items", "cart_total", "msg_offset"]
         return valid_records(runtime.messages(topic), topic, [*topic.key, *shared]).select(
             F.lit(topic.name).alias("topic"),

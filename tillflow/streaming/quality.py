@@ -9,6 +9,7 @@ from tillflow.functions.nulls import present
 from tillflow.operators.cleaning import decode, payload_text, rejection_reason
 from tillflow.operators.orders import item_lines
 from tillflow.schemas import MESSAGE, TEXT, record
+from tillflow.sources.bus import MESSAGE_FILE_OPTIONS
 from tillflow.sources.datasets import for_all_topics, load_catalog
 from tillflow.sources.topics import ORDERS, Topic
 from tillflow.streaming.runtime import Runtime, await_all
@@ -35,7 +36,7 @@ def start_quarantine(runtime: Runtime) -> StreamingQuery:
         .withColumn("outcome", outcome)
         .writeStream.format("parquet")
         .partitionBy("outcome", "topic")
-        .option("path", _screened_path(runtime))
+        .options(path=_screened_path(runtime), **MESSAGE_FILE_OPTIONS)
     )
     return runtime.start(SCREENED_MESSAGES, writer, every="1 minute")
 

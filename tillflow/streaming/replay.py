@@ -7,7 +7,7 @@ from itertools import zip_longest
 from pyspark.sql import Column
 
 from tillflow.functions.times import HOUR, period_number, utc_hour
-from tillflow.sources.bus import FolderBus
+from tillflow.sources.bus import MESSAGE_FILE_OPTIONS, FolderBus
 from tillflow.sources.datasets import load_messages
 from tillflow.sources.topics import Topic
 from tillflow.storage.files import Location, unique_name
@@ -54,9 +54,7 @@ def pending_hours(runtime: Runtime, topic: Topic) -> list[tuple[int, Location]]:
         draft = root / unique_name()
         messages = load_messages(runtime.spark, runtime.data_dir, topic)
         by_hour = messages.withColumn("hour", period_number("arrived_at", HOUR))
-        # Payloads hardly repeat, so building dictionaries of them would be wasted.
-        writer = by_hour.write.option("parquet.enable.dictionary", False)
-        writer.partitionBy("hour").parquet(draft.uri)
+        by_hour.write.options(**MESSAGE_FILE_OPTIONS).partitionBy("hour").parquet(draft.uri)
         draft.move_to(folder)
     hours = sorted(int(name.removeprefix("hour=")) for name in folder.names())
     return [(hour, folder / f"hour={hour}") for hour in hours]

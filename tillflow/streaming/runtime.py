@@ -73,7 +73,7 @@ class Runtime:
     lake_by_date: bool = False
     """Whether the lake has a folder per UTC order date, so that readers can skip whole days."""
     intervals: Mapping[str, str] = field(default_factory=dict)
-    """Trigger intervals by stream name, where they differ from the stream's default."""
+    """Trigger intervals by checkpoint name, where they differ from the stream's default."""
 
     @classmethod
     def over_archive(

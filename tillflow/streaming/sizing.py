@@ -14,7 +14,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 # Every partition writes files in every batch, so below this much compressed input it only costs.
 _LEAST_PARTITION_BYTES = 1 << 20
 _MOST_PARTITION_RECORDS = 10_000_000
-# Up to here one task can take a third of all records without holding the others up for long.
+# Up to here one task drops a third of all records as copies within a few seconds.
 _LARGE_BATCH_RECORDS = 5_000_000
 # What a record takes on the heap when it is both deduplicated and joined, and how much of the
 # executors' memory state may fill.
