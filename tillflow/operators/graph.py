@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.joins import lookup
@@ -15,6 +15,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``node`` and ``other``. In each pass every node takes the name of the
     neighbour, or of itself, that comes first in a fresh random order, and nodes of one name merge.
     That shrinks even a long chain by a constant factor, so the number of passes is logarithmic.
+    The first pass uses the nodes' own order, so a star around its least node merges at once.
     Each pass is written out, which keeps plans short and survives lost executors.
     """
     renamings = []
@@ -38,12 +39,13 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    places = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("place"), F.col(end).alias("name"))
-        for end in ("node", "other")
-    )
+    def placed(end: str) -> Column:
+        place = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(place.alias("place"), F.col(end).alias("name"))
+
+    first = F.min(F.least(placed("node"), placed("other")))
     ends = edges.withColumn("old", F.explode(F.array("node", "other")))
-    return ends.groupBy("old").agg(F.min(F.least(*places))["name"].alias("new"))
+    return ends.groupBy("old").agg(first["name"].alias("new"))
 
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:

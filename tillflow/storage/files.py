@@ -30,6 +30,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
+    def full_uri(self) -> str:
+        """This place with its scheme and host, as programs other than Spark need it."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -63,14 +67,17 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Write a new small file; fails if there is one already."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
     def add_text(self, name: str, text: str) -> None:
         """Put a new small file into this folder, so that readers see all of it or nothing."""
         draft = self / f".{unique_name()}"
