@@ -1,0 +1,29 @@
+"""Running totals over a whole table, without sorting it in one task."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_totals_before(
+    rows: DataFrame, block: Column, order: Column, amounts: Mapping[str, Column]
+) -> DataFrame:
+    """``rows`` with, under each name, the sum of that amount over all earlier rows.
+
+    Rows are ordered by ``block``, which is never null, and then by ``order``. Each block is summed
+    by itself, and only one row per block meets in a single task. ``rows`` is read twice.
+    """
+    earlier = (Window.unboundedPreceding, -1)
+    earlier_blocks = Window.orderBy("_block").rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy("_block").orderBy(order).rowsBetween(*earlier)
+
+    rows = rows.withColumn("_block", block)
+    blocks = rows.groupBy("_block").agg(*(F.sum(each).alias(name) for name, each in amounts.items()))
+    carried = (F.zeroifnull(F.sum(name).over(earlier_blocks)).alias(name) for name in amounts)
+    totals = {
+        name: F.col("_carried")[name] + F.zeroifnull(F.sum(amount).over(earlier_rows))
+        for name, amount in amounts.items()
+    }
+    joined = rows.join(blocks.select("_block", F.struct(*carried).alias("_carried")), "_block")
+    return joined.withColumns(totals).drop("_block", "_carried")
