@@ -39,6 +39,15 @@ def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
     return F.struct(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text"))
 
 
+def with_new_text(rewritten: DataFrame) -> DataFrame:
+    """Each ``row`` as a document again, with the new ``text``, and ``n_chars`` to match if it has one."""
+    is_same = F.col("text").eqNullSafe(F.col("row.text"))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in rewritten.schema["row"].dataType.names:
+        row = row.withField("n_chars", F.when(is_same, F.col("row.n_chars")).otherwise(F.length("text")))
+    return rewritten.select(row.alias("row")).select("row.*")
+
+
 def _load(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
     """A few files that cannot be split are dealt out; large tables are never shuffled for this."""
     rows = spark.read.parquet(table_path(data_dir, name))

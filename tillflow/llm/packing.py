@@ -138,7 +138,7 @@ def pack_pieces(
     ordered = spread(grouped, "sequence_id").sortWithinPartitions(
         "sequence_id", F.desc("length"), "doc_id", "start"
     )
-    return map_batches(ordered, pack, StructType([*grouped.schema]).add("offset", "long").toDDL())
+    return map_batches(ordered, pack, StructType([*grouped.schema]).add("offset", "long"))
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:

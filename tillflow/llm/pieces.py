@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from tillflow.llm.corpus import ids_and_texts
 from tillflow.llm.piece_normalizer import SPACE_MARK, CharacterMap, Normalizer
 from tillflow.llm.tokenizing import Tokens, WordwiseEncoder, share_vocabulary
-from tillflow.llm.workers import Batches, as_lists, bounds_of, map_batches
+from tillflow.llm.workers import Batches, as_lists, bounds_of, map_batches, utf8_of
 
 # Field numbers and enum values of the model file's protocol buffer.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -105,8 +105,7 @@ def encode_pieces(
     def encode(batches: Batches) -> Batches:
         for batch in filter(len, batches):
             model = _model(vocabulary.value)
-            sources = batch["text"].cast(pa.large_binary()).to_pylist()
-            tokens, starts, ends = model.encode(sources, add_end)
+            tokens, starts, ends = model.encode(utf8_of(batch["text"]), add_end)
             per_piece = {"ids": tokens.ids, "starts": starts, "ends": ends}
             columns = {name: as_lists(values, tokens.bounds) for name, values in per_piece.items()}
             if with_decoded:

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillflow.llm import warc_records
 from tillflow.llm.corpus import row_key, whole_text
 from tillflow.llm.task_files import new_folder, open_file, publishing
-from tillflow.llm.workers import BATCH_BYTES, Batches, map_batches, spread
+from tillflow.llm.workers import Batches, in_batches, map_batches, rows_in, spread
 from tillflow.operators.joins import lookup
 from tillflow.storage.files import Location
 from tillflow.storage.scratch import materialize
@@ -31,7 +31,6 @@ from tillflow.storage.scratch import materialize
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _NO_URL = "about:blank"
-_ROWS_PER_BATCH = 10_000
 
 _INDEX = pa.schema(
     {"page_id": pa.int64(), "file": pa.string(), "offset": pa.int64(), "size": pa.int64()}
@@ -78,9 +77,9 @@ def write_archives(
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Batches) -> Batches:
-        records = ((page["page_id"], _record_of(page, date)) for page in _rows_in(batches))
+        records = ((page["page_id"], _record_of(page, date)) for page in rows_in(batches))
         name = f"part-{TaskContext.get().partitionId():06d}.warc.zst"
-        return _in_batches(_write_file(folder_uri, name, date, records, compression), _INDEX)
+        return in_batches(_write_file(folder_uri, name, date, records, compression), _INDEX)
 
     rows = pages.select(
         row_key("page_id", "html").alias("row_key"),
@@ -89,7 +88,7 @@ def write_archives(
         whole_text("html").cast("binary").alias("payload"),
     )
     marked = rows.join(materialize(_revisits(rows, min_revisit_bytes)), "row_key", "left")
-    index = map_batches(marked, write, from_arrow_schema(_INDEX).toDDL())
+    index = map_batches(marked, write, _INDEX)
     index.write.parquet(f"{folder}/index.parquet")
     return read_index(spark, folder)
 
@@ -108,7 +107,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     folder_uri = Location(spark, folder).full_uri()
 
     def records(batches: Batches) -> Iterator[warc_records.Record]:
-        for entry in _rows_in(batches):
+        for entry in rows_in(batches):
             with open_file(folder_uri, entry["file"]) as source:
                 yield from warc_records.read_records(source)
 
@@ -120,7 +119,7 @@ def fetch_pages(entries: DataFrame, folder: str) -> DataFrame:
     folder_uri = Location(entries.sparkSession, folder).full_uri()
 
     def records(batches: Batches) -> Iterator[warc_records.Record]:
-        for name, wanted in groupby(_rows_in(batches), lambda entry: entry["file"]):
+        for name, wanted in groupby(rows_in(batches), lambda entry: entry["file"]):
             with open_file(folder_uri, name) as source:
                 decompressor = warc_records.decompressor_for(source)
                 for entry in wanted:
@@ -222,9 +221,9 @@ def _file_description(name: str, date: str) -> bytes:
 def _pages_of(places: DataFrame, records: Callable[[Batches], Iterable]) -> DataFrame:
     def read(batches: Batches) -> Batches:
         captures = (each for each in records(batches) if each.fields["warc-type"] != "warcinfo")
-        return _in_batches(map(_page_of, captures), _PAGES)
+        return in_batches(map(_page_of, captures), _PAGES)
 
-    return map_batches(places, read, from_arrow_schema(_PAGES).toDDL())
+    return map_batches(places, read, _PAGES)
 
 
 def _record_id(*parts: object) -> str:
@@ -233,18 +232,3 @@ def _record_id(*parts: object) -> str:
 
 def _target(url: str) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda match: quote(match[0]), url) or _NO_URL
-
-
-def _rows_in(batches: Batches) -> Iterator[dict]:
-    return chain.from_iterable(batch.to_pylist() for batch in batches)
-
-
-def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Batches:
-    held, size = [], 0
-    for row in rows:
-        held.append(row)
-        size += len(row.get("payload") or b"")
-        if size >= BATCH_BYTES or len(held) == _ROWS_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(held, schema)
-            held, size = [], 0
-    yield pa.RecordBatch.from_pylist(held, schema)

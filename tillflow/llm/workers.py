@@ -2,7 +2,8 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 from pathlib import Path
 from weakref import WeakSet
 
@@ -10,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 import tillflow
 from tillflow.storage.files import scratch_folder, unique_name
@@ -17,14 +20,17 @@ from tillflow.storage.files import scratch_folder, unique_name
 Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 4 << 20
+_BATCH_ROWS = 10_000
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, step: Callable[[Batches], Batches], schema: str | StructType | pa.Schema
+) -> DataFrame:
     """``mapInArrow`` for a step that uses this library."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
+    return rows.mapInArrow(step, from_arrow_schema(schema) if isinstance(schema, pa.Schema) else schema)
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -46,6 +52,28 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def rows_in(batches: Batches) -> Iterator[dict]:
+    """The rows of the batches, one by one."""
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
+
+
+def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Batches:
+    """``rows`` as batches that are bounded in their number of rows and their binary content."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(value) for value in row.values() if isinstance(value, bytes))
+        if size >= BATCH_BYTES or len(held) == _BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def utf8_of(texts: pa.Array) -> list[bytes]:
+    """The bytes of each text."""
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
 def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where parts of these lengths start when laid end to end, and where the last one ends."""
     bounds = np.zeros(len(lengths) + 1, np.int64)
