@@ -4,15 +4,18 @@ The jobs report checksums where the operators give texts, ids or files, so that
 compared row by row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import quality
 from tillflow.llm.boilerplate import remove_boilerplate
 from tillflow.llm.corpus import load_documents, load_pages, row_key
 from tillflow.llm.exact_duplicates import find_copies, normalized_text
+from tillflow.llm.near_duplicates import near_duplicate_groups
 from tillflow.llm.packing import cut_into_pieces, pack_pieces
 from tillflow.llm.pieces import encode_pieces
+from tillflow.llm.pii import find_personal_data, fit_span_model
+from tillflow.llm.pii_patterns import BASE_KINDS
 from tillflow.llm.token_counts import length_histogram, token_lengths
 from tillflow.llm.token_shards import read_token_documents, write_token_shards
 from tillflow.llm.tokenizing import tokenizer_file
@@ -54,6 +57,11 @@ def cross_site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("row.doc_id", "row.source", "n_removed", "text")
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the least id that a chain of near copies (Jaccard 0.8) leads to."""
+    return near_duplicate_groups(load_documents(spark, data_dir)).drop("row_key")
+
+
 def best_fit_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -91,6 +99,26 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(docs).join(digests, "row_key").drop("row_key")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts of the base kinds, and all spans as kind:start:end."""
+    docs = load_documents(spark, data_dir)
+
+    def number_of(kind: str) -> Column:
+        matching = F.filter("base_spans", lambda span: span["kind"] == kind)
+        return F.size(matching).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    return find_personal_data(docs, fit_span_model(docs)).select(
+        "doc_id",
+        *map(number_of, BASE_KINDS),
+        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measurements and failed rules, and whether the production policy keeps it."""
     ledger = quality.apply_policy(quality.quality_ledger(load_documents(spark, data_dir)))
