@@ -1,13 +1,14 @@
 """Decoding and rewriting payloads. The corrupted payloads here are made up for the tests."""
 
 import json
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tests.shop import START, at, cart, item
+from tests.shop import START, as_payload, at, cart, item
 from tillflow.functions.payloads import with_fields_set
 from tillflow.operators.cleaning import decode, flatten_items
 from tillflow.schemas import CART, DELIVERY, ORDER
@@ -66,6 +67,11 @@ def test_anything_but_one_whole_object_is_unreadable(shop):
         b'{"cart_id": "c1", "cart_total": NaN}',
         b'{"cart_total": 5, "items": [{"quantity": two}], "cart_id": "c1"}',
         b"\xff\xfe",
+        b'{"cart_id": "\xff"}',
+        whole + b'],"y":[1',
+        whole + b'],"body":[' + whole,
+        whole + b"]}",
+        b'{"cart_total": {"a": [1}], "cart_id": "c1"}',
     ]
     assert decoded(shop, *broken) == [{"readable": False} | NO_FIELDS] * len(broken)
 
@@ -86,7 +92,8 @@ def test_an_ill_typed_field_is_null_and_the_rest_stands(shop):
         ("user_id", True),
         ("location", {"town": "Town"}),
         ("items", "unavailable"),
-        ("items", ["not a line", item()]),
+        ("items", json.dumps([item()])),
+        ("items", item()),
     ]
     records = decoded(shop, *(cart() | {name: value} for name, value in faults))
     assert records == [{"readable": True} | NO_FIELDS | cart() | {name: None} for name, _ in faults]
@@ -98,6 +105,40 @@ def test_items_keep_their_order_nulls_and_good_fields(shop):
     assert record["items"] == [sent[0] | {"quantity": None}, None, item(category=None), sent[3]]
 
 
+def test_an_element_that_is_no_line_is_null_and_its_neighbours_stand(shop):
+    strangers = ["n/a", 7, [item()], json.dumps(item())]
+    records = decoded(shop, *(cart(items=[item(), each, item("Saw")]) for each in strangers))
+    expected = {"readable": True} | NO_FIELDS | cart(items=[item(), None, item("Saw")])
+    assert records == [expected] * len(strangers)
+
+
+def test_of_two_fields_with_one_name_the_later_counts(shop):
+    twice = b'{"cart_id": "a", "cart_id": "b", "cart_total": %s}'
+    records = decoded(shop, twice % b"1", twice % b'"n/a"')
+    assert [(record["cart_id"], record["cart_total"]) for record in records] == [("b", 1), ("b", None)]
+
+
+def test_damaged_payloads_are_readable_exactly_when_python_can_read_them(shop):
+    def python_reads(payload: bytes) -> bool:
+        try:
+            return isinstance(json.loads(payload), dict)
+        except ValueError:
+            return False
+
+    draw = random.Random(0)
+    originals = [cart(), cart(total={"a": [1, {}]}, items=[item(quantity=2), [3], None], more=[{}])]
+    payloads = []
+    for _ in range(20_000):
+        payload = bytearray(as_payload(draw.choice(originals)))
+        for _ in range(draw.randint(1, 3)):
+            at_byte = draw.randrange(len(payload) + 1)
+            payload[at_byte : at_byte + draw.randrange(3)] = draw.sample(b'{}[]",:\\ 0e-.', draw.randrange(3))
+        payloads.append(bytes(payload))
+    found = [record["readable"] for record in decoded(shop, *payloads)]
+    assert [text for text, readable in zip(payloads, found) if readable != python_reads(text)] == []
+    assert 2000 < sum(found) < 18_000
+
+
 def test_text_that_looks_like_another_type_is_kept(shop):
     texts = ["42", "true", "[1]", '{"user_id": 5}', ""]
     records = decoded(shop, *(cart(user_id=text) for text in texts))

@@ -1,5 +1,6 @@
 """Reading and writing the JSON text of payloads, without leaving the JVM."""
 
+import secrets
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from operator import or_
@@ -8,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
+from tillflow.functions.binding import let
 from tillflow.schemas import TEXT, TIME, record
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = secrets.token_hex(8)
 _WIRE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -24,24 +27,36 @@ _NOT_A_STRING = (
 
 
 def with_parsed(frame: DataFrame, name: str, text: Column, data_type: DataType) -> DataFrame:
-    """Add column ``name``: ``text`` parsed as ``data_type``, with ill-typed fields as null.
+    """Add column ``name``: ``text`` as a record or a list of records, with ill-typed parts as null.
 
     The column is null unless the text is exactly one whole JSON value of the right kind.
-    ``from_json`` alone accepts trailing junk and salvages parts of broken text, so the text is
-    parsed inside an envelope whose last field is only reached if everything before it is sound.
+    ``from_json`` alone accepts trailing junk, so the text is parsed in a list between two seals that
+    no producer knows. If that raises no doubt, as for nearly all texts, it is the only parse.
 
     A record's times are left as text, for :func:`parse_time`.
     """
+    if isinstance(data_type, ArrayType):
+        holder = F.concat(F.lit(f'{{"{name}":'), text, F.lit("}"))
+        held = with_parsed(frame, name, holder, record(**{name: data_type}))
+        return held.withColumn(name, F.col(name)[name])
+
+    seal = f'{{"_seal":"{_SEAL}"}}'
     envelope = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"_whole":true}')),
-        record(body=ArrayType(_as_sent(data_type)), _whole=BooleanType()),
-        _STRICT_JSON,
+        F.concat(F.lit(f'{{"body":[{seal},'), text, F.lit(f",{seal}]}}")),
+        record(body=ArrayType(record(_as_sent(data_type), _seal=TEXT)), _fault=TEXT),
+        {**_STRICT_JSON, "columnNameOfCorruptRecord": "_fault"},
     )
-    is_whole = F.expr("_envelope._whole AND size(_envelope.body) = 1")
-    value = F.when(is_whole, _with_true_texts("get(_envelope.body, 0)", text, data_type))
-    parsed = frame.withColumn("_envelope", envelope).withColumn(name, value)
+    parsed = "get(_envelope.body, 1)"
+    is_sound = F.expr("_envelope._fault IS NULL") & _is_sealed(F.col("_envelope.body._seal"))
+    is_doubtful = F.expr(" OR ".join(["false", *dict(_coercion_signs(parsed, data_type)).values()]))
+    value = (
+        F.when(~F.is_valid_utf8(text), None)
+        .when(is_sound & ~is_doubtful.eqNullSafe(True), F.expr(parsed).dropFields("_seal"))
+        .when(_is_one_object(text), _parsed_with_care(text, data_type))
+    )
+    valued = frame.withColumn("_envelope", envelope).withColumn(name, value)
     # Spark pushes a filter below a projection by parsing again for it, but not below a generator.
-    return parsed.select(*frame.columns, F.explode(F.array(name)).alias(name))
+    return valued.select(*frame.columns, F.explode(F.array(name)).alias(name))
 
 
 def parse_time(text: Column) -> Column:
@@ -116,18 +131,45 @@ def _as_sent(data_type: DataType) -> DataType:
     return record(data_type, **{field.name: TEXT for field in data_type if field.dataType == TIME})
 
 
-def _with_true_texts(parsed: str, text: Column, data_type: DataType) -> Column:
-    """The expression ``parsed``, with null in the text fields that were not sent as strings.
+def _is_sealed(texts: Column) -> Column:
+    return (F.size(texts) == 3) & (F.get(texts, 0) == _SEAL) & (F.get(texts, 2) == _SEAL)
+
+
+def _is_one_object(text: Column) -> Column:
+    """Judged on a list of texts, since Spark passes over errors of syntax inside a record."""
+    sealed = F.concat(F.lit(f'["{_SEAL}",'), text, F.lit(f',"{_SEAL}"]'))
+    return text.rlike(r"\A[ \t\r\n]*+\{") & let(_elements(sealed), _is_sealed)
+
+
+def _parsed_with_care(text: Column, schema: StructType) -> Column:
+    """A sound object as a record, field by field and element by element.
 
-    Spark reads any JSON value as text. The few records whose texts could have come about that way
-    are parsed again with the offending fields renamed, so that those count as missing.
+    Spark reads any JSON value as text. So text fields and lists that were sent as something else
+    are renamed first, which makes them count as missing.
     """
-    signs = dict(_coercion_signs(parsed, data_type))
-    if not signs:
-        return F.expr(parsed)
-    renamed = F.regexp_replace(text, rf'"(?=(?:{"|".join(signs)})"\s*+:\s*+[^"])', '"~')
-    parsed_again = F.from_json(renamed, _as_sent(data_type), _STRICT_JSON)
-    return F.when(F.expr(" OR ".join(signs.values())), parsed_again).otherwise(F.expr(parsed))
+    lists = {each.name: each.dataType for each in schema if isinstance(each.dataType, ArrayType)}
+    for names, opening in ((dict(_coercion_signs("", schema)), '"'), (lists, r"\[")):
+        if names:
+            text = F.regexp_replace(text, rf'"(?=(?:{"|".join(names)})"\s*+:\s*+[^{opening}])', '"~')
+
+    def with_lists(fields: Column) -> Column:
+        parsed = {name: _records_in(fields[name], lists[name].elementType) for name in lists}
+        return F.struct(*(parsed.get(name, fields[name]).alias(name) for name in schema.names))
+
+    flat = record(_as_sent(schema), **dict.fromkeys(lists, TEXT))
+    return let(F.from_json(text, flat, _STRICT_JSON), with_lists)
+
+
+def _records_in(json_list: Column, schema: StructType) -> Column:
+    def parse(element: Column, outline: Column) -> Column:
+        return F.when(outline.startswith("{"), F.from_json(element, schema, _STRICT_JSON))
+
+    emptied = F.regexp_replace(json_list, _JSON_STRING, '""')
+    return F.zip_with(_elements(json_list), _elements(emptied), parse)
+
+
+def _elements(json_list: Column) -> Column:
+    return F.from_json(json_list, ArrayType(TEXT), _STRICT_JSON)
 
 
 def _coercion_signs(
