@@ -124,8 +124,9 @@ def conversion_propensity(
     is_past = F.col("timestamp") < cut
     PropensityModel.fit(examples.where(is_past)).save(model_path)
     scored = PropensityModel.load(spark, model_path).score(examples.where(~is_past))
+    scored = materialize(scored.select("cart_id", "converted", "probability"))
     record_quality(store, "conversion_propensity", ranking_quality(scored))
-    return scored.select("cart_id", "converted", "probability")
+    return scored
 
 
 def _features(items: Column) -> Column:

@@ -110,6 +110,7 @@ def item_families(
         items.select(F.col("item").alias("node")),
         links.select(F.col("item_a").alias("node"), F.col("item_b").alias("other")),
     )
+    members = materialize(members)
     families = members.groupBy("component").agg(
         F.min("node").alias("group_name"), F.count("*").alias("group_size")
     )
