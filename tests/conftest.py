@@ -24,7 +24,12 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": " ".join(java_options),
-            "spark.sql.shuffle.partitions": 8,
+            "spark.sql.shuffle.partitions": 2,
+            # Spark's default would start a process for each checkpoint file on a local disk.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing"
+                ".FileSystemBasedCheckpointFileManager"
+            ),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": False,
             # Far from UTC, by half an hour, and changing its clocks: results must not notice.
@@ -39,6 +44,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

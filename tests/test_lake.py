@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of, values
-from tests.shop import at, delivery, item, order
+from tests.shop import at, cart, delivery, item, order
+from tillflow.lake.cold_storage import archive_old_serving_rows
 from tillflow.lake.compaction import RowCountMismatch, compact_by_date, compact_deliveries_lake
 from tillflow.lake.consistency import reconcile, repair
 from tillflow.lake.evolution import append_generation, read_all_generations
-from tillflow.lake.transactional import orders_table, start_transactional_lake
+from tillflow.lake.rejected_orders import REPAIRED_LAKE, UNREPAIRABLE_ORDERS, repair_rejected_orders
+from tillflow.lake.transactional import all_orders, settle_orders, start_transactional_lake
 from tillflow.operators.cleaning import flatten_items
 from tillflow.plans.revenue_windows import lake_revenue_by_location
 from tillflow.schemas import ORDER
@@ -57,8 +59,8 @@ def test_a_large_date_is_split_by_the_file_size(spark, tmp_path):
 
 def test_a_compaction_that_loses_rows_is_not_published(shop, tmp_path):
     class Lossy(Table):
-        def _write_segment(self, rows):
-            return super()._write_segment(rows.limit(1))
+        def overwrite(self, rows, check):
+            super().overwrite(rows.limit(1), check)
 
     shop.store("lake_deliveries", delivery("a"), delivery("b"))
     target = Lossy(shop.spark, str(tmp_path / "compacted"))
@@ -115,9 +117,48 @@ def test_readers_see_whole_batches_while_the_lake_is_appended_to_and_compacted(s
         return results
 
     with ThreadPoolExecutor() as pool:
-        compactions = pool.submit(keep_doing, lambda: orders_table(runtime).compact())
-        counts = pool.submit(keep_doing, lambda: orders_table(runtime).read().count())
+        compactions = pool.submit(keep_doing, lambda: settle_orders(runtime))
+        counts = pool.submit(keep_doing, lambda: all_orders(runtime).count())
         await_all(appending)
     assert compactions.result() and all(count % 10 == 0 for count in counts.result())
     assert counts.result() == sorted(counts.result())
-    assert orders_table(runtime).read().count() == 70
+    assert all_orders(runtime).count() == 70
+
+
+def test_a_rejected_order_is_repaired_once_even_if_an_earlier_copy_turns_up(shop):
+    corrupt = order("mended", total=-5.0, items=[item(price=0.1), item(price=0.2)])
+    shop.store("lake_orders", order("archived"))
+    shop.send(ORDERS, corrupt, corrupt, order("archived", total=None), order("sound", total=-1.0))
+    shop.send(ORDERS, order("sound"), order("hollow", total=-1.0, items=[item(), None]), b"{")
+    first = shop.run(repair_rejected_orders)
+    assert values(first, "order_id", "outcome", "new_total") == [
+        (None, "unrepairable", None),
+        ("archived", "known", None),
+        ("hollow", "unrepairable", None),
+        ("mended", "repaired", 0.3),
+        ("mended", "repeat", None),
+        ("sound", "known", None),
+    ]
+    assert_same_rows(shop.run(repair_rejected_orders), first)
+    shop.send(ORDERS, corrupt, arrived=at(-60))
+    assert values(shop.run(repair_rejected_orders), "outcome").count("repaired") == 1
+    assert values(rows_of(shop.runtime().read(REPAIRED_LAKE)), "cart_total") == [0.3]
+    assert b"{" in values(rows_of(shop.runtime().read(UNREPAIRABLE_ORDERS)), "msg_value")
+
+
+def test_a_purchase_moves_to_cold_storage_as_a_whole(shop):
+    old = at(days=-9)
+    for name, delivered in (("done", old), ("on its way", at())):
+        shop.store("serving_carts", cart(name, old, items=None))
+        shop.store("serving_orders", order(name, old, cart_id=name, items=None))
+        shop.store("serving_deliveries", delivery(name, delivered), delivery(name, None))
+    first = shop.run(archive_old_serving_rows, cutoff=at())
+    assert values(first, "table_name", "event_date", "kept_rows", "archived_rows") == [
+        ("serving_carts", old.date(), 1, 1),
+        ("serving_deliveries", None, 1, 1),
+        ("serving_deliveries", old.date(), 0, 1),
+        ("serving_deliveries", at().date(), 1, 0),
+        ("serving_orders", old.date(), 1, 1),
+    ]
+    assert values(rows_of(shop.runtime().read("archived_serving_carts")), "cart_id") == ["done"]
+    assert_same_rows(shop.run(archive_old_serving_rows, cutoff=at()), first)

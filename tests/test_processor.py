@@ -1,25 +1,30 @@
 """Running streams together: settings, pace, failures, progress and the command line."""
 
 import time
+from collections import Counter
 from dataclasses import replace
+from math import ceil
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.comparing import rows_of, values
+from tests.comparing import rows_of, sql_rows, values
 from tests.shop import at, cart, delivery, order
 from tillflow.cli import main
+from tillflow.definitions import definition
 from tillflow.jobs import jobs, streams
 from tillflow.plans.carts import abandoned_carts
+from tillflow.schemas import POSITION
 from tillflow.settings import Settings
 from tillflow.sources.bus import FolderBus, KafkaBus, from_kafka, to_kafka
 from tillflow.sources.topics import CARTS, DELIVERIES, ORDERS
 from tillflow.streaming import ingest
+from tillflow.streaming.catch_up import catch_up_in_limited_batches
 from tillflow.streaming.monitoring import STREAM_PROGRESS
-from tillflow.streaming.processor import run_stream_processor
-from tillflow.streaming.runtime import Pace, await_all, start_all
+from tillflow.streaming.processor import run_stream_processor, start_processor
+from tillflow.streaming.runtime import Pace, await_all, start_all, stop_all
 
 ROOT = Path(__file__).parents[1]
 
@@ -39,6 +44,47 @@ def test_running_the_processor_again_adds_only_what_is_new(shop):
     assert shop.spark.table("live_delivery_performance").first()["avg_delivery_minutes"] == 60
 
 
+def test_the_views_exist_from_the_start_and_follow_each_batch(shop):
+    runtime = replace(shop.runtime(), pace=Pace.EAGER)
+    queries, shown = start_processor(runtime), []
+    try:
+        for topic, record in ((DELIVERIES, None), (CARTS, cart("c1")), (ORDERS, order())):
+            shown.append(shop.spark.table("abandoned_carts").count())
+            shop.send(topic, record)
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        stop_all(queries)
+    assert [*shown, shop.spark.table("abandoned_carts").count()] == [0, 0, 1, 0]
+
+
+@pytest.mark.parametrize(
+    ("limit", "folder"), [({"max_files_per_batch": 2}, "."), ({"max_messages_per_batch": 2}, "sliced")]
+)
+def test_the_processor_takes_a_batch_limit(shop, limit, folder):
+    for number in range(3):
+        shop.send(ORDERS, order(f"o{number}"))
+    sizes = dict(values(shop.run(run_stream_processor, **limit), "output_name", "row_count"))
+    batches = list(Path(shop.work_dir, folder).glob("tables/live_orders/*/batch=*"))
+    assert (sizes["live_orders"], sizes["orders_lake"], len(batches)) == (3, 3, 2)
+
+
+def test_catching_up_respects_the_limit_and_stores_each_record_from_its_first_batch(spark, sample_root):
+    data_dir = str(sample_root / "sf0.01")
+    account = rows_of(catch_up_in_limited_batches(spark, data_dir))
+    described = ("topic", "partition_id", "msg_offset", "record_id", "event_time", "valid")
+    assert values(account, *described) == values(sql_rows(data_dir, definition("decoded_messages")), *described)
+    for topic in ("carts", "orders", "deliveries"):
+        rows = [row for row in account if row["topic"] == topic]
+        sizes = Counter(values(rows, "batch_no"))
+        assert sorted(sizes) == [1, 2, 3, 4] and max(sizes.values()) == ceil(len(rows) / 4)
+        by_offset = [(part, batch) for part, _, batch in values(rows, *POSITION, "batch_no")]
+        assert by_offset == sorted(by_offset)
+        valid, stored = ([row for row in rows if row[flag]] for flag in ("valid", "stored"))
+        first = {row[:2]: row for row in reversed(values(valid, "record_id", "event_time", "batch_no"))}
+        assert values(stored, "record_id", "event_time", "batch_no") == list(first.values())[::-1]
+
+
 def test_a_failing_stream_ends_the_others_and_reports_why(shop):
     shop.send(ORDERS, order())
     runtime = replace(shop.runtime(), pace=Pace.LIVE)
@@ -100,6 +146,7 @@ def test_kafka_is_read_from_the_start_in_bounded_batches_and_past_gaps():
         "maxOffsetsPerTrigger": "15000",
         "failOnDataLoss": "false",
     }
+    assert bus.read_options(CARTS, "latest")["startingOffsets"] == "latest"
     assert bus.write_options(ORDERS) == connection | {"topic": "orders"}
 
 
@@ -123,6 +170,12 @@ def test_the_example_settings_describe_a_live_deployment(spark, monkeypatch):
     assert "not-a-real-password" not in repr(runtime)
 
 
+def test_live_services_start_at_the_latest_message_unless_told_otherwise(spark):
+    bus, start = {"servers": "broker.example.com:9092"}, {"delivery_service": "earliest"}
+    runtime = Settings("work", "lake", kafka=bus, start=start).runtime(spark)
+    assert runtime.start_positions == {"order_service": "latest", "delivery_service": "earliest"}
+
+
 def test_settings_need_exactly_one_bus():
     with pytest.raises(ValueError, match="one bus"):
         Settings(work_dir="work", lake_dir="lake")

@@ -3,6 +3,7 @@
 import re
 from dataclasses import replace
 from math import prod
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,17 +11,19 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of, values
-from tests.shop import at, order
+from tests.shop import at, cart, delivery, order
 from tillflow.operators.cleaning import thin_out, valid_records
 from tillflow.operators.joins import lookup, salted_lookup
 from tillflow.operators.revenue import LOCATION_FIELDS, LOCATION_KEY, revenue_by_location
 from tillflow.operators.trips import trip_times
 from tillflow.plans import carts, customers, dashboard, deliveries, sales, topic_traffic
 from tillflow.session import session_settings
-from tillflow.sources.datasets import load_messages
-from tillflow.sources.topics import CARTS, ORDERS
+from tillflow.sources.datasets import load_messages, load_period
+from tillflow.sources.topics import CARTS, DELIVERIES, ORDERS
 from tillflow.storage.files import shared_root
 from tillflow.storage.scratch import BROADCAST_LIMIT_BYTES, broadcast_if_small, materialize
+from tillflow.streaming import delivery_times, ingest, matching, monitoring, order_state, shoppers
+from tillflow.streaming.fraud import fraud_detection
 from tillflow.streaming.runtime import await_all
 from tillflow.streaming.sizing import StateSizing
 
@@ -28,7 +31,8 @@ from tillflow.streaming.sizing import StateSizing
 @pytest.fixture
 def without_broadcasts(spark):
     """Plans as they are when no table happens to be small."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 8}
+    with session_settings(spark, settings):
         yield
 
 
@@ -144,12 +148,63 @@ def test_billions_of_pairs_of_one_order_id_are_averaged_without_forming_them(spa
     assert sum(map(prod, found)) == pytest.approx(sum(map(prod, pairs_by_gap.items())), rel=1e-9)
 
 
-def test_state_moves_to_disk_and_more_partitions_as_the_backlog_grows():
-    cores, memory = 4000, 16 << 40
-    modest = StateSizing.for_records(1_000_000, cores, memory)
-    huge = StateSizing.for_records(200_000_000_000, cores, memory)
-    assert (modest.partitions, modest.on_disk, modest.large_batches) == (cores, False, False)
-    assert (huge.partitions, huge.on_disk, huge.large_batches) == (20_000, True, True)
+def test_a_stream_that_starts_on_one_row_spreads_a_later_flood(shop, without_broadcasts):
+    shop.send(CARTS, cart("first"))
+    shop.run(ingest.carts_to_serving_table)
+    shop.send(CARTS, *(cart("hot" if number % 3 == 0 else f"c{number}") for number in range(6000)))
+    query = ingest.start_raw_carts(shop.runtime())
+    await_all(query)
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (4002, 0)
+    assert "rocksdbPutCount" in state.customMetrics
+    held = rows_of(shop.runtime().state(ingest.RAW_CARTS, "dedupe").groupBy("partition_id").count())
+    assert len(held) == 8 and max(values(held, "count")) < 600
+
+
+def test_the_orders_of_a_flooded_cart_are_stored_once_under_several_keys(shop, without_broadcasts):
+    shop.send(CARTS, cart("c1"))
+    shop.send(ORDERS, *(order("o1", at(seconds=second)) for second in range(400)))
+    assert len(shop.run(matching.stream_cart_order_matches)) == 400
+    orders = shop.runtime().state(matching.CART_ORDER_MATCHES, "symmetricHashJoin", joinSide="right")
+    per_key = values(rows_of(orders.groupBy("key").count()), "count")
+    assert sum(per_key) == 400 and max(per_key) < 130
+
+
+@pytest.mark.parametrize(
+    "job", [order_state.order_state_upsert, fraud_detection, shoppers.stream_customer_totals]
+)
+def test_tables_of_all_history_need_no_stream_state_and_are_read_by_a_scan(shop, plan_of, job):
+    for number in range(3):
+        shop.send(ORDERS, order("again"), order(f"o{number}", at(days=number)))
+        result = job(shop.spark, shop.data_dir, shop.work_dir)
+    assert "Exchange" not in plan_of(result)
+    assert not list(Path(shop.work_dir).glob("checkpoints/*/state"))
+
+
+def test_a_batch_of_trips_meets_only_the_days_within_reach(shop):
+    shop.send(ORDERS, *(order("o1", at(days=day)) for day in (0, 20, 23, 30)), order("o2", at(days=30)))
+    shop.send(DELIVERIES, delivery("o1", at(days=30)))
+    shop.run(delivery_times.stream_delivery_performance)
+    waiting = shop.runtime().folder_store.table(delivery_times.TRIP_EVENTS)
+    met = delivery_times.waiting_for(waiting.read().where("NOT is_order"), waiting, 7 * 24)
+    assert values(rows_of(met.where("is_order")), "time") == [at(days=23), at(days=30)]
+
+
+def test_the_metrics_remember_only_keys_that_can_still_be_repeated(shop):
+    for hour in range(4):
+        shop.send(CARTS, *(cart(f"c{n}", at(hours=hour)) for n in range(10)), arrived=at(hours=hour))
+    shop.run(monitoring.stream_progress_metrics)
+    assert shop.runtime().read("recent_carts").count() == 20
+
+
+@pytest.mark.parametrize("by_date", [False, True])
+def test_reading_a_period_of_the_lake_skips_other_days(shop, plan_of, by_date):
+    runtime = replace(shop.runtime(), lake_by_date=by_date)
+    shop.send(ORDERS, *(order(f"o{day}", at(days=day)) for day in range(4)), order("undated", None))
+    await_all(ingest.start_orders_lake(runtime))
+    period = load_period(shop.spark, runtime.lake_dir, "lake_orders", at(days=1), at(days=3))
+    assert values(rows_of(period), "order_id") == ["o1", "o2"]
+    assert bool(re.search(r"PartitionFilters: \[.*order_date", plan_of(period))) == by_date
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

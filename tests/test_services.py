@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, datetime
 from hashlib import md5
 
@@ -16,8 +17,10 @@ from tillflow.lake.republish import as_order_messages, republish_lake_orders
 from tillflow.operators.cleaning import decode
 from tillflow.sources.datasets import load
 from tillflow.sources.topics import CARTS, ORDERS
+from tillflow.streaming.consumers import consumer_report, start_consumers
 from tillflow.streaming.ingest import stream_dedup_orders_by_id
-from tillflow.streaming.services import carts_to_orders, orders_to_deliveries
+from tillflow.streaming.runtime import await_all
+from tillflow.streaming.services import LIVE_START_POSITIONS, carts_to_orders, orders_to_deliveries
 
 
 @pytest.fixture(scope="module")
@@ -119,6 +122,28 @@ def test_republishing_keeps_odd_values_and_falls_back_to_other_keys(shop):
         assert published[key] == {name: source[name] for name in published[key]}
 
 
+def test_republished_orders_lie_beside_those_of_the_service_at_new_positions(shop):
+    shop.store("lake_orders", order("archived"))
+    shop.send(CARTS, cart(next(filter(is_ordered, map(str, range(100))))))
+    shop.run(carts_to_orders)
+    for _ in range(2):
+        assert values(shop.run(republish_lake_orders), "order_id") == ["archived"]
+    topic = rows_of(load(shop.spark, shop.runtime().outbox.data_dir, ORDERS.archive))
+    assert len(set(map(position, topic))) == len(topic) == 3
+
+
+def test_services_skip_what_was_retained_and_keep_their_start_for_good(shop):
+    def report(**start_positions):
+        runtime = replace(shop.runtime(), start_positions=start_positions)
+        await_all(*start_consumers(runtime))
+        return values(rows_of(consumer_report(runtime)), "consumer", "skipped", "consumed", "published")
+
+    shop.send(ORDERS, order("retained"))
+    assert report(**LIVE_START_POSITIONS) == [("delivery_service", 1, 0, 0), ("processor", 0, 1, 0)]
+    shop.send(ORDERS, order("new"), None)
+    assert report(processor="latest") == [("delivery_service", 1, 2, 1), ("processor", 0, 3, 0)]
+
+
 def test_each_order_id_passes_as_one_of_its_own_records(spark, data_dir):
     passed = rows_of(stream_dedup_orders_by_id(spark, data_dir))
     messages = readable_messages(data_dir, ORDERS).values()

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import rows_of, values
 from tests.shop import at, cart, delivery, item, order
+from tillflow.session import session_settings
 from tillflow.sources.datasets import load
 from tillflow.sources.topics import CARTS, DELIVERIES, ORDERS
 from tillflow.storage.tables import Table
@@ -30,7 +31,7 @@ from tillflow.streaming.runtime import await_all
 from tillflow.streaming.sizing import StateSizing
 
 SMALL = StateSizing(partitions=1, on_disk=False)
-LARGE = StateSizing(partitions=3, on_disk=True, large_batches=True)
+LARGE = StateSizing(partitions=3, on_disk=True)
 
 
 def step(runtime, start, table) -> list[dict]:
@@ -84,8 +85,8 @@ def test_a_slow_delivery_hides_quick_ones_unless_the_clock_is_the_orders(shop, c
 def test_readers_of_the_lake_ignore_files_of_unfinished_batches(shop):
     shop.send(DELIVERIES, delivery())
     shop.run(ingest.deliveries_to_lake)
-    [written] = Path(shop.work_dir).glob("lake/lake_deliveries.parquet/*.parquet")
-    written.with_name("part-unfinished.parquet").write_bytes(written.read_bytes())
+    for written in list(Path(shop.work_dir).glob("lake/lake_deliveries.parquet/*.parquet")):
+        written.with_name(f"unfinished-{written.name}").write_bytes(written.read_bytes())
     assert len(shop.run(ingest.deliveries_to_lake)) == 1
 
 
@@ -102,9 +103,9 @@ def test_a_lake_by_date_reads_and_streams_like_a_plain_one(shop):
 
 
 def test_an_order_id_is_remembered_across_restarts(shop):
-    shop.send(ORDERS, order("a", at(0)), order("a", at(-2)), order("b", None), order(None))
+    shop.send(ORDERS, order("a", at(0)), order("a", at(-2)), order("b", None), order(None), arrived=at(60))
     assert values(shop.run(ingest.stream_dedup_orders_by_id), "order_id") == ["a", "b"]
-    shop.send(ORDERS, order("a", at(2)), order("b", at(1)), order("c", at(1)))
+    shop.send(ORDERS, order("a", at(2)), order("b", at(1)), order("c", at(1)), arrived=at(60))
     assert values(shop.run(ingest.stream_dedup_orders_by_id), "order_id") == ["a", "b", "c"]
 
 
@@ -134,6 +135,19 @@ def test_revenue_from_the_lake_follows_new_files(shop):
         shop.store("lake_orders", order(f"o{number}"))
         windows = shop.run(revenue.stream_revenue_from_lake)
     assert values(windows, "total_revenue", "total_orders") == [(20.0, 2)]
+    shop.store("lake_orders", order("backfilled", at(-60)))
+    windows = shop.run(revenue.stream_revenue_from_lake)
+    assert values(windows, "window_start", "total_orders") == [(at(-60), 1), (at(), 2)]
+
+
+def test_replays_in_one_work_folder_keep_apart_and_take_new_files(shop):
+    shop.send(ORDERS, order("a", at(50)))
+    shop.send(ORDERS, order("late", at(0)), order("b", at(50)), arrived=at(60))
+    assert values(shop.run(revenue.revenue_window_changelog), "total_orders") == [1, 2]
+    assert values(shop.run(revenue.category_windows_upsert), "items_sold") == [2]
+    shop.send(ORDERS, order("c", at(50)), arrived=at(61))
+    shop.send(ORDERS, order("d", at(50)), arrived=at(120))
+    assert values(shop.run(revenue.revenue_window_changelog), "total_orders") == [1, 2, 3, 4]
 
 
 @pytest.mark.parametrize("hours", [1, 3])
@@ -145,7 +159,7 @@ def test_a_crash_between_write_and_commit_doubles_nothing(shop, hours):
     expected = [(f"o{hour}", at(hours=hour)) for hour in range(hours)]
     assert values(stored, "order_id", "batch_hour") == expected
     table = shop.runtime().folder_store.table(recovery.DRILL_ORDERS)
-    assert len(table.latest().segments) == hours
+    assert len(table.batches()) == hours
 
 
 def test_a_second_backfill_inserts_nothing(shop):
@@ -194,8 +208,19 @@ def test_a_cart_is_abandoned_only_when_both_streams_are_past_its_time(shop, sizi
     shop.send(CARTS, cart("newest", at(100)))
     shop.send(ORDERS, order("a", at(30), cart_id="bought"), order("b", at(40), cart_id="left"))
     assert abandoned() == ["left"]
-    runtime.end_input()
-    assert abandoned() == ["left", "newest"]
+    assert values(rows_of(matching.undecided_carts(runtime)), "cart_id") == ["newest"]
+
+
+def test_carts_that_a_run_reports_as_abandoned_so_far_can_still_be_ordered(shop):
+    def abandoned():
+        return values(shop.run(matching.stream_abandoned_carts), "cart_id")
+
+    shop.send(CARTS, cart("hesitant", at(0)), cart("left", at(0)), cart("quick", at(0)))
+    shop.send(ORDERS, order("a", at(1), cart_id="quick"))
+    assert abandoned() == ["hesitant", "left"]
+    shop.send(CARTS, cart("tomorrow", at(days=1)))
+    shop.send(ORDERS, order("b", at(25), cart_id="hesitant"))
+    assert abandoned() == abandoned() == ["left", "tomorrow"]
 
 
 def test_delivery_times_pool_batches_and_keep_quick_deliveries(shop):
@@ -229,27 +254,31 @@ def test_a_crash_after_either_write_counts_no_delivery_twice(shop, monkeypatch,
 
 
 def test_a_session_stays_open_across_restarts_until_it_is_quiet(shop):
-    def closed(input_ends=False):
-        rows = shop.run(shoppers.stream_cart_sessions, input_ends=input_ends)
-        return values(rows, "first_cart", "carts")
+    def reported_and_closed():
+        reported = shop.run(shoppers.stream_cart_sessions)
+        closed = rows_of(shop.runtime().read(shoppers.CART_SESSIONS))
+        return values(reported, "first_cart", "carts"), values(closed, "first_cart")
 
+    second = at(60, microseconds=1)
     shop.send(CARTS, cart("a", at(0)))
-    assert closed() == []
-    shop.send(CARTS, cart("b", at(30)), cart("c", at(60, microseconds=1)), cart("d", at(70)))
-    assert closed() == [(at(0), 2)]
-    assert closed(input_ends=True) == [(at(0), 2), (at(60, microseconds=1), 2)]
+    assert reported_and_closed() == ([(at(0), 1)], [])
+    shop.send(CARTS, cart("b", at(30)), cart("c", second), cart("d", at(70)))
+    assert reported_and_closed() == ([(at(0), 2), (second, 2)], [at(0)])
+    shop.send(CARTS, cart("e", at(days=1)))
+    assert reported_and_closed() == ([(at(0), 2), (second, 2), (at(days=1), 1)], [at(0), second])
 
 
 def test_lifetime_totals_count_no_order_twice_and_touch_only_changed_shoppers(shop):
     shop.store("lake_orders", order("old", at(-9), 1.0), order("old", at(-8), 7.0))
     shop.store("lake_orders", order("idle", user_id="u2"))
     shop.send(ORDERS, order("old", at(-20), 9.0), order("new", at(0), 2.0))
-    shop.run(shoppers.stream_customer_totals)
+    with session_settings(shop.spark, {"spark.sql.shuffle.partitions": 16}):
+        shop.run(shoppers.stream_customer_totals)
     shop.send(ORDERS, order("new", at(days=30), 2.0), order("old"), order("newer", at(-99), 4.0))
     totals = shop.run(shoppers.stream_customer_totals)
     assert values(totals, *totals[0]) == [("u1", 3, 7.0, 2), ("u2", 1, 10.0, 0)]
     table = shoppers.customer_totals_table(shop.runtime())
-    newest = f"{table.root.uri}/data/segment_name={list(table.latest().segments)[-1]}"
+    newest = f"{table.root.uri}/edition={table.layout().edition}"
     assert values(rows_of(shop.spark.read.parquet(newest)), "user_id") == ["u1"]
 
 
@@ -328,19 +357,12 @@ def test_every_message_is_quarantined_or_accepted_once(shop):
     assert values(accepted, "topic") == ["carts", "deliveries"]
 
 
-@pytest.mark.parametrize(
-    ("start", "table"),
-    [
-        (ingest.start_live_orders, ingest.LIVE_ORDERS),
-        (ingest.start_unique_orders, ingest.UNIQUE_ORDERS),
-    ],
-)
-def test_a_flood_of_copies_is_thinned_out_before_it_meets_in_one_task(shop, start, table):
-    runtime = replace(shop.runtime(), sizing=LARGE)
+def test_a_flood_of_copies_is_thinned_out_before_it_meets_in_one_task(shop):
+    runtime = shop.runtime()
     for other in ("b", "c"):
         shop.send(ORDERS, *[order("a")] * 200, order(other))
-        query = start(runtime)
+        query = ingest.start_live_orders(runtime)
         await_all(query)
-    assert values(rows_of(runtime.read(table)), "order_id") == ["a", "b", "c"]
+    assert values(rows_of(runtime.read(ingest.LIVE_ORDERS)), "order_id") == ["a", "b", "c"]
     [state] = query.lastProgress.stateOperators
     assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (1, 1)

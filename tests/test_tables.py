@@ -1,13 +1,13 @@
 """Atomic, idempotent Parquet tables."""
 
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, values
-from tillflow.storage.tables import MAX_SMALL_SEGMENTS, Batch, Table, WriteConflict
+from tests.shop import at
+from tillflow.storage.tables import Batch, FolderStore, Table
 
 
 @pytest.fixture
@@ -21,8 +21,8 @@ def rows(spark):
 
 @pytest.fixture
 def open_table(spark, tmp_path, rows):
-    def open_it(key=(), combine=None, kind=Table):
-        return kind(spark, str(tmp_path / "table"), combine).create(rows(("a", 1)).schema, key)
+    def open_it(key=(), combine=None):
+        return Table(spark, str(tmp_path / "table"), combine).create(rows(("a", 1)).schema, key)
 
     return open_it
 
@@ -55,9 +55,6 @@ def test_upserts_replace_rows_and_match_null_keys(open_table, rows):
     table.write(rows(("a", 1), (None, 2), ("c", 3)))
     expected = [(None, 2), ("a", 1), ("b", 5), ("c", 3)]
     assert content(table.read()) == expected
-    table.compact()
-    assert content(table.read()) == expected
-    assert len(table.latest().segments) == 1
 
 
 def test_a_combining_table_folds_the_rows_of_a_key(open_table, rows):
@@ -70,9 +67,9 @@ def test_a_combining_table_folds_the_rows_of_a_key(open_table, rows):
 def test_readers_keep_their_version(open_table, rows):
     table = open_table()
     table.write(rows(("a", 1)))
-    reader, version = table.read(), table.latest().version
+    reader = table.read()
     table.overwrite(rows(("b", 2)))
-    assert content(reader) == content(table.read(version)) == [("a", 1)]
+    assert content(reader) == [("a", 1)]
     assert content(table.read()) == [("b", 2)]
 
 
@@ -86,28 +83,54 @@ def test_a_refused_overwrite_publishes_nothing(open_table, rows):
     with pytest.raises(ValueError, match="refused"):
         table.overwrite(rows(("b", 2)), refuse)
     assert content(table.read()) == [("a", 1)]
-    [unused] = table.unused_segments()
-    assert Path(unused).is_dir()
 
 
-def test_small_segments_do_not_pile_up(open_table, rows):
-    table = open_table(key=["k"])
-    for number in range(MAX_SMALL_SEGMENTS + 1):
-        table.write(rows((str(number % 2), number)), Batch("x", number))
-    assert len(table.latest().segments) == 2
-    assert content(table.read()) == [("0", MAX_SMALL_SEGMENTS), ("1", MAX_SMALL_SEGMENTS - 1)]
-    assert table.holds(Batch("x", 3))
+def test_an_upsert_rewrites_only_its_days_and_reading_stays_a_scan(spark, tmp_path, capsys):
+    def sales(day: int, total: int):
+        return spark.range(1, numPartitions=1).select(F.lit(at(days=day)), F.lit(total)).toDF("k", "v")
+
+    table = Table(spark, str(tmp_path)).create(sales(0, 0).schema, key=["k"])
+    for number in range(50):
+        before = set(table.read().inputFiles())
+        table.write(sales(number % 5, number), Batch("x", number))
+        assert len(set(table.read().inputFiles()) - before) == 1
+    table.write(sales(0, -1), Batch("x", 49))
+    stored = Table(spark, str(tmp_path)).read()
+    assert content(stored) == [(at(days=day), 45 + day) for day in range(5)]
+    stored.explain()
+    assert "Exchange" not in capsys.readouterr().out and len(stored.inputFiles()) == 5
+    replaced = table.replaced_folders()
+    assert len(replaced) == 45 and not any(old in file for old in replaced for file in stored.inputFiles())
+
+
+@pytest.mark.parametrize("key", [(), ["k"]])
+def test_only_the_partitions_around_some_rows_are_read(spark, tmp_path, key):
+    days = spark.createDataFrame([(at(days=1), 1), (at(days=2), 2), (None, 3)], "k timestamp, v int")
+    table = Table(spark, str(tmp_path)).create(days.schema, key, split_by="k")
+    table.write(days)
+    assert values(rows_of(table.read_around(days.where("v > 1"))), "v") == [2, 3]
 
 
-def test_merging_leaves_a_much_larger_old_segment_alone(spark, open_table, rows):
+def test_publishing_takes_new_columns_and_appending_refuses_them(spark, tmp_path, rows):
+    store, wider = FolderStore(spark, str(tmp_path)), rows(("a", 1)).withColumn("more", F.lit(2))
+    store.publish("table", rows(("a", 1)))
+    with pytest.raises(ValueError, match="does not suit"):
+        store.table("table").write(wider)
+    assert rows_of(store.publish("table", wider)) == [{"k": "a", "v": 1, "more": 2}]
+
+
+def test_a_rewritten_table_still_knows_its_batches(open_table, rows):
     table = open_table()
-    table.write(spark.range(5000).selectExpr("sha1(string(id)) AS k", "int(id) AS v"))
-    [old] = table.latest().segments
-    for number in range(MAX_SMALL_SEGMENTS - 1):
-        table.write(rows(("a", number)))
-    kept, _ = table.latest().segments
-    assert kept == old
-    assert table.read().count() == 5000 + MAX_SMALL_SEGMENTS - 1
+    table.write(rows(("a", 1)), Batch("x", 0))
+    table.overwrite(table.read())
+    open_table().write(rows(("a", 1)), Batch("x", 0))
+    open_table().write(rows(("b", 2)), Batch("x", 1))
+    assert content(table.read()) == [("a", 1), ("b", 2)]
+
+
+def test_a_store_without_atomic_renames_is_refused(spark):
+    with pytest.raises(ValueError, match="atomically"):
+        FolderStore.in_work_dir(spark, "s3a://example-bucket/work")
 
 
 def test_concurrent_writers_lose_nothing(open_table, rows):
@@ -119,28 +142,12 @@ def test_concurrent_writers_lose_nothing(open_table, rows):
     assert content(open_table().read()) == [("a", number) for number in range(40)]
 
 
-def interrupted_by(meanwhile):
-    """A table whose writes are overtaken by ``meanwhile`` just before they commit."""
+def test_of_two_upserts_at_once_the_slower_fails_and_harms_nothing(open_table, rows):
+    def overtaken(parts):
+        open_table(key=["k"]).write(rows(("a", 2)))
+        return parts
 
-    class Overtaken(Table):
-        def _write_segment(self, rows):
-            segment = super()._write_segment(rows)
-            meanwhile()
-            return segment
-
-    return Overtaken
-
-
-def test_a_write_during_compaction_stays_the_newest(open_table, rows):
-    table = open_table(key=["k"])
-    table.write(rows(("a", 1), ("b", 1)))
-    open_table(kind=interrupted_by(lambda: table.write(rows(("a", 2))))).compact()
-    assert content(table.read()) == [("a", 2), ("b", 1)]
-
-
-def test_of_two_compactions_one_gives_way(open_table, rows):
-    table = open_table()
-    table.write(rows(("a", 1)))
-    with pytest.raises(WriteConflict):
-        open_table(kind=interrupted_by(table.compact)).compact()
-    assert content(table.read()) == [("a", 1)]
+    open_table(key=["k"]).write(rows(("a", 1)))
+    with pytest.raises(FileExistsError):
+        open_table(["k"], overtaken).write(rows(("b", 3)))
+    assert content(open_table(key=["k"]).read()) == [("a", 2)]

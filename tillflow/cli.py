@@ -23,10 +23,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run = commands.add_parser("run", help="run one job over a data folder")
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
-    run.add_argument("--work", help="folder for tables and checkpoints; reuse it to resume")
+    run.add_argument("--work", dest="work_dir", help="folder for tables and checkpoints")
     run.add_argument("--output", help="new Parquet folder for the result, instead of a preview")
     run.add_argument("--as-of", type=utc_time, help="for the dashboard and overdue orders: now")
     run.add_argument("--cut", type=utc_time, help="for models: learn from before this time")
+    run.add_argument("--cutoff", type=utc_time, help="for cold storage: keep rows from this time")
+    run.add_argument("--since", type=utc_time, help="for jobs on the lake: first order time")
+    run.add_argument("--until", type=utc_time, help="for jobs on the lake: end of the period")
+    run.add_argument("--max-messages-per-batch", type=int, help="for working off a backlog")
+    run.add_argument("--max-files-per-batch", type=int, help="the same, without copying it")
     run.set_defaults(action=_run)
 
     stream = commands.add_parser("stream", help="run streams until one fails or they are stopped")
@@ -61,8 +66,8 @@ def _run(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
     job = jobs().get(options.job)
     if job is None:
         parser.error(f"no job {options.job!r}; see 'tillflow list'")
-    offered = {"work_dir": options.work, "as_of": options.as_of, "cut": options.cut}
-    given = {name: value for name, value in offered.items() if value}
+    offered = vars(options).keys() - {"action", "job", "data", "output"}
+    given = {name: value for name in offered if (value := getattr(options, name)) is not None}
     if unused := given.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{options.job} takes no {unused.pop()}")
     result = job(build_session(options.job), options.data, **given)

@@ -1,5 +1,7 @@
 """Rewriting the small files that streaming leaves as few large ones, by delivery date."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,16 @@ class RowCountMismatch(RuntimeError):
     """The rewritten files do not hold as many rows as their source. Nothing was published."""
 
 
+def expecting_rows(expected: int) -> Callable[[DataFrame], None]:
+    """A check that refuses rewritten rows unless there are so many."""
+
+    def check(rewritten: DataFrame) -> None:
+        if (found := rewritten.count()) != expected:
+            raise RowCountMismatch(f"rewrote {found} rows of {expected}")
+
+    return check
+
+
 def compact_by_date(deliveries: DataFrame, target: Table, file_bytes: int = FILE_BYTES) -> None:
     """Publish ``deliveries`` as ``target``, in one folder per UTC delivery date.
 
@@ -24,12 +36,6 @@ def compact_by_date(deliveries: DataFrame, target: Table, file_bytes: int = FILE
     counted, so a run that stops does no harm and can be repeated.
     """
     dated = deliveries.withColumn("delivery_date", utc_date("delivery_timestamp"))
-
-    def check(rewritten: DataFrame) -> None:
-        found, expected = rewritten.count(), deliveries.count()
-        if found != expected:
-            raise RowCountMismatch(f"rewrote {found} rows of {expected}")
-
     laid_out = dated.hint("rebalance", "delivery_date").sortWithinPartitions(
         "delivery_date", "delivery_timestamp"
     )
@@ -37,9 +43,9 @@ def compact_by_date(deliveries: DataFrame, target: Table, file_bytes: int = FILE
         "spark.sql.adaptive.enabled": True,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes,
     }
-    target.create(dated.schema, partition_by=["delivery_date"])
+    target.create(dated.schema, split_by="delivery_date")
     with session_settings(deliveries.sparkSession, sizing):
-        target.overwrite(laid_out, check)
+        target.overwrite(laid_out, expecting_rows(deliveries.count()))
 
 
 def daily_contents(deliveries: DataFrame) -> DataFrame:

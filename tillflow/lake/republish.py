@@ -1,24 +1,28 @@
 """Archived orders back onto the bus, to replay history to the topic's consumers."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.payloads import to_payload
 from tillflow.operators.cleaning import decode, payload_text
 from tillflow.sources.bus import FolderBus
-from tillflow.sources.datasets import load, load_messages
+from tillflow.sources.datasets import load, load_messages, load_period
 from tillflow.sources.topics import ORDERS, UNKNOWN_KEY
-from tillflow.storage.files import work_folder
+from tillflow.storage.files import unique_name, work_folder
+from tillflow.storage.tables import Batch
 
 
-def as_order_messages(orders: DataFrame) -> DataFrame:
+def as_order_messages(orders: DataFrame, first_partition: int = -1) -> DataFrame:
     """One keyed message per order, which decodes to exactly that order.
 
-    The position and arrival time are for a folder bus; Kafka assigns its own.
+    The position and arrival time are for a folder bus; Kafka assigns its own. Partitions are
+    numbered downwards from ``first_partition``, away from those of live producers.
     """
     return orders.select(
         F.monotonically_increasing_id().alias("msg_offset"),
-        F.spark_partition_id().cast("long").alias("partition_id"),
+        (first_partition - F.spark_partition_id()).cast("long").alias("partition_id"),
         F.current_timestamp().alias("arrived_at"),
         F.coalesce("order_id", "cart_id", F.lit(UNKNOWN_KEY)).cast("binary").alias("msg_key"),
         to_payload(F.struct(*ORDERS.schema.names)).cast("binary").alias("msg_value"),
@@ -26,12 +30,26 @@ def as_order_messages(orders: DataFrame) -> DataFrame:
 
 
 def republish_lake_orders(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    since: datetime | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
-    """Publish the lake's orders as messages, and read them back as a consumer would."""
+    """Publish the lake's orders as messages, and read them back as a consumer would.
+
+    Each run publishes them again, at positions that the topic has not used.
+    """
     outbox = FolderBus(f"{work_folder(spark, work_dir)}/published")
-    outbox.publisher(as_order_messages(load(spark, data_dir, "lake_orders")), ORDERS).save()
+    outbox.location(spark, ORDERS).make_folder()
+    lowest = load(spark, outbox.data_dir, ORDERS.archive).agg(F.min("partition_id")).first()[0]
+    first_partition = min(lowest or 0, 0) - 1
+    orders = load_period(spark, data_dir, "lake_orders", since, until)
+    outbox.publish(as_order_messages(orders, first_partition), ORDERS, Batch(unique_name(), 0))
+
+    published = load_messages(spark, outbox.data_dir, ORDERS)
+    own = published.where(F.col("partition_id") <= first_partition)
     fields = [*ORDERS.key, "timestamp", "location", "items", "cart_total"]
-    return decode(load_messages(spark, outbox.data_dir, ORDERS), ORDERS, fields).select(
+    return decode(own, ORDERS, fields).select(
         F.col("msg_key").cast("string"), payload_text().alias("payload"), *fields
     )

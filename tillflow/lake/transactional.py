@@ -1,14 +1,17 @@
 """An orders lake that a stream, a compaction and readers can use at the same time.
 
-The plain lake folder belongs to its stream: nothing else may rewrite its files. This lake is a
-:class:`~tillflow.storage.tables.Table`, where every writer commits a version and readers see one.
+Each has files of its own. The stream appends small batches to a landing table. The compaction
+moves finished batches into a settled table with a folder per day, which notes how far it has got.
+A reader takes the settled table and the batches beyond that point, and so sees every order once.
 """
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.operators.cleaning import valid_records
-from tillflow.operators.orders import not_yet_archived
+from tillflow.operators.orders import not_yet_stored
 from tillflow.schemas import ORDER
 from tillflow.sources.datasets import load
 from tillflow.sources.topics import ORDERS
@@ -16,41 +19,60 @@ from tillflow.storage.scratch import cached
 from tillflow.storage.tables import Batch, Table
 from tillflow.streaming.runtime import Runtime, await_all
 
-TRANSACTIONAL_ORDERS = "transactional_orders"
+LANDED_ORDERS = "landed_orders"
+SETTLED_ORDERS = "settled_orders"
 
 _HISTORY = Batch("history", 0)
 
 
-def orders_table(runtime: Runtime) -> Table:
-    """A handle on the lake; each writer and reader takes its own."""
-    return runtime.folder_store.table(TRANSACTIONAL_ORDERS).create(ORDER)
-
-
 def start_transactional_lake(runtime: Runtime) -> StreamingQuery:
-    """Import the plain lake, once, then append each valid order that the table lacks.
+    """Import the plain lake, once, then append each valid order that is not there yet.
 
-    Repeats are checked against the table itself and not against a watermark, so no order is too
+    Repeats are checked against the lake itself and not against a watermark, so no order is too
     late and replayed history is not archived twice.
     """
-    lake = orders_table(runtime)
-    lake.write(load(runtime.spark, runtime.data_dir, "lake_orders"), _HISTORY)
+    landed, _ = _tables(runtime)
+    landed.write(load(runtime.spark, runtime.data_dir, "lake_orders"), _HISTORY)
 
     def append_new(orders: DataFrame, batch: Batch) -> None:
         with cached(orders.dropDuplicates(list(ORDERS.key))) as unique:
-            lake.write(not_yet_archived(unique, lake.read()), batch)
+            landed.write(not_yet_stored(unique, all_orders(runtime), ORDERS), batch)
 
     orders = valid_records(runtime.messages(ORDERS), ORDERS, ORDER.names)
-    return runtime.for_each_batch(TRANSACTIONAL_ORDERS, orders, append_new, "5 minutes")
+    return runtime.for_each_batch(LANDED_ORDERS, orders, append_new, "5 minutes")
+
+
+def all_orders(runtime: Runtime) -> DataFrame:
+    """The lake as of now. Later appends and compactions do not affect it."""
+    landed, settled = _tables(runtime)
+    layout = settled.layout()
+    newer = [batch for batch in landed.batches() if not layout.has_taken(batch)]
+    return settled.read(layout).unionByName(landed.read_batches(newer))
+
+
+def settle_orders(runtime: Runtime) -> None:
+    """Compact the batches that have landed since the last time, rewriting only their days."""
+    landed, settled = _tables(runtime)
+    waiting = [batch for batch in landed.batches() if not settled.layout().has_taken(batch)]
+    for _, of_one_writer in groupby(waiting, lambda batch: batch.writer):
+        batches = list(of_one_writer)
+        settled.write(landed.read_batches(batches).dropDuplicates(list(ORDERS.key)), batches[-1])
 
 
 def transactional_lake_commits(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream the archived orders into the lake while it is compacted; return its last version."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
+    """Stream the archived orders into the lake while it is compacted, and read it back."""
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     appending = start_transactional_lake(runtime)
     try:
-        orders_table(runtime).compact()
+        settle_orders(runtime)
     finally:
         await_all(appending)
-    return orders_table(runtime).read()
+    return all_orders(runtime)
+
+
+def _tables(runtime: Runtime) -> tuple[Table, Table]:
+    store = runtime.folder_store
+    landed = store.table(LANDED_ORDERS).create(ORDER)
+    return landed, store.table(SETTLED_ORDERS).create(ORDER, ORDERS.key)

@@ -1,6 +1,6 @@
 """From messages to records: decode, validate, drop repeats. Works on streams and on batches."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.payloads import parse_time, with_parsed
-from tillflow.functions.times import duration_text
+from tillflow.operators.windows import CLOCK, after_epoch, with_clock
 from tillflow.schemas import TIME, pick, top_level
 from tillflow.sources.topics import Topic
 
@@ -26,7 +26,10 @@ def decode(messages: DataFrame, topic: Topic, fields: Sequence[str] | None = Non
 
     A payload is readable if it is one whole JSON object; any other gives a record of nulls.
     Missing and ill-typed fields are null. Fields that are not asked for are not converted.
+    Messages that have been decoded already are left as they are.
     """
+    if "readable" in messages.columns:
+        return messages
     schema = pick(topic.schema, *fields) if fields else topic.schema
     times = [field.name for field in schema if field.dataType == TIME]
     return (
@@ -63,20 +66,21 @@ def clean_records(
     columns: Sequence[str] | None = None,
     delay: timedelta = WATERMARK_DELAY,
     clock: str | None = None,
-    large_batches: bool = False,
+    read_clock: Callable[[str], Column] = after_epoch,
 ) -> DataFrame:
     """One valid record per id and event time, nulls counting as equal, with ``columns``.
 
     Validation comes first, so that a corrupt copy cannot displace a good one. A stream also drops
     records that are ``delay`` or more behind the newest, and forgets keys once they are that old.
     It goes by the event time, unless ``clock`` names another time on which copies agree.
+    Windows and joins that follow must ask for the column ``CLOCK``, which has the watermark.
     """
     columns, clock = columns or topic.schema.names, clock or topic.time_field
     key = top_level([*topic.key, clock])
-    records = valid_records(messages, topic, [*key, *columns])
-    if large_batches:
+    records = valid_records(messages, topic, [*key, *(name for name in columns if name != CLOCK)])
+    if records.isStreaming:
         records = thin_out(records, key, clock)
-    unique = records.withWatermark(clock, duration_text(delay)).dropDuplicates(key)
+    unique = with_clock(records, read_clock(clock), delay).dropDuplicates([*key, CLOCK])
     return unique.select(*top_level(columns))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.nulls import present
 from tillflow.operators.joins import missing_from
 from tillflow.operators.timeline import time_bounds
-from tillflow.sources.topics import ORDERS
+from tillflow.sources.topics import Topic
 
 
 def earliest(values: Column, time: Column) -> Column:
@@ -49,8 +49,8 @@ def ordered_cart_ids(orders: DataFrame) -> DataFrame:
     return orders.where(present("cart_id", "order_id")).select("cart_id").distinct()
 
 
-def not_yet_archived(orders: DataFrame, lake: DataFrame) -> DataFrame:
-    """The ``orders`` whose id and time the lake lacks. Only their period of it is searched."""
-    time = F.col("order_timestamp")
-    in_period = time.between(*time_bounds(orders, "order_timestamp")) | time.isNull()
-    return missing_from(orders, lake.where(in_period), ORDERS.key)
+def not_yet_stored(records: DataFrame, stored: DataFrame, topic: Topic) -> DataFrame:
+    """The ``records`` whose id and time are not ``stored``. Only their period is searched."""
+    time = F.col(topic.time_field)
+    in_period = time.between(*time_bounds(records, topic.time_field)) | time.isNull()
+    return missing_from(records, stored.where(in_period), topic.key)

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.times import MINUTE
 from tillflow.operators.orders import item_lines
+from tillflow.operators.windows import window_totals
 
 LOCATION_FIELDS = ("order_id", "order_timestamp", "location", "cart_total")
 LOCATION_KEY = ("window_start", "location")
@@ -34,5 +36,4 @@ def revenue_by_category(orders: DataFrame, *more_totals: Column) -> DataFrame:
 
 
 def _per_minute(rows: DataFrame, dimension: str, *totals: Column) -> DataFrame:
-    windows = rows.groupBy(F.window("order_timestamp", "1 minute"), dimension).agg(*totals)
-    return windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:])
+    return window_totals(rows, "order_timestamp", MINUTE, [dimension], totals).drop("window_end")

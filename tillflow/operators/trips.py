@@ -4,8 +4,6 @@ A cart that is sent n times is ordered n times under one id, and delivered n tim
 turn such a flood into n * n rows in one task.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,22 +71,40 @@ def _whole_hours(orders: DataFrame, deliveries: DataFrame, max_hours: int) -> Da
 
 
 def _first_and_last_hours(orders: DataFrame, deliveries: DataFrame, max_hours: int) -> DataFrame:
-    """The two hours that an order reaches only part of: it is sorted in among their deliveries."""
+    """The two hours that an order reaches only part of: it is sorted in among their deliveries.
+
+    Single events are sorted only within their second. Across the hour, seconds stand in for them.
+    """
     ends = orders.withColumn("hours_on", F.explode(F.lit([0, max_hours])))
     timeline = ends.withColumn("hour", F.col("hour") + F.col("hours_on")).unionByName(
-        deliveries.withColumn("delivered", F.col("minute")), allowMissingColumns=True
+        deliveries, allowMissingColumns=True
     )
-    same_hour = Window.partitionBy("order_id", "hour")
+    events = timeline.withColumns({"second": F.floor(60 * F.col("minute")), "n": F.lit(1)})
+    seconds = events.groupBy("order_id", "hour", "second", "hours_on", "delivery_speed").agg(
+        F.count("*").alias("n"), F.avg("minute").alias("minute")
+    )
+    same_second = _pairs_in_order(events, ["order_id", "hour", "second"], "minute", least_gap=0)
+    other_seconds = _pairs_in_order(seconds, ["order_id", "hour"], "second", least_gap=1)
+    return same_second.unionByName(other_seconds)
 
-    def in_reach(total: Callable[[str], Column]) -> Column:
-        from_then_on = total("delivered").over(same_hour.orderBy(F.desc("minute")))
-        until_then = total("delivered").over(same_hour.orderBy("minute"))
-        return F.when(F.col("hours_on") == 0, from_then_on).otherwise(until_then)
 
-    minutes = 60 * F.col("hours_on") + in_reach(F.avg) - F.col("minute")
-    totals = {"avg_delivery_minutes": minutes, "completed_deliveries": in_reach(F.count)}
-    return (
-        timeline.withColumns(totals)
-        .where(present("hours_on", "avg_delivery_minutes"))
-        .select("hour", "delivery_speed", *totals)
-    )
+def _pairs_in_order(rows: DataFrame, group: list[str], place: str, least_gap: int) -> DataFrame:
+    """Pair orders with the deliveries after them in their first hour, and before them in their last.
+
+    A row stands for ``n`` events with a mean ``minute``. Those without ``hours_on`` are deliveries.
+    """
+
+    def in_reach(amount: Column) -> Column:
+        total = F.sum(F.when(F.col("hours_on").isNull(), amount))
+        frame = Window.partitionBy(*group).rangeBetween(Window.unboundedPreceding, -least_gap)
+        after, before = (total.over(frame.orderBy(order(place))) for order in (F.desc, F.asc))
+        return F.when(F.col("hours_on") == 0, after).otherwise(before)
+
+    reached = in_reach(F.col("n"))
+    mean_minute = in_reach(F.col("n") * F.col("minute")) / reached
+    totals = {
+        "avg_delivery_minutes": 60 * F.col("hours_on") + mean_minute - F.col("minute"),
+        "completed_deliveries": F.col("n") * reached,
+    }
+    paired = rows.withColumns(totals).where(present("hours_on", "completed_deliveries"))
+    return paired.select("hour", "delivery_speed", *totals)

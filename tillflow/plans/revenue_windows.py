@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.nulls import present
 from tillflow.functions.times import utc_hour
 from tillflow.operators.cleaning import clean_records
-from tillflow.operators.orders import keep_item_fields, not_yet_archived
+from tillflow.operators.orders import keep_item_fields, not_yet_stored
 from tillflow.operators.revenue import (
     LOCATION_FIELDS,
     LOCATION_KEY,
@@ -21,7 +21,7 @@ from tillflow.storage.tables import FolderStore
 
 def hourly_revenue_with_live(lake: DataFrame, live: DataFrame) -> DataFrame:
     """Revenue per hour and location of the lake's orders and of the live ones that it lacks."""
-    added = not_yet_archived(live, lake).withColumn("is_live", F.lit(True))
+    added = not_yet_stored(live, lake, ORDERS).withColumn("is_live", F.lit(True))
     return (
         lake.select(*LOCATION_FIELDS)
         .unionByName(added, allowMissingColumns=True)

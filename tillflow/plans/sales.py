@@ -1,5 +1,7 @@
 """Sales reports over the archived orders."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tillflow.functions.nulls import present
 from tillflow.functions.times import HOUR, numbered_period_start, period_number, utc_date
 from tillflow.operators.orders import first_orders, item_lines, keep_item_fields
 from tillflow.operators.ranking import TOP_ITEMS, by_revenue, top
-from tillflow.sources.datasets import load
+from tillflow.sources.datasets import load, load_period
 
 _DAY_AND_PLACE = ("order_date", "location")
 # Below this deviation a series is flat, and any change would look like an anomaly.
@@ -135,14 +137,18 @@ def duplicate_order_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_overcount(load(spark, data_dir, "lake_orders"))
 
 
-def top_items_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_items_by_location(
+    spark: SparkSession, data_dir: str, since: datetime | None = None, until: datetime | None = None
+) -> DataFrame:
     """The five items with most revenue for every day and location."""
-    return daily_best_sellers(load(spark, data_dir, "lake_orders"))
+    return daily_best_sellers(load_period(spark, data_dir, "lake_orders", since, until))
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_rollup(
+    spark: SparkSession, data_dir: str, since: datetime | None = None, until: datetime | None = None
+) -> DataFrame:
     """Line revenue, units and orders by day, location and category, up to the grand total."""
-    return line_rollup(load(spark, data_dir, "lake_orders"))
+    return line_rollup(load_period(spark, data_dir, "lake_orders", since, until))
 
 
 def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,7 @@ MESSAGE = record(
     msg_key=BinaryType(),
     msg_value=BinaryType(),
 )
+POSITION = ("partition_id", "msg_offset")
 
 # Serving tables are flat: they hold item lists as JSON text.
 SERVING_CART = record(pick(CART, "cart_id", "user_id", "timestamp"), items=TEXT)

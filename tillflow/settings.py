@@ -12,11 +12,12 @@ from pyspark.sql import SparkSession
 from tillflow.functions.times import MINUTE
 from tillflow.operators.cleaning import WATERMARK_DELAY
 from tillflow.schemas import TIME
-from tillflow.sources.bus import FolderBus, KafkaBus
+from tillflow.sources.bus import EARLIEST, LATEST, FolderBus, KafkaBus
 from tillflow.sources.topics import DELIVERIES
 from tillflow.storage.jdbc import JdbcStore
 from tillflow.storage.tables import FolderStore
 from tillflow.streaming.runtime import Pace, Runtime
+from tillflow.streaming.services import LIVE_START_POSITIONS
 from tillflow.streaming.sizing import StateSizing
 
 
@@ -33,10 +34,13 @@ class Settings:
     state: dict[str, Any] = field(default_factory=dict)
     clocks: dict[str, str] = field(default_factory=dict)
     intervals: dict[str, str] = field(default_factory=dict)
+    start: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if (self.kafka is None) == (self.folder is None):
             raise ValueError("name exactly one bus, in a section [kafka] or [folder]")
+        if not set(self.start.values()) <= {EARLIEST, LATEST}:
+            raise ValueError(f"[start] can only say {EARLIEST} or {LATEST}")
         # Windows and joins need the watermark of carts and orders on their own event time.
         times = [column.name for column in DELIVERIES.schema if column.dataType == TIME]
         if any(name != DELIVERIES.name or time not in times for name, time in self.clocks.items()):
@@ -62,6 +66,7 @@ class Settings:
             watermark_delay=timedelta(minutes=self.watermark_minutes),
             clocks=self.clocks,
             intervals=self.intervals,
+            start_positions=LIVE_START_POSITIONS | self.start,
         )
 
     def _serving_store(self, spark: SparkSession) -> FolderStore | JdbcStore:

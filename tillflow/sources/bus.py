@@ -2,29 +2,38 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tillflow.sources.datasets import load_stream, spread_for_decoding, table_path
+from tillflow.sources.datasets import load, load_stream, spread_for_decoding, table_path
 from tillflow.sources.topics import Topic
-from tillflow.storage.files import Location
+from tillflow.storage.files import Location, require_atomic_renames
+from tillflow.storage.scratch import broadcast_if_small
+from tillflow.storage.tables import Batch
 
 MAX_MESSAGES_PER_BATCH = 15_000
 # Payloads hardly repeat, so building dictionaries of them would be wasted.
 MESSAGE_FILE_OPTIONS = {"parquet.enable.dictionary": "false"}
+EARLIEST, LATEST = "earliest", "latest"
 
-Writer = DataFrameWriter | DataStreamWriter
 
+class Start(NamedTuple):
+    """Where a consumer begins that has no position yet, and a folder where the bus may note it."""
 
-class Bus(Protocol):
-    def subscribe(self, spark: SparkSession, topic: Topic) -> DataFrame:
-        """The topic as a stream of messages."""
+    position: str
+    notes: Location
 
-    def publisher(self, messages: DataFrame, topic: Topic) -> Writer:
-        """A writer that adds ``messages``, a stream or a batch, to the topic."""
+
+class Source(Protocol):
+    def subscribe(self, spark: SparkSession, topic: Topic, start: Start | None = None) -> DataFrame:
+        """The topic as a stream of messages, by default from the earliest."""
+
+
+class Bus(Source, Protocol):
+    def publish(self, messages: DataFrame, topic: Topic, batch: Batch) -> None:
+        """Add a producer's batch of ``messages`` to the topic, at least once."""
 
 
 @dataclass(frozen=True)
@@ -32,17 +41,16 @@ class KafkaBus:
     """Topics on Kafka. Needs Spark's ``spark-sql-kafka-0-10`` package on the class path."""
 
     servers: str
-    starting_offsets: str = "earliest"
     max_messages_per_batch: int = MAX_MESSAGES_PER_BATCH
     min_partitions: int | None = None
     """Split busy partitions over several tasks; one shopper's key can flood one partition."""
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read_options(self, topic: Topic) -> dict[str, str]:
+    def read_options(self, topic: Topic, position: str = EARLIEST) -> dict[str, str]:
         options = {
             **self._connection(),
             "subscribe": topic.name,
-            "startingOffsets": self.starting_offsets,
+            "startingOffsets": position,
             "maxOffsetsPerTrigger": str(self.max_messages_per_batch),
             # Messages that expired unread must not stop the stream; the offset report finds them.
             "failOnDataLoss": "false",
@@ -54,12 +62,12 @@ class KafkaBus:
     def write_options(self, topic: Topic) -> dict[str, str]:
         return {**self._connection(), "topic": topic.name}
 
-    def subscribe(self, spark: SparkSession, topic: Topic) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.read_options(topic))
-        return from_kafka(reader.load())
+    def subscribe(self, spark: SparkSession, topic: Topic, start: Start | None = None) -> DataFrame:
+        options = self.read_options(topic, start.position if start else EARLIEST)
+        return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
-    def publisher(self, messages: DataFrame, topic: Topic) -> Writer:
-        return _writer(to_kafka(messages)).format("kafka").options(**self.write_options(topic))
+    def publish(self, messages: DataFrame, topic: Topic, batch: Batch) -> None:
+        to_kafka(messages).write.format("kafka").options(**self.write_options(topic)).save()
 
     def _connection(self) -> dict[str, str]:
         client = {"bootstrap.servers": self.servers, **self.client_options}
@@ -76,14 +84,36 @@ class FolderBus:
     def location(self, spark: SparkSession, topic: Topic) -> Location:
         return Location(spark, table_path(self.data_dir, topic.archive))
 
-    def subscribe(self, spark: SparkSession, topic: Topic) -> DataFrame:
+    def subscribe(self, spark: SparkSession, topic: Topic, start: Start | None = None) -> DataFrame:
         limit = {"maxFilesPerTrigger": self.max_files_per_batch} if self.max_files_per_batch else {}
         messages = load_stream(spark, self.data_dir, topic.archive, **limit)
+        if start and (start.position == LATEST or start.notes.exists()):
+            messages = self._after_retained(messages, topic, start.notes)
         return spread_for_decoding(messages, self.data_dir, topic)
 
-    def publisher(self, messages: DataFrame, topic: Topic) -> Writer:
-        path = table_path(self.data_dir, topic.archive)
-        return _writer(messages).format("parquet").options(path=path, **MESSAGE_FILE_OPTIONS)
+    def publish(self, messages: DataFrame, topic: Topic, batch: Batch) -> None:
+        """Each batch becomes visible in one step, and only once, in its producer's own folder."""
+        spark = messages.sparkSession
+        root = self.location(spark, topic)
+        if (root / "_spark_metadata").exists():
+            raise ValueError(f"{root.uri} belongs to a file sink; its readers would miss new files")
+        require_atomic_renames(spark, root.uri)
+        target = root / f"{batch.writer}/{batch.number}"
+        if not target.exists():
+            with target.drafting() as draft:
+                messages.write.options(**MESSAGE_FILE_OPTIONS).parquet(draft.uri)
+
+    def _after_retained(self, messages: DataFrame, topic: Topic, notes: Location) -> DataFrame:
+        """The messages beyond the offsets that each partition had when this was first asked."""
+        spark = messages.sparkSession
+        partitions = load(spark, self.data_dir, topic.archive).groupBy("partition_id")
+        ends = partitions.agg(F.max("msg_offset").alias("_end"))
+        if not notes.exists():
+            with notes.drafting() as draft:
+                ends.write.parquet(draft.uri)
+        noted = spark.read.schema(ends.schema).parquet(notes.uri)
+        joined = messages.join(broadcast_if_small(noted, notes.usage().bytes), "partition_id", "left")
+        return joined.where("_end IS NULL OR msg_offset > _end").select(*messages.columns)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -100,7 +130,3 @@ def from_kafka(records: DataFrame) -> DataFrame:
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Messages as rows for Spark's Kafka sink. The broker gives them their position and time."""
     return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-
-
-def _writer(frame: DataFrame) -> Writer:
-    return frame.writeStream if frame.isStreaming else frame.write.mode("append")

@@ -1,12 +1,15 @@
 """The stored tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
 from collections.abc import Callable
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tillflow import schemas
+from tillflow.functions.times import utc_date
 from tillflow.sources.topics import TOPICS, Topic
 from tillflow.storage.files import Location, Usage
 from tillflow.storage.scratch import broadcast_if_small
@@ -40,7 +43,28 @@ def table_usage(spark: SparkSession, data_dir: str, name: str) -> Usage:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table, with its declared schema. Columns that older files lack are null."""
     schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
+    # Each producer of a topic has folders of its own.
+    reader = spark.read.schema(schema).option("recursiveFileLookup", schema is schemas.MESSAGE)
+    return reader.parquet(table_path(data_dir, name)).selectExpr(*schema.names)
+
+
+def load_period(
+    spark: SparkSession, data_dir: str, name: str, since: datetime | None, until: datetime | None
+) -> DataFrame:
+    """The rows of a lake table that were ordered from ``since`` and before ``until``, where given.
+
+    If the lake has a folder per order date, those of other days are not read.
+    """
+    schema = SCHEMAS[name]
+    dated = schemas.record(schema, order_date=DateType())
+    rows = spark.read.schema(dated).parquet(table_path(data_dir, name))
+    time, day = F.col("order_timestamp"), F.col("order_date")
+    if since:
+        rows = rows.where((time >= since) & (day.isNull() | (day >= utc_date(F.lit(since)))))
+    if until:
+        last_day = utc_date(F.lit(until - timedelta.resolution))
+        rows = rows.where((time < until) & (day.isNull() | (day <= last_day)))
+    return rows.select(*schema.names)
 
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

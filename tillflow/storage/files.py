@@ -5,11 +5,17 @@ Nothing here deletes or overwrites what an earlier run wrote.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
+# Object stores, which rename a folder by copying its files one by one.
+_NO_ATOMIC_RENAMES = {"s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cos", "cosn", "obs", "swift"}
+
 
 class Usage(NamedTuple):
     """How much lies under a path."""
@@ -40,10 +46,6 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def is_mounted(self) -> bool:
-        """Whether this is a path of the operating system rather than of a remote store."""
-        return self._fs.getUri().getScheme() == "file"
-
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it is missing."""
         entries = self._fs.listStatus(self._path) if self.exists() else []
@@ -84,6 +86,16 @@ class Location:
         draft.create_text(text)
         draft.move_to(self / name)
 
+    @contextmanager
+    def drafting(self) -> Iterator["Location"]:
+        """A hidden folder to fill, which becomes this new one in a single step if all goes well."""
+        draft = Location(self.spark, f"{self.uri.rpartition('/')[0]}/.{unique_name()}")
+        yield draft
+        draft.move_to(self)
+        # A folder that is moved onto an existing one lands inside it, where it stays hidden.
+        if (self / draft._path.getName()).exists():
+            raise FileExistsError(f"another writer made {self.uri} first")
+
     def move_to(self, target: "Location") -> None:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
@@ -111,9 +123,18 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def require_atomic_renames(spark: SparkSession, folder: str) -> str:
+    """``folder``, unless tables and checkpoints could be seen half written or get lost there."""
+    default = spark._jsc.hadoopConfiguration().get("fs.defaultFS")
+    if (urlsplit(folder).scheme or urlsplit(default).scheme) in _NO_ATOMIC_RENAMES:
+        raise ValueError(f"{folder} cannot rename atomically; use HDFS or a shared mount")
+    return folder
+
+
 def work_folder(spark: SparkSession, work_dir: str | None = None) -> str:
     """Where a job keeps its tables and checkpoints: ``work_dir``, or else a new shared folder."""
-    return work_dir.rstrip("/") if work_dir else f"{shared_root(spark)}/job-{unique_name()}"
+    folder = work_dir.rstrip("/") if work_dir else f"{shared_root(spark)}/job-{unique_name()}"
+    return require_atomic_renames(spark, folder)
 
 
 def scratch_folder(spark: SparkSession) -> Location:

@@ -1,27 +1,33 @@
-"""Parquet tables whose writes are atomic, and idempotent per streaming batch.
+"""Parquet tables that take a stream's batch once, and that readers never see half written.
 
-Spark writes every change to a new folder, a *segment*. A numbered commit then lists the segments
-that make up the table. Readers follow one commit, so they never see half a write, and older
-versions stay readable. Commits need what Spark's checkpoints need: atomic renames.
+Spark writes every change to a hidden folder, which one rename then makes visible:
+
+    edition=0/batch=<writer>.<number>/    a batch that was appended
+    edition=1/batch=all.0/                the rows that replaced the whole table
+    edition=7/window_start_date=<day>/    a partition of a keyed table, as its last upsert left it
+
+The newest edition's ``_layout.json`` has the schema, and tells where the other partitions lie.
 """
 
 import json
-from collections.abc import Callable, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
-from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
+
+from tillflow.functions.times import utc_date
+from tillflow.schemas import TEXT, TIME, record
+from tillflow.storage.files import Location, require_atomic_renames, unique_name, work_folder
+from tillflow.storage.scratch import cached
 
-from tillflow.schemas import TEXT, record
-from tillflow.storage.files import Location, unique_name, work_folder
+Combiner = Callable[[DataFrame], DataFrame]
 
-# Frequent batches leave many small segments. When this many have piled up they are merged.
-SMALL_SEGMENT_BYTES = 128 << 20
-MAX_SMALL_SEGMENTS = 16
+# What Spark calls the partition of null.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Batch(NamedTuple):
@@ -31,194 +37,196 @@ class Batch(NamedTuple):
     number: int
 
 
-class WriteConflict(RuntimeError):
-    """Another writer rewrote the same rows first. The table is intact."""
-
-
 @dataclass(frozen=True)
-class Commit:
-    """One version of a table."""
+class Layout:
+    """One edition of a table."""
 
-    version: int
-    schema: dict
+    edition: int
+    columns: dict
     key: list[str]
-    partition_by: list[str]
-    segments: dict[str, int] = field(default_factory=dict)
-    """Name and size in bytes, oldest first."""
-    batches: dict[str, int] = field(default_factory=dict)
-    """The last batch number of each writer."""
-
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
+    split_by: str | None
+    buckets: int
+    partitions: dict[str, int] = field(default_factory=dict)
+    """For a keyed table, the edition that holds each partition."""
+    taken: dict[str, int] = field(default_factory=dict)
+    """The last batch of each writer that went into this edition when it was made."""
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.columns)
+
+    def has_taken(self, batch: Batch) -> bool:
+        return self.taken.get(batch.writer, -1) >= batch.number
+
+    def partitioning(self) -> dict[str, Column]:
+        """The partition column, if any: a date, a time's UTC date, or else a hash bucket."""
+        if self.split_by is None:
+            return {}
+        kind = self.schema[self.split_by].dataType
+        if kind == DateType():
+            return {self.split_by: F.col(self.split_by)}
+        if kind == TIME:
+            return {f"{self.split_by}_date": utc_date(self.split_by)}
+        return {f"{self.split_by}_bucket": F.pmod(F.hash(self.split_by), F.lit(self.buckets))}
 
 
 class Table:
-    """A table in a shared folder.
+    """A table in a shared folder. Reading it is a plain scan.
 
-    Without a key, writes append. With a key, writes upsert and nulls in the key match each other:
-    the newest row of a key stands, or ``combine`` reduces all rows of each key to one. Rows are
-    merged when they are read or compacted, so a write costs as much as its batch, however large
-    the table is.
+    Without a key, any number of writers append. With a key, one writer upserts by rewriting the
+    partitions that its rows touch. Nulls in the key match each other, and the newest row of a key
+    stands unless ``combine`` reduces the old and the new to one.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, combine: Combiner | None = None):
         self.spark = spark
-        self.root = Location(spark, path)
+        self.root = Location(spark, require_atomic_renames(spark, path))
         self._combine = combine
-        self._latest: Commit | None = None
+        self._layout: Layout | None = None
 
     def create(
-        self, schema: StructType, key: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self, schema: StructType, key: Sequence[str] = (), split_by: str | None = None
     ) -> "Table":
-        """Create the table if it is missing; existing rows stay."""
-        empty = Commit(0, record(schema).jsonValue(), list(key), list(partition_by))
-        self._commit(lambda latest: None if latest else empty)
+        """Create the table if it is missing; existing rows stay.
+
+        A keyed table is split by the first time in its key, or else by its first key column. The
+        session's number of shuffle partitions becomes the number of hash buckets, for good.
+        """
+        if key:
+            split_by = next((name for name in key if schema[name].dataType == TIME), key[0])
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if not self._folder(0).exists():
+            with suppress(FileExistsError), self._folder(0).drafting() as draft:
+                _save(Layout(0, record(schema).jsonValue(), list(key), split_by, buckets), draft)
         return self
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of now, or as of an earlier version. Later writes do not affect them."""
-        commit = self._current() if version is None else self._load(version)
-        return self._rows(commit, list(commit.segments))
+    def layout(self) -> Layout:
+        """The newest edition."""
+        if self._layout is None or self._folder(self._layout.edition + 1).exists():
+            editions = [int(name.removeprefix("edition=")) for name in self.root.names()]
+            if not editions:
+                raise FileNotFoundError(f"there is no table at {self.root.uri}")
+            saved = (self._folder(max(editions)) / "_layout.json").read_text()
+            self._layout = Layout(**json.loads(saved))
+        return self._layout
+
+    def read(self, layout: Layout | None = None) -> DataFrame:
+        """The rows as of now, or of a ``layout`` just taken. Later writes do not affect them."""
+        layout = layout or self.layout()
+        if layout.key:
+            return self._scan(layout, self._partition_paths(layout, layout.partitions))
+        return self._scan(layout, [self._folder(layout.edition).uri])
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those partitions that ``rows`` would go to."""
+        layout = self.layout()
+        if not (layout.partitions or self.batches()):
+            return self._scan(layout, []).limit(0)
+        touched = _touched(rows, layout)
+        if layout.key:
+            return self._scan(layout, self._partition_paths(layout, touched))
+        [name] = layout.partitioning()
+        is_touched = _partition_folder(name, F.col(name)).isin(touched)
+        return self._scan(layout, [self._folder(layout.edition).uri], is_touched)
+
+    def batches(self) -> list[Batch]:
+        """The batches that have been appended, each writer's in order."""
+        names = self._folder(self.layout().edition).names()
+        parts = (name.removeprefix("batch=").rpartition(".") for name in names)
+        return sorted(Batch(writer, int(number)) for writer, _, number in parts)
+
+    def read_batches(self, batches: Iterable[Batch]) -> DataFrame:
+        """The rows of some appended batches."""
+        return self._scan(self.layout(), [self._batch_folder(batch).uri for batch in batches])
 
     def size_bytes(self) -> int:
-        """The size of the files that the newest version reads."""
-        return sum(self._current().segments.values())
+        """The size of a table without a key."""
+        return self._folder(self.layout().edition).usage().bytes
 
     def holds(self, batch: Batch) -> bool:
         """Whether ``batch`` has been written."""
-        return self._current().holds(batch)
+        return self.layout().has_taken(batch) or self._batch_folder(batch).exists()
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, at most one per key, unless they are a ``batch`` that the table holds."""
-        if self._current().holds(batch):
+        if batch and self.holds(batch):
             return
-        segment = self._write_segment(rows)
-        progress = dict([batch]) if batch else {}
-
-        def add(latest: Commit) -> Commit | None:
-            if latest.holds(batch):
-                return None
-            return replace(
-                latest, segments=latest.segments | segment, batches=latest.batches | progress
-            )
-
-        self._commit(add)
-        self._merge_small_segments()
-
-    def overwrite(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
-        """Make ``rows`` the whole table. ``check`` sees them as written and may raise to refuse."""
-        segment = self._write_segment(rows)
-        if check:
-            check(self._rows(self._current(), list(segment)))
-        self._commit(lambda latest: replace(latest, segments=segment))
-
-    def compact(self) -> None:
-        """Rewrite the table as few large files. Writers and readers may go on meanwhile."""
-        commit = self._current()
-        if commit.segments:
-            self._merge(commit, list(commit.segments))
-
-    def latest(self) -> Commit | None:
-        """The newest commit, or None if there is no table. Takes logarithmically many look-ups."""
-        known = self._latest.version if self._latest else -1
-        version, step = known, 1
-        while step:
-            if self._commit_file(version + step).exists():
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version > known:
-            self._latest = self._load(version)
-        return self._latest
-
-    def unused_segments(self) -> list[str]:
-        """Folders that the newest version does not read, for a retention policy to expire.
-
-        Readers of older versions and writes in progress may still need the recent ones.
+        layout = self.layout()
+        if dict(rows.dtypes) != {each.name: each.dataType.simpleString() for each in layout.schema}:
+            raise ValueError(f"{rows.schema.simpleString()} does not suit {self.root.uri}")
+        if layout.key:
+            self._upsert(layout, rows, layout.taken | dict([batch] if batch else []))
+        else:
+            with self._batch_folder(batch or Batch(unique_name(), 0)).drafting() as draft:
+                _write(rows, layout, draft)
+
+    def overwrite(
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        batch: Batch | None = None,
+    ) -> None:
+        """Make ``rows``, with their columns, the whole of a table that nobody is appending to.
+
+        ``check`` sees them as written and may raise to refuse. Earlier batches stay known.
         """
-        used = {self._segment_path(name) for name in self._current().segments}
-        data = self.root / "data"
-        return [path for name in data.names() if (path := f"{data.uri}/{name}") not in used]
-
-    def _rows(self, commit: Commit, segments: list[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        reader = self.spark.read.schema(record(schema, segment_name=TEXT))
-        if segments:
-            reader = reader.option("basePath", f"{self.root.uri}/data")
-        rows = reader.parquet(*map(self._segment_path, segments))
-        if commit.key and len(segments) > 1:
-            rows = self._combine(rows) if self._combine else _newest(rows, commit.key, segments)
-        return rows.select(*schema.names)
-
-    def _write_segment(self, rows: DataFrame) -> dict[str, int]:
-        commit, name = self._current(), unique_name()
-        path = self._segment_path(name)
-        columns = StructType.fromJson(commit.schema).names
-        rows.select(*columns).write.partitionBy(*commit.partition_by).parquet(path)
-        return {name: Location(self.spark, path).usage().bytes}
-
-    def _merge(self, commit: Commit, segments: list[str]) -> None:
-        rows = self._rows(commit, segments).hint("rebalance", *commit.partition_by)
-        merged = self._write_segment(rows)
-
-        def swap(latest: Commit) -> Commit:
-            if not latest.segments.keys() >= set(segments):
-                raise WriteConflict(f"{self.root.uri} was rewritten during the compaction")
-            entries = list(latest.segments.items())
-            start = list(latest.segments).index(segments[0])
-            entries[start : start + len(segments)] = merged.items()
-            return replace(latest, segments=dict(entries))
-
-        self._commit(swap)
-
-    def _merge_small_segments(self) -> None:
-        commit = self._current()
-        sizes = commit.segments
-        small = list(takewhile(lambda name: sizes[name] < SMALL_SEGMENT_BYTES, reversed(sizes)))
-        if len(small) < MAX_SMALL_SEGMENTS:
+        if batch and self.holds(batch):
             return
-        # A segment that outweighs all newer ones stays, so a row is rewritten only a few times.
-        while len(small) > 2 and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
-            small.pop()
-        # On a conflict, a compaction got there first and has done the work.
-        with suppress(WriteConflict):
-            self._merge(commit, small[::-1])
-
-    def _commit(self, change: Callable[[Commit | None], Commit | None]) -> None:
-        """Publish ``change(latest)`` as the next version; try again if another writer took it."""
-        while True:
-            latest = self.latest()
-            commit = change(latest)
-            if commit is None:
-                return
-            commit = replace(commit, version=latest.version + 1 if latest else 0)
-            # Only one writer's folder gets the version's name. A folder that is moved onto an
-            # existing one lands inside it, where nobody looks.
-            draft = self.root / f"commits/.{unique_name()}"
-            (draft / "commit.json").create_text(json.dumps(asdict(commit)))
-            draft.move_to(self.root / f"commits/{commit.version}")
-            if self._load(commit.version) == commit:
-                self._latest = commit
-                return
-
-    def _current(self) -> Commit:
-        if commit := self.latest():
-            return commit
-        raise FileNotFoundError(f"there is no table at {self.root.uri}")
-
-    def _load(self, version: int) -> Commit:
-        return Commit(**json.loads(self._commit_file(version).read_text()))
-
-    def _commit_file(self, version: int) -> Location:
-        return self.root / f"commits/{version}/commit.json"
-
-    def _segment_path(self, name: str) -> str:
-        return f"{self.root.uri}/data/segment_name={name}"
+        layout = self.layout()
+        if layout.key:
+            raise ValueError(f"{self.root.uri} has a key, so it can only be upserted")
+        taken = layout.taken | dict([*self.batches(), *filter(None, [batch])])
+        layout = replace(layout, columns=record(rows.schema).jsonValue(), taken=taken)
+        with self._next_edition(layout) as draft:
+            _write(rows, layout, draft / "batch=all.0")
+            if check:
+                check(self._scan(layout, [f"{draft.uri}/batch=all.0"]))
+
+    def replaced_folders(self) -> list[str]:
+        """What no new reader will read, for a retention policy to remove once old ones are done."""
+        layout = self.layout()
+        current = set(self._partition_paths(layout, layout.partitions))
+        older = map(self._folder, range(layout.edition))
+        paths = (f"{folder.uri}/{name}" for folder in older for name in folder.names())
+        return [path for path in paths if path not in current]
+
+    def _upsert(self, layout: Layout, rows: DataFrame, taken: dict[str, int]) -> None:
+        def rewrite(content: DataFrame) -> None:
+            with self._next_edition(replace(layout, taken=taken)) as draft:
+                _write(content.repartition(*layout.partitioning().values()), layout, draft)
+
+        if not layout.partitions:
+            return rewrite(rows)
+        with cached(rows):
+            stored = self.read_around(rows)
+            if self._combine:
+                return rewrite(self._combine(stored.unionByName(rows)))
+            return rewrite(_replaced(stored, rows, layout.key))
+
+    @contextmanager
+    def _next_edition(self, layout: Layout) -> Iterator[Location]:
+        edition = layout.edition + 1
+        with self._folder(edition).drafting() as draft:
+            yield draft
+            written = dict.fromkeys(draft.names() if layout.key else (), edition)
+            layout = replace(layout, edition=edition, partitions=layout.partitions | written)
+            _save(layout, draft)
+        self._layout = layout
+
+    def _scan(self, layout: Layout, paths: list[str], wanted: Column | None = None) -> DataFrame:
+        added = {name: TEXT for name in layout.partitioning() if name not in layout.schema.names}
+        rows = self.spark.read.schema(record(layout.schema, **added)).parquet(*paths)
+        return (rows if wanted is None else rows.where(wanted)).select(*layout.schema.names)
+
+    def _partition_paths(self, layout: Layout, names: Iterable[str]) -> list[str]:
+        stored = (name for name in names if name in layout.partitions)
+        return [f"{self.root.uri}/edition={layout.partitions[name]}/{name}" for name in stored]
+
+    def _batch_folder(self, batch: Batch) -> Location:
+        return self._folder(self.layout().edition) / f"batch={batch.writer}.{batch.number}"
+
+    def _folder(self, edition: int) -> Location:
+        return self.root / f"edition={edition}"
 
 
 @dataclass(frozen=True)
@@ -232,7 +240,7 @@ class FolderStore:
     def in_work_dir(cls, spark: SparkSession, work_dir: str | None = None) -> "FolderStore":
         return cls(spark, f"{work_folder(spark, work_dir)}/tables")
 
-    def table(self, name: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> Table:
+    def table(self, name: str, combine: Combiner | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", combine)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
@@ -242,7 +250,27 @@ class FolderStore:
         return table.read()
 
 
-def _newest(rows: DataFrame, key: list[str], segments: list[str]) -> DataFrame:
-    age_order = F.array_position(F.lit(segments), F.col("segment_name"))
+def _write(rows: DataFrame, layout: Layout, folder: Location) -> None:
+    partitioning = layout.partitioning()
+    laid_out = rows.select(*layout.schema.names).withColumns(partitioning)
+    laid_out.write.partitionBy(*partitioning).parquet(folder.uri)
+
+
+def _save(layout: Layout, folder: Location) -> None:
+    (folder / "_layout.json").create_text(json.dumps(asdict(layout)))
+
+
+def _touched(rows: DataFrame, layout: Layout) -> list[str]:
+    """The folders that ``rows`` fall into: at most one for each day or bucket."""
+    [(name, value)] = layout.partitioning().items()
+    return [folder for (folder,) in rows.select(_partition_folder(name, value)).distinct().collect()]
+
+
+def _partition_folder(name: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NO_VALUE)))
+
+
+def _replaced(stored: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    both = stored.withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
     values = F.struct(*(name for name in rows.columns if name not in key))
-    return rows.groupBy(*key).agg(F.max_by(values, age_order).alias("_row")).select(*key, "_row.*")
+    return both.groupBy(*key).agg(F.max_by(values, "_new").alias("_row")).select(*key, "_row.*")

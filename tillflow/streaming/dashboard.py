@@ -2,23 +2,23 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType
 
 from tillflow.functions.amounts import ratio_or_zero, sum_or_zero
 from tillflow.functions.nulls import present
-from tillflow.functions.times import MINUTE, duration_text, shifted
+from tillflow.functions.times import MINUTE, plus_minutes
 from tillflow.operators.orders import item_lines
 from tillflow.operators.ranking import TOP_ITEMS, by_revenue, top
-from tillflow.operators.timeline import time_bounds
+from tillflow.operators.windows import CLOCK, window_totals
 from tillflow.plans.dashboard import RECENT, live_sales_document, recent_sales
 from tillflow.schemas import MONEY, TEXT, TIME, record
 from tillflow.sources.topics import ORDERS
 from tillflow.storage.scratch import cached
 from tillflow.storage.tables import Batch
-from tillflow.streaming.runtime import Runtime, await_all
+from tillflow.streaming.runtime import Runtime, await_all, write_once
 
 CONVERSIONS = "live_conversions"
 LIVE_SALES = "live_sales"
@@ -64,17 +64,13 @@ def start_live_sales(runtime: Runtime) -> StreamingQuery:
 
 def start_sliding_kpis(runtime: Runtime, span: timedelta = RECENT) -> StreamingQuery:
     """Keep sales, revenue and mean price current for the ``span`` before every whole minute."""
-    kpis = (
-        _sold_lines(runtime, "subtotal")
-        .groupBy(_sliding("order_timestamp", span))
-        .agg(
-            F.count("*").alias("total_sales"),
-            sum_or_zero("subtotal").alias("total_revenue"),
-            ratio_or_zero(F.sum("subtotal"), F.count("subtotal")).alias("avg_price"),
-        )
-    )
-    rows = kpis.select(F.col("window.end").alias("window_end"), *kpis.columns[1:])
-    return runtime.serve(SLIDING_KPIS, rows, _EVERY, key=["window_end"])
+    totals = [
+        F.count("*").alias("total_sales"),
+        sum_or_zero("subtotal").alias("total_revenue"),
+        ratio_or_zero(F.sum("subtotal"), F.count("subtotal")).alias("avg_price"),
+    ]
+    kpis = window_totals(_sold_lines(runtime, "subtotal"), "order_timestamp", span, [], totals, MINUTE)
+    return runtime.serve(SLIDING_KPIS, kpis.drop("window_start"), _EVERY, key=["window_end"])
 
 
 def start_sliding_top_items(
@@ -86,13 +82,10 @@ def start_sliding_top_items(
     anew the windows that cover a changed minute. A window never loses an item, so upserting by
     rank replaces its whole ranking.
     """
-    totals = (
-        _sold_lines(runtime, "item_name", "subtotal")
-        .where(present("item_name", "subtotal"))
-        .groupBy(F.window("order_timestamp", duration_text(MINUTE)), "item_name")
-        .agg(F.count("*").alias("sales"), F.sum("subtotal").alias("revenue"))
-        .select(F.col("window.start").alias("minute"), "item_name", "sales", "revenue")
-    )
+    lines = _sold_lines(runtime, "item_name", "subtotal").where(present("item_name", "subtotal"))
+    sums = [F.count("*").alias("sales"), F.sum("subtotal").alias("revenue")]
+    totals = window_totals(lines, "order_timestamp", MINUTE, ["item_name"], sums)
+    totals = totals.drop("window_end").withColumnRenamed("window_start", "minute")
     minutes = runtime.folder_store.table(ITEM_MINUTES)
     minutes.create(totals.schema, key=["minute", "item_name"])
     rankings = runtime.serving.table(SLIDING_TOP_ITEMS)
@@ -100,19 +93,19 @@ def start_sliding_top_items(
 
     def rank_anew(changes: DataFrame, batch: Batch) -> None:
         with cached(changes):
-            first, last = time_bounds(changes, "minute")
-            minutes.write(changes, batch)
-        nearby = F.col("minute").between(shifted(first, -span), shifted(last, span))
-        touched = F.col("window_end").between(shifted(first, MINUTE), shifted(last, span))
-        ranked = _rank_windows(minutes.read().where(nearby), span, count)
-        rankings.write(ranked.where(touched), batch)
+            write_once(minutes, changes, batch)
+            touched = _minutes_from(changes, "minute", range(1, span // MINUTE + 1), "window_end")
+            covered = _minutes_from(touched, "window_end", range(-span // MINUTE, 0), "minute")
+            nearby = minutes.read_around(covered).join(covered, "minute", "left_semi")
+            ranked = _rank_windows(nearby, span, count)
+            rankings.write(ranked.join(touched, "window_end", "left_semi"), batch)
 
     return runtime.for_each_batch(SLIDING_TOP_ITEMS, totals, rank_anew, _EVERY, "update")
 
 
 def conversions_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fill the dashboard's source table from the archived orders, one row per sold line."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_conversions(runtime))
     return runtime.read(CONVERSIONS)
 
@@ -121,7 +114,7 @@ def stream_sliding_sales_kpis(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The dashboard's cards for every 15-minute window, streamed from the archived orders."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_sliding_kpis(runtime))
     return runtime.read(SLIDING_KPIS)
 
@@ -130,25 +123,26 @@ def stream_sliding_top_items(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The five best-selling items of every 15-minute window, streamed from the archived orders."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_sliding_top_items(runtime))
     return runtime.read(SLIDING_TOP_ITEMS)
 
 
 def _sold_lines(runtime: Runtime, *item_fields: str) -> DataFrame:
-    orders = runtime.records(ORDERS, [*ORDERS.key, *(f"items.{name}" for name in item_fields)])
-    return item_lines(orders, *ORDERS.key)
+    kept = [*ORDERS.key, CLOCK]
+    orders = runtime.records(ORDERS, [*kept, *(f"items.{name}" for name in item_fields)])
+    return item_lines(orders, *kept)
 
 
-def _sliding(time: str, span: timedelta) -> Column:
-    return F.window(time, duration_text(span), duration_text(MINUTE))
+def _minutes_from(rows: DataFrame, time: str, steps: range, name: str) -> DataFrame:
+    """The distinct times that lie so many minutes from some row's ``time``."""
+    stepped = rows.select(time).distinct().withColumn("step", F.explode(F.lit(list(steps))))
+    return stepped.select(plus_minutes(time, F.col("step")).alias(name)).distinct()
 
 
 def _rank_windows(minutes: DataFrame, span: timedelta, count: int) -> DataFrame:
-    totals = (
-        minutes.groupBy(_sliding("minute", span), F.col("item_name").alias("item"))
-        .agg(F.sum("sales").alias("total_sales"), F.sum("revenue").alias("total_revenue"))
-        .withColumn("window_end", F.col("window.end"))
-    )
+    sums = [F.sum("sales").alias("total_sales"), F.sum("revenue").alias("total_revenue")]
+    items = minutes.withColumnRenamed("item_name", "item")
+    totals = window_totals(items, "minute", span, ["item"], sums, MINUTE)
     ranked = top(totals, count, by_revenue("total_revenue", "item"), per=["window_end"])
     return ranked.select("window_end", "item_rank", "item", "total_sales", "total_revenue")

@@ -1,6 +1,7 @@
 """Hourly delivery times, kept current straight from the order and delivery streams."""
 
 from dataclasses import replace
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType
 
 from tillflow.functions.nulls import present
-from tillflow.functions.times import HOUR, shifted
+from tillflow.functions.times import DAY, HOUR, numbered_period_start, period_number
 from tillflow.operators.joins import lookup
-from tillflow.operators.timeline import time_bounds
 from tillflow.operators.trips import TRIP_KEY, pool_means, trip_times
 from tillflow.schemas import TEXT, TIME, record
 from tillflow.sources.topics import DELIVERIES, ORDERS
+from tillflow.storage.scratch import cached
 from tillflow.storage.tables import Batch, Table
 from tillflow.streaming.runtime import Runtime, await_all, write_once
 
@@ -33,26 +34,32 @@ _HOURLY = record(
 def start_delivery_times(runtime: Runtime, max_hours: int = HOURS_TO_DELIVER) -> StreamingQuery:
     """Keep the mean minutes from order to door current, per delivery hour and ordered speed.
 
-    Orders and deliveries wait for each other in the table ``trip_events``. A batch first enters
-    that table, and then adds the pairs that it completes to the totals.
+    Orders and deliveries wait for each other in the table ``trip_events``, which has a folder per
+    day. A batch reads only the days within reach of its own events, so older ones cost nothing.
     """
     events = _trip_events(runtime, max_hours)
-    waiting = runtime.folder_store.table(TRIP_EVENTS).create(record(events.schema, batch=TEXT))
+    waiting = runtime.folder_store.table(TRIP_EVENTS).create(events.schema, split_by="time")
     totals = delivery_times_table(runtime).create(_HOURLY, TRIP_KEY)
 
     def add(rows: DataFrame, batch: Batch) -> None:
-        label, is_first = f"{batch.writer}/{batch.number}", waiting.size_bytes() == 0
-        write_once(waiting, rows.withColumn("batch", F.lit(label)), batch)
-        stored = waiting.read()
-        new, old = stored.where(stored["batch"] == label), stored.where(stored["batch"] != label)
-        completed = trip_times(new.where("is_order"), new.where("NOT is_order"), max_hours)
-        if not is_first:
-            completed = pool_means(completed.unionByName(_across_batches(old, new, max_hours)))
-        totals.write(completed, batch)
+        with cached(rows) as new:
+            # In this order, a batch that is run again after a crash does not meet itself.
+            if not totals.holds(batch):
+                totals.write(_completed(waiting_for(new, waiting, max_hours), new, max_hours), batch)
+            write_once(waiting, new, batch)
 
     return runtime.for_each_batch(HOURLY_DELIVERY_TIMES, events, add, every="30 seconds")
 
 
+def waiting_for(new: DataFrame, waiting: Table, max_hours: int) -> DataFrame:
+    """The ``waiting`` events that share an id with ``new`` ones, of the days within their reach."""
+    reach = ceil(max_hours * HOUR / DAY)
+    days = new.select(period_number("time", DAY).alias("day")).distinct()
+    nearby = days.select(F.explode(F.sequence(days.day - reach, days.day + reach)).alias("day"))
+    stored = waiting.read_around(nearby.select(numbered_period_start(nearby.day, DAY).alias("time")))
+    return lookup(stored, new.select("order_id").distinct(), ["order_id"], "left_semi")
+
+
 def delivery_times_table(runtime: Runtime) -> Table:
     """One row per delivery hour and speed, pooled over all batches."""
     return runtime.folder_store.table(HOURLY_DELIVERY_TIMES, combine=pool_means)
@@ -62,7 +69,7 @@ def stream_delivery_performance(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Hourly delivery times per speed, from matching the archived order and delivery streams."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS, DELIVERIES])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_delivery_times(runtime))
     return delivery_times_table(runtime).read()
 
@@ -85,11 +92,9 @@ def _trip_events(runtime: Runtime, max_hours: int) -> DataFrame:
     return events.where(present("order_id", "time"))
 
 
-def _across_batches(old: DataFrame, new: DataFrame, max_hours: int) -> DataFrame:
-    """The trips that have one end among the ``old`` events and the other among the ``new``."""
-    first, _ = time_bounds(new, "time")
-    recent = old.where(F.col("time") >= shifted(first, -max_hours * HOUR))
-    awaited = lookup(recent, new.select("order_id").distinct(), ["order_id"], "left_semi")
-    late_deliveries = trip_times(awaited.where("is_order"), new.where("NOT is_order"), max_hours)
-    late_orders = trip_times(new.where("is_order"), awaited.where("NOT is_order"), max_hours)
-    return late_deliveries.unionByName(late_orders)
+def _completed(old: DataFrame, new: DataFrame, max_hours: int) -> DataFrame:
+    """The trips that have at least one end among the ``new`` events."""
+    orders = old.unionByName(new).where("is_order")
+    delivered_now = trip_times(orders, new.where("NOT is_order"), max_hours)
+    ordered_now = trip_times(new.where("is_order"), old.where("NOT is_order"), max_hours)
+    return pool_means(delivered_now.unionByName(ordered_now))

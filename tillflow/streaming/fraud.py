@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.nulls import present
-from tillflow.functions.times import duration_text, period_number
+from tillflow.functions.times import duration_text, numbered_period_start, period_number
 from tillflow.models.risk import learn_habits, score_purchases
-from tillflow.operators.cleaning import valid_records
+from tillflow.operators.cleaning import thin_out, valid_records
+from tillflow.operators.windows import CLOCK, after_epoch, with_clock
 from tillflow.sources.datasets import load
 from tillflow.sources.topics import CARTS, ORDERS, Topic
 from tillflow.streaming.runtime import Runtime, await_all
@@ -44,29 +45,29 @@ def start_velocity_alerts(
         .withColumn("period", period_number(time, span))
         .select("user_id", "period", time, F.inline(F.array(*one_fact_each)))
     )
+    thinned = thin_out(split, ["user_id", "period", *facts], time)
     totals = (
-        runtime.thinned(split, ["user_id", "period", *facts], time)
-        .withWatermark(time, duration_text(runtime.watermark_delay))
-        .select("user_id", F.window(time, duration_text(span)), *facts)
+        with_clock(thinned, after_epoch(time), runtime.watermark_delay)
+        .select("user_id", "period", F.window(CLOCK, duration_text(span)), *facts)
         .dropDuplicates()
-        .groupBy("user_id", "window")
+        .groupBy("user_id", "period", "window")
         .agg(
             F.count("order_id").alias("distinct_orders"),
             F.count("location").alias("distinct_locations"),
             F.max("cart_total").alias("largest_total"),
         )
     )
-    alerts = totals.where(F.col("distinct_orders") >= min_orders).select(
-        "user_id", F.col("window.start").alias("window_start"), *totals.columns[2:]
-    )
+    start = numbered_period_start(F.col("period"), span).alias("window_start")
+    bursts = totals.where(F.col("distinct_orders") >= min_orders)
+    alerts = bursts.select("user_id", start, *totals.columns[3:])
     return runtime.serve(VELOCITY_ALERTS, alerts, _EVERY, key=["user_id", "window_start"])
 
 
 def start_fraud_scores(runtime: Runtime) -> StreamingQuery:
     """Score every valid cart and order against the shopper's habits, learned from the lake.
 
-    There is no watermark, as a back-dated purchase must not escape scoring. Scores are upserted by
-    record instead, so re-sent messages leave one row.
+    There is no watermark, as a back-dated purchase must not escape scoring. A score is appended to
+    the folder of its date unless that has one for the record, so re-sent messages leave one row.
     """
 
     def purchases(topic: Topic) -> DataFrame:
@@ -83,10 +84,7 @@ def start_fraud_scores(runtime: Runtime) -> StreamingQuery:
     scores = score_purchases(purchases(CARTS).unionByName(purchases(ORDERS)), habits)
     scores = scores.drop("items", "msg_offset")
     key = ["topic", "record_id", "event_time"]
-    table = runtime.serving.table(FRAUD_SCORES).create(scores.schema, key)
-    return runtime.write(
-        FRAUD_SCORES, scores, table, _EVERY, prepare=lambda rows, _: rows.dropDuplicates(key)
-    )
+    return runtime.append_unseen(FRAUD_SCORES, scores, key, "event_time", _EVERY)
 
 
 def order_velocity_alerts(
@@ -97,13 +95,13 @@ def order_velocity_alerts(
     min_orders: int = BURST_ORDERS,
 ) -> DataFrame:
     """The shoppers of the archived order stream who place five or more orders in ten minutes."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_velocity_alerts(runtime, span, min_orders))
     return runtime.read(VELOCITY_ALERTS)
 
 
 def fraud_detection(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """A fraud score from 0 to 1, with its reasons, for each valid archived cart and order."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS, ORDERS])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_fraud_scores(runtime))
     return runtime.read(FRAUD_SCORES)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import schemas
 from tillflow.functions.nulls import present
-from tillflow.functions.times import duration_text, utc_date
+from tillflow.functions.times import utc_date
 from tillflow.operators.cleaning import flatten_items, valid_records
 from tillflow.sources.datasets import load, table_path
 from tillflow.sources.topics import CARTS, DELIVERIES, ORDERS, Topic
@@ -17,6 +17,12 @@ RAW_CARTS = "raw_carts"
 RAW_DELIVERIES = "raw_deliveries"
 UNIQUE_ORDERS = "unique_orders"
 
+SERVING_TABLES = {
+    CARTS: (RAW_CARTS, schemas.SERVING_CART),
+    ORDERS: (LIVE_ORDERS, schemas.SERVING_ORDER),
+    DELIVERIES: (RAW_DELIVERIES, schemas.SERVING_DELIVERY),
+}
+
 _UNIQUE_ORDER_COLUMNS = (
     "order_id",
     "cart_id",
@@ -72,27 +78,18 @@ def _start_archiving(runtime: Runtime, topic: Topic) -> StreamingQuery:
 def start_unique_orders(runtime: Runtime) -> StreamingQuery:
     """Append each order id to ``unique_orders`` once, although copies differ in time.
 
-    An id is remembered for at least the watermark's delay. Orders without a time are dated by their
-    arrival for that purpose.
+    The table itself remembers the ids, so no order is too late and none needs a time.
     """
-    orders = (
-        valid_records(runtime.messages(ORDERS), ORDERS, [*_UNIQUE_ORDER_COLUMNS, "arrived_at"])
-        .where(present("order_id"))
-        .withColumn("seen_at", F.coalesce("order_timestamp", "arrived_at"))
-    )
-    unique = (
-        runtime.thinned(orders, ["order_id"], "seen_at")
-        .withWatermark("seen_at", duration_text(runtime.watermark_delay))
-        .dropDuplicatesWithinWatermark(["order_id"])
-    )
-    return runtime.serve(UNIQUE_ORDERS, unique.select(*_UNIQUE_ORDER_COLUMNS), every="5 seconds")
+    orders = valid_records(runtime.messages(ORDERS), ORDERS, _UNIQUE_ORDER_COLUMNS)
+    numbered = orders.where(present("order_id"))
+    return runtime.append_unseen(UNIQUE_ORDERS, numbered, ["order_id"], "order_id", "5 seconds")
 
 
 def orders_to_serving_table(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the archived orders into ``live_orders``: validated, without re-sends, flattened."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_live_orders(runtime))
     return runtime.read(LIVE_ORDERS)
 
@@ -101,7 +98,7 @@ def carts_to_serving_table(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the archived carts into ``raw_carts``: validated, without re-sends, flattened."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_raw_carts(runtime))
     return runtime.read(RAW_CARTS)
 
@@ -110,14 +107,14 @@ def deliveries_to_serving_table(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the archived deliveries into ``raw_deliveries``, without re-sends."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [DELIVERIES])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_raw_deliveries(runtime))
     return runtime.read(RAW_DELIVERIES)
 
 
 def orders_to_lake(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the archived orders into a Parquet lake folder, and read it back."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_orders_lake(runtime))
     return load(spark, runtime.lake_dir, "lake_orders")
 
@@ -126,7 +123,7 @@ def deliveries_to_lake(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the archived deliveries into a Parquet lake folder, and read it back."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [DELIVERIES])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_deliveries_lake(runtime))
     return load(spark, runtime.lake_dir, "lake_deliveries")
 
@@ -135,6 +132,6 @@ def stream_dedup_orders_by_id(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the archived orders into a table that holds each order id once."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_unique_orders(runtime))
     return runtime.read(UNIQUE_ORDERS)

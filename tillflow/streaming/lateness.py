@@ -14,12 +14,13 @@ from tillflow.functions.times import utc_hour
 from tillflow.operators.cleaning import WATERMARK_DELAY, valid_records
 from tillflow.operators.joins import missing_from
 from tillflow.operators.timeline import batch_watermarks
+from tillflow.schemas import SERVING_DELIVERY
 from tillflow.sources.datasets import load_messages
 from tillflow.sources.topics import CARTS, DELIVERIES, ORDERS, Topic
 from tillflow.storage.scratch import materialize, materialize_lookup
 from tillflow.storage.tables import FolderStore
 from tillflow.streaming.ingest import RAW_DELIVERIES, start_raw_deliveries
-from tillflow.streaming.replay import arrival_hour, replay_by_hour
+from tillflow.streaming.replay import Replay, arrival_hour
 from tillflow.streaming.runtime import Runtime
 
 TIMELY_CARTS = "timely_carts"
@@ -78,8 +79,8 @@ def stream_late_cart_filter(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The carts that the watermark lets through in an hour-by-hour replay."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS])
-    replay_by_hour(runtime, [CARTS], start_timely_carts)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    Replay(runtime, TIMELY_CARTS, {CARTS: _COLUMNS}).run(start_timely_carts)
     return runtime.read(TIMELY_CARTS)
 
 
@@ -108,7 +109,7 @@ def deliveries_on_order_clock(
 
     Deliveries are dated up to a week ahead, so a watermark on their own time drops most of them.
     """
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [DELIVERIES])
-    runtime = replace(runtime, clocks={DELIVERIES.name: "order_timestamp"})
-    replay_by_hour(runtime, [DELIVERIES], start_raw_deliveries)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    runtime = replace(runtime.within("order_clock"), clocks={DELIVERIES.name: "order_timestamp"})
+    Replay(runtime, RAW_DELIVERIES, {DELIVERIES: SERVING_DELIVERY.names}).run(start_raw_deliveries)
     return runtime.read(RAW_DELIVERIES)

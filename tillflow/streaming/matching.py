@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions.nulls import present
 from tillflow.functions.times import MINUTE, SECOND, duration_text, elapsed, period_number, shifted
 from tillflow.operators.cleaning import valid_records
+from tillflow.operators.windows import CLOCK, after_epoch, with_clock
 from tillflow.sources.topics import CARTS, ORDERS
+from tillflow.storage.scratch import materialize
 from tillflow.streaming.runtime import Runtime, await_all
 
 CART_ORDER_MATCHES = "cart_order_matches"
@@ -19,16 +21,28 @@ TIME_TO_ORDER = timedelta(minutes=30)
 
 _CART_COLUMNS = ("cart_id", "cart_time", "user_id", "cart_total")
 _EVERY = "30 seconds"
+# A time slice is this many times as long as a cart waits, so that few carts reach into two.
+_WAITS_PER_SLICE = 4
 
 
 def start_cart_order_matches(runtime: Runtime, wait: timedelta = TIME_TO_ORDER) -> StreamingQuery:
-    """Append each cart with every order placed for it within ``wait``, whichever arrives first."""
-    carts = _waiting_carts(runtime, wait)
-    orders = runtime.records(ORDERS, ["cart_id", *ORDERS.key]).where(present("order_id"))
-    orders = _in_cart_slices(orders, "order_timestamp", wait)
-    matches = carts.join(orders, _same_cart() & _follows("cart_time", "order_timestamp", wait))
-    rows = matches.select(
-        "cart_id",
+    """Append each cart with every order placed for it within ``wait``, whichever arrives first.
+
+    The orders of a cart are salted over several state keys, each of which has a copy of the cart.
+    """
+    salts = runtime.sizing.join_salts
+    carts = _waiting_carts(runtime).where(present("cart_id"))
+    reached = F.sequence(_slice("cart_time", wait), _slice(shifted("cart_time", wait), wait))
+    copies = carts.withColumn("slice", F.explode(reached))
+    copies = copies.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    orders = runtime.records(ORDERS, ["cart_id", *ORDERS.key, CLOCK])
+    salted = orders.where(present("cart_id", *ORDERS.key)).withColumns(
+        {"slice": _slice("order_timestamp", wait), "salt": F.pmod(F.hash(*ORDERS.key), F.lit(salts))}
+    )
+    same_key = [copies[name] == salted[name] for name in ("cart_id", "slice", "salt")]
+    matches = copies.join(salted, [*same_key, _clocks_within(timedelta(0), wait)])
+    rows = matches.where(_in_time("order_timestamp", "order_timestamp", wait)).select(
+        copies["cart_id"],
         "cart_time",
         *ORDERS.key,
         "user_id",
@@ -42,76 +56,88 @@ def start_expired_carts(runtime: Runtime, wait: timedelta = TIME_TO_ORDER) -> St
     """Append each cart that is not ordered within ``wait``, once both streams are past that time.
 
     A cart's orders are first reduced to the first and last of each minute. That decides the same
-    carts, and a cart meets a bounded number of rows however many orders name it.
+    carts, and a cart meets a bounded number of rows however many orders name it. Those rows are
+    kept for as long as their cart, so that the state shows which waiting carts have an order.
     """
     if wait < MINUTE:
         raise ValueError("carts must wait for at least a minute")
     reach = wait + MINUTE
-    carts = _waiting_carts(runtime, reach, until_end=True)
+    # Carts without an id match nothing; each gets a slice of its own.
+    unmatched = F.when(F.col("cart_id").isNull(), F.unix_micros("cart_time"))
+    cart_slice = unmatched.otherwise(_slice("cart_clock", reach))
+    carts = _waiting_carts(runtime).withColumn("cart_slice", cart_slice)
+
+    orders = valid_records(runtime.messages(ORDERS), ORDERS, ["cart_id", *ORDERS.key])
+    reached = F.sequence(_slice(shifted(CLOCK, -reach), reach), _slice(CLOCK, reach))
     minutes = (
-        valid_records(runtime.messages(ORDERS, until_end=True), ORDERS, ["cart_id", *ORDERS.key])
-        .withWatermark("order_timestamp", duration_text(runtime.watermark_delay))
+        with_clock(orders, after_epoch("order_timestamp"), runtime.watermark_delay)
         .where(present("cart_id", "order_id"))
-        .groupBy("cart_id", F.window("order_timestamp", duration_text(MINUTE)))
+        .groupBy(F.col("cart_id").alias("ordered_cart"), F.window(CLOCK, duration_text(MINUTE)))
         .agg(F.min("order_timestamp").alias("first"), F.max("order_timestamp").alias("last"))
-        .select("cart_id", F.window_time("window").alias("minute_end"), "first", "last")
+        .select("ordered_cart", F.window_time("window").alias(CLOCK), "first", "last")
+        .withColumn("order_slice", F.explode(reached))
     )
-    in_time = F.greatest("first", "cart_time") <= F.least("last", shifted("cart_time", wait))
-    matched = carts.join(
-        _in_cart_slices(minutes, "minute_end", reach),
-        _same_cart() & _follows("cart_time", "minute_end", reach) & in_time.eqNullSafe(True),
-        "left",
-    )
-    expired = matched.where(F.col("ordered_cart").isNull()).select(*_CART_COLUMNS)
-    return runtime.serve(EXPIRED_CARTS, expired, _EVERY, waits_for_watermark=True)
+    same_key = F.expr("cart_id = ordered_cart AND cart_slice = order_slice")
+    in_time = _clocks_within(-reach, reach) & _in_time("first", "last", wait)
+    expired = carts.join(minutes, same_key & in_time, "left").where("ordered_cart IS NULL")
+    rows = expired.select(*_CART_COLUMNS)
+    return runtime.serve(EXPIRED_CARTS, rows, _EVERY, waits_for_watermark=True)
+
+
+def undecided_carts(runtime: Runtime, wait: timedelta = TIME_TO_ORDER) -> DataFrame:
+    """The carts that the stopped stream still holds without an order. They go on waiting."""
+    carts = runtime.state(EXPIRED_CARTS, "symmetricHashJoin", joinSide="left")
+    if carts is None:
+        return runtime.read(EXPIRED_CARTS).limit(0)
+    columns = ("ordered_cart", "first", "last")
+    joined = runtime.state(EXPIRED_CARTS, "symmetricHashJoin", joinSide="right").select("value.*")
+    unfinished = runtime.state(EXPIRED_CARTS, "stateStoreSave").select("key.cart_id", "value.*")
+    minutes = joined.select(*columns).union(unfinished.toDF(*columns))
+    ordered = F.expr("cart_id = ordered_cart") & _in_time("first", "last", wait)
+    waiting = carts.select("value.*").select(*_CART_COLUMNS)
+    return materialize(waiting.join(minutes, ordered, "left_anti"))
 
 
 def stream_cart_order_matches(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Each archived cart with the orders placed for it within 30 minutes, and how long it took."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS, ORDERS])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_cart_order_matches(runtime))
     return runtime.read(CART_ORDER_MATCHES)
 
 
 def stream_abandoned_carts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, input_ends: bool = True
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The archived carts that are not ordered within 30 minutes.
 
-    If ``input_ends``, every cart is decided. Otherwise the newest wait for a later run.
+    The newest are decided by the input so far, and only for this result: in the work folder they
+    go on waiting, so a later run can still find their orders.
     """
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS, ORDERS])
-    if input_ends:
-        runtime.end_input()
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_expired_carts(runtime))
-    return runtime.read(EXPIRED_CARTS)
-
+    return runtime.read(EXPIRED_CARTS).unionByName(undecided_carts(runtime))
 
-def _waiting_carts(runtime: Runtime, wait: timedelta, until_end: bool = False) -> DataFrame:
-    """Dated carts with a time slice that is part of the join key and so splits up a busy id.
 
-    Carts without an id match nothing; each gets a slice of its own.
-    """
-    carts = runtime.records(CARTS, [*CARTS.key, "user_id", "cart_total"], until_end)
-    carts = carts.withColumnRenamed("timestamp", "cart_time").where(present("cart_time"))
-    unmatched = F.when(F.col("cart_id").isNull(), F.unix_micros("cart_time"))
-    return carts.withColumn("cart_slice", unmatched.otherwise(period_number("cart_time", wait)))
+def _waiting_carts(runtime: Runtime) -> DataFrame:
+    carts = runtime.records(CARTS, [*CARTS.key, "user_id", "cart_total", CLOCK])
+    renamed = carts.withColumnsRenamed({"timestamp": "cart_time", CLOCK: "cart_clock"})
+    return renamed.where(present("cart_time"))
 
 
-def _in_cart_slices(orders: DataFrame, time: str, wait: timedelta) -> DataFrame:
-    """Each order once for both of the slices in which its cart can lie."""
-    own = period_number(time, wait)
-    sliced = orders.withColumn("order_slice", F.explode(F.array(own - 1, own)))
-    return sliced.withColumnRenamed("cart_id", "ordered_cart")
+def _slice(time: Column | str, wait: timedelta) -> Column:
+    """A part of the join key that splits up an id which stays busy for long."""
+    return period_number(time, _WAITS_PER_SLICE * wait)
 
 
-def _same_cart() -> Column:
-    return F.expr("cart_id = ordered_cart and cart_slice = order_slice")
+def _in_time(first: str, last: str, wait: timedelta) -> Column:
+    """Whether the period from ``first`` to ``last`` overlaps the time that a cart waits."""
+    overlaps = F.greatest(first, "cart_time") <= F.least(last, shifted("cart_time", wait))
+    return overlaps.eqNullSafe(True)
 
 
-def _follows(first: str, second: str, within: timedelta) -> Column:
+def _clocks_within(least: timedelta, most: timedelta) -> Column:
     """A time bound in the form from which Spark works out when a waiting row can be dropped."""
-    limit = F.col(first) + F.expr(f"interval {duration_text(within)}")
-    return F.col(second).between(F.col(first), limit)
+    gaps = (F.expr(f"interval {duration_text(gap)}") for gap in (least, most))
+    return F.col(CLOCK).between(*(F.col("cart_clock") + gap for gap in gaps))

@@ -16,12 +16,14 @@ from pyspark.sql.streaming.listener import (
 )
 from pyspark.sql.types import LongType
 
+from tillflow.functions.amounts import sum_or_zero
 from tillflow.operators.cleaning import decode, is_valid
 from tillflow.operators.timeline import time_bounds, watermark_after
-from tillflow.schemas import TEXT, TIME, record
+from tillflow.schemas import TEXT, TIME, pick, record, top_level
 from tillflow.sources.topics import TOPICS, Topic
+from tillflow.storage.scratch import cached
 from tillflow.storage.tables import Batch, Table
-from tillflow.streaming.replay import arrival_hour, replay_by_hour
+from tillflow.streaming.replay import Replay, arrival_hour
 from tillflow.streaming.runtime import Runtime, start_all
 
 BATCH_METRICS = "batch_metrics"
@@ -29,12 +31,7 @@ STREAM_PROGRESS = "stream_progress"
 
 _COUNTS = ("input_rows", "invalid_rows", "late_rows", "repeated_rows", "output_rows")
 _METRICS_SCHEMA = record(
-    topic=TEXT,
-    batch_hour=TIME,
-    watermark=TIME,
-    **dict.fromkeys(_COUNTS, LongType()),
-    writer=TEXT,
-    newest_event=TIME,
+    topic=TEXT, batch_hour=TIME, watermark=TIME, **dict.fromkeys(_COUNTS, LongType())
 )
 _PROGRESS_SCHEMA = record(
     stream=TEXT,
@@ -48,41 +45,49 @@ def start_batch_metrics(runtime: Runtime) -> list[StreamingQuery]:
     """Append one row per topic and batch: messages in, invalid, late, repeated and passed on.
 
     The rows are counted from the data. Spark's own counters run high when tasks are repeated.
+    The keys that could still be repeated on time are kept in a table, and the newest of them gives
+    the watermark, so a batch does not get dearer as history grows.
     """
     return start_all(runtime, (partial(_start_topic_metrics, topic=topic) for topic in TOPICS))
 
 
 def _start_topic_metrics(runtime: Runtime, topic: Topic) -> StreamingQuery:
-    # A batch holds a row for every message that came in, and another for each that got through.
-    messages, clock = runtime.messages(topic), runtime.clock(topic)
-    received = decode(messages, topic, [clock, "cart_total"]).select(
-        "arrived_at",
-        is_valid(topic).alias("valid"),
-        F.when(is_valid(topic), F.col(clock)).alias("event_time"),
-    )
-    passed = runtime.clean(messages, topic, topic.key).select(F.lit(True).alias("passed"))
-    both = received.unionByName(passed, allowMissingColumns=True)
-    table = runtime.folder_store.table(BATCH_METRICS).create(_METRICS_SCHEMA)
-
-    def count(rows: DataFrame, batch: Batch) -> DataFrame:
-        earlier = table.read().where(F.col("writer") == batch.writer)
-        _, newest_event = time_bounds(earlier, "newest_event")
-        watermark = watermark_after(newest_event, runtime.watermark_delay)
-        counts = rows.agg(
-            F.lit(topic.name).alias("topic"),
-            F.lit(batch.writer).alias("writer"),
-            watermark.alias("watermark"),
-            F.max(arrival_hour()).alias("batch_hour"),
-            F.max("event_time").alias("newest_event"),
-            F.count("arrived_at").alias("input_rows"),
-            (F.count("arrived_at") - F.count_if("valid")).alias("invalid_rows"),
-            F.count_if(F.col("event_time") <= watermark).alias("late_rows"),
-            F.count("passed").alias("output_rows"),
+    clock = runtime.clock(topic)
+    key, time = top_level([*topic.key, clock]), F.col(clock)
+    decoded = decode(runtime.messages(topic), topic, [*key, "cart_total"])
+    messages = decoded.select(*key, "arrived_at", is_valid(topic).eqNullSafe(True).alias("valid"))
+    metrics = runtime.folder_store.table(BATCH_METRICS).create(_METRICS_SCHEMA)
+    recent = runtime.folder_store.table(f"recent_{topic.name}").create(pick(topic.schema, *key))
+
+    def account(records: DataFrame, batch: Batch) -> None:
+        seen = recent.read()
+        watermark = watermark_after(time_bounds(seen, clock)[1], runtime.watermark_delay)
+        is_late = (time <= watermark).eqNullSafe(True)
+        remembered = seen.where(~is_late).withColumns({"valid": F.lit(True), "seen": F.lit(True)})
+        keys = records.unionByName(remembered, allowMissingColumns=True).groupBy(*key, "valid").agg(
+            F.count("arrived_at").alias("copies"),
+            F.max(arrival_hour()).alias("hour"),
+            (F.count("seen") == 0).cast("long").alias("new"),
         )
-        repeated = F.expr("input_rows - invalid_rows - late_rows - output_rows")
-        return counts.withColumn("repeated_rows", repeated)
+        on_time = F.col("valid") & ~is_late
+        counts = {
+            "input_rows": F.col("copies"),
+            "invalid_rows": F.when(~F.col("valid"), F.col("copies")),
+            "late_rows": F.when(F.col("valid") & is_late, F.col("copies")),
+            "repeated_rows": F.when(on_time, F.col("copies") - F.col("new")),
+            "output_rows": F.when(on_time, F.col("new")),
+        }
+        with cached(keys):
+            row = keys.agg(
+                F.lit(topic.name).alias("topic"),
+                F.max("hour").alias("batch_hour"),
+                watermark.alias("watermark"),
+                *(sum_or_zero(count).alias(name) for name, count in counts.items()),
+            )
+            metrics.write(row, batch)
+            recent.overwrite(keys.where(on_time).select(*key), batch=batch)
 
-    return runtime.write(f"{topic.name}_metrics", both, table, "30 seconds", prepare=count)
+    return runtime.for_each_batch(f"{topic.name}_metrics", messages, account, "30 seconds")
 
 
 def stream_progress_metrics(
@@ -90,8 +95,8 @@ def stream_progress_metrics(
 ) -> DataFrame:
     """Replay all topics by hour, and account for every message of every batch."""
     runtime = Runtime.over_archive(spark, data_dir, work_dir)
-    replay_by_hour(runtime, TOPICS, start_batch_metrics)
-    return runtime.folder_store.table(BATCH_METRICS).read().drop("writer", "newest_event")
+    Replay(runtime, BATCH_METRICS, dict.fromkeys(TOPICS, ())).run(start_batch_metrics)
+    return runtime.folder_store.table(BATCH_METRICS).read()
 
 
 @contextmanager

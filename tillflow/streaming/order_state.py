@@ -22,7 +22,8 @@ def start_order_state(runtime: Runtime) -> StreamingQuery:
     """Load the order table from the lake, once, then merge streamed orders and deliveries into it.
 
     Merging keeps the earliest order and the earliest delivery of each id. That does not depend on
-    arrival order or repeats, so the stream needs neither state nor a watermark.
+    arrival order or repeats, so the stream needs neither state nor a watermark. A batch rewrites
+    the hash buckets of its ids, so reading the table is a plain scan.
     """
     archived = _merge(
         _facts(
@@ -52,7 +53,7 @@ def order_state_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """One current row per order, after merging the archived topics into the lake's history."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS, DELIVERIES])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_order_state(runtime))
     return current_orders(runtime)
 

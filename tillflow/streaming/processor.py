@@ -4,20 +4,32 @@
 batch's size, the store and the lake that the file names.
 """
 
+from dataclasses import replace
+from datetime import timedelta
 from functools import reduce
 from importlib import resources
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.functions.amounts import sum_or_zero
+from tillflow.functions.times import HOUR, numbered_period_start
 from tillflow.plans.carts import ABANDONED_CARTS_VIEW, carts_without_order_id
 from tillflow.plans.deliveries import PERFORMANCE_VIEW, hourly_performance
+from tillflow.sources.bus import FolderBus
 from tillflow.sources.datasets import load, table_path
+from tillflow.sources.topics import TOPICS
 from tillflow.storage.jdbc import JdbcStore
+from tillflow.storage.tables import Batch
 from tillflow.streaming import ingest, revenue
+from tillflow.streaming.replay import Replay, by_count
 from tillflow.streaming.runtime import Runtime, await_all, start_all, stop_all
 
+PROCESSOR = "processor"
+VIEW_HISTORY = "view_history"
+
 STREAMS = (
     ingest.start_raw_carts,
     ingest.start_live_orders,
@@ -44,7 +56,7 @@ _EXPORTS = {
 
 def start_processor(runtime: Runtime) -> list[StreamingQuery]:
     """Set up the serving store and start the seven core streams, each with its own checkpoint."""
-    queries = start_all(runtime, STREAMS)
+    queries = start_all(with_current_views(runtime).as_consumer(PROCESSOR), STREAMS)
     store = runtime.serving
     if isinstance(store, JdbcStore) and store.url.startswith("jdbc:postgresql:"):
         try:
@@ -55,24 +67,40 @@ def start_processor(runtime: Runtime) -> list[StreamingQuery]:
     return queries
 
 
+def start_serving_views(runtime: Runtime) -> list[StreamingQuery]:
+    """Start just the three streams that the two views rest on."""
+    return start_all(with_current_views(runtime), STREAMS[: len(ingest.SERVING_TABLES)])
+
+
+def with_current_views(runtime: Runtime) -> Runtime:
+    """Define the two views in the Spark session, and give a runtime whose batches refresh them."""
+    tables = {name: runtime.serving.table(name).create(s) for name, s in ingest.SERVING_TABLES.values()}
+    rows = {name: table.read() for name, table in tables.items()}
+    one_at_a_time = Lock()
+
+    def define() -> None:
+        orders = rows[ingest.LIVE_ORDERS]
+        abandoned = carts_without_order_id(rows[ingest.RAW_CARTS], orders)
+        abandoned.createOrReplaceTempView(ABANDONED_CARTS_VIEW)
+        performance = hourly_performance(orders, rows[ingest.RAW_DELIVERIES])
+        performance.createOrReplaceTempView(PERFORMANCE_VIEW)
+
+    def refresh(name: str) -> None:
+        if name in tables:
+            with one_at_a_time:
+                rows[name] = tables[name].read()
+                define()
+
+    define()
+    return replace(runtime, after_write=refresh)
+
+
 def postgres_setup() -> list[str]:
     """Repeatable statements that give PostgreSQL's own clients the two views, and indexes."""
     script = resources.files(__package__).joinpath("postgres_setup.sql").read_text()
     return [statement for statement in script.split(";") if statement.strip()]
 
 
-def define_views(runtime: Runtime) -> dict[str, DataFrame]:
-    """Define the two views in the Spark session, over the serving tables as they are now."""
-    orders = runtime.read(ingest.LIVE_ORDERS)
-    views = {
-        ABANDONED_CARTS_VIEW: carts_without_order_id(runtime.read(ingest.RAW_CARTS), orders),
-        PERFORMANCE_VIEW: hourly_performance(orders, runtime.read(ingest.RAW_DELIVERIES)),
-    }
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return views
-
-
 def export_serving_tables(runtime: Runtime, data_dir: str) -> None:
     """Copy the stored carts, orders and deliveries into a new data folder, for the reports."""
     for table, stored_name in _EXPORTS.items():
@@ -83,7 +111,7 @@ def output_sizes(runtime: Runtime) -> DataFrame:
     """The number of rows in each of the processor's tables, views and lake folders."""
     outputs = {
         **{name: runtime.read(name) for name in TABLES},
-        **define_views(runtime),
+        **{name: runtime.spark.table(name) for name in (ABANDONED_CARTS_VIEW, PERFORMANCE_VIEW)},
         "orders_lake": load(runtime.spark, runtime.lake_dir, "lake_orders"),
         "deliveries_lake": load(runtime.spark, runtime.lake_dir, "lake_deliveries"),
     }
@@ -95,9 +123,51 @@ def output_sizes(runtime: Runtime) -> DataFrame:
 
 
 def run_stream_processor(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    max_messages_per_batch: int | None = None,
+    max_files_per_batch: int | None = None,
+    watermark_delay: timedelta | None = None,
 ) -> DataFrame:
-    """Run all seven core streams over the archived topics, and count the rows of each output."""
+    """Run all seven core streams over the archived topics, and count the rows of each output.
+
+    By default each topic is one batch. A limit on files costs nothing; a limit on messages first
+    copies the archive in slices, and works in the subfolder ``sliced``. With several batches the
+    watermark acts between them as it would live, unless ``watermark_delay`` covers the backlog.
+    """
     runtime = Runtime.over_archive(spark, data_dir, work_dir)
-    await_all(*start_processor(runtime))
+    runtime = replace(runtime, watermark_delay=watermark_delay or runtime.watermark_delay)
+    if max_files_per_batch:
+        runtime = replace(runtime, bus=FolderBus(data_dir, max_files_per_batch))
+    if max_messages_per_batch is None:
+        await_all(*start_processor(runtime))
+    else:
+        runtime = replace(runtime.within("sliced"), bus=FolderBus(data_dir))
+        fields = {topic: topic.schema.names for topic in TOPICS}
+        slicer = by_count(dict.fromkeys(TOPICS, max_messages_per_batch))
+        Replay(runtime, PROCESSOR, fields, slicer).run(start_processor)
     return output_sizes(runtime)
+
+
+def keep_serving_views_current(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Replay all topics by hour, and note what the two views show at set-up and after each batch."""
+    runtime = Runtime.over_archive(spark, data_dir, work_dir).within("hourly_views")
+
+    def note(batch_no: int, hour: int | None) -> None:
+        carts = spark.table(ABANDONED_CARTS_VIEW).select(F.lit(True).alias("abandoned"))
+        shown = carts.unionByName(spark.table(PERFORMANCE_VIEW), allowMissingColumns=True).agg(
+            F.lit(batch_no).cast("long").alias("batch_no"),
+            numbered_period_start(F.lit(hour), HOUR).alias("batch_hour"),
+            F.count("abandoned").alias("abandoned_rows"),
+            sum_or_zero("completed_deliveries").alias("completed_deliveries"),
+            F.count("completed_deliveries").alias("delivery_windows"),
+        )
+        history = runtime.folder_store.table(VIEW_HISTORY).create(shown.schema)
+        history.write(shown, Batch("views", batch_no))
+
+    fields = {topic: schema.names for topic, (_, schema) in ingest.SERVING_TABLES.items()}
+    Replay(runtime, VIEW_HISTORY, fields).run(start_serving_views, note)
+    return runtime.folder_store.table(VIEW_HISTORY).read()

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.sources.topics import ORDERS
 from tillflow.storage.tables import Batch, Table
-from tillflow.streaming.replay import arrival_hour, pending_hours, replay_by_hour
+from tillflow.streaming.replay import Replay, arrival_hour
 from tillflow.streaming.runtime import Runtime
 
 DRILL_ORDERS = "drill_orders"
@@ -49,14 +49,16 @@ def resume_after_stop(
     The restarted stream runs the unfinished batch again to rebuild its state. The table knows the
     batch and does not take it twice, so it ends up as after an undisturbed run.
     """
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     table = runtime.folder_store.table(DRILL_ORDERS)
-    last_batch = min(stop_after_batches, len(pending_hours(runtime, ORDERS))) - 1
+    replay = Replay(runtime, DRILL_ORDERS, {ORDERS: _COLUMNS})
+    replay.cut_new_files()
+    last_batch = min(stop_after_batches, len(replay.pending())) - 1
     crashing = _CrashingTable(spark, table.root.uri, last_batch)
     try:
-        replay_by_hour(runtime, [ORDERS], partial(_start_drill, table=crashing))
+        replay.run(partial(_start_drill, table=crashing))
     except StreamingQueryException:
         if not crashing.crashed:
             raise
-    replay_by_hour(runtime, [ORDERS], partial(_start_drill, table=table))
+    replay.run(partial(_start_drill, table=table))
     return table.read()

@@ -1,17 +1,32 @@
-"""Replay of archived topics hour by hour, to see what a stream does as time passes."""
+"""Feeding archived topics to streams in chosen batches: by hour of arrival, or of limited size."""
 
-from collections.abc import Sequence
-from dataclasses import replace
-from itertools import zip_longest
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import HOUR, period_number, utc_hour
-from tillflow.sources.bus import MESSAGE_FILE_OPTIONS, FolderBus
-from tillflow.sources.datasets import load_messages
+from tillflow.functions.times import HOUR, MINUTE, period_number, utc_hour
+from tillflow.operators.cleaning import decode
+from tillflow.operators.running_totals import with_totals_before
+from tillflow.sources.bus import MESSAGE_FILE_OPTIONS, Start
 from tillflow.sources.topics import Topic
-from tillflow.storage.files import Location, unique_name
-from tillflow.streaming.runtime import Pace, Runtime, Starter, start_all, stop_all
+from tillflow.storage.files import Location
+from tillflow.storage.scratch import materialize
+from tillflow.storage.tables import Batch
+from tillflow.streaming.runtime import Pace, Runtime, Starter, await_all, start_all, stop_all
+
+Slicer = Callable[[DataFrame, Topic], DataFrame]
+# A number, and the folder that each topic has for it.
+Slice = tuple[int, list[tuple[Topic, Location]]]
+
+# Messages are ordered in runs of consecutive offsets, about this many runs to a batch.
+_RUNS_PER_BATCH = 256
+_LONGEST_RUN = 4096
 
 
 def arrival_hour() -> Column:
@@ -19,42 +34,113 @@ def arrival_hour() -> Column:
     return utc_hour("arrived_at")
 
 
-def replay_by_hour(runtime: Runtime, topics: Sequence[Topic], start: Starter) -> None:
-    """Run the streams of ``start`` with one batch per UTC hour of arrival, oldest first.
+def by_hour(messages: DataFrame, topic: Topic) -> DataFrame:
+    """One ``slice`` for each UTC hour of arrival. This needs no shuffle."""
+    return messages.withColumn("slice", period_number("arrived_at", HOUR))
+
+
+def by_count(limits: Mapping[Topic, int]) -> Slicer:
+    """Slices of at most a topic's limit, roughly in order of arrival and strictly so by offset."""
+    if min(limits.values()) < 1:
+        raise ValueError("a batch must be allowed at least one message")
+
+    def slice_up(messages: DataFrame, topic: Topic) -> DataFrame:
+        run, width = ["partition_id", "_run"], min(limits[topic] // _RUNS_PER_BATCH + 1, _LONGEST_RUN)
+        messages = messages.withColumn("_run", F.expr(f"msg_offset div {width}"))
+        runs = messages.groupBy(*run).agg(F.count("*").alias("n"), F.max("arrived_at").alias("last"))
+        reached = F.max("last").over(Window.partitionBy("partition_id").orderBy("_run"))
+        runs = materialize(runs.withColumn("last", reached))
+        minute, order = period_number("last", MINUTE), F.struct("last", *run)
+        starts = with_totals_before(runs, minute, order, {"_before": F.col("n")})
+        place = F.col("_before") + F.row_number().over(Window.partitionBy(*run).orderBy("msg_offset"))
+        number = F.call_function("div", place - 1, F.lit(limits[topic]))
+        placed = messages.join(starts.select(*run, "_before"), run)
+        return placed.withColumn("slice", number).drop("_run", "_before")
 
-    One pass without a shuffle splits each archive into hours, of as many files as they need. The
-    streams read an inbox that gets the next hour once they are done with the last. A replay that
-    was interrupted goes on where it stopped.
+    return slice_up
+
+
+@dataclass(frozen=True)
+class Replay:
+    """The streams of one job read an inbox that gets the next slice when they are done with the last.
+
+    Each run first cuts the archive's new files into slices. A run that was interrupted goes on
+    where it stopped, and jobs with different names share nothing.
     """
-    inbox = FolderBus(f"{runtime.work_dir}/replay/inbox")
-    schedules = []
-    for topic in topics:
-        target = inbox.location(runtime.spark, topic)
-        target.make_folder()
-        hours = pending_hours(runtime, topic)
-        schedules.append([(files, target / str(hour)) for hour, files in hours])
-
-    queries = start_all(replace(runtime, bus=inbox, pace=Pace.EAGER), [start])
-    try:
-        # The first step moves nothing: it finishes an hour that an interrupted run left behind.
-        for moves in [(), *zip_longest(*schedules)]:
-            for files, target in filter(None, moves):
-                files.move_to(target)
-            for query in queries:
-                query.processAllAvailable()
-    finally:
-        stop_all(queries)
-
-
-def pending_hours(runtime: Runtime, topic: Topic) -> list[tuple[int, Location]]:
-    """The hours of ``topic`` that the inbox has not been given yet, with their folders."""
-    root = Location(runtime.spark, f"{runtime.work_dir}/replay/pending")
-    folder = root / topic.name
-    if not folder.exists():
-        draft = root / unique_name()
-        messages = load_messages(runtime.spark, runtime.data_dir, topic)
-        by_hour = messages.withColumn("hour", period_number("arrived_at", HOUR))
-        by_hour.write.options(**MESSAGE_FILE_OPTIONS).partitionBy("hour").parquet(draft.uri)
-        draft.move_to(folder)
-    hours = sorted(int(name.removeprefix("hour=")) for name in folder.names())
-    return [(hour, folder / f"hour={hour}") for hour in hours]
+
+    runtime: Runtime
+    name: str
+    fields: Mapping[Topic, Sequence[str]]
+    """The topics, each with the record fields that the streams need. Only those are copied."""
+    slicer: Slicer = by_hour
+
+    def run(self, start: Starter, after: Callable[[int, int | None], None] | None = None) -> None:
+        """Run the streams of ``start`` with one batch per slice, oldest first.
+
+        ``after`` is told how many slices are done and which came last, at first and after each.
+        """
+        given = (name.split("_") for topic in self.fields for name in self._inbox(topic).names())
+        done, last = max(((int(step), int(number)) for step, number, _ in given), default=(0, None))
+        queries = start_all(replace(self.runtime, bus=self, pace=Pace.EAGER), [start])
+        try:
+            # The first step moves nothing: it finishes a slice that an interrupted run left behind.
+            for step, (number, folders) in enumerate(chain([(last, [])], self._slices()), done):
+                for place, (topic, folder) in enumerate(folders):
+                    folder.move_to(self._inbox(topic) / f"{step}_{number}_{place}")
+                for query in queries:
+                    query.processAllAvailable()
+                if after:
+                    after(step, number)
+        finally:
+            stop_all(queries)
+
+    def cut_new_files(self) -> None:
+        """Slice up what has been added to the archive since the last time."""
+        await_all(*start_all(self.runtime, (partial(self._cut, topic) for topic in self.fields)))
+
+    def pending(self) -> list[Slice]:
+        """The slices that the inbox has not been given yet, oldest first."""
+        slices = defaultdict(list)
+        for topic in self.fields:
+            waiting = self._folder("pending", topic)
+            for cut in (waiting / name for name in waiting.names()):
+                for name in cut.names():
+                    slices[int(name.removeprefix("slice="))].append((topic, cut / name))
+        return sorted(slices.items())
+
+    def subscribe(self, spark: SparkSession, topic: Topic, start: Start | None = None) -> DataFrame:
+        """A topic's inbox as a stream of messages that are decoded already."""
+        schema = self._decoded(self.runtime.messages(topic), topic).schema
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(self._inbox(topic).uri)
+
+    def _slices(self) -> Iterator[Slice]:
+        yield from self.pending()
+        self.cut_new_files()
+        yield from self.pending()
+
+    def _cut(self, topic: Topic, runtime: Runtime) -> StreamingQuery:
+        def write_slices(messages: DataFrame, batch: Batch) -> None:
+            target = self._folder("pending", topic) / str(batch.number)
+            if not target.exists():
+                sliced = self._decoded(self.slicer(messages, topic), topic)
+                with target.drafting() as draft:
+                    writer = sliced.write.options(**MESSAGE_FILE_OPTIONS)
+                    writer.partitionBy("slice").parquet(draft.uri)
+
+        name = f"replay_{self.name}_{topic.name}"
+        backlog = replace(runtime, pace=Pace.BACKLOG)
+        return backlog.for_each_batch(name, runtime.messages(topic), write_slices, "0 seconds")
+
+    def _decoded(self, messages: DataFrame, topic: Topic) -> DataFrame:
+        needed = [*topic.key, self.runtime.clock(topic), "cart_total", *self.fields[topic]]
+        return decode(messages, topic, needed).drop("msg_key", "msg_value")
+
+    def _inbox(self, topic: Topic) -> Location:
+        inbox = self._folder("inbox", topic)
+        inbox.make_folder()
+        return inbox
+
+    def _folder(self, kind: str, topic: Topic) -> Location:
+        path = f"{self.runtime.work_dir}/replay/{self.name}/{kind}/{topic.name}"
+        return Location(self.runtime.spark, path)

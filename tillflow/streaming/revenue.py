@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import duration_text
 from tillflow.operators.revenue import (
     CATEGORY_FIELDS,
     CATEGORY_KEY,
@@ -13,10 +12,12 @@ from tillflow.operators.revenue import (
     revenue_by_category,
     revenue_by_location,
 )
+from tillflow.operators.windows import CLOCK
+from tillflow.schemas import LOCATION_WINDOW
 from tillflow.sources.datasets import load_stream
 from tillflow.sources.topics import ORDERS
 from tillflow.storage.tables import Batch
-from tillflow.streaming.replay import arrival_hour, replay_by_hour
+from tillflow.streaming.replay import Replay, arrival_hour
 from tillflow.streaming.runtime import Runtime, await_all
 
 LOCATION_WINDOWS = "revenue_minute_windows"
@@ -31,19 +32,19 @@ _EVERY = "30 seconds"
 
 def start_location_revenue(runtime: Runtime) -> StreamingQuery:
     """Keep one current row per minute and location in ``revenue_minute_windows``."""
-    totals = revenue_by_location(runtime.records(ORDERS, LOCATION_FIELDS))
+    totals = revenue_by_location(runtime.records(ORDERS, [*LOCATION_FIELDS, CLOCK]))
     return runtime.serve(LOCATION_WINDOWS, totals, _EVERY, key=LOCATION_KEY)
 
 
 def start_category_revenue(runtime: Runtime) -> StreamingQuery:
     """Keep one current row per minute and item category in ``revenue_category_windows``."""
-    totals = revenue_by_category(runtime.records(ORDERS, CATEGORY_FIELDS))
+    totals = revenue_by_category(runtime.records(ORDERS, [*CATEGORY_FIELDS, CLOCK]))
     return runtime.serve(CATEGORY_WINDOWS, totals, _EVERY, key=CATEGORY_KEY)
 
 
 def start_dated_category_revenue(runtime: Runtime) -> StreamingQuery:
     """Keep per-minute category totals current, each with the arrival hour that last changed it."""
-    orders = runtime.records(ORDERS, [*CATEGORY_FIELDS, "arrived_at"])
+    orders = runtime.records(ORDERS, [*CATEGORY_FIELDS, CLOCK, "arrived_at"])
     totals = revenue_by_category(orders, F.max(arrival_hour()).alias("last_batch_hour"))
     return runtime.serve(DATED_CATEGORY_WINDOWS, totals, _EVERY, key=CATEGORY_KEY)
 
@@ -53,7 +54,7 @@ def start_revenue_changelog(runtime: Runtime) -> StreamingQuery:
 
     Each version carries ``batch_id`` and the arrival hour of its newest order, ``batch_hour``.
     """
-    orders = runtime.records(ORDERS, [*LOCATION_FIELDS, "arrived_at"])
+    orders = runtime.records(ORDERS, [*LOCATION_FIELDS, CLOCK, "arrived_at"])
     totals = revenue_by_location(orders, F.max(arrival_hour()).alias("batch_hour"))
 
     def numbered(changes: DataFrame, batch: Batch) -> DataFrame:
@@ -76,16 +77,23 @@ def start_lake_revenue(runtime: Runtime) -> StreamingQuery:
     """Keep the location windows current from the lake's new files instead of from the topic.
 
     The lake's orders are clean and columnar, so this decodes nothing, remembers no order and reads
-    four columns. It trails the topic by the lake's trigger interval.
+    four columns. Each batch is added to the stored totals, so a backfill counts however old it is.
     """
+
+    def add_up(windows: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("total_revenue", "total_orders"))
+        return windows.groupBy(*LOCATION_KEY).agg(*totals)
+
     orders = load_stream(runtime.spark, runtime.data_dir, "lake_orders").select(*LOCATION_FIELDS)
-    timed = orders.withWatermark("order_timestamp", duration_text(runtime.watermark_delay))
-    return runtime.serve(LAKE_FED_WINDOWS, revenue_by_location(timed), _EVERY, key=LOCATION_KEY)
+    table = runtime.folder_store.table(LAKE_FED_WINDOWS, add_up).create(LOCATION_WINDOW, LOCATION_KEY)
+    return runtime.write(
+        LAKE_FED_WINDOWS, orders, table, _EVERY, prepare=lambda rows, _: revenue_by_location(rows)
+    )
 
 
 def start_final_revenue(runtime: Runtime) -> StreamingQuery:
     """Append each location window once, when the watermark shows that it cannot change."""
-    totals = revenue_by_location(runtime.records(ORDERS, LOCATION_FIELDS))
+    totals = revenue_by_location(runtime.records(ORDERS, [*LOCATION_FIELDS, CLOCK]))
     return runtime.serve(FINAL_LOCATION_WINDOWS, totals, _EVERY, waits_for_watermark=True)
 
 
@@ -93,7 +101,7 @@ def stream_revenue_by_location(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Revenue and order count per minute and location, streamed from the archived orders."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_location_revenue(runtime))
     return runtime.read(LOCATION_WINDOWS)
 
@@ -102,7 +110,7 @@ def stream_revenue_by_category(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Revenue and units per minute and item category, streamed from the archived orders."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_category_revenue(runtime))
     return runtime.read(CATEGORY_WINDOWS)
 
@@ -111,8 +119,9 @@ def category_windows_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The category windows after an hour-by-hour replay that upserts each batch's changes."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
-    replay_by_hour(runtime, [ORDERS], start_dated_category_revenue)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    replay = Replay(runtime, DATED_CATEGORY_WINDOWS, {ORDERS: CATEGORY_FIELDS})
+    replay.run(start_dated_category_revenue)
     return runtime.read(DATED_CATEGORY_WINDOWS)
 
 
@@ -120,8 +129,8 @@ def revenue_window_changelog(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Every version of every location window that an hour-by-hour replay goes through."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
-    replay_by_hour(runtime, [ORDERS], start_revenue_changelog)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    Replay(runtime, LOCATION_CHANGELOG, {ORDERS: LOCATION_FIELDS}).run(start_revenue_changelog)
     log = runtime.read(LOCATION_CHANGELOG)
     return log.select("batch_hour", *LOCATION_KEY, "total_revenue", "total_orders")
 
@@ -130,8 +139,8 @@ def revenue_windows_finalized(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The location windows that close during an hour-by-hour replay; the newest stay open."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
-    replay_by_hour(runtime, [ORDERS], start_final_revenue)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    Replay(runtime, FINAL_LOCATION_WINDOWS, {ORDERS: LOCATION_FIELDS}).run(start_final_revenue)
     return runtime.read(FINAL_LOCATION_WINDOWS)
 
 
@@ -139,8 +148,8 @@ def revenue_changelog_latest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The current totals that a reader gets from the changelog of an hour-by-hour replay."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
-    replay_by_hour(runtime, [ORDERS], start_revenue_changelog)
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
+    Replay(runtime, LOCATION_CHANGELOG, {ORDERS: LOCATION_FIELDS}).run(start_revenue_changelog)
     return latest_versions(runtime.read(LOCATION_CHANGELOG))
 
 
@@ -148,6 +157,6 @@ def stream_revenue_from_lake(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Revenue per minute and location, updated from the lake files added since the last run."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, ["lake_orders"])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_lake_revenue(runtime))
     return runtime.read(LAKE_FED_WINDOWS)

@@ -3,43 +3,27 @@
 import json
 import zlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from enum import Enum
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillflow.operators.cleaning import WATERMARK_DELAY, clean_records, thin_out
+from tillflow.operators.cleaning import WATERMARK_DELAY, clean_records
+from tillflow.operators.joins import missing_from
+from tillflow.operators.windows import after_epoch
 from tillflow.session import Setting, session_settings
-from tillflow.sources.bus import Bus, FolderBus
-from tillflow.sources.topics import TOPICS, Topic
-from tillflow.storage.files import Location, work_folder
+from tillflow.sources.bus import EARLIEST, Bus, FolderBus, Source, Start
+from tillflow.sources.topics import Topic
+from tillflow.storage.files import Location, require_atomic_renames, work_folder
 from tillflow.storage.jdbc import JdbcStore, JdbcTable
+from tillflow.storage.scratch import cached
 from tillflow.storage.tables import Batch, FolderStore, Table
 from tillflow.streaming.sizing import StateSizing
 
-# A valid record that is dated after any real one. It moves the watermark past everything that is
-# waiting, and is never emitted itself because no watermark ever passes it.
-_END_OF_TIME = "9999-12-31T23:59:59-18:00"
-_END_MARKER = {
-    **dict.fromkeys(("cart_id", "order_id", "user_id"), "end of input"),
-    **dict.fromkeys(("timestamp", "order_timestamp"), _END_OF_TIME),
-    "cart_total": 0,
-}
-
-# On a mounted file system a plain rename is atomic and Hadoop keeps checksums already. Spark's
-# defaults would start several processes for each checkpoint file there.
-_MOUNTED_CHECKPOINTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
-}
-
 Preparation = Callable[[DataFrame, Batch], DataFrame]
 
 
@@ -55,7 +39,7 @@ class Pace(Enum):
 @dataclass(frozen=True)
 class Runtime:
     spark: SparkSession
-    bus: Bus
+    bus: Source
     outbox: Bus
     """Where the order and delivery services publish."""
     serving: FolderStore | JdbcStore
@@ -74,76 +58,69 @@ class Runtime:
     """Whether the lake has a folder per UTC order date, so that readers can skip whole days."""
     intervals: Mapping[str, str] = field(default_factory=dict)
     """Trigger intervals by checkpoint name, where they differ from the stream's default."""
+    start_positions: Mapping[str, str] = field(default_factory=dict)
+    """By its name, where a consumer first starts, if not at the earliest message."""
+    after_write: Callable[[str], None] = lambda name: None
+    """Is told the name of each stream that has finished a batch."""
+
+    def __post_init__(self) -> None:
+        require_atomic_renames(self.spark, self.work_dir)
 
     @classmethod
     def over_archive(
-        cls,
-        spark: SparkSession,
-        data_dir: str,
-        work_dir: str | None = None,
-        reads: Sequence[Topic | str] = TOPICS,
+        cls, spark: SparkSession, data_dir: str, work_dir: str | None = None
     ) -> "Runtime":
         """A runtime that takes each archived topic of ``data_dir`` as one backlog.
 
-        Its state is sized for the topics and stored tables that the job ``reads`` as streams.
         Outputs go to ``work_dir``. Given the same one again, a job resumes where it stopped.
         """
         work_dir = work_folder(spark, work_dir)
-        tables = [source.archive if isinstance(source, Topic) else source for source in reads]
-        return cls(
-            spark,
-            bus=FolderBus(data_dir),
-            outbox=FolderBus(f"{work_dir}/published"),
-            serving=FolderStore.in_work_dir(spark, work_dir),
-            work_dir=work_dir,
-            lake_dir=f"{work_dir}/lake",
-            data_dir=data_dir,
-            pace=Pace.BACKLOG,
-            sizing=StateSizing.for_backlog(spark, data_dir, tables),
-        )
+        outputs = _outputs_in(spark, work_dir)
+        return cls(spark, FolderBus(data_dir), data_dir=data_dir, pace=Pace.BACKLOG, **outputs)
+
+    def within(self, name: str) -> "Runtime":
+        """This runtime with a work folder of its own, for a job that feeds streams other input."""
+        return replace(self, **_outputs_in(self.spark, f"{self.work_dir}/{name}"))
 
     @property
     def folder_store(self) -> FolderStore:
         return FolderStore.in_work_dir(self.spark, self.work_dir)
 
-    def messages(self, topic: Topic, until_end: bool = False) -> DataFrame:
-        """The topic as a stream. With ``until_end`` it also hears of :meth:`end_input`."""
-        messages = self.bus.subscribe(self.spark, topic)
-        if not until_end:
-            return messages
-        markers = self.spark.readStream.text(self._end_markers().uri)
-        marker_messages = markers.select(F.col("value").cast("binary").alias("msg_value"))
-        return messages.unionByName(marker_messages, allowMissingColumns=True)
+    def messages(self, topic: Topic) -> DataFrame:
+        """The topic as a stream."""
+        return self.bus.subscribe(self.spark, topic)
+
+    def as_consumer(self, name: str) -> "Runtime":
+        """This runtime with topics that begin where consumer ``name`` first started."""
+        notes = Location(self.spark, f"{self.work_dir}/consumers/{name}")
+        if not notes.exists():
+            with notes.drafting() as draft:
+                (draft / "start").create_text(self.start_positions.get(name, EARLIEST))
+        return replace(self, bus=_Subscription(self.bus, (notes / "start").read_text(), notes))
 
     def records(
-        self, topic: Topic, columns: Sequence[str] | None = None, until_end: bool = False
+        self,
+        topic: Topic,
+        columns: Sequence[str] | None = None,
+        read_clock: Callable[[str], Column] = after_epoch,
     ) -> DataFrame:
         """The topic's valid, timely and new records, as a stream with a watermark."""
-        return self.clean(self.messages(topic, until_end), topic, columns)
-
-    def clean(
-        self, messages: DataFrame, topic: Topic, columns: Sequence[str] | None = None
-    ) -> DataFrame:
-        """``messages`` cleaned with this runtime's watermark and sizing."""
         delay, clock = self.watermark_delay, self.clock(topic)
-        return clean_records(messages, topic, columns, delay, clock, self.sizing.large_batches)
-
-    def thinned(self, records: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-        """``records`` made ready for dropping repeats of ``key``, however many one key has."""
-        return thin_out(records, key, time) if self.sizing.large_batches else records
+        return clean_records(self.messages(topic), topic, columns, delay, clock, read_clock)
 
     def clock(self, topic: Topic) -> str:
         """The field that the topic's watermark follows."""
         return self.clocks.get(topic.name, topic.time_field)
 
-    def end_input(self) -> None:
-        """Declare that nothing follows the next batch, so that open sessions and waits close.
-
-        This is final for the work folder: streams that hear of it take later records as late.
-        """
-        folder = self._end_markers()
-        if not folder.names():
-            folder.add_text("end.json", json.dumps(_END_MARKER))
+    def state(self, name: str, operator: str, **options: str) -> DataFrame | None:
+        """The ``key`` and ``value`` rows that an operator of a stopped stream holds, if it ever ran."""
+        checkpoint = self._checkpoint(name)
+        if not (checkpoint / "commits").names():
+            return None
+        operators = self.spark.read.format("state-metadata").load(checkpoint.uri)
+        number = operators.where(F.col("operatorName") == operator).first()["operatorId"]
+        reader = self.spark.read.format("statestore").options(operatorId=number, **options)
+        return reader.load(checkpoint.uri)
 
     def read(self, name: str) -> DataFrame:
         """A serving table as it is now."""
@@ -179,6 +156,21 @@ class Runtime:
         write_batch = partial(write_once, table, prepare=prepare)
         return self.for_each_batch(name, rows, write_batch, every, mode, waits_for_watermark)
 
+    def append_unseen(
+        self, name: str, rows: DataFrame, key: Sequence[str], split_by: str, every: str
+    ) -> StreamingQuery:
+        """Append one row for each ``key`` that a table lacks, with neither state nor a watermark.
+
+        The table is split by a key column, and a batch looks only at the partitions that it touches.
+        """
+        table = self.folder_store.table(name).create(rows.schema, split_by=split_by)
+
+        def append(batch_rows: DataFrame, batch: Batch) -> None:
+            with cached(batch_rows.dropDuplicates(list(key))) as unique:
+                table.write(missing_from(unique, table.read_around(unique), key), batch)
+
+        return self.for_each_batch(name, rows, append, every)
+
     def for_each_batch(
         self,
         name: str,
@@ -197,6 +189,7 @@ class Runtime:
 
         def handle_batch(batch_rows: DataFrame, number: int) -> None:
             handle(batch_rows, Batch(writer_id(), number))
+            self.after_write(name)
 
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle_batch)
         return self.start(name, writer, every, waits_for_watermark)
@@ -215,11 +208,8 @@ class Runtime:
             Pace.EAGER: {"processingTime": "0 seconds"},
         }[self.pace]
         writer = writer.trigger(**trigger).option("checkpointLocation", checkpoint.uri)
-        settings = self._settings(waits_for_watermark)
-        if checkpoint.is_mounted():
-            settings |= _MOUNTED_CHECKPOINTS
         # A stream copies the session's settings as it starts, so they can be put back right away.
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, self._settings(waits_for_watermark)):
             return writer.queryName(f"{name}@{zlib.crc32(self.work_dir.encode()):08x}").start()
 
     def _settings(self, waits_for_watermark: bool) -> dict[str, Setting]:
@@ -240,10 +230,26 @@ class Runtime:
     def _checkpoint(self, name: str) -> Location:
         return Location(self.spark, f"{self.work_dir}/checkpoints/{name}")
 
-    def _end_markers(self) -> Location:
-        folder = Location(self.spark, f"{self.work_dir}/end_of_input")
-        folder.make_folder()
-        return folder
+
+@dataclass(frozen=True)
+class _Subscription:
+    """A bus as one consumer sees it."""
+
+    bus: Source
+    position: str
+    notes: Location
+
+    def subscribe(self, spark: SparkSession, topic: Topic, start: Start | None = None) -> DataFrame:
+        return self.bus.subscribe(spark, topic, start or Start(self.position, self.notes / topic.name))
+
+
+def _outputs_in(spark: SparkSession, work_dir: str) -> dict:
+    return {
+        "work_dir": work_dir,
+        "outbox": FolderBus(f"{work_dir}/published"),
+        "serving": FolderStore.in_work_dir(spark, work_dir),
+        "lake_dir": f"{work_dir}/lake",
+    }
 
 
 Starter = Callable[[Runtime], StreamingQuery | list[StreamingQuery]]

@@ -4,6 +4,7 @@ They neither validate nor drop repeats, so a cart's faults travel on to its orde
 A published message keeps the position and arrival time of the message that it answers.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,14 +23,24 @@ from tillflow.functions.times import plus_minutes
 from tillflow.operators.cleaning import decode, payload_text
 from tillflow.operators.joins import flag_matches, lookup
 from tillflow.operators.orders import ordered_cart_ids
+from tillflow.schemas import POSITION
+from tillflow.sources.bus import LATEST, FolderBus
 from tillflow.sources.datasets import load_messages
 from tillflow.sources.topics import CARTS, DELIVERIES, ORDERS, UNKNOWN_KEY, Topic
+from tillflow.storage.tables import Batch
 from tillflow.streaming import ingest
 from tillflow.streaming.runtime import Runtime, await_all
 
 LOCATED_CARTS = "located_carts"
+ORDER_SERVICE = "order_service"
+DELIVERY_SERVICE = "delivery_service"
+
+# On a live bus, what was retained before a service first started has been answered or is stale.
+LIVE_START_POSITIONS = {ORDER_SERVICE: LATEST, DELIVERY_SERVICE: LATEST}
+
+# Is given each batch of messages that a service has answered.
+Audit = Callable[[DataFrame, Batch], None]
 
-_POSITION = ("partition_id", "msg_offset")
 _EVERY = "1 second"
 
 
@@ -42,7 +53,7 @@ def place_orders(cart_messages: DataFrame, percent: int = CONVERSION_PERCENT) ->
         order_id,
         order_id=order_id,
         order_timestamp=F.col("arrived_at"),
-        delivery_speed=draw_speed(*_POSITION),
+        delivery_speed=draw_speed(*POSITION),
         status=F.lit("Pending"),
     )
 
@@ -50,7 +61,7 @@ def place_orders(cart_messages: DataFrame, percent: int = CONVERSION_PERCENT) ->
 def schedule_deliveries(order_messages: DataFrame) -> DataFrame:
     """A delivery message for every readable order, timed by the order's speed."""
     orders = decode(order_messages, ORDERS, ["order_id", "order_timestamp", "delivery_speed"])
-    minutes = draw_delivery_minutes(F.col("delivery_speed"), *_POSITION)
+    minutes = draw_delivery_minutes(F.col("delivery_speed"), *POSITION)
     return _answers(
         orders.where("readable"),
         F.coalesce("order_id", F.lit(UNKNOWN_KEY)),
@@ -59,16 +70,32 @@ def schedule_deliveries(order_messages: DataFrame) -> DataFrame:
     )
 
 
-def start_order_service(runtime: Runtime) -> StreamingQuery:
+def start_order_service(runtime: Runtime, audit: Audit | None = None) -> StreamingQuery:
     """Turn 30% of the streamed carts into messages on the order topic."""
-    orders = place_orders(runtime.messages(CARTS))
-    return runtime.start("order_service", runtime.outbox.publisher(orders, ORDERS), _EVERY)
+    return _start_service(runtime, ORDER_SERVICE, CARTS, place_orders, ORDERS, audit)
 
 
-def start_delivery_service(runtime: Runtime) -> StreamingQuery:
+def start_delivery_service(runtime: Runtime, audit: Audit | None = None) -> StreamingQuery:
     """Answer each streamed order with a message on the delivery topic."""
-    writer = runtime.outbox.publisher(schedule_deliveries(runtime.messages(ORDERS)), DELIVERIES)
-    return runtime.start("delivery_service", writer, _EVERY)
+    return _start_service(runtime, DELIVERY_SERVICE, ORDERS, schedule_deliveries, DELIVERIES, audit)
+
+
+def _start_service(
+    runtime: Runtime,
+    name: str,
+    source: Topic,
+    answer: Callable[[DataFrame], DataFrame],
+    target: Topic,
+    audit: Audit | None,
+) -> StreamingQuery:
+    def publish(messages: DataFrame, batch: Batch) -> None:
+        runtime.outbox.publish(answer(messages), target, batch)
+        if audit:
+            audit(messages, batch)
+
+    if isinstance(runtime.outbox, FolderBus):
+        runtime.outbox.location(runtime.spark, target).make_folder()
+    return runtime.for_each_batch(name, runtime.as_consumer(name).messages(source), publish, _EVERY)
 
 
 def outcome_by_location(carts: DataFrame, orders: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -94,21 +121,21 @@ def outcome_by_location(carts: DataFrame, orders: DataFrame, deliveries: DataFra
 
 def carts_to_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the order service over the archived carts, and show the messages that it published."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_order_service(runtime))
     fields = ["user_id", "cart_total", "order_id", "order_timestamp", "delivery_speed", "status"]
-    return _published(runtime, ORDERS, fields).select(*_POSITION, "msg_key", "payload", *fields)
+    return _published(runtime, ORDERS, fields).select(*POSITION, "msg_key", "payload", *fields)
 
 
 def orders_to_deliveries(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Run the delivery service over the archived orders, and show the messages it published."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_delivery_service(runtime))
     fields = ["order_id", "cart_total", "delivery_speed", "status", "delivery_timestamp"]
     return _published(runtime, DELIVERIES, [*fields, "order_timestamp"]).select(
-        *_POSITION, "msg_key", "payload", _start_time().alias("start_time"), *fields
+        *POSITION, "msg_key", "payload", _start_time().alias("start_time"), *fields
     )
 
 
@@ -116,7 +143,7 @@ def cart_to_delivery_end_to_end(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Take the archived carts through both services into tables, and report per location."""
-    upstream = Runtime.over_archive(spark, data_dir, work_dir, [CARTS])
+    upstream = Runtime.over_archive(spark, data_dir, work_dir).within("end_to_end")
     downstream = replace(upstream, bus=upstream.outbox)
     carts = upstream.records(CARTS, ["cart_id", "timestamp", "location"])
     # Each topic's two consumers run together, once the topic has been published.

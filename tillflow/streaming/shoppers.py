@@ -8,28 +8,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.nulls import present
 from tillflow.functions.sketches import distinct_sketch
-from tillflow.functions.times import HOUR, duration_text
+from tillflow.functions.times import HOUR, duration_text, shifted
 from tillflow.operators.cleaning import valid_records
-from tillflow.sources.datasets import load_stream
+from tillflow.operators.orders import first_orders
+from tillflow.operators.windows import CLOCK, after_epoch, window_totals, with_clock
+from tillflow.sources.datasets import load
 from tillflow.sources.topics import CARTS, ORDERS
-from tillflow.storage.tables import Table
+from tillflow.storage.scratch import cached, materialize
+from tillflow.storage.tables import Batch, Table
 from tillflow.streaming.runtime import Runtime, await_all
 
 CART_SESSIONS = "cart_sessions"
 CUSTOMER_TOTALS = "customer_totals"
+COUNTED_ORDERS = "counted_orders"
 ACTIVE_SHOPPERS = "active_shoppers"
 
 SESSION_GAP = timedelta(minutes=30)
 
 _EVERY = "1 minute"
+_STARTING_TOTALS = Batch("lake", 0)
+# Sessions need true gaps also before 1970, so their clock is not held at the epoch but runs ahead.
+_TWO_MILLENNIA = timedelta(days=730_485)
 
 
 def start_cart_sessions(runtime: Runtime, gap: timedelta = SESSION_GAP) -> StreamingQuery:
     """Append each shopper's visit once it is over: when more than ``gap`` passes without a cart."""
-    carts = runtime.records(CARTS, ["user_id", "timestamp", "cart_total"], until_end=True)
+    columns = ["user_id", "timestamp", "cart_total", CLOCK]
     sessions = (
-        carts.where(present("user_id", "timestamp"))
-        .groupBy("user_id", F.session_window("timestamp", duration_text(gap)))
+        runtime.records(CARTS, columns, lambda time: shifted(time, _TWO_MILLENNIA))
+        .where(present("user_id", "timestamp"))
+        .groupBy("user_id", F.session_window(CLOCK, duration_text(gap)))
         .agg(
             F.min("timestamp").alias("first_cart"),
             F.max("timestamp").alias("last_cart"),
@@ -41,57 +49,52 @@ def start_cart_sessions(runtime: Runtime, gap: timedelta = SESSION_GAP) -> Strea
     return runtime.serve(CART_SESSIONS, sessions, _EVERY, waits_for_watermark=True)
 
 
+def open_sessions(runtime: Runtime) -> DataFrame:
+    """The visits that the stopped stream still holds, as far as they have got. They stay open."""
+    closed = runtime.read(CART_SESSIONS)
+    state = runtime.state(CART_SESSIONS, "sessionWindowStateStoreSaveExec")
+    if state is None:
+        return closed.limit(0)
+    return materialize(state.select("value.*").drop("session_window").toDF(*closed.columns))
+
+
 def start_active_shoppers(runtime: Runtime) -> StreamingQuery:
     """Keep an estimate of the distinct shoppers per hour and location current.
 
     A window's state is one sketch of bounded size. Sketches ignore repeats, so no cart is kept.
     """
     carts = valid_records(runtime.messages(CARTS), CARTS, ["user_id", "timestamp", "location"])
-    shoppers = (
-        carts.where(present("user_id"))
-        .withWatermark("timestamp", duration_text(runtime.watermark_delay))
-        .groupBy(F.window("timestamp", duration_text(HOUR)), "location")
-        .agg(F.hll_sketch_estimate(distinct_sketch("user_id")).alias("shoppers"))
-        .select(F.col("window.start").alias("window_start"), "location", "shoppers")
-    )
+    known = carts.where(present("user_id"))
+    timed = with_clock(known, after_epoch("timestamp"), runtime.watermark_delay)
+    estimate = F.hll_sketch_estimate(distinct_sketch("user_id")).alias("shoppers")
+    shoppers = window_totals(timed, "timestamp", HOUR, ["location"], [estimate]).drop("window_end")
     return runtime.serve(ACTIVE_SHOPPERS, shoppers, _EVERY, key=["window_start", "location"])
 
 
 def start_customer_totals(runtime: Runtime) -> StreamingQuery:
     """Keep each shopper's lifetime orders and spending current, counting every order id once.
 
-    The first batch loads the starting totals from the lake, and its order ids into the stream's
-    state. From then on a batch costs only its own size: neither the lake nor the totals are read
-    again. An id may come back at any time, so the state keeps all of them.
+    The starting totals come from the lake, once. An id may come back at any time, so counted ids
+    are kept in a table by hash and not in the stream, which has no state.
     """
-    fields = ["order_id", "order_timestamp", "user_id", "cart_total"]
-    archived = load_stream(runtime.spark, runtime.data_dir, "lake_orders").select(*fields)
+    archived = load(runtime.spark, runtime.data_dir, "lake_orders")
+    counted = runtime.folder_store.table(COUNTED_ORDERS)
+    counted.create(archived.select("order_id").schema, split_by="order_id")
+    totals = customer_totals_table(runtime).create(_totals_of(archived, False).schema, ["user_id"])
+
+    def count_new(orders: DataFrame, batch: Batch) -> None:
+        if counted.holds(batch):
+            return
+        with cached(first_orders(orders, "user_id", "cart_total")) as unique:
+            new = unique.join(counted.read_around(unique), "order_id", "left_anti")
+            # In this order, a batch that is run again after a crash finds the same new orders.
+            totals.write(_totals_of(new, are_streamed=batch != _STARTING_TOTALS), batch)
+            counted.write(new.select("order_id"), batch)
+
+    count_new(archived, _STARTING_TOTALS)
+    fields = [*ORDERS.key, "user_id", "cart_total"]
     streamed = valid_records(runtime.messages(ORDERS), ORDERS, fields)
-    orders = archived.withColumn("streamed", F.lit(False)).unionByName(
-        streamed.withColumn("streamed", F.lit(True))
-    )
-    time = F.col("order_timestamp")
-    lake_first = F.struct("streamed", time.isNull(), time)
-    # The clock stands still within a batch. An id that was only ever seen at one time is new.
-    by_id = (
-        orders.where(present("order_id"))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("order_id")
-        .agg(
-            F.min_by(F.struct("user_id", "cart_total", "streamed"), lake_first).alias("order"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
-    additions = by_id.where(F.col("is_new") & present("order.user_id")).select(
-        "order.user_id",
-        F.lit(1).cast("long").alias("total_orders"),
-        F.col("order.cart_total").alias("total_spent"),
-        F.col("order.streamed").cast("long").alias("new_orders"),
-    )
-    table = customer_totals_table(runtime).create(additions.schema, key=["user_id"])
-    return runtime.write(
-        CUSTOMER_TOTALS, additions, table, _EVERY, "update", lambda rows, _: _add_up(rows)
-    )
+    return runtime.for_each_batch(CUSTOMER_TOTALS, streamed, count_new, _EVERY)
 
 
 def customer_totals_table(runtime: Runtime) -> Table:
@@ -100,24 +103,22 @@ def customer_totals_table(runtime: Runtime) -> Table:
 
 
 def stream_cart_sessions(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, input_ends: bool = True
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The archived carts grouped into visits that end after 30 quiet minutes.
 
-    If ``input_ends``, every visit is reported. Otherwise the newest stay open for a later run.
+    The newest visits are reported as far as they have got, and stay open for a later run.
     """
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS])
-    if input_ends:
-        runtime.end_input()
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_cart_sessions(runtime))
-    return runtime.read(CART_SESSIONS)
+    return runtime.read(CART_SESSIONS).unionByName(open_sessions(runtime))
 
 
 def approx_active_shoppers(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Estimated distinct shoppers per hour and location, streamed from the archived carts."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [CARTS])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_active_shoppers(runtime))
     return runtime.read(ACTIVE_SHOPPERS)
 
@@ -126,11 +127,20 @@ def stream_customer_totals(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Each shopper's lifetime orders and spending: the lake plus the archived order stream."""
-    runtime = Runtime.over_archive(spark, data_dir, work_dir, [ORDERS, "lake_orders"])
+    runtime = Runtime.over_archive(spark, data_dir, work_dir)
     await_all(start_customer_totals(runtime))
     return customer_totals_table(runtime).read()
 
 
+def _totals_of(orders: DataFrame, are_streamed: bool) -> DataFrame:
+    by_shopper = orders.where(present("user_id")).groupBy("user_id")
+    return by_shopper.agg(
+        F.count("*").alias("total_orders"),
+        F.sum("cart_total").alias("total_spent"),
+        F.count_if(F.lit(are_streamed)).alias("new_orders"),
+    )
+
+
 def _add_up(additions: DataFrame) -> DataFrame:
     totals = (F.sum(name).alias(name) for name in ("total_orders", "total_spent", "new_orders"))
     return additions.groupBy("user_id").agg(*totals)

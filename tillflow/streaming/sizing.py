@@ -1,33 +1,15 @@
-"""How much room a stream's state gets."""
+"""How a stream's state is laid out. It follows from settings alone, never from the input."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
-
-from pyspark.sql import SparkSession
 
 from tillflow.session import Setting
-from tillflow.sources.datasets import load_all, table_usage
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Every partition writes files in every batch, so below this much compressed input it only costs.
-_LEAST_PARTITION_BYTES = 1 << 20
-_MOST_PARTITION_RECORDS = 10_000_000
-# Up to here one task drops a third of all records as copies within a few seconds.
-_LARGE_BATCH_RECORDS = 5_000_000
-# What a record takes on the heap when it is both deduplicated and joined, and how much of the
-# executors' memory state may fill.
-_HEAP_BYTES_PER_RECORD = 750
-_HEAP_SHARE = 0.4
-
 
 @dataclass(frozen=True)
 class StateSizing:
-    """The layout of a stream's state. The default suits live use, where batches are limited.
-
-    A checkpoint keeps the ``partitions`` and ``on_disk`` that it began with.
-    """
+    """A checkpoint keeps the ``partitions`` and ``on_disk`` that it began with."""
 
     partitions: int | None = None
     """By default the session's shuffle partitions."""
@@ -35,29 +17,8 @@ class StateSizing:
     """Whether state is kept in RocksDB. The heap is several times as fast, but can run out."""
     cache_megabytes: int = 2048
     """The memory that all RocksDB stores of one executor share."""
-    large_batches: bool = False
-    """Whether to thin out copies before the shuffle, and to do without counting state rows."""
-
-    @classmethod
-    def for_backlog(
-        cls, spark: SparkSession, data_dir: str, tables: Sequence[str]
-    ) -> "StateSizing":
-        """Room for stored ``tables`` that arrive as one batch."""
-        cores = spark.sparkContext.defaultParallelism
-        size = sum(table_usage(spark, data_dir, name).bytes for name in tables)
-        if size < cores * _LEAST_PARTITION_BYTES:
-            return cls(size // _LEAST_PARTITION_BYTES + 1, on_disk=False)
-        records = sum(table.count() for table in load_all(spark, data_dir, *tables))
-        return cls.for_records(records, cores, _executor_memory(spark))
-
-    @classmethod
-    def for_records(cls, records: int, cores: int, memory_bytes: int) -> "StateSizing":
-        """Room for a batch of ``records`` on executors with these cores and memory in all."""
-        return cls(
-            partitions=max(cores, ceil(records / _MOST_PARTITION_RECORDS)),
-            on_disk=records * _HEAP_BYTES_PER_RECORD > _HEAP_SHARE * memory_bytes,
-            large_batches=records > _LARGE_BATCH_RECORDS,
-        )
+    join_salts: int = 4
+    """Over how many state keys a join spreads the orders of one cart. Fixed for a checkpoint."""
 
     def settings(self) -> dict[str, Setting]:
         """The Spark settings that give a new stream this layout."""
@@ -70,15 +31,6 @@ class StateSizing:
                 "rocksdb.changelogCheckpointing.enabled": True,
                 "rocksdb.boundedMemoryUsage": True,
                 "rocksdb.maxMemoryUsageMB": self.cache_megabytes,
-                "rocksdb.trackTotalNumberOfRows": not self.large_batches,
             }
             settings |= {f"spark.sql.streaming.stateStore.{name}": store[name] for name in store}
         return settings
-
-
-def _executor_memory(spark: SparkSession) -> int:
-    """The heap that Spark manages on the executors that are there now."""
-    processes = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
-    heaps = sorted(process.totalOnHeapStorageMemory() for process in processes)
-    # On a cluster one of the processes runs no tasks. Leaving out the largest is safe.
-    return sum(heaps[:-1] or heaps)
