@@ -1,6 +1,5 @@
 """The jobs and the pipeline, from a data folder to their results."""
 
-import inspect
 from pathlib import Path
 
 import duckdb
@@ -12,10 +11,9 @@ from tests.comparing import assert_same_rows, rows_of, values
 from tests.llm.corpora import SCHEMA, documents, edited, ids_in, odd_rows, prose
 from tillflow.definitions import definition, has_definition
 from tillflow.llm import jobs, token_shards, warc, workers
+from tillflow.llm.__main__ import JOBS, main
 from tillflow.storage.scratch import materialize
 
-JOBS = {name: job for name, job in vars(jobs).items() if inspect.getmodule(job) is jobs}
-
 
 @pytest.mark.parametrize("name", list(filter(has_definition, JOBS)))
 def test_a_job_matches_its_sql(spark, sample_root, name):
@@ -66,6 +64,13 @@ def test_tasks_that_fail_after_writing_their_file_change_nothing(
     assert files == calm_files
 
 
+def test_the_command_line_runs_a_job_and_keeps_its_files(spark, sample_root, tmp_path):
+    data, output = str(sample_root / "sf0.001"), str(tmp_path / "listed")
+    main(["warc_round_trip", "--data", data, "--work", str(tmp_path), "--output", output])
+    assert spark.read.parquet(output).count() == spark.read.parquet(f"{data}/pages.parquet").count()
+    assert list(tmp_path.glob("warc/*.warc.zst"))
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, plain_ids):
     notice, article = "All rights are reserved by the publisher.", prose(50, 300)
     rows = [

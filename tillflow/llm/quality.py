@@ -4,7 +4,6 @@ The ledger has a document's measurements and one bit for each rule that it fails
 ablations are bit operations on that number, so they never read a text again.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -12,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.binding import let
 from tillflow.llm.corpus import BLANKS, WORD, whole_text
 
 
@@ -125,7 +125,7 @@ def rule_ablations(ledger: DataFrame, policy: Policy = PRODUCTION) -> DataFrame:
 
 def _with_ledger(docs: DataFrame, carried: Column) -> DataFrame:
     # Filters cannot be pushed through a generator, so none of them measures the text again.
-    measured = docs.select(carried, F.inline(F.array(_let(whole_text(), _measurements))))
+    measured = docs.select(carried, F.inline(F.array(let(whole_text(), _measurements))))
     bits = (F.shiftleft(F.expr(rule.fails).cast("long"), rule.bit) for rule in RULES)
     return measured.withColumn("failures", reduce(lambda left, right: left.bitwiseOR(right), bits))
 
@@ -146,7 +146,7 @@ def _measurements(text: Column) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _let(_word_triples(words), _words_in_repeats),
+            "n_repeat_words": let(_word_triples(words), _words_in_repeats),
             "n_letter_words": F.size(words) - F.regexp_count(text, F.lit(letterless)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_lines": F.size(lines),
@@ -158,7 +158,7 @@ def _measurements(text: Column) -> Column:
 
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(F.struct(words.alias("words"), lines.alias("lines")), measure)
+    return let(F.struct(words.alias("words"), lines.alias("lines")), measure)
 
 
 def _word_triples(words: Column) -> Column:
@@ -180,9 +180,4 @@ def _words_in_repeats(triples: Column) -> Column:
 
     placed = F.transform(triples, lambda triple, at: F.struct(triple.alias("triple"), at.alias("at")))
     has_repeats = F.size(F.array_distinct(triples)) < F.size(triples)
-    return F.when(has_repeats, _let(F.sort_array(placed), covered)).otherwise(0)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, even where ``use`` reads it inside a loop."""
-    return F.transform(F.array(value), use)[0]
+    return F.when(has_repeats, let(F.sort_array(placed), covered)).otherwise(0)

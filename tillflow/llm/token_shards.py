@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.corpus import ids_and_texts
 from tillflow.llm.grammar import Grammar
-from tillflow.llm.running_totals import with_totals_before
 from tillflow.llm.task_files import new_folder, open_file, publishing
 from tillflow.llm.tokenizing import ID_TYPE, json_encoder, share_vocabulary
-from tillflow.llm.workers import Batches, as_blobs, bounds_of, map_batches, spread
+from tillflow.llm.workers import Batches, as_blobs, bounds_of, map_batches, rows_in, spread
+from tillflow.operators.running_totals import with_totals_before
 from tillflow.storage.files import Location
 from tillflow.storage.scratch import materialize
 
@@ -129,7 +129,7 @@ def read_token_documents(spark: SparkSession, folder: str) -> DataFrame:
     folder_uri = Location(spark, folder).full_uri()
 
     def read(batches: Batches) -> Batches:
-        for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
+        for entry in rows_in(batches):
             shard = _read_shard(folder_uri, entry["file"], entry["offset"], entry["size"])
             bounds = bounds_of(shard.doc_lengths)
             yield pa.record_batch(
