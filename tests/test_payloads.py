@@ -115,7 +115,9 @@ def test_an_element_that_is_no_line_is_null_and_its_neighbours_stand(shop):
 def test_of_two_fields_with_one_name_the_later_counts(shop):
     twice = b'{"cart_id": "a", "cart_id": "b", "cart_total": %s}'
     records = decoded(shop, twice % b"1", twice % b'"n/a"')
-    assert [(record["cart_id"], record["cart_total"]) for record in records] == [("b", 1), ("b", None)]
+    assert [
+        (record["cart_id"], record["cart_total"]) for record in records
+    ] == [("b", 1), ("b", None)]
 
 
 def test_damaged_payloads_are_readable_exactly_when_python_can_read_them(shop):
@@ -132,7 +134,9 @@ def test_damaged_payloads_are_readable_exactly_when_python_can_read_them(shop):
         payload = bytearray(as_payload(draw.choice(originals)))
         for _ in range(draw.randint(1, 3)):
             at_byte = draw.randrange(len(payload) + 1)
-            payload[at_byte : at_byte + draw.randrange(3)] = draw.sample(b'{}[]",:\\ 0e-.', draw.randrange(3))
+            payload[
+                at_byte : at_byte + draw.randrange(3)
+            ] = draw.sample(b'{}[]",:\\ 0e-.', draw.randrange(3))
         payloads.append(bytes(payload))
     found = [record["readable"] for record in decoded(shop, *payloads)]
     assert [text for text, readable in zip(payloads, found) if readable != python_reads(text)] == []

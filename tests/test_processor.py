@@ -59,7 +59,8 @@ def test_the_views_exist_from_the_start_and_follow_each_batch(shop):
 
 
 @pytest.mark.parametrize(
-    ("limit", "folder"), [({"max_files_per_batch": 2}, "."), ({"max_messages_per_batch": 2}, "sliced")]
+    ("limit", "folder"),
+    [({"max_files_per_batch": 2}, "."), ({"max_messages_per_batch": 2}, "sliced")],
 )
 def test_the_processor_takes_a_batch_limit(shop, limit, folder):
     for number in range(3):
@@ -69,11 +70,13 @@ def test_the_processor_takes_a_batch_limit(shop, limit, folder):
     assert (sizes["live_orders"], sizes["orders_lake"], len(batches)) == (3, 3, 2)
 
 
-def test_catching_up_respects_the_limit_and_stores_each_record_from_its_first_batch(spark, sample_root):
+def test_catching_up_keeps_the_limit_and_stores_records_from_their_first_batch(spark, sample_root):
     data_dir = str(sample_root / "sf0.01")
     account = rows_of(catch_up_in_limited_batches(spark, data_dir))
     described = ("topic", "partition_id", "msg_offset", "record_id", "event_time", "valid")
-    assert values(account, *described) == values(sql_rows(data_dir, definition("decoded_messages")), *described)
+    assert values(account, *described) == values(
+        sql_rows(data_dir, definition("decoded_messages")), *described
+    )
     for topic in ("carts", "orders", "deliveries"):
         rows = [row for row in account if row["topic"] == topic]
         sizes = Counter(values(rows, "batch_no"))
@@ -81,7 +84,9 @@ def test_catching_up_respects_the_limit_and_stores_each_record_from_its_first_ba
         by_offset = [(part, batch) for part, _, batch in values(rows, *POSITION, "batch_no")]
         assert by_offset == sorted(by_offset)
         valid, stored = ([row for row in rows if row[flag]] for flag in ("valid", "stored"))
-        first = {row[:2]: row for row in reversed(values(valid, "record_id", "event_time", "batch_no"))}
+        first = {
+            row[:2]: row for row in reversed(values(valid, "record_id", "event_time", "batch_no"))
+        }
         assert values(stored, "record_id", "event_time", "batch_no") == list(first.values())[::-1]
 
 

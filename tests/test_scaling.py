@@ -165,7 +165,9 @@ def test_the_orders_of_a_flooded_cart_are_stored_once_under_several_keys(shop, w
     shop.send(CARTS, cart("c1"))
     shop.send(ORDERS, *(order("o1", at(seconds=second)) for second in range(400)))
     assert len(shop.run(matching.stream_cart_order_matches)) == 400
-    orders = shop.runtime().state(matching.CART_ORDER_MATCHES, "symmetricHashJoin", joinSide="right")
+    orders = shop.runtime().state(
+        matching.CART_ORDER_MATCHES, "symmetricHashJoin", joinSide="right"
+    )
     per_key = values(rows_of(orders.groupBy("key").count()), "count")
     assert sum(per_key) == 400 and max(per_key) < 130
 
@@ -182,7 +184,9 @@ def test_tables_of_all_history_need_no_stream_state_and_are_read_by_a_scan(shop,
 
 
 def test_a_batch_of_trips_meets_only_the_days_within_reach(shop):
-    shop.send(ORDERS, *(order("o1", at(days=day)) for day in (0, 20, 23, 30)), order("o2", at(days=30)))
+    shop.send(
+        ORDERS, *(order("o1", at(days=day)) for day in (0, 20, 23, 30)), order("o2", at(days=30))
+    )
     shop.send(DELIVERIES, delivery("o1", at(days=30)))
     shop.run(delivery_times.stream_delivery_performance)
     waiting = shop.runtime().folder_store.table(delivery_times.TRIP_EVENTS)
@@ -192,7 +196,9 @@ def test_a_batch_of_trips_meets_only_the_days_within_reach(shop):
 
 def test_the_metrics_remember_only_keys_that_can_still_be_repeated(shop):
     for hour in range(4):
-        shop.send(CARTS, *(cart(f"c{n}", at(hours=hour)) for n in range(10)), arrived=at(hours=hour))
+        shop.send(
+            CARTS, *(cart(f"c{n}", at(hours=hour)) for n in range(10)), arrived=at(hours=hour)
+        )
     shop.run(monitoring.stream_progress_metrics)
     assert shop.runtime().read("recent_carts").count() == 20
 

@@ -136,7 +136,9 @@ def test_services_skip_what_was_retained_and_keep_their_start_for_good(shop):
     def report(**start_positions):
         runtime = replace(shop.runtime(), start_positions=start_positions)
         await_all(*start_consumers(runtime))
-        return values(rows_of(consumer_report(runtime)), "consumer", "skipped", "consumed", "published")
+        return values(
+            rows_of(consumer_report(runtime)), "consumer", "skipped", "consumed", "published"
+        )
 
     shop.send(ORDERS, order("retained"))
     assert report(**LIVE_START_POSITIONS) == [("delivery_service", 1, 0, 0), ("processor", 0, 1, 0)]

@@ -103,7 +103,9 @@ def test_a_lake_by_date_reads_and_streams_like_a_plain_one(shop):
 
 
 def test_an_order_id_is_remembered_across_restarts(shop):
-    shop.send(ORDERS, order("a", at(0)), order("a", at(-2)), order("b", None), order(None), arrived=at(60))
+    shop.send(
+        ORDERS, order("a", at(0)), order("a", at(-2)), order("b", None), order(None), arrived=at(60)
+    )
     assert values(shop.run(ingest.stream_dedup_orders_by_id), "order_id") == ["a", "b"]
     shop.send(ORDERS, order("a", at(2)), order("b", at(1)), order("c", at(1)), arrived=at(60))
     assert values(shop.run(ingest.stream_dedup_orders_by_id), "order_id") == ["a", "b", "c"]

@@ -87,7 +87,9 @@ def test_a_refused_overwrite_publishes_nothing(open_table, rows):
 
 def test_an_upsert_rewrites_only_its_days_and_reading_stays_a_scan(spark, tmp_path, capsys):
     def sales(day: int, total: int):
-        return spark.range(1, numPartitions=1).select(F.lit(at(days=day)), F.lit(total)).toDF("k", "v")
+        return spark.range(1, numPartitions=1).select(
+            F.lit(at(days=day)), F.lit(total)
+        ).toDF("k", "v")
 
     table = Table(spark, str(tmp_path)).create(sales(0, 0).schema, key=["k"])
     for number in range(50):
@@ -100,12 +102,16 @@ def test_an_upsert_rewrites_only_its_days_and_reading_stays_a_scan(spark, tmp_pa
     stored.explain()
     assert "Exchange" not in capsys.readouterr().out and len(stored.inputFiles()) == 5
     replaced = table.replaced_folders()
-    assert len(replaced) == 45 and not any(old in file for old in replaced for file in stored.inputFiles())
+    assert len(replaced) == 45 and not any(
+        old in file for old in replaced for file in stored.inputFiles()
+    )
 
 
 @pytest.mark.parametrize("key", [(), ["k"]])
 def test_only_the_partitions_around_some_rows_are_read(spark, tmp_path, key):
-    days = spark.createDataFrame([(at(days=1), 1), (at(days=2), 2), (None, 3)], "k timestamp, v int")
+    days = spark.createDataFrame(
+        [(at(days=1), 1), (at(days=2), 2), (None, 3)], "k timestamp, v int"
+    )
     table = Table(spark, str(tmp_path)).create(days.schema, key, split_by="k")
     table.write(days)
     assert values(rows_of(table.read_around(days.where("v > 1"))), "v") == [2, 3]

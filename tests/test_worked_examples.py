@@ -38,9 +38,11 @@ def test_only_an_order_with_an_id_rescues_a_cart(shop, result):
 
 
 def test_an_item_counts_once_per_cart_but_with_all_its_lines(shop, result):
-    twice = '[{"item_name":"Saw","quantity":2,"subtotal":8.0},{"item_name":"Saw","quantity":1},null]'
+    twice = '[{"item_name":"Saw","quantity":2,"subtotal":8},{"item_name":"Saw","quantity":1},null]'
     other = '[{"item_name":"Saw","quantity":5},{"item_name":"Lamp","quantity":1}]'
-    carts = [("left", twice), ("left", twice), ("c1", other), ("cut off", twice[:-1]), ("none", None)]
+    carts = [
+        ("left", twice), ("left", twice), ("c1", other), ("cut off", twice[:-1]), ("none", None)
+    ]
     shop.store("serving_carts", *(stored(cart(name), items) for name, items in carts))
     shop.store("serving_orders", stored(order()))
     assert result("abandoned_value_by_item") == [("Lamp", 1, 0, 0, 0.0), ("Saw", 2, 1, 3, 8.0)]
@@ -51,13 +53,19 @@ def test_a_resent_cart_is_one_cart_two_orders_and_one_delivered_id(shop, result)
     shop.send(CARTS, cart("a"), cart("g", total=7.0), cart(None, location=None), b"{")
     shop.send(CARTS, cart("g", total=7.0), arrived=at(1))
     shop.send(CARTS, cart("g", total=-7.0), arrived=at(2))
-    assert result("cart_to_delivery_end_to_end") == [(None, 1, 1, 0, 0.0, 0), ("Town", 2, 1, 2, 14.0, 1)]
+    assert result("cart_to_delivery_end_to_end") == [
+        (None, 1, 1, 0, 0.0, 0), ("Town", 2, 1, 2, 14.0, 1)
+    ]
 
 
 def test_the_audit_names_the_first_problem_that_fits(shop, result):
-    cases = {"a": (None, None), "b": (-1.0, None), "c": (1.0, [None]), "d": (1.0, []), "e": (0.0, [])}
+    cases = {
+        "a": (None, None), "b": (-1.0, None), "c": (1.0, [None]), "d": (1.0, []), "e": (0.0, [])
+    }
     cases |= {"f": (10.004, [item()]), "g": (10.006, [item()])}
-    shop.store("lake_deliveries", *(delivery(n, cart_total=t, items=i) for n, (t, i) in cases.items()))
+    shop.store(
+        "lake_deliveries", *(delivery(n, cart_total=t, items=i) for n, (t, i) in cases.items())
+    )
     assert result("cart_total_audit") == [
         ("a", at(), None, None, "no_total"),
         ("b", at(), -1.0, None, "negative_total"),
@@ -68,19 +76,29 @@ def test_the_audit_names_the_first_problem_that_fits(shop, result):
 
 
 def test_a_repeated_pick_keeps_its_place_and_takes_the_last_quantity(shop, result):
-    listed = ({"item_name": n, "category": "Tools", "price": p} for n, p in (("Saw", 0.1), ("Awl", 2.0)))
+    listed = (
+        {"item_name": n, "category": "Tools", "price": p} for n, p in (("Saw", 0.1), ("Awl", 2.0))
+    )
     shop.store("product_catalog", *listed)
-    picks = [(1, "Saw", 9), (2, "Awl", 1), (2, "Awl", 1), (3, "Saw", 3), (4, "Awl", 0), (5, "saw", 1)]
+    picks = [
+        (1, "Saw", 9), (2, "Awl", 1), (2, "Awl", 1), (3, "Saw", 3), (4, "Awl", 0), (5, "saw", 1)
+    ]
     for number, name, quantity in picks:
-        where = {"cart_id": "c1", "user_id": None if number == 3 else "u1", "picked_at": at(-number)}
-        shop.store("cart_picks", where | {"pick_id": number, "item_name": name, "quantity": quantity})
+        where = {
+            "cart_id": "c1", "user_id": None if number == 3 else "u1", "picked_at": at(-number)
+        }
+        shop.store(
+            "cart_picks", where | {"pick_id": number, "item_name": name, "quantity": quantity}
+        )
     lines = [item("Saw", "Tools", 0.1, 3, subtotal=0.3), item("Awl", "Tools", 2.0)]
     assert result("carts_from_picks") == [("c1", None, None, at(-3), lines, 2.3)]
 
 
 def test_category_windows_take_null_lines_and_refuse_late_orders(shop, result):
     shop.send(ORDERS, order("a", at(50), items=[item(), None]))
-    later = [order("a", at(50)), order("b", at(50.5)), order("late", at(45)), order("c", at(45, **JUST))]
+    later = [
+        order("a", at(50)), order("b", at(50.5)), order("late", at(45)), order("c", at(45, **JUST))
+    ]
     shop.send(ORDERS, *later, arrived=at(60))
     assert result("category_windows_upsert") == [
         (at(45), "Lighting", 10.0, 1, at(60)),
@@ -101,7 +119,9 @@ def test_the_funnel_dates_a_cart_by_its_first_time(shop, result):
 def test_a_tie_between_categories_goes_to_the_least_code_point(shop, result):
     lines = [item(category=name) for name in ("apples", "Zinc", None, None)]
     shop.store("lake_orders", order("a", at(1), 1.0, items=lines), order("a", at(9), 50.0))
-    shop.store("lake_orders", order("b", None, 2.0, items=[]), order("c", None, user_id="u2", items=None))
+    shop.store(
+        "lake_orders", order("b", None, 2.0, items=[]), order("c", None, user_id="u2", items=None)
+    )
     assert result("customer_order_summary") == [
         ("u1", 2, 3.0, at(1), at(1), "Zinc"),
         ("u2", 1, 10.0, None, None, None),
@@ -119,7 +139,9 @@ def test_a_delivery_on_the_promised_minute_is_no_breach(shop, result):
 
 def test_the_watermark_is_cut_to_milliseconds_and_includes_its_own_time(shop, result):
     shop.send(DELIVERIES, delivery("a", at(100, microseconds=999)))
-    shop.send(DELIVERIES, delivery("b", at(95)), delivery("c", at(95, **JUST)), None, arrived=at(60))
+    shop.send(
+        DELIVERIES, delivery("b", at(95)), delivery("c", at(95, **JUST)), None, arrived=at(60)
+    )
     assert result("delivery_watermark_loss") == [
         ("delivery_timestamp", at(0), None, 1, 0),
         ("delivery_timestamp", at(60), at(95), 3, 1),
@@ -129,13 +151,28 @@ def test_the_watermark_is_cut_to_milliseconds_and_includes_its_own_time(shop, re
 
 
 def test_an_empty_discount_code_is_not_a_missing_one(shop, result):
-    shop.send(CARTS, *[cart("c1", total=4.0, discount_code="")] * 2, cart("c2", discount_code=""), cart("c3"))
-    shop.send(ORDERS, order("a"), order("b"), order("c", total=-1.0, cart_id="c2"), order(None, cart_id="c3"))
-    assert result("discount_code_conversion") == [(None, None, 1, 0, 0.0, 0.0), ("", None, 2, 1, 0.5, 4.0)]
+    shop.send(
+        CARTS,
+        *[cart("c1", total=4.0, discount_code="")] * 2,
+        cart("c2", discount_code=""),
+        cart("c3"),
+    )
+    shop.send(
+        ORDERS,
+        order("a"),
+        order("b"),
+        order("c", total=-1.0, cart_id="c2"),
+        order(None, cart_id="c3"),
+    )
+    assert result("discount_code_conversion") == [
+        (None, None, 1, 0, 0.0, 0.0), ("", None, 2, 1, 0.5, 4.0)
+    ]
 
 
 def test_an_extra_order_counts_on_its_own_day(shop, result):
-    shop.store("lake_orders", order("a", at(), 1.0), order("a", at(1), 2.0), order("a", MIDNIGHT, 4.0))
+    shop.store(
+        "lake_orders", order("a", at(), 1.0), order("a", at(1), 2.0), order("a", MIDNIGHT, 4.0)
+    )
     shop.store("lake_orders", order("a", None), order(None))
     assert result("duplicate_order_overcount") == [
         (MONDAY, "Town", 2, 3.0, 1, 2.0),
@@ -152,13 +189,17 @@ def test_lag_counts_only_against_messages_that_arrived_strictly_earlier(shop, re
 
 def test_the_lake_wins_where_it_overlaps_the_topic(shop, result):
     shop.store("lake_orders", order("a", total=1.0), order(None, total=2.0))
-    shop.send(ORDERS, order("a", total=50.0), order(None, total=50.0), *[order("a", at(59), 4.0)] * 2)
+    shop.send(
+        ORDERS, order("a", total=50.0), order(None, total=50.0), *[order("a", at(59), 4.0)] * 2
+    )
     assert result("lake_and_live_revenue") == [(at(), "Town", 7.0, 2, 1)]
 
 
 def test_archived_deliveries_count_if_both_times_are_known(shop, result):
     trips = [(at(0), at(60)), (at(100), at(90)), (None, at(90)), (at(0), None)]
-    shop.store("lake_deliveries", *(delivery(None, end, order_timestamp=start) for start, end in trips))
+    shop.store(
+        "lake_deliveries", *(delivery(None, end, order_timestamp=start) for start, end in trips)
+    )
     assert result("lake_delivery_performance") == [(at(60), "Standard", 25.0, 2)]
 
 
@@ -172,12 +213,16 @@ def test_a_minute_includes_its_start_and_sums_skip_nulls(shop, result, name):
     ]
     shop.store("lake_orders", *orders)
     shop.send(ORDERS, *orders, *orders)
-    expected = [(at(0), None, None, None), (at(0), "Lighting", 20.0, 3), (at(1), "Lighting", 10.0, 1)]
+    expected = [
+        (at(0), None, None, None), (at(0), "Lighting", 20.0, 3), (at(1), "Lighting", 10.0, 1)
+    ]
     assert result(name) == expected
 
 
 def test_an_order_never_closes_before_it_opens(shop, result):
-    shop.store("lake_orders", order("early"), order("normal"), order("normal", at(500)), order("open"))
+    shop.store(
+        "lake_orders", order("early"), order("normal"), order("normal", at(500)), order("open")
+    )
     ends = [("early", at(-600)), ("normal", at(120)), ("normal", at(300)), ("open", None)]
     shop.store("lake_deliveries", *(delivery(*each) for each in ends))
     assert result("open_order_backlog") == [("Town", at(0), 3, 1, 2), ("Town", at(120), 0, 1, 1)]
@@ -213,7 +258,9 @@ def test_the_final_version_has_most_orders_and_then_most_revenue(shop, result):
 
 
 def test_depth_tells_real_nulls_from_subtotals(shop, result):
-    shop.store("lake_orders", order("a", location=None, items=[item(), item(), None]), order("a", at(1)))
+    shop.store(
+        "lake_orders", order("a", location=None, items=[item(), item(), None]), order("a", at(1))
+    )
     assert result("revenue_rollup") == [
         (0, None, None, None, 20.0, 2, 1),
         (1, MONDAY, None, None, 20.0, 2, 1),
@@ -232,7 +279,9 @@ def test_response_times_run_between_first_arrivals(shop, result):
 
 def test_a_line_gets_the_first_of_its_catalog_problems(shop, result):
     shop.store("product_catalog", {"item_name": "Lamp", "category": "Lighting", "price": 10.0})
-    lines = [item(price=10.004), None, item("lamp"), item(category=None, price=1.0), item(price=10.006)]
+    lines = [
+        item(price=10.004), None, item("lamp"), item(category=None, price=1.0), item(price=10.006)
+    ]
     shop.send(ORDERS, *[order(items=lines)] * 2)
     assert [row[2:] for row in result("stream_catalog_check")] == [
         (2, None, None, None, "unknown_item"),
@@ -256,9 +305,13 @@ def test_a_message_falls_into_the_first_class_that_fits(shop, result):
 
 def test_items_that_tie_to_the_cent_rank_by_name(shop, result):
     prices = {"b": 5.004, "a": 5.0, "Z": 5.0, "top": 9.0, "fifth": 2.0, "sixth": 1.0, None: 99.0}
-    shop.store("lake_orders", order(items=[item(name, price=price) for name, price in prices.items()]))
+    shop.store(
+        "lake_orders", order(items=[item(name, price=price) for name, price in prices.items()])
+    )
     ranked = enumerate(["top", "Z", "a", "b", "fifth"], 1)
-    assert result("top_items_by_location") == [(MONDAY, "Town", r, n, 1, prices[n]) for r, n in ranked]
+    assert result("top_items_by_location") == [
+        (MONDAY, "Town", r, n, 1, prices[n]) for r, n in ranked
+    ]
 
 
 def test_gaps_lie_only_between_messages_of_one_partition(shop, result):
@@ -274,13 +327,17 @@ def test_gaps_lie_only_between_messages_of_one_partition(shop, result):
 def test_load_counts_bytes_and_ignores_missing_keys(shop, result):
     sent = [(0, b"k", "é".encode()), (0, b"k", None), (0, b"K", b"x"), (1, None, b"")]
     columns = ("partition_id", "msg_key", "msg_value", "msg_offset", "arrived_at")
-    shop.store("cart_messages", *(dict(zip(columns, (*each, n, at()))) for n, each in enumerate(sent)))
+    shop.store(
+        "cart_messages", *(dict(zip(columns, (*each, n, at()))) for n, each in enumerate(sent))
+    )
     loads = [("carts", 0, at(), 3, 3, 2, 0.75), ("carts", 1, at(), 1, 0, 0, 0.25)]
     assert result("topic_partition_load") == loads
 
 
 def test_weeks_start_on_monday_at_midnight(shop, result):
     next_week = at(days=7, hours=-10)
-    shop.store("lake_orders", order("a", at(), 1.0), order("b", next_week, 2.0), order("a", at(days=14)))
+    shop.store(
+        "lake_orders", order("a", at(), 1.0), order("b", next_week, 2.0), order("a", at(days=14))
+    )
     shop.store("lake_orders", order("c", at(days=7, hours=-10, microseconds=-1), 4.0, user_id="u2"))
     assert result("weekly_cohort_retention") == [(MONDAY, 0, 2, 5.0, 1.0), (MONDAY, 1, 1, 2.0, 0.5)]

@@ -7,7 +7,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tillflow.functions.binding import let
 from tillflow.schemas import TEXT, TIME, record
@@ -30,7 +30,7 @@ def with_parsed(frame: DataFrame, name: str, text: Column, data_type: DataType)
     """Add column ``name``: ``text`` as a record or a list of records, with ill-typed parts as null.
 
     The column is null unless the text is exactly one whole JSON value of the right kind.
-    ``from_json`` alone accepts trailing junk, so the text is parsed in a list between two seals that
+    ``from_json`` alone accepts trailing junk, so the text is put in a list between two seals that
     no producer knows. If that raises no doubt, as for nearly all texts, it is the only parse.
 
     A record's times are left as text, for :func:`parse_time`.
@@ -150,7 +150,9 @@ def _parsed_with_care(text: Column, schema: StructType) -> Column:
     lists = {each.name: each.dataType for each in schema if isinstance(each.dataType, ArrayType)}
     for names, opening in ((dict(_coercion_signs("", schema)), '"'), (lists, r"\[")):
         if names:
-            text = F.regexp_replace(text, rf'"(?=(?:{"|".join(names)})"\s*+:\s*+[^{opening}])', '"~')
+            text = F.regexp_replace(
+                text, rf'"(?=(?:{"|".join(names)})"\s*+:\s*+[^{opening}])', '"~'
+            )
 
     def with_lists(fields: Column) -> Column:
         parsed = {name: _records_in(fields[name], lists[name].elementType) for name in lists}

@@ -44,7 +44,8 @@ def flag_staying(
     carts = materialize(staying(carts, is_recent("timestamp"), purchases))
     orders = materialize(staying(orders, F.col("stays"), purchases))
     kept_ids = orders.where("stays").select("order_id")
-    return [carts, orders, materialize(staying(deliveries, is_recent("delivery_timestamp"), kept_ids))]
+    deliveries = materialize(staying(deliveries, is_recent("delivery_timestamp"), kept_ids))
+    return [carts, orders, deliveries]
 
 
 def archive_old_serving_rows(
@@ -60,11 +61,14 @@ def archive_old_serving_rows(
     parts = []
     for name, source, flagged in zip(_OWN_TIMES, sources, flag_staying(*sources, cutoff)):
         moved = flagged.where("NOT stays").count()
-        for stays, target, size in ((False, f"archived_{name}", moved), (True, name, source.count() - moved)):
+        targets = {False: (f"archived_{name}", moved), True: (name, source.count() - moved)}
+        day = utc_date(_OWN_TIMES[name])
+        for stays, (target, size) in targets.items():
             table = store.table(target).create(source.schema)
-            table.overwrite(flagged.where(F.col("stays") == stays).drop("stays"), expecting_rows(size))
-            labels = (F.lit(name).alias("table_name"), F.lit(stays).alias("stays"))
-            parts.append(table.read().select(*labels, utc_date(_OWN_TIMES[name]).alias("event_date")))
+            rows = flagged.where(F.col("stays") == stays).drop("stays")
+            table.overwrite(rows, expecting_rows(size))
+            labelled = table.read().select(F.lit(name), day, F.lit(stays))
+            parts.append(labelled.toDF("table_name", "event_date", "stays"))
     by_date = reduce(DataFrame.union, parts).groupBy("table_name", "event_date")
     return by_date.agg(
         F.count_if("stays").alias("kept_rows"), F.count_if(~F.col("stays")).alias("archived_rows")

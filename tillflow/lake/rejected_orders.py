@@ -44,7 +44,8 @@ def judge_rejected(messages: DataFrame, lake: DataFrame, judged: DataFrame) -> D
     rejected = decoded.where("rejected IS NOT NULL").select("rejected.*")
     usable = flag_matches(rejected.where(is_usable), judged.select(*POSITION), "judged")
     first = F.min_by(F.struct(*POSITION), F.struct(~F.col("judged"), "arrived_at", *POSITION))
-    unknown = usable.groupBy(*ORDERS.key).agg(first.alias("first")).join(known, [*ORDERS.key], "anti")
+    firsts = usable.groupBy(*ORDERS.key).agg(first.alias("first"))
+    unknown = firsts.join(known, list(ORDERS.key), "left_anti")
 
     is_first = F.struct(*POSITION) == F.col("first")
     outcome = (

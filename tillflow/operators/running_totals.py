@@ -19,7 +19,9 @@ def with_totals_before(
     earlier_rows = Window.partitionBy("_block").orderBy(order).rowsBetween(*earlier)
 
     rows = rows.withColumn("_block", block)
-    blocks = rows.groupBy("_block").agg(*(F.sum(each).alias(name) for name, each in amounts.items()))
+    blocks = rows.groupBy("_block").agg(
+        *(F.sum(each).alias(name) for name, each in amounts.items())
+    )
     carried = (F.zeroifnull(F.sum(name).over(earlier_blocks)).alias(name) for name in amounts)
     totals = {
         name: F.col("_carried")[name] + F.zeroifnull(F.sum(amount).over(earlier_rows))

@@ -89,7 +89,7 @@ def _first_and_last_hours(orders: DataFrame, deliveries: DataFrame, max_hours: i
 
 
 def _pairs_in_order(rows: DataFrame, group: list[str], place: str, least_gap: int) -> DataFrame:
-    """Pair orders with the deliveries after them in their first hour, and before them in their last.
+    """Pair orders with later deliveries in their first hour, and with earlier ones in their last.
 
     A row stands for ``n`` events with a mean ``minute``. Those without ``hours_on`` are deliveries.
     """

@@ -39,8 +39,9 @@ def window_totals(
     window = F.window(clock, duration_text(span), duration_text(slide))
     behind = (period_number(clock, slide) - period_number(time, slide)) * micros(slide)
     grouped = rows.groupBy(window, behind.alias("_behind"), *by).agg(*totals)
-    bounds = (
-        F.timestamp_micros(F.unix_micros(f"window.{side}") - F.col("_behind")).alias(f"window_{side}")
-        for side in ("start", "end")
-    )
-    return grouped.select(*bounds, *grouped.columns[2:])
+
+    def bound(side: str) -> Column:
+        true_micros = F.unix_micros(f"window.{side}") - F.col("_behind")
+        return F.timestamp_micros(true_micros).alias(f"window_{side}")
+
+    return grouped.select(bound("start"), bound("end"), *grouped.columns[2:])

@@ -112,7 +112,9 @@ class FolderBus:
             with notes.drafting() as draft:
                 ends.write.parquet(draft.uri)
         noted = spark.read.schema(ends.schema).parquet(notes.uri)
-        joined = messages.join(broadcast_if_small(noted, notes.usage().bytes), "partition_id", "left")
+        joined = messages.join(
+            broadcast_if_small(noted, notes.usage().bytes), "partition_id", "left"
+        )
         return joined.where("_end IS NULL OR msg_offset > _end").select(*messages.columns)
 
 

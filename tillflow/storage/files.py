@@ -14,7 +14,9 @@ from urllib.parse import urlsplit
 from pyspark.sql import SparkSession
 
 # Object stores, which rename a folder by copying its files one by one.
-_NO_ATOMIC_RENAMES = {"s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cos", "cosn", "obs", "swift"}
+_NO_ATOMIC_RENAMES = {
+    "s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cos", "cosn", "obs", "swift"
+}
 
 
 class Usage(NamedTuple):

@@ -263,7 +263,9 @@ def _save(layout: Layout, folder: Location) -> None:
 def _touched(rows: DataFrame, layout: Layout) -> list[str]:
     """The folders that ``rows`` fall into: at most one for each day or bucket."""
     [(name, value)] = layout.partitioning().items()
-    return [folder for (folder,) in rows.select(_partition_folder(name, value)).distinct().collect()]
+    return [
+        folder for (folder,) in rows.select(_partition_folder(name, value)).distinct().collect()
+    ]
 
 
 def _partition_folder(name: str, value: Column) -> Column:

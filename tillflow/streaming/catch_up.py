@@ -38,7 +38,7 @@ _ACCOUNT = record(
 
 
 def start_accounted_ingest(runtime: Runtime) -> list[StreamingQuery]:
-    """Store each valid record that its serving table lacks, and note what became of each message."""
+    """Store each valid record that its serving table lacks, and note each message's fate."""
     return start_all(runtime, (partial(_start_topic, topic=topic) for topic in TOPICS))
 
 
@@ -47,7 +47,9 @@ def _start_topic(runtime: Runtime, topic: Topic) -> StreamingQuery:
     table = runtime.serving.table(name).create(schema)
     account = runtime.folder_store.table(MESSAGE_ACCOUNT).create(_ACCOUNT)
     decoded = decode(runtime.messages(topic), topic, [*schema.names, "cart_total"])
-    messages = decoded.select(*POSITION, *schema.names, is_valid(topic).eqNullSafe(True).alias("valid"))
+    messages = decoded.select(
+        *POSITION, *schema.names, is_valid(topic).eqNullSafe(True).alias("valid")
+    )
 
     def store(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):

@@ -25,7 +25,9 @@ _SERVICES = {
     services.DELIVERY_SERVICE: (services.start_delivery_service, ORDERS, DELIVERIES),
 }
 _READS = record(
-    consumer=TEXT, topic=TEXT, **dict.fromkeys(("partition_id", "consumed", "first_offset"), LongType())
+    consumer=TEXT,
+    topic=TEXT,
+    **dict.fromkeys(("partition_id", "consumed", "first_offset"), LongType()),
 )
 _READER = ("consumer", "topic", "partition_id")
 

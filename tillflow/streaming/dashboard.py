@@ -69,7 +69,9 @@ def start_sliding_kpis(runtime: Runtime, span: timedelta = RECENT) -> StreamingQ
         sum_or_zero("subtotal").alias("total_revenue"),
         ratio_or_zero(F.sum("subtotal"), F.count("subtotal")).alias("avg_price"),
     ]
-    kpis = window_totals(_sold_lines(runtime, "subtotal"), "order_timestamp", span, [], totals, MINUTE)
+    kpis = window_totals(
+        _sold_lines(runtime, "subtotal"), "order_timestamp", span, [], totals, MINUTE
+    )
     return runtime.serve(SLIDING_KPIS, kpis.drop("window_start"), _EVERY, key=["window_end"])
 
 

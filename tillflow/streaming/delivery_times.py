@@ -45,7 +45,8 @@ def start_delivery_times(runtime: Runtime, max_hours: int = HOURS_TO_DELIVER) ->
         with cached(rows) as new:
             # In this order, a batch that is run again after a crash does not meet itself.
             if not totals.holds(batch):
-                totals.write(_completed(waiting_for(new, waiting, max_hours), new, max_hours), batch)
+                old = waiting_for(new, waiting, max_hours)
+                totals.write(_completed(old, new, max_hours), batch)
             write_once(waiting, new, batch)
 
     return runtime.for_each_batch(HOURLY_DELIVERY_TIMES, events, add, every="30 seconds")
@@ -56,7 +57,9 @@ def waiting_for(new: DataFrame, waiting: Table, max_hours: int) -> DataFrame:
     reach = ceil(max_hours * HOUR / DAY)
     days = new.select(period_number("time", DAY).alias("day")).distinct()
     nearby = days.select(F.explode(F.sequence(days.day - reach, days.day + reach)).alias("day"))
-    stored = waiting.read_around(nearby.select(numbered_period_start(nearby.day, DAY).alias("time")))
+    stored = waiting.read_around(
+        nearby.select(numbered_period_start(nearby.day, DAY).alias("time"))
+    )
     return lookup(stored, new.select("order_id").distinct(), ["order_id"], "left_semi")
 
 

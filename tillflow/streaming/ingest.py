@@ -1,7 +1,6 @@
 """Cleaned records into the serving tables and into the lake."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import schemas

@@ -37,7 +37,10 @@ def start_cart_order_matches(runtime: Runtime, wait: timedelta = TIME_TO_ORDER)
     copies = copies.withColumn("salt", F.explode(F.lit(list(range(salts)))))
     orders = runtime.records(ORDERS, ["cart_id", *ORDERS.key, CLOCK])
     salted = orders.where(present("cart_id", *ORDERS.key)).withColumns(
-        {"slice": _slice("order_timestamp", wait), "salt": F.pmod(F.hash(*ORDERS.key), F.lit(salts))}
+        {
+            "slice": _slice("order_timestamp", wait),
+            "salt": F.pmod(F.hash(*ORDERS.key), F.lit(salts)),
+        }
     )
     same_key = [copies[name] == salted[name] for name in ("cart_id", "slice", "salt")]
     matches = copies.join(salted, [*same_key, _clocks_within(timedelta(0), wait)])

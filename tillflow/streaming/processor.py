@@ -74,7 +74,9 @@ def start_serving_views(runtime: Runtime) -> list[StreamingQuery]:
 
 def with_current_views(runtime: Runtime) -> Runtime:
     """Define the two views in the Spark session, and give a runtime whose batches refresh them."""
-    tables = {name: runtime.serving.table(name).create(s) for name, s in ingest.SERVING_TABLES.values()}
+    tables = {
+        name: runtime.serving.table(name).create(s) for name, s in ingest.SERVING_TABLES.values()
+    }
     rows = {name: table.read() for name, table in tables.items()}
     one_at_a_time = Lock()
 
@@ -153,7 +155,7 @@ def run_stream_processor(
 def keep_serving_views_current(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Replay all topics by hour, and note what the two views show at set-up and after each batch."""
+    """Replay all topics by hour, and note what both views show at set-up and after each batch."""
     runtime = Runtime.over_archive(spark, data_dir, work_dir).within("hourly_views")
 
     def note(batch_no: int, hour: int | None) -> None:

@@ -45,14 +45,18 @@ def by_count(limits: Mapping[Topic, int]) -> Slicer:
         raise ValueError("a batch must be allowed at least one message")
 
     def slice_up(messages: DataFrame, topic: Topic) -> DataFrame:
-        run, width = ["partition_id", "_run"], min(limits[topic] // _RUNS_PER_BATCH + 1, _LONGEST_RUN)
+        run = ["partition_id", "_run"]
+        width = min(limits[topic] // _RUNS_PER_BATCH + 1, _LONGEST_RUN)
         messages = messages.withColumn("_run", F.expr(f"msg_offset div {width}"))
-        runs = messages.groupBy(*run).agg(F.count("*").alias("n"), F.max("arrived_at").alias("last"))
+        runs = messages.groupBy(*run).agg(
+            F.count("*").alias("n"), F.max("arrived_at").alias("last")
+        )
         reached = F.max("last").over(Window.partitionBy("partition_id").orderBy("_run"))
         runs = materialize(runs.withColumn("last", reached))
         minute, order = period_number("last", MINUTE), F.struct("last", *run)
         starts = with_totals_before(runs, minute, order, {"_before": F.col("n")})
-        place = F.col("_before") + F.row_number().over(Window.partitionBy(*run).orderBy("msg_offset"))
+        in_run = Window.partitionBy(*run).orderBy("msg_offset")
+        place = F.col("_before") + F.row_number().over(in_run)
         number = F.call_function("div", place - 1, F.lit(limits[topic]))
         placed = messages.join(starts.select(*run, "_before"), run)
         return placed.withColumn("slice", number).drop("_run", "_before")
@@ -62,7 +66,7 @@ def by_count(limits: Mapping[Topic, int]) -> Slicer:
 
 @dataclass(frozen=True)
 class Replay:
-    """The streams of one job read an inbox that gets the next slice when they are done with the last.
+    """A job's streams read an inbox that gets the next slice when they are done with the last.
 
     Each run first cuts the archive's new files into slices. A run that was interrupted goes on
     where it stopped, and jobs with different names share nothing.

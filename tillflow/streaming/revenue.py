@@ -85,7 +85,8 @@ def start_lake_revenue(runtime: Runtime) -> StreamingQuery:
         return windows.groupBy(*LOCATION_KEY).agg(*totals)
 
     orders = load_stream(runtime.spark, runtime.data_dir, "lake_orders").select(*LOCATION_FIELDS)
-    table = runtime.folder_store.table(LAKE_FED_WINDOWS, add_up).create(LOCATION_WINDOW, LOCATION_KEY)
+    table = runtime.folder_store.table(LAKE_FED_WINDOWS, combine=add_up)
+    table.create(LOCATION_WINDOW, LOCATION_KEY)
     return runtime.write(
         LAKE_FED_WINDOWS, orders, table, _EVERY, prepare=lambda rows, _: revenue_by_location(rows)
     )

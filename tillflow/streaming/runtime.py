@@ -113,7 +113,7 @@ class Runtime:
         return self.clocks.get(topic.name, topic.time_field)
 
     def state(self, name: str, operator: str, **options: str) -> DataFrame | None:
-        """The ``key`` and ``value`` rows that an operator of a stopped stream holds, if it ever ran."""
+        """The ``key`` and ``value`` rows of a stopped stream's operator; None if it never ran."""
         checkpoint = self._checkpoint(name)
         if not (checkpoint / "commits").names():
             return None
@@ -161,7 +161,7 @@ class Runtime:
     ) -> StreamingQuery:
         """Append one row for each ``key`` that a table lacks, with neither state nor a watermark.
 
-        The table is split by a key column, and a batch looks only at the partitions that it touches.
+        The table is split by a key column, and a batch reads only the partitions that it touches.
         """
         table = self.folder_store.table(name).create(rows.schema, split_by=split_by)
 
@@ -240,7 +240,9 @@ class _Subscription:
     notes: Location
 
     def subscribe(self, spark: SparkSession, topic: Topic, start: Start | None = None) -> DataFrame:
-        return self.bus.subscribe(spark, topic, start or Start(self.position, self.notes / topic.name))
+        return self.bus.subscribe(
+            spark, topic, start or Start(self.position, self.notes / topic.name)
+        )
 
 
 def _outputs_in(spark: SparkSession, work_dir: str) -> dict:
