@@ -29,11 +29,11 @@ from tillflow.llm.workers import Batches, map_batches, utf8_of
 from tillflow.operators.graph import connected_components
 from tillflow.operators.joins import lookup
 from tillflow.session import session_settings
-from tillflow.storage.scratch import materialize, materialize_lookup
+from tillflow.storage.scratch import materialize
 
-# A node's number starts with its novelty, from 0 to this, above the bits that make it unique.
-_MOST_NOVELTY = 63
-_UNIQUE_BITS = 56
+# A node's number has two grades, each from 0 to this, above the bits that make it unique.
+_WORST_GRADE = 31
+_UNIQUE_BITS = 53
 # Each step is written out, so Spark need not keep its shuffle files until the application ends.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
@@ -123,13 +123,15 @@ def _suspects(profiles: DataFrame, private: DataFrame) -> DataFrame:
 
 
 def _nodes(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """One text per wording. Those with least of their own, the likely originals, are numbered first."""
+    """One text per wording. Likely originals are numbered first: least novel, then most copied."""
     first = F.min(F.struct(F.col("row_key.id").isNull().alias("unnamed"), "row_key"))
     classes = suspects.groupBy("wording", "size").agg(
-        first.alias("first"), F.min("novelty").alias("novelty")
+        first.alias("first"), F.min("novelty").alias("novelty"), F.count("*").alias("copies")
     )
-    chosen = texts.join(materialize_lookup(classes), F.col("row_key") == F.col("first.row_key"))
-    rank = F.shiftleft(F.ceil(F.col("novelty") * _MOST_NOVELTY), _UNIQUE_BITS)
+    chosen = texts.join(materialize(classes), F.col("row_key") == F.col("first.row_key"))
+    novelty = F.ceil(F.col("novelty") * _WORST_GRADE)
+    rarity = F.greatest(_WORST_GRADE - F.floor(F.log2("copies")), F.lit(0))
+    rank = F.shiftleft(novelty * (_WORST_GRADE + 1) + rarity, _UNIQUE_BITS)
     node = (rank + F.monotonically_increasing_id()).alias("node")
     return chosen.dropDuplicates(["wording"]).select(node, "wording", "size", "first", "text")
 
@@ -146,7 +148,7 @@ def _edges(nodes: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
         F.coalesce(F.min(F.when(F.col("linked"), F.col("other"))), -1 - F.min("other")).alias("family")
     )
     own = nodes.select("node").join(anchors, "node", "left")
-    families = materialize_lookup(own.withColumn("family", F.coalesce("family", "node")))
+    families = materialize(own.withColumn("family", F.coalesce("family", "node")))
 
     indexed = entries.where("indexed").join(families, "node")
     lists = indexed.select("signature", "shortened", "family").distinct()

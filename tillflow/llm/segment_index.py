@@ -12,6 +12,10 @@ from tillflow.llm.segments import Similarity, allot_units, empty_signatures, wor
 from tillflow.llm.workers import Batches, as_lists, bounds_of, map_batches, utf8_of
 from tillflow.storage.scratch import materialize
 
+# Sets that share shingles are mostly of one family and verified together. Those that share only an
+# empty segment are strangers, each to be visited by itself, so their lists are a last resort.
+_STRANGER_COST = 1e6
+
 
 class _Entries(NamedTuple):
     """The shared entries of one set in one band, column by column."""
@@ -104,15 +108,19 @@ def _plan(
 ) -> tuple[int | None, np.ndarray, np.ndarray]:
     whole = ~entries.shortened
     others = entries.n_whole - (whole & (band == size.bit_length()))
-    count = similarity.segment_count(band)
-    equal_costs = np.bincount(entries.segment, others * whole, count)
-    neighbour_costs = np.bincount(entries.segment, np.where(whole, entries.n_shortened, others), count)
+    is_filled = entries.signature != empty_signatures(band, entries.segment).view(np.int64)
+
+    def costs(lengths: np.ndarray) -> np.ndarray:
+        weighted = np.where(is_filled, lengths, _STRANGER_COST * lengths)
+        return np.bincount(entries.segment, weighted, similarity.segment_count(band))
+
+    equal_costs = costs(others * whole)
+    neighbour_costs = costs(np.where(whole, entries.n_shortened, others))
     needed = similarity.units_to_probe(size, band)
     units = allot_units(equal_costs, neighbour_costs, needed)[entries.segment]
     in_whole = (units >= np.where(whole, 1, 2)) & (others > 0)
     in_shortened = whole & (units == 2) & (entries.n_shortened > 0)
 
-    is_filled = entries.signature != empty_signatures(band, entries.segment).view(np.int64)
     pivots, votes = np.unique(entries.pivot[whole & is_filled & (others > 0)], return_counts=True)
     anchor = int(pivots[votes.argmax()]) if len(votes) else None
     return anchor, entries.signature[in_whole], entries.signature[in_shortened]
