@@ -6,7 +6,7 @@ identity and account numbers, credentials, national phone numbers and disguised
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,14 +33,13 @@ def fit_span_model(
     Up to ``sample_rows`` rows of ``labelled`` (text, and ``spans`` of kind, start and end) are used
     as well. Rows are sampled by hash, so the model does not depend on how they are partitioned.
     """
-    text, place = whole_text(), F.xxhash64("text")
-    start = F.pmod(place, F.greatest(F.length(text) - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
-    excerpts = docs.select(place.alias("place"), F.substring(text, start, _EXCERPT_CHARS).alias("text"))
-    sampled = excerpts.orderBy("place", "text").take(sample_rows)
-    examples = invent_examples([row.text for row in sampled], sample_rows)
+    text = whole_text()
+    start = F.pmod(F.hash("text"), F.greatest(F.length(text) - _EXCERPT_CHARS, F.lit(1))) + 1
+    excerpts = _sample(docs, sample_rows, F.substring(text, start, _EXCERPT_CHARS))
+    examples = invent_examples([excerpt for (excerpt,) in excerpts], sample_rows)
     if labelled is not None:
-        for text, spans in labelled.orderBy(place).select(text, "spans").take(sample_rows):
-            examples.append(Example(text, [Span(s.kind, s.start, s.end) for s in spans or []]))
+        for line, spans in _sample(labelled, sample_rows, text, F.col("spans")):
+            examples.append(Example(line, [Span(s.kind, s.start, s.end) for s in spans or []]))
     return SpanModel.fit(examples)
 
 
@@ -84,6 +83,14 @@ def mask(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
+def _sample(rows: DataFrame, count: int, *columns: Column) -> list[Row]:
+    """At most ``count`` rows, by the hash of their text. All tasks together send about twice that."""
+    place = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    thinned = rows.where(place < 2.0**63 * 2 * count / max(rows.count(), 1))
+    chosen = thinned.select(place.alias("place"), *columns).orderBy("place").limit(count)
+    return chosen.drop("place").collect()
+
+
 def _with_findings(docs: DataFrame, carried: Column, model: SpanModel) -> DataFrame:
     # The model's size is bounded by that of its sample.
     shared = docs.sparkSession.sparkContext.broadcast(model)
