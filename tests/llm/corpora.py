@@ -61,7 +61,12 @@ def edited(text: str, edits: int, seed: int) -> str:
 def documents(spark, rows, parts: int = 3):
     """A table of (doc_id, text) or (doc_id, text, source) rows, with many clashing columns."""
     records = [
-        {"doc_id": doc_id, "text": text, "source": (*source, None)[0], "n_chars": text and len(text) or None}
+        {
+            "doc_id": doc_id,
+            "text": text,
+            "source": (*source, None)[0],
+            "n_chars": text and len(text) or None,
+        }
         for doc_id, text, *source in rows
     ]
     table = pa.Table.from_pylist(records, SCHEMA)

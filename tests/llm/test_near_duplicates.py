@@ -43,14 +43,23 @@ def hard_rows() -> list[tuple]:
     # A large group around the threshold, a chain, growing prefixes, and shared passages.
     texts += [edited(prose(200, 120), n % 9, n) for n in range(120)]
     texts += itertools.accumulate(range(25), lambda t, n: edited(t, 2, n), initial=prose(201, 150))
-    texts += [" ".join(prose(202, 200).split()[: 4 + n]) for n in (1, 3, 4, 5, 28, 35, 44, 128, 160)]
+    texts += [
+        " ".join(prose(202, 200).split()[: 4 + n]) for n in (1, 3, 4, 5, 28, 35, 44, 128, 160)
+    ]
     texts += [f"{prose(203, 100)} {prose(300 + n, n)}" for n in range(30)]
     texts += ["Two Words", "two\twords", "ÉCOLE", "école", "a b c d e " * 3, "a b c d e " * 9]
     draw.shuffle(texts)
-    return [*odd_rows(), *enumerate(texts, 1000), (None, texts[0]), (5000, edited(prose(0, 30_000), 400, 0))]
+    return [
+        *odd_rows(),
+        *enumerate(texts, 1000),
+        (None, texts[0]),
+        (5000, edited(prose(0, 30_000), 400, 0)),
+    ]
 
 
-@pytest.mark.parametrize(("width", "percent", "block"), [(5, 80, 200_000), (5, 80, 900), (2, 45, 5000)])
+@pytest.mark.parametrize(
+    ("width", "percent", "block"), [(5, 80, 200_000), (5, 80, 900), (2, 45, 5000)]
+)
 def test_components_are_those_of_comparing_all_pairs(spark, width, percent, block):
     rows = hard_rows()
     found = near_duplicate_groups(documents(spark, rows), Similarity(width, percent), block)

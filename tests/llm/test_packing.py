@@ -35,7 +35,9 @@ def test_a_piece_that_cannot_be_placed_is_refused(length):
 
 @pytest.fixture(scope="module")
 def placed(spark):
-    pieces = cut_into_pieces(documents(spark, odd_rows()), tokenizer_file(WORD_TOKENIZER), 2, WINDOW)
+    pieces = cut_into_pieces(
+        documents(spark, odd_rows()), tokenizer_file(WORD_TOKENIZER), 2, WINDOW
+    )
     return pack_pieces(pieces, WINDOW, group_pieces=60)
 
 
@@ -65,13 +67,19 @@ def test_sequences_are_gapless_and_padded(placed):
 
 
 def test_a_sequence_of_a_power_of_two_is_not_padded(spark):
-    pieces = cut_into_pieces(documents(spark, [(1, "a b"), (2, "")]), tokenizer_file(WORD_TOKENIZER), 2)
+    pieces = cut_into_pieces(
+        documents(spark, [(1, "a b"), (2, "")]), tokenizer_file(WORD_TOKENIZER), 2
+    )
     [sequence] = rows_of(assemble_sequences(pack_pieces(pieces), pad_id=0))
-    assert (len(ids_in(sequence["ids"])), sequence["doc_ids"], sequence["offsets"]) == (4, [1, 2], [0, 3])
+    assert (
+        len(ids_in(sequence["ids"])), sequence["doc_ids"], sequence["offsets"]
+    ) == (4, [1, 2], [0, 3])
 
 
 def test_groups_waste_little_whatever_the_partitioning(spark):
-    pieces = spark.range(30_000).selectExpr("id AS doc_id", "0 AS start", "1 + pmod(hash(id), 1500) AS length")
+    pieces = spark.range(30_000).selectExpr(
+        "id AS doc_id", "0 AS start", "1 + pmod(hash(id), 1500) AS length"
+    )
     found = rows_of(pack_pieces(pieces))
     room = 4096 * len({row["sequence_id"] for row in found})
     assert sum(row["length"] for row in found) > 0.999 * room

@@ -26,7 +26,7 @@ def field(number: int, content: bytes) -> bytes:
 
 @cache
 def model_file(variant: str) -> bytes:
-    """The given model, or its vocabulary with the library's built-in NFKC rules and other options."""
+    """The given model, or its vocabulary with the built-in NFKC rules and other options."""
     given_model = Path(tokenizer_file(PIECE_MODEL)).read_bytes()
     nfkc = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec() + b"\x28\x01"
     squeezing = field(3, nfkc + b"\x18\x01\x20\x01")
@@ -86,5 +86,7 @@ def test_every_row_is_encoded_whole_and_its_spans_tile_the_text(spark):
 
 
 def test_missing_ids_decode_to_nothing(spark):
-    encoded = spark.createDataFrame([(1, None), (2, [None, 2]), (3, [])], "doc_id int, ids array<long>")
+    encoded = spark.createDataFrame(
+        [(1, None), (2, [None, 2]), (3, [])], "doc_id int, ids array<long>"
+    )
     assert values(rows_of(decode_pieces(encoded, tokenizer_file(PIECE_MODEL))), "text") == [""] * 3

@@ -57,8 +57,12 @@ def test_whole_texts_are_measured_exactly(spark):
 
 
 def test_each_rule_has_its_own_bit_and_boundaries_pass(spark):
-    passing = [CLEAN, prose(1, 50), f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}", CLEAN + "#" * 10]
-    rows = [*((mask_of(rule.name), FAILING[rule.name]) for rule in RULES), *((0, t) for t in passing)]
+    passing = [
+        CLEAN, prose(1, 50), f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}", CLEAN + "#" * 10
+    ]
+    rows = [
+        *((mask_of(rule.name), FAILING[rule.name]) for rule in RULES), *((0, t) for t in passing)
+    ]
     ledger = rows_of(quality.quality_ledger(documents(spark, [*rows, (1, None), (1, "")])))
     assert [row for row in ledger if row["failures"] != row["doc_id"]] == []
 
@@ -84,7 +88,9 @@ def test_policies_need_only_the_ledger(ledger, policy, kept):
 
 
 def test_ablations_tell_what_each_rule_costs(ledger):
-    found = {row.pop("rule"): tuple(row.values()) for row in rows_of(quality.rule_ablations(ledger))}
+    found = {
+        row.pop("rule"): tuple(row.values()) for row in rows_of(quality.rule_ablations(ledger))
+    }
     symbols, shouting = mask_of("many_symbols"), mask_of("shouting")
     assert found["many_symbols"] == (3, 2, 11_000, 0, symbols, symbols | mask_of("too_short"))
     assert found["shouting"] == (2, 1, 100, 1, shouting, shouting | mask_of("short_lines"))

@@ -80,7 +80,9 @@ def test_any_range_is_read_across_shards(spark, folder, expected):
     corpus = [each for _, ids in expected for each in ids]
     wanted = [(0, 1), (1400, 5000), (20_000, 7), (len(corpus) - 3, 10)]
     ranges = [*wanted, wanted[0], (5, 0), (len(corpus), 5), (None, 3)]
-    found = rows_of(read_token_ranges(spark.createDataFrame(ranges, "start int, length int"), folder))
+    found = rows_of(
+        read_token_ranges(spark.createDataFrame(ranges, "start int, length int"), folder)
+    )
     assert sorted((row["start"], ids_in(row["ids"])) for row in found) == [
         (start, corpus[start : start + length]) for start, length in wanted
     ]

@@ -36,15 +36,19 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
     """What brings a result back to its row, even if the id is null or another text shares it."""
-    return F.struct(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text"))
+    return F.struct(
+        F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text")
+    )
 
 
 def with_new_text(rewritten: DataFrame) -> DataFrame:
-    """Each ``row`` as a document again, with the new ``text``, and ``n_chars`` to match if it has one."""
+    """Each ``row`` as a document again, with the new ``text`` and any ``n_chars`` to match."""
     is_same = F.col("text").eqNullSafe(F.col("row.text"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in rewritten.schema["row"].dataType.names:
-        row = row.withField("n_chars", F.when(is_same, F.col("row.n_chars")).otherwise(F.length("text")))
+        row = row.withField(
+            "n_chars", F.when(is_same, F.col("row.n_chars")).otherwise(F.length("text"))
+        )
     return rewritten.select(row.alias("row")).select("row.*")
 
 

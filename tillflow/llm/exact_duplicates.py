@@ -28,7 +28,9 @@ def normalized_text() -> Column:
     return F.regexp_replace(whole_text(), f"[{BLANKS}](?:[{BLANKS}]+|(?<! ))", " ")
 
 
-def find_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS, buckets: int = BUCKETS) -> DataFrame:
+def find_copies(
+    docs: DataFrame, block_chars: int = BLOCK_CHARS, buckets: int = BUCKETS
+) -> DataFrame:
     """For each document: row_key, doc_id, the ``keep_id`` of its group, group_size and ``kept``.
 
     Texts of any length are equal if they differ only in the kind and amount of white space between
@@ -49,7 +51,7 @@ def find_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS, buckets: int =
 def document_identities(
     docs: DataFrame, block_chars: int = BLOCK_CHARS, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Each document's ``row_key`` with the ``level`` at which it became one name, and that ``name``.
+    """Each document's ``row_key``, the ``level`` at which it became one name, and that ``name``.
 
     Identities depend on the corpus, but not on how it is partitioned. Each level has half the rows
     of the one before and is written out, which keeps plans short and survives lost executors.
@@ -66,11 +68,13 @@ def document_identities(
 
 
 def _blocks(docs: DataFrame, block_chars: int) -> DataFrame:
-    """Each ``block`` with its ``position`` among the ``width`` of its text; an empty text has one."""
+    """Each ``block`` with its ``position`` among the ``width`` of its text, which is at least 1."""
     blocks = F.regexp_extract_all(normalized_text(), F.lit(f"(?s).{{1,{block_chars}}}"), 0)
     cut = docs.select(row_key().alias("row_key"), blocks.alias("blocks"))
     sized = cut.withColumn("width", F.greatest(F.size("blocks"), F.lit(1)))
-    placed = sized.select("row_key", "width", F.posexplode_outer("blocks").alias("position", "block"))
+    placed = sized.select(
+        "row_key", "width", F.posexplode_outer("blocks").alias("position", "block")
+    )
     return placed.fillna({"position": 0, "block": ""})
 
 

@@ -73,7 +73,10 @@ def best_fit_packing(
 
 
 def token_shard_round_trip(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write all documents as grammar-compressed token shards, and list the documents read back."""
     folder = f"{work_dir or scratch_folder(spark).uri}/tokens"
@@ -86,7 +89,7 @@ def token_shard_round_trip(
 def token_length_histogram(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The documents of each length in tokens, with quantiles and the totals at that context limit."""
+    """The documents of each length in tokens, with quantiles and the totals at that limit."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
     return length_histogram(token_lengths(load_documents(spark, data_dir), tokenizer))
 
@@ -120,7 +123,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's measurements and failed rules, and whether the production policy keeps it."""
+    """Every document's measurements and failed rules, with the production policy's verdict."""
     ledger = quality.apply_policy(quality.quality_ledger(load_documents(spark, data_dir)))
     judged = ledger.withColumn("base_failed", ~quality.BASE.keeps(F.col("failures")))
     measurements = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -95,7 +95,7 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    schema = "row_key struct<id long, text long>, size long, wording binary, reaches map<long, long>"
+    schema = "row_key struct<id long, text long>, size long, wording binary, reaches map<long,long>"
     return map_batches(texts, profile, schema)
 
 
@@ -144,9 +144,8 @@ def _edges(nodes: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
     tried = materialize(verify_pairs(guesses, nodes, similarity))
 
     # A connected family has the number of its anchor, and a family of misses the complement of it.
-    anchors = tried.groupBy("node").agg(
-        F.coalesce(F.min(F.when(F.col("linked"), F.col("other"))), -1 - F.min("other")).alias("family")
-    )
+    family = F.coalesce(F.min(F.when(F.col("linked"), F.col("other"))), -1 - F.min("other"))
+    anchors = tried.groupBy("node").agg(family.alias("family"))
     own = nodes.select("node").join(anchors, "node", "left")
     families = materialize(own.withColumn("family", F.coalesce("family", "node")))
 

@@ -156,4 +156,6 @@ def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) ->
     )
     size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(window)
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
-    return sequences.withColumn("ids", F.rpad("ids", (size * ID_TYPE.itemsize).cast("int"), padding))
+    return sequences.withColumn(
+        "ids", F.rpad("ids", (size * ID_TYPE.itemsize).cast("int"), padding)
+    )

@@ -76,7 +76,7 @@ class Normalizer:
     squeezes_spaces: bool
 
     def normalize(self, source: bytes) -> Aligned:
-        """All bytes of a character, or of a rule's replacement, point to where its source starts."""
+        """All bytes of a character, or of a replacement, point to where its source starts."""
         text, origins = self._replaced(source)
         if self.squeezes_spaces:
             is_space = np.frombuffer(b" " + text + b".", np.uint8) == _SPACE

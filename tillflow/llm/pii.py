@@ -44,7 +44,7 @@ def fit_span_model(
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """For every row: doc_id, the ``base_spans`` of the patterns, all ``spans``, and the ``masked`` text.
+    """For every row: doc_id, the patterns' ``base_spans``, all ``spans``, and the ``masked`` text.
 
     Spans count code points. Whole texts are searched, however long; a null or empty one has no
     spans. ``masked`` is null where there is nothing to mask. Rows without an id and repeated rows
@@ -84,7 +84,7 @@ def mask(text: str, spans: list[Span]) -> str:
 
 
 def _sample(rows: DataFrame, count: int, *columns: Column) -> list[Row]:
-    """At most ``count`` rows, by the hash of their text. All tasks together send about twice that."""
+    """At most ``count`` rows, by the hash of their text. The tasks send about twice that in all."""
     place = F.shiftrightunsigned(F.xxhash64("text"), 1)
     thinned = rows.where(place < 2.0**63 * 2 * count / max(rows.count(), 1))
     chosen = thinned.select(place.alias("place"), *columns).orderBy("place").limit(count)
@@ -104,7 +104,9 @@ def _with_findings(docs: DataFrame, carried: Column, model: SpanModel) -> DataFr
 
     def search(batches: Batches) -> Batches:
         for batch in batches:
-            found = pa.RecordBatch.from_pylist([*map(findings, batch["text"].to_pylist())], _FINDINGS)
+            found = pa.RecordBatch.from_pylist(
+                [*map(findings, batch["text"].to_pylist())], _FINDINGS
+            )
             yield found.add_column(0, batch.field(0), batch.column(0))
 
     rows = docs.select(carried, whole_text().alias("text"))

@@ -27,7 +27,8 @@ _FORMATS = {
     "phone": (
         "{|Tel: |call }‹+{1|33|34|44|49}{ (###) ###-####| ### ### ####|-###-###-####| ## #######}›",
         "{|Phone: |call us at |fax }‹{(###) ###-####|###-###-####|###.###.####|0# ## ## ## ##}›",
-        "{Tel. |Telefon: |mobile |teléfono |phone number is }‹{0### #######|### ### ###|##########}›",
+        "{Tel. |Telefon: |mobile |teléfono |phone number is }"
+        "‹{0### #######|### ### ###|##########}›",
     ),
     "person": (
         "{|by |Dear |thanks, |and }‹<given> {|||<letter>. |<given> }<Word>{|||-<Word>}›",

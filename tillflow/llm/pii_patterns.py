@@ -31,7 +31,7 @@ def in_order(spans: list[Span]) -> list[Span]:
 
 
 def base_spans(text: str) -> list[Span]:
-    """For each base kind, the leftmost matches that do not overlap, less those that fail its check."""
+    """For each base kind, the leftmost matches that do not overlap and that pass its check."""
     spans = list(_emails(text))
     for kind, pattern, passes in (
         ("ip", _IP, _has_valid_parts),

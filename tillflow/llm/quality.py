@@ -101,7 +101,9 @@ def rule_ablations(ledger: DataFrame, policy: Policy = PRODUCTION) -> DataFrame:
     the bits that all of them share, and ``overlaps`` those that any of them has.
     """
     failures, bit = F.col("failures"), F.col("bit")
-    patterns = ledger.groupBy(failures).agg(F.count("*").alias("n"), F.sum("n_words").alias("words"))
+    patterns = ledger.groupBy(failures).agg(
+        F.count("*").alias("n"), F.sum("n_words").alias("words")
+    )
     rules = (F.struct(F.lit(name).alias("rule"), F.lit(_BITS[name]).alias("bit")) for name in _BITS)
     fails = failures.bitwiseAND(bit) != 0
     regained = fails & ~policy.keeps(failures) & policy.keeps(failures.bitwiseXOR(bit))
@@ -163,7 +165,9 @@ def _measurements(text: Column) -> Column:
 
 def _word_triples(words: Column) -> Column:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.transform(firsts, lambda word, at: F.concat_ws(" ", word, words[at + 1], words[at + 2]))
+    return F.transform(
+        firsts, lambda word, at: F.concat_ws(" ", word, words[at + 1], words[at + 2])
+    )
 
 
 def _words_in_repeats(triples: Column) -> Column:
@@ -178,6 +182,8 @@ def _words_in_repeats(triples: Column) -> Column:
         places = F.transform(repeated, lambda entry: F.sequence(entry["at"], entry["at"] + 2))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    placed = F.transform(triples, lambda triple, at: F.struct(triple.alias("triple"), at.alias("at")))
+    placed = F.transform(
+        triples, lambda triple, at: F.struct(triple.alias("triple"), at.alias("at"))
+    )
     has_repeats = F.size(F.array_distinct(triples)) < F.size(triples)
     return F.when(has_repeats, let(F.sort_array(placed), covered)).otherwise(0)

@@ -29,7 +29,7 @@ class _Entries(NamedTuple):
 
 
 def private_segments(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row (doc_id, band) for each filled segment that no other text has with the same shingles."""
+    """A row (doc_id, band) for each filled segment that is the same in no other text."""
 
     def filled(hashes: np.ndarray, band: int) -> list[np.ndarray]:
         sums = similarity.partition(hashes, band)[1]
@@ -133,7 +133,7 @@ def _per_band(
     describe: Callable[[np.ndarray, int], list[np.ndarray]],
     names: list[str],
 ) -> DataFrame:
-    """``key``, size, band, and the arrays that ``describe`` makes of a text's hashes in that band."""
+    """``key``, size, band, and the arrays that ``describe`` makes of a text in that band."""
 
     def sign(batches: Batches) -> Batches:
         for batch in batches:

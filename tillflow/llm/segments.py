@@ -68,7 +68,7 @@ class Similarity:
         return self.max_distance(size, min(size, (1 << band) - 1)) + 1
 
     def segment_count(self, band: int) -> int:
-        """A quarter more than the band's largest set needs, so that it can avoid common segments."""
+        """A quarter more than the band's largest set needs, so that it can avoid common ones."""
         return 5 * (1 << band) * (100 - self.percent) // (4 * self.percent) + 4
 
     def partition(self, hashes: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:

@@ -85,7 +85,7 @@ class Lattice:
         return len(self.starts)
 
     def candidates(self, begin: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The segments that start in this range of tokens: first token, last token, feature hashes."""
+        """The segments that start among these tokens: first token, last token, feature hashes."""
         opening = begin + np.flatnonzero(self._opens[begin:stop])
         grid = np.minimum(opening[:, None] + np.arange(MAX_TOKENS), len(self) - 1)
         allowed = (self._closes[grid] > 0) & (self._lines[grid] == self._lines[opening, None])
@@ -124,7 +124,8 @@ class Lattice:
             (cue, outline),
             (cue, digits),
         )
-        return first, last, np.stack([_combined(n, parts) for n, parts in enumerate(features)], axis=1)
+        keys = [_combined(template, parts) for template, parts in enumerate(features)]
+        return first, last, np.stack(keys, axis=1)
 
 
 def _combined(template: int, parts: tuple[np.ndarray, ...]) -> np.ndarray:

@@ -43,7 +43,7 @@ class Segment(NamedTuple):
 
 @dataclass
 class SpanModel:
-    """A row of ``weights`` for each of the sorted ``features``, then a row of zeros for all others."""
+    """A row of ``weights`` for each of the sorted ``features``, and one of zeros for all others."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -59,7 +59,8 @@ class SpanModel:
         features = np.union1d(seen[times >= _LEAST_OCCURRENCES], of_entities)
         weights, transitions = np.zeros((len(features) + 1, OUTSIDE)), np.zeros((OUTSIDE + 1,) * 2)
         model = cls(features, weights, transitions)
-        weight_squares, transition_squares = np.full_like(weights, 0.1), np.full_like(transitions, 0.1)
+        weight_squares = np.full_like(weights, 0.1)
+        transition_squares = np.full_like(transitions, 0.1)
         for batch in batches * epochs:
             rows, weight_slopes, transition_slopes = batch.gradient(model)
             weight_squares[rows] += weight_slopes**2
@@ -108,7 +109,8 @@ class SpanModel:
             heapq.heappush(running, (segment.last, next(order), path))
 
         unfinished = (path for _, _, path in running)
-        chain, chosen = _best_move([outside, *touching.values(), *unfinished], OUTSIDE, moves)[2], []
+        _, _, chain = _best_move([outside, *touching.values(), *unfinished], OUTSIDE, moves)
+        chosen = []
         while chain:
             segment, chain = chain
             chosen.append(segment)
@@ -137,7 +139,7 @@ class Batch:
         places = np.arange(len(lattice))
         line_starts = np.where(np.roll(lattice.is_break, 1), places, 0)
         depths = places - np.maximum.accumulate(line_starts)
-        # All lines are walked together: at each depth, its tokens and the segments that start there.
+        # All lines are walked together. A step has the tokens and segments that start at one depth.
         self._steps = [
             (np.flatnonzero(depths == depth), np.flatnonzero(depths[self.first] == depth))
             for depth in range(depths.max() + 1)
@@ -174,7 +176,9 @@ class Batch:
         """Forward-backward: each labelled segment's probability, and the expected transitions."""
         # Log weights by token and label: of the paths up to the token that end with the label, of
         # those that go on with it, and of the paths from the token that start with it or follow it.
-        ended, entered, onward, following = np.full((4, len(self._is_break) + 1, OUTSIDE + 1), -np.inf)
+        ended, entered, onward, following = np.full(
+            (4, len(self._is_break) + 1, OUTSIDE + 1), -np.inf
+        )
         for depth, (tokens, segments) in enumerate(self._steps):
             ended[tokens, OUTSIDE] = entered[tokens - 1, OUTSIDE] if depth else 0
             entered[tokens] = _log_product(ended[tokens], moves)
@@ -205,7 +209,7 @@ def _best_move(paths: list[tuple], label: int, moves: list[list[float]]) -> tupl
 
 
 def _end_of_anchored_lines(text: str, position: int) -> int:
-    """The end of this line, or of a few more if they have anchors too: they are decoded together."""
+    """The end of this line, or of a few more that have anchors too and are decoded with it."""
     limit = position + 8 * _TOKENS_PER_STEP
     end = _end_of_line(text, position)
     while end < limit and ANCHOR.search(text, end, next_end := _end_of_line(text, end + 1)):

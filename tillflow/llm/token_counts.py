@@ -68,14 +68,18 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     """For each ``context_limit``: the documents that exceed it, and the tokens kept and lost."""
-    asked = histogram.withColumn("context_limit", F.explode(F.lit(list(limits)).cast("array<long>")))
+    asked = histogram.withColumn(
+        "context_limit", F.explode(F.lit(list(limits)).cast("array<long>"))
+    )
     fits = F.col("n_tokens") <= F.col("context_limit")
 
     def beyond_limit(unit: str) -> Column:
         suffix = F.when(fits, F.col(f"longer_{unit}")).otherwise(F.col(f"total_{unit}"))
         return F.min(suffix).alias(f"longer_{unit}")
 
-    sums = asked.groupBy("context_limit", "total_tokens").agg(*map(beyond_limit, ("docs", "tokens")))
+    sums = asked.groupBy("context_limit", "total_tokens").agg(
+        *map(beyond_limit, ("docs", "tokens"))
+    )
     kept = _tokens_within(F.col("context_limit"))
     return sums.select(
         "context_limit",

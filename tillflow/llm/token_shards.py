@@ -61,7 +61,9 @@ class Shard(NamedTuple):
         header = _HEADER.pack(_MARK, width, len(self.doc_ids), self.doc_ids.count(None), *counts)
         sections = (
             np.array([doc_id or 0 for doc_id in self.doc_ids], "<i8"),
-            np.concatenate([self.doc_lengths, grammar.terminals, grammar.rule_lengths]).astype("<u4"),
+            np.concatenate(
+                [self.doc_lengths, grammar.terminals, grammar.rule_lengths]
+            ).astype("<u4"),
             np.concatenate([grammar.rules.ravel(), grammar.sequence]).astype(f"<u{width}"),
         )
         body = b"".join([header, *sections])
@@ -112,9 +114,12 @@ def write_token_shards(
         if first := next(shards, None):
             yield _write_file(folder_uri, TaskContext.get().partitionId(), chain([first], shards))
 
-    ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranged = ids_and_texts(docs).repartitionByRange("doc_id")
+    ordered = ranged.sortWithinPartitions("doc_id", "text")
     shards = materialize(map_batches(ordered, write, _MANIFEST))
-    placed = with_totals_before(shards, F.col("part"), F.col("offset"), {"start": F.col("n_tokens")})
+    placed = with_totals_before(
+        shards, F.col("part"), F.col("offset"), {"start": F.col("n_tokens")}
+    )
     placed.write.parquet(f"{folder}/manifest.parquet")
     return read_manifest(spark, folder)
 
@@ -189,7 +194,9 @@ def _parts_in_shards(ranges: DataFrame, manifest: DataFrame) -> DataFrame:
     return overlapping.withColumns({"first": first - F.col("base"), "stop": stop - F.col("base")})
 
 
-def _compressed(docs: Iterator[tuple[int | None, np.ndarray]], shard_tokens: int) -> Iterator[Shard]:
+def _compressed(
+    docs: Iterator[tuple[int | None, np.ndarray]], shard_tokens: int
+) -> Iterator[Shard]:
     for first in docs:
         held, size = [first], len(first[1])
         while size < shard_tokens and (doc := next(docs, None)):

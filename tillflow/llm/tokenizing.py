@@ -123,7 +123,9 @@ def json_encoder(definition: bytes) -> WordwiseEncoder:
     marking.add_tokens([AddedToken(_WORD_END, normalized=False)])
 
     def encode_words(words: list[str]) -> pa.ListArray:
-        [marked] = marking.encode_batch_fast([_WORD_END.join([*words, ""])], add_special_tokens=False)
+        [marked] = marking.encode_batch_fast(
+            [_WORD_END.join([*words, ""])], add_special_tokens=False
+        )
         ids = np.array(marked.ids, np.int32)
         ends = np.flatnonzero(ids == marking.token_to_id(_WORD_END))
         if len(ends) == len(words):

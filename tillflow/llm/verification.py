@@ -80,10 +80,10 @@ def verify_visits(
     similarity: Similarity,
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """Edges (node, other) that connect each visitor with all members of a family that it links with.
+    """Edges (node, other) that connect each visitor with all family members that it links with.
 
     ``visits`` and ``families`` both have the columns node and family. A large family is cut into
-    blocks of about ``block_shingles`` and its visitors into parties, so no task gets much of either.
+    blocks of about ``block_shingles`` and its visitors into parties, so each task's share is small.
     There are never more edges from a task than it had members and visitors.
     """
     roles = families.withColumn("visits", F.lit(False)).unionByName(
@@ -98,7 +98,8 @@ def verify_visits(
     placed = lookup(roles, layout.where("parties > 0"), ["family"], "inner")
     placed = placed.join(nodes.select("node", F.col("text").cast("binary")), "node")
     for part, count, to_all in (("block", "blocks", True), ("party", "parties", False)):
-        own, every = F.array(F.pmod(F.xxhash64("node"), count)), F.sequence(F.lit(0), F.col(count) - 1)
+        own = F.array(F.pmod(F.xxhash64("node"), count))
+        every = F.sequence(F.lit(0), F.col(count) - 1)
         chosen = F.when(F.col("visits") == to_all, every).otherwise(own)
         placed = placed.withColumn(part, F.explode(chosen))
 

@@ -29,7 +29,9 @@ from tillflow.storage.files import Location
 from tillflow.storage.scratch import materialize
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NO_URL = "about:blank"
 
 _INDEX = pa.schema(
@@ -50,7 +52,7 @@ _PAGES = pa.schema(
 
 
 class Compression(NamedTuple):
-    """A file's dictionary has at most ``dictionary_bytes``, learnt from its first ``sample_bytes``."""
+    """A file's dictionary, of at most ``dictionary_bytes``, is learnt from ``sample_bytes``."""
 
     level: int = 6
     dictionary_bytes: int = 110 << 10
@@ -124,7 +126,9 @@ def fetch_pages(entries: DataFrame, folder: str) -> DataFrame:
                 decompressor = warc_records.decompressor_for(source)
                 for entry in wanted:
                     frame = source.read_at(entry["size"], entry["offset"])
-                    yield from warc_records.parse_records(io.BytesIO(decompressor.decompress(frame)))
+                    yield from warc_records.parse_records(
+                        io.BytesIO(decompressor.decompress(frame))
+                    )
 
     places = spread(entries.select("file", "offset", "size"), "file")
     return _pages_of(places.sortWithinPartitions("file", "offset"), records)

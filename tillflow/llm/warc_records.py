@@ -48,7 +48,8 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
         fields = parse_fields(stream)
         block = stream.read(int(fields["content-length"]))
         stated = fields.get("warc-block-digest", "")
-        if stream.read(4) != b"\r\n\r\n" or stated.startswith("sha1:") and stated != digest_of(block):
+        is_altered = stated.startswith("sha1:") and stated != digest_of(block)
+        if is_altered or stream.read(4) != b"\r\n\r\n":
             raise ValueError(f"record {fields.get('warc-record-id')} is damaged")
         yield Record(fields, block)
 

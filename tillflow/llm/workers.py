@@ -30,7 +30,9 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a step that uses this library."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(step, from_arrow_schema(schema) if isinstance(schema, pa.Schema) else schema)
+    return rows.mapInArrow(
+        step, from_arrow_schema(schema) if isinstance(schema, pa.Schema) else schema
+    )
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -89,7 +91,9 @@ def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
 def as_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """``values`` cut at ``bounds`` into a column of their bytes."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)]
+    )
 
 
 def _zipped_library() -> bytes:
