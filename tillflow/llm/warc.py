@@ -90,7 +90,8 @@ def write_archives(
         whole_text("html").cast("binary").alias("payload"),
     )
     marked = rows.join(materialize(_revisits(rows, min_revisit_bytes)), "row_key", "left")
-    index = map_batches(marked, write, _INDEX)
+    # Sorted, so that every attempt at a task writes the same file.
+    index = map_batches(marked.sortWithinPartitions("row_key", "url"), write, _INDEX)
     index.write.parquet(f"{folder}/index.parquet")
     return read_index(spark, folder)
 
