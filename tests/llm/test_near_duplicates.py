@@ -22,16 +22,17 @@ def by_hand(rows, width: int, percent: int) -> list[dict]:
         words = words_in((text or "").translate(LOWER))
         windows = range(max(1, len(words) - width + 1) if words else 0)
         sets.append({tuple(words[at : at + width]) for at in windows})
-    groups = [{place} for place in range(len(rows))]
+    groups, links = [{place} for place in range(len(rows))], [0] * len(rows)
     for (a, first), (b, second) in itertools.combinations(enumerate(sets), 2):
         common = len(first & second)
         if common and 100 * common >= percent * (len(first) + len(second) - common):
+            links[a], links[b] = links[a] + 1, links[b] + 1
             for place in (merged := groups[a] | groups[b]):
                 groups[place] = merged
     least = [min({rows[n][0] for n in group} - {None}, default=None) for group in groups]
     return [
-        {"doc_id": row[0], "n_shingles": len(shingles), "component_id": component}
-        for row, shingles, component in zip(rows, sets, least)
+        {"doc_id": row[0], "n_shingles": len(shingles), "component_id": component, "n_links": n}
+        for row, shingles, component, n in zip(rows, sets, least, links)
     ]
 
 
@@ -63,7 +64,14 @@ def hard_rows() -> list[tuple]:
 def test_components_are_those_of_comparing_all_pairs(spark, width, percent, block):
     rows = hard_rows()
     found = near_duplicate_groups(documents(spark, rows), Similarity(width, percent), block)
-    assert_same_rows(rows_of(found.drop("row_key", "kept")), by_hand(rows, width, percent))
+    columns = ("doc_id", "n_shingles", "component_id")
+    assert values(rows_of(found), *columns) == values(by_hand(rows, width, percent), *columns)
+
+
+def test_not_a_single_link_is_missed(spark):
+    rows = hard_rows()
+    found = near_duplicate_groups(documents(spark, rows), block_shingles=2000, count_links=True)
+    assert_same_rows(rows_of(found.drop("row_key", "kept")), by_hand(rows, 5, 80))
 
 
 def test_a_tight_group_is_never_compared_within_itself(spark, monkeypatch):

@@ -39,7 +39,10 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """For every row: row_key, doc_id, n_shingles, ``component_id`` and ``kept``.
 
@@ -48,25 +51,32 @@ def near_duplicate_groups(
     links with nothing. Repeated rows get the same result. A row without an id links like any other
     and is kept only if no row of its group has one. Other columns are ignored, and an empty table
     gives an empty result.
+
+    ``count_links`` adds ``n_links``, the number of other rows that a row links with directly. For
+    that, families are compared within themselves too, which is quadratic in their distinct texts.
     """
     texts = docs.select(row_key().alias("row_key"), whole_text().alias("text"))
     with session_settings(docs.sparkSession, _RELEASE_SHUFFLES):
         profiles = materialize(_profiles(texts, similarity))
         suspects = _suspects(profiles, private_segments(ids_and_texts(docs), similarity))
         nodes = materialize(_nodes(texts, suspects))
-        edges = _edges(nodes, similarity, block_shingles)
+        edges = materialize(_edges(nodes, similarity, block_shingles, count_links))
 
-    labelled = materialize(connected_components(nodes.select("node", "wording", "first"), edges))
+    labelled = materialize(connected_components(nodes.drop("text"), edges))
     keepers = labelled.groupBy("component").agg(F.min("first")["row_key"].alias("keeper"))
-    by_wording = lookup(labelled, keepers, ["component"]).select("wording", "keeper")
+    by_wording = lookup(labelled, keepers, ["component"]).drop("size")
     keeper = F.coalesce("keeper", "row_key")
-    return profiles.join(by_wording, "wording", "left").select(
-        "row_key",
+    columns = [
         F.col("row_key.id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         keeper["id"].alias("component_id"),
         (keeper == F.col("row_key")).alias("kept"),
-    )
+    ]
+    if count_links:
+        tallies = edges.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        by_wording = by_wording.join(tallies, "node", "left")
+        columns.append(F.zeroifnull(F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"))
+    return profiles.join(by_wording, "wording", "left").select("row_key", *columns)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -133,11 +143,13 @@ def _nodes(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     rarity = F.greatest(_WORST_GRADE - F.floor(F.log2("copies")), F.lit(0))
     rank = F.shiftleft(novelty * (_WORST_GRADE + 1) + rarity, _UNIQUE_BITS)
     node = (rank + F.monotonically_increasing_id()).alias("node")
-    return chosen.dropDuplicates(["wording"]).select(node, "wording", "size", "first", "text")
+    return chosen.dropDuplicates(["wording"]).select(node, *classes.columns, "text")
 
 
-def _edges(nodes: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """Enough edges (node, other) to connect every two nodes that link."""
+def _edges(
+    nodes: DataFrame, similarity: Similarity, block_shingles: int, count_links: bool
+) -> DataFrame:
+    """Enough edges (node, other) to connect every two nodes that link, and tallies of links."""
     entries = materialize(shared_entries(nodes, similarity))
     plans = materialize(plan_probes(entries, similarity))
     guesses = plans.where("anchor != node").select("node", F.col("anchor").alias("other"))
@@ -155,9 +167,10 @@ def _edges(nodes: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
         "node", "own", F.inline(F.concat(_probes("in_whole", False), _probes("in_shortened", True)))
     )
     found = probes.join(lists, ["signature", "shortened"])
-    visits = found.where("family != own OR family < 0").select("node", "family").distinct()
+    undecided = found if count_links else found.where("family != own OR family < 0")
+    visits = undecided.select("node", "family").distinct()
     visited = verify_visits(visits, families, nodes, similarity, block_shingles)
-    return tried.where("linked").select("node", "other").unionByName(visited)
+    return visited.unionByName(tried.where("linked").drop("linked"), allowMissingColumns=True)
 
 
 def _probes(signatures: str, shortened: bool) -> Column:

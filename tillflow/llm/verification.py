@@ -19,7 +19,7 @@ BLOCK_SHINGLES = 200_000
 
 # Visitors are streamed past a block, so a task can take more of them than it holds members.
 _VISITORS_PER_MEMBER = 2
-_LINKS = pa.schema({"node": pa.int64(), "other": pa.int64()})
+_LINKS = pa.schema({"node": pa.int64(), "other": pa.int64(), "n_links": pa.int64()})
 
 
 class Block:
@@ -29,31 +29,26 @@ class Block:
     look-up gives a visitor's exact distance to every member.
     """
 
-    def __init__(self, members: dict[int, set[Shingle]], similarity: Similarity):
-        counts = Counter(chain.from_iterable(members.values()))
+    def __init__(self, members: list[set[Shingle]], similarity: Similarity):
+        counts = Counter(chain.from_iterable(members))
         self._similarity = similarity
         self._usual = {shingle for shingle, count in counts.items() if 2 * count > len(members)}
-        self._sizes = np.array([len(shingles) for shingles in members.values()])
+        self._sizes = np.array([len(shingles) for shingles in members])
         self._holders: dict[Shingle, list[int]] = defaultdict(list)
         self._unusual = np.zeros(len(members), np.int64)
-        for place, shingles in enumerate(members.values()):
+        for place, shingles in enumerate(members):
             difference = shingles ^ self._usual
             self._unusual[place] = len(difference)
             for shingle in difference:
                 self._holders[shingle].append(place)
-        self._leaders = np.array(list(members))
 
-    def visit(self, shingles: set[Shingle]) -> list[int]:
-        """A member for each group that the visitor links with. From now on these are one group."""
+    def links(self, shingles: set[Shingle]) -> np.ndarray:
+        """For each member, whether a visitor with these shingles links with it."""
         difference = shingles ^ self._usual
         holders = chain.from_iterable(self._holders.get(shingle, ()) for shingle in difference)
         common = np.bincount(np.fromiter(holders, np.intp), minlength=len(self._sizes))
         distances = len(difference) + self._unusual - 2 * common
-        is_linked = distances <= self._similarity.max_distance(len(shingles), self._sizes)
-        leaders = np.unique(self._leaders[is_linked])
-        if len(leaders) > 1:
-            self._leaders[np.isin(self._leaders, leaders)] = leaders[0]
-        return leaders.tolist()
+        return distances <= self._similarity.max_distance(len(shingles), self._sizes)
 
 
 def verify_pairs(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -84,12 +79,14 @@ def verify_visits(
 
     ``visits`` and ``families`` both have the columns node and family. A large family is cut into
     blocks of about ``block_shingles`` and its visitors into parties, so each task's share is small.
-    There are never more edges from a task than it had members and visitors.
+    There are never more edges from a task than it had members and visitors. Rows without ``other``
+    tally a node's ``n_links``: the ``copies`` of its partners, each pair counted on the visit of
+    its larger set.
     """
     roles = families.withColumn("visits", F.lit(False)).unionByName(
         visits.withColumn("visits", F.lit(True))
     )
-    roles = materialize(roles.join(nodes.select("node", "size"), "node"))
+    roles = materialize(roles.join(nodes.select("node", "size", "copies"), "node"))
     volume = F.col("size") / block_shingles
     layout = roles.groupBy("family").agg(
         F.ceil(F.sum(F.when(~F.col("visits"), volume))).alias("blocks"),
@@ -109,19 +106,35 @@ def verify_visits(
         meetings = (rows for _, rows in groupby(rows_in(batches), itemgetter(*meeting)))
         return in_batches((edge for rows in meetings for edge in _meet(rows, similarity)), _LINKS)
 
-    dealt = spread(placed.select(*meeting, "visits", "node", "text"), *meeting)
-    return map_batches(dealt.sortWithinPartitions(*meeting, "visits"), verify, _LINKS)
+    dealt = spread(placed.select(*meeting, "visits", "node", "size", "copies", "text"), *meeting)
+    return map_batches(dealt.sortWithinPartitions(*meeting, "visits", "node"), verify, _LINKS)
 
 
 def _meet(members_then_visitors: Iterable[dict], similarity: Similarity) -> Iterator[dict]:
-    members, block = {}, None
-    for row in members_then_visitors:
-        if not row["visits"]:
-            members[row["node"]] = _set_of(row["text"], similarity)
+    members = []
+    for are_visitors, rows in groupby(members_then_visitors, itemgetter("visits")):
+        if not are_visitors:
+            members = list(rows)
         elif members:
-            block = block or Block(members, similarity)
-            for leader in block.visit(_set_of(row["text"], similarity)):
-                yield {"node": row["node"], "other": leader}
+            yield from _receive(members, rows, similarity)
+
+
+def _receive(members: list[dict], visitors: Iterable[dict], similarity: Similarity) -> Iterator:
+    block = Block([_set_of(member["text"], similarity) for member in members], similarity)
+    nodes, sizes, copies = np.array([*map(itemgetter("node", "size", "copies"), members)]).T
+    # Members that some visitor has connected share a leader, and later ones link only to that.
+    leaders, tallies = nodes.copy(), np.zeros_like(nodes)
+    for visitor in visitors:
+        node, size = visitor["node"], visitor["size"]
+        is_linked = block.links(_set_of(visitor["text"], similarity))
+        reached = np.unique(leaders[is_linked])
+        leaders[np.isin(leaders, reached[1:])] = reached[:1]
+        yield from ({"node": node, "other": leader} for leader in reached)
+
+        counts = is_linked & ((sizes < size) | (sizes == size) & (nodes < node))
+        tallies[counts] += visitor["copies"]
+        yield {"node": node, "n_links": copies[counts].sum()}
+    yield from ({"node": node, "n_links": tally} for node, tally in zip(nodes, tallies) if tally)
 
 
 def _set_of(text: bytes, similarity: Similarity) -> set[Shingle]:
