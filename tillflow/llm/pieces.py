@@ -5,7 +5,6 @@ normalisation turned off, only cuts the result into pieces, whose ends are then
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -17,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tillflow.llm.corpus import ids_and_texts
 from tillflow.llm.piece_normalizer import SPACE_MARK, CharacterMap, Normalizer
 from tillflow.llm.tokenizing import Tokens, WordwiseEncoder, share_vocabulary
-from tillflow.llm.workers import Batches, as_lists, bounds_of, map_batches, utf8_of
+from tillflow.llm.workers import Batches, as_lists, bounds_of, kept_by_worker, map_batches, utf8_of
 
 # Field numbers and enum values of the model file's protocol buffer.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -131,7 +130,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     return map_batches(rows, decode, "doc_id long, text string")
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def _model(content: bytes) -> PieceModel:
     return PieceModel(content)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.segments import Similarity, allot_units, empty_signatures, words_of
-from tillflow.llm.workers import Batches, as_lists, bounds_of, map_batches, utf8_of
+from tillflow.llm.workers import Batches, as_lists, bounds_of, map_batches, spread, utf8_of
 from tillflow.storage.scratch import materialize
 
 # Sets that share shingles are mostly of one family and verified together. Those that share only an
@@ -58,7 +58,9 @@ def shared_entries(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         slots = np.concatenate([2 * numbers, 2 * segments + 1])
         return [slots, np.concatenate([wholes, wholes[segments] - hashes])]
 
-    signed = _per_band(nodes, "node", similarity, with_deletions, ["slot", "signature"])
+    # The entries take many times the room of their texts, so tasks need smaller shares of those.
+    texts = spread(nodes, "node")
+    signed = _per_band(texts, "node", similarity, with_deletions, ["slot", "signature"])
     entries = signed.select("node", "size", "band", F.inline(F.arrays_zip("slot", "signature")))
     whole, indexed = F.col("slot") % 2 == 0, F.expr("shiftright(size, band) = 0")
     lists = entries.groupBy("signature").agg(

@@ -3,17 +3,18 @@
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cache
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from tillflow.llm.workers import as_blobs, as_lists, bounds_of
+from tillflow.llm.workers import as_blobs, as_lists, bounds_of, kept_by_worker
 
 # How ids are laid out in binary columns.
 ID_TYPE = np.dtype("<u4")
@@ -72,19 +73,26 @@ class WordwiseEncoder:
         return Tokens(ids.values.to_numpy(), bounds.astype(np.int64))
 
     def _look_up(self, words: pa.BinaryArray) -> pa.ListArray:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        fresh = coded.dictionary[known:].cast(pa.string()).to_numpy(zero_copy_only=False)
+        coded = words.dictionary_encode()
+        # Hashing the batch's few words and probing with the many known ones needs least memory.
+        matches = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(matches >= 0)
+        places = np.full(len(coded.dictionary), -1)
+        places[matches[hits]] = hits
+        misses = np.flatnonzero(places < 0)
+        places[misses] = len(self._words) + np.arange(len(misses))
+
+        fresh = coded.dictionary.take(misses)
+        texts = fresh.cast(pa.string()).to_numpy(zero_copy_only=False)
         learnt = (
-            self._encode_words(fresh[start : start + _WORDS_PER_CALL].tolist())
-            for start in range(0, len(fresh), _WORDS_PER_CALL)
+            self._encode_words(texts[start : start + _WORDS_PER_CALL].tolist())
+            for start in range(0, len(texts), _WORDS_PER_CALL)
         )
         ids = pa.concat_arrays([self._ids, *learnt])
-        places = coded.indices[known:]
-        uses = np.bincount(places.to_numpy(), minlength=len(ids))
-        uses[:known] += self._uses
-        self._remember(coded.dictionary, ids, uses)
-        return ids.take(places)
+        uses = np.pad(self._uses, (0, len(fresh)))
+        uses[places] += np.bincount(coded.indices.to_numpy())
+        self._remember(pa.concat_arrays([self._words, fresh]), ids, uses)
+        return ids.take(places).take(coded.indices)
 
     def _remember(self, words: pa.BinaryArray, ids: pa.ListArray, uses: np.ndarray) -> None:
         if len(words) > self._capacity or words.nbytes > self._capacity * _LONGEST_KEPT_WORD:
@@ -107,19 +115,23 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def json_encoder(definition: bytes) -> WordwiseEncoder:
     """This worker's encoder for the content of a ``tokenizers`` JSON file.
 
     It adds no special tokens, and takes their spelling in a text as ordinary text.
     """
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
+
+    def load() -> Tokenizer:
+        tokenizer = Tokenizer.from_buffer(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     # One text in which an added token ends each word is encoded faster than the words one by one.
-    marking = Tokenizer.from_str(tokenizer.to_str())
-    marking.encode_special_tokens = True
+    # A plain tokenizer is loaded only if some word has that token in it.
+    marking, plain = load(), cache(load)
     marking.add_tokens([AddedToken(_WORD_END, normalized=False)])
 
     def encode_words(words: list[str]) -> pa.ListArray:
@@ -130,10 +142,10 @@ def json_encoder(definition: bytes) -> WordwiseEncoder:
         ends = np.flatnonzero(ids == marking.token_to_id(_WORD_END))
         if len(ends) == len(words):
             return as_lists(np.delete(ids, ends), bounds_of(np.diff(ends, prepend=-1) - 1))
-        singly = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        singly = plain().encode_batch_fast(words, add_special_tokens=False)
         return pa.array([word.ids for word in singly], pa.list_(pa.int32()))
 
-    return WordwiseEncoder(encode_words, b" \n" if _works_wordwise(tokenizer) else b"")
+    return WordwiseEncoder(encode_words, b" \n" if _works_wordwise(marking) else b"")
 
 
 def _works_wordwise(tokenizer: Tokenizer) -> bool:

@@ -1,8 +1,10 @@
 """Running Python steps in Spark's tasks, on Arrow batches of bounded size."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 from weakref import WeakSet
@@ -19,10 +21,11 @@ from tillflow.storage.files import scratch_folder, unique_name
 
 Batches = Iterator[pa.RecordBatch]
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 _BATCH_ROWS = 10_000
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
+_kept = []
 
 
 def map_batches(
@@ -30,9 +33,14 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a step that uses this library."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(
-        step, from_arrow_schema(schema) if isinstance(schema, pa.Schema) else schema
-    )
+    schema = from_arrow_schema(schema) if isinstance(schema, pa.Schema) else schema
+    return rows.mapInArrow(partial(_run_frugally, step), schema)
+
+
+def kept_by_worker(build: Callable) -> Callable:
+    """Lets a worker keep what ``build`` made last from task to task, until it runs another step."""
+    _kept.append(lru_cache(maxsize=1)(build))
+    return _kept[-1]
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -96,6 +104,20 @@ def as_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     )
 
 
+def _run_frugally(step: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    _make_room_for(step.__qualname__)
+    yield from step(batches)
+    pa.default_memory_pool().release_unused()
+
+
+@lru_cache(maxsize=1)
+def _make_room_for(step_name: str) -> None:
+    for cache in _kept:
+        cache.cache_clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def _zipped_library() -> bytes:
     package = Path(tillflow.__file__).parent
     if package.parent.is_file():
