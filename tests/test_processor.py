@@ -66,7 +66,7 @@ def test_the_processor_takes_a_batch_limit(shop, limit, folder):
     for number in range(3):
         shop.send(ORDERS, order(f"o{number}"))
     sizes = dict(values(shop.run(run_stream_processor, **limit), "output_name", "row_count"))
-    batches = list(Path(shop.work_dir, folder).glob("tables/live_orders/*/batch=*"))
+    batches = list(Path(shop.work_dir, folder).glob("checkpoints/live_orders/commits/[0-9]"))
     assert (sizes["live_orders"], sizes["orders_lake"], len(batches)) == (3, 3, 2)
 
 

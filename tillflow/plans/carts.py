@@ -19,21 +19,21 @@ from tillflow.sources.datasets import load_all, load_messages
 from tillflow.sources.topics import CARTS, ORDERS
 
 ABANDONED_CARTS_VIEW = "abandoned_carts"
+# Each cart once if it has no order, and once for each of its orders that lacks an id. Orders with
+# an id can only rule a cart out, so they are reduced to one row per cart first.
+CARTS_WITHOUT_ORDER_ID = """
+    SELECT cart_id, user_id, timestamp AS cart_time, items AS cart_items
+    FROM {carts} LEFT JOIN (
+        SELECT DISTINCT cart_id, true AS numbered FROM {orders} WHERE order_id IS NOT NULL
+        UNION ALL
+        SELECT cart_id, NULL FROM {orders} WHERE order_id IS NULL
+    ) USING (cart_id)
+    WHERE numbered IS NULL
+"""
 
 _CARTS_AND_ORDERS = ("serving_carts", "serving_orders")
 
 
-def carts_without_order_id(carts: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each cart once if it has no order, and once for each of its orders that lacks an id.
-
-    Orders with an id can only rule a cart out, so they are reduced to one row per cart first.
-    """
-    numbered = ordered_cart_ids(orders).withColumn("numbered", F.lit(True))
-    unnumbered = orders.where(F.col("order_id").isNull()).select("cart_id")
-    matches = numbered.unionByName(unnumbered, allowMissingColumns=True)
-    return _as_abandoned(carts.join(matches, "cart_id", "left").where(F.col("numbered").isNull()))
-
-
 def unordered_carts(carts: DataFrame, orders: DataFrame) -> DataFrame:
     """The rows of ``carts`` that have no order with an id."""
     return lookup(carts, ordered_cart_ids(orders), ["cart_id"], "left_anti")
@@ -116,7 +116,8 @@ def conversion_by_code(carts: DataFrame, orders: DataFrame) -> DataFrame:
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define and return the view ``abandoned_carts``: the stored carts without an order id."""
-    view = carts_without_order_id(*load_all(spark, data_dir, *_CARTS_AND_ORDERS))
+    carts, orders = load_all(spark, data_dir, *_CARTS_AND_ORDERS)
+    view = spark.sql(CARTS_WITHOUT_ORDER_ID, carts=carts, orders=orders)
     view.createOrReplaceTempView(ABANDONED_CARTS_VIEW)
     return spark.table(ABANDONED_CARTS_VIEW)
 

@@ -7,11 +7,35 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.fulfilment import promised_minutes
 from tillflow.functions.nulls import present
-from tillflow.functions.times import MINUTE, elapsed, micros, plus_minutes, utc_hour
+from tillflow.functions.times import MINUTE, elapsed, plus_minutes, utc_hour
 from tillflow.operators.orders import first_orders
 from tillflow.sources.datasets import load, load_all
 
 PERFORMANCE_VIEW = "live_delivery_performance"
+# Mean minutes and number of order-delivery pairs, per UTC delivery hour and the order's speed.
+# Repeated ids multiply, but the pairs are never formed: n order times and m delivery times differ
+# by n * sum(delivery times) - m * sum(order times) in all, which is summed exactly.
+HOURLY_PERFORMANCE = """
+    WITH placed AS (
+        SELECT order_id, delivery_speed, count(*) AS orders, count(order_timestamp) AS timed_orders,
+            sum(CAST(unix_micros(order_timestamp) AS DECIMAL(19))) AS order_micros
+        FROM {orders}
+        GROUP BY ALL
+    ), arrived AS (
+        SELECT order_id, timestamp_micros(micros - pmod(micros, 3600000000)) AS window_start,
+            count(*) AS deliveries, sum(CAST(micros AS DECIMAL(19))) AS delivery_micros
+        FROM (SELECT order_id, unix_micros(delivery_timestamp) AS micros FROM {deliveries})
+        GROUP BY ALL
+    )
+    SELECT window_start, delivery_speed,
+        try_divide(
+            CAST(sum(timed_orders * delivery_micros - deliveries * order_micros) AS DOUBLE),
+            sum(timed_orders * deliveries)
+        ) / 60000000 AS avg_delivery_minutes,
+        sum(orders * deliveries) AS completed_deliveries
+    FROM placed JOIN arrived USING (order_id)
+    GROUP BY ALL
+"""
 
 _SERVING = ("serving_orders", "serving_deliveries")
 _LAKE = ("lake_orders", "lake_deliveries")
@@ -41,37 +65,6 @@ def pair_with_deliveries(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def hourly_performance(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Mean minutes and number of order-delivery pairs, per delivery hour and the order's speed.
-
-    Repeated ids multiply, but the pairs are never formed: n order times and m delivery times
-    differ by n * sum(delivery times) - m * sum(order times) in all, which is summed exactly.
-    """
-
-    def summed(time: str) -> Column:
-        return F.sum(F.unix_micros(time).cast("decimal(19,0)"))
-
-    placed = orders.groupBy("order_id", "delivery_speed").agg(
-        F.count("*").alias("orders"),
-        F.count("order_timestamp").alias("timed_orders"),
-        summed("order_timestamp").alias("order_micros"),
-    )
-    arrived = deliveries.groupBy(
-        "order_id", utc_hour("delivery_timestamp").alias("window_start")
-    ).agg(F.count("*").alias("deliveries"), summed("delivery_timestamp").alias("delivery_micros"))
-    total_micros = F.expr("sum(timed_orders * delivery_micros - deliveries * order_micros)")
-    timed_pairs = F.expr("sum(timed_orders * deliveries)")
-    mean_micros = F.try_divide(total_micros.cast("double"), timed_pairs)
-    return (
-        placed.join(arrived, "order_id")
-        .groupBy("window_start", "delivery_speed")
-        .agg(
-            (mean_micros / micros(MINUTE)).alias("avg_delivery_minutes"),
-            F.expr("sum(orders * deliveries)").alias("completed_deliveries"),
-        )
-    )
-
-
 def hourly_trip_times(deliveries: DataFrame) -> DataFrame:
     """Mean minutes and number of deliveries per delivery hour and speed, from whole records.
 
@@ -153,7 +146,8 @@ def hourly_backlog(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define and return the view ``live_delivery_performance`` over the serving tables."""
-    view = hourly_performance(*load_all(spark, data_dir, *_SERVING))
+    orders, deliveries = load_all(spark, data_dir, *_SERVING)
+    view = spark.sql(HOURLY_PERFORMANCE, orders=orders, deliveries=deliveries)
     view.createOrReplaceTempView(PERFORMANCE_VIEW)
     return spark.table(PERFORMANCE_VIEW)
 

@@ -110,6 +110,10 @@ class JdbcTable:
             return rows
         return reader.options(partitionColumn=time, lowerBound=first, upperBound=last).load()
 
+    def define_view(self, name: str) -> None:
+        """Name the table in the Spark session. Each query reads the rows as they are then."""
+        self.read().createOrReplaceTempView(name)
+
     def holds(self, batch: Batch) -> bool:
         """Whether ``batch`` has been written."""
         query = f'SELECT 1 FROM {LEDGER} WHERE {self._entry(batch)} AND "number" >= {batch.number}'

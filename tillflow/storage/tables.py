@@ -129,6 +129,14 @@ class Table:
         is_touched = _partition_folder(name, F.col(name)).isin(touched)
         return self._scan(layout, [self._folder(layout.edition).uri], is_touched)
 
+    def define_view(self, name: str) -> None:
+        """Name a plain table in the Spark session. Each query reads the batches there are then."""
+        # Such a view takes its columns from the files, so there must be one.
+        self.write(self._scan(self.layout(), []), Batch("columns", 0))
+        columns, files = ", ".join(self.layout().schema.names), self._folder(self.layout().edition)
+        rows = f"SELECT {columns} FROM parquet.`{files.uri}`"
+        self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {rows}")
+
     def batches(self) -> list[Batch]:
         """The batches that have been appended, each writer's in order."""
         names = self._folder(self.layout().edition).names()

@@ -8,7 +8,6 @@ from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
 from importlib import resources
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.amounts import sum_or_zero
 from tillflow.functions.times import HOUR, numbered_period_start
-from tillflow.plans.carts import ABANDONED_CARTS_VIEW, carts_without_order_id
-from tillflow.plans.deliveries import PERFORMANCE_VIEW, hourly_performance
+from tillflow.plans.carts import ABANDONED_CARTS_VIEW, CARTS_WITHOUT_ORDER_ID
+from tillflow.plans.deliveries import HOURLY_PERFORMANCE, PERFORMANCE_VIEW
 from tillflow.sources.bus import FolderBus
 from tillflow.sources.datasets import load, table_path
 from tillflow.sources.topics import TOPICS
@@ -46,6 +45,7 @@ TABLES = (
     revenue.LOCATION_WINDOWS,
     revenue.CATEGORY_WINDOWS,
 )
+VIEWS = {ABANDONED_CARTS_VIEW: CARTS_WITHOUT_ORDER_ID, PERFORMANCE_VIEW: HOURLY_PERFORMANCE}
 
 _EXPORTS = {
     ingest.RAW_CARTS: "serving_carts",
@@ -56,7 +56,8 @@ _EXPORTS = {
 
 def start_processor(runtime: Runtime) -> list[StreamingQuery]:
     """Set up the serving store and start the seven core streams, each with its own checkpoint."""
-    queries = start_all(with_current_views(runtime).as_consumer(PROCESSOR), STREAMS)
+    define_views(runtime)
+    queries = start_all(runtime.as_consumer(PROCESSOR), STREAMS)
     store = runtime.serving
     if isinstance(store, JdbcStore) and store.url.startswith("jdbc:postgresql:"):
         try:
@@ -69,32 +70,21 @@ def start_processor(runtime: Runtime) -> list[StreamingQuery]:
 
 def start_serving_views(runtime: Runtime) -> list[StreamingQuery]:
     """Start just the three streams that the two views rest on."""
-    return start_all(with_current_views(runtime), STREAMS[: len(ingest.SERVING_TABLES)])
+    define_views(runtime)
+    return start_all(runtime, STREAMS[: len(ingest.SERVING_TABLES)])
 
 
-def with_current_views(runtime: Runtime) -> Runtime:
-    """Define the two views in the Spark session, and give a runtime whose batches refresh them."""
-    tables = {
-        name: runtime.serving.table(name).create(s) for name, s in ingest.SERVING_TABLES.values()
-    }
-    rows = {name: table.read() for name, table in tables.items()}
-    one_at_a_time = Lock()
-
-    def define() -> None:
-        orders = rows[ingest.LIVE_ORDERS]
-        abandoned = carts_without_order_id(rows[ingest.RAW_CARTS], orders)
-        abandoned.createOrReplaceTempView(ABANDONED_CARTS_VIEW)
-        performance = hourly_performance(orders, rows[ingest.RAW_DELIVERIES])
-        performance.createOrReplaceTempView(PERFORMANCE_VIEW)
+def define_views(runtime: Runtime) -> None:
+    """Create the three tables if missing, and name them and the two views in the Spark session.
 
-    def refresh(name: str) -> None:
-        if name in tables:
-            with one_at_a_time:
-                rows[name] = tables[name].read()
-                define()
-
-    define()
-    return replace(runtime, after_write=refresh)
+    The views are kept as text and resolved whenever they are read, so they show every batch that
+    has been written by then, also by another process, and cost the streams nothing.
+    """
+    for name, schema in ingest.SERVING_TABLES.values():
+        runtime.serving.table(name).create(schema).define_view(name)
+    tables = {topic.name: name for topic, (name, _) in ingest.SERVING_TABLES.items()}
+    for name, statement in VIEWS.items():
+        runtime.spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {statement.format(**tables)}")
 
 
 def postgres_setup() -> list[str]:
@@ -113,7 +103,7 @@ def output_sizes(runtime: Runtime) -> DataFrame:
     """The number of rows in each of the processor's tables, views and lake folders."""
     outputs = {
         **{name: runtime.read(name) for name in TABLES},
-        **{name: runtime.spark.table(name) for name in (ABANDONED_CARTS_VIEW, PERFORMANCE_VIEW)},
+        **{name: runtime.spark.table(name) for name in VIEWS},
         "orders_lake": load(runtime.spark, runtime.lake_dir, "lake_orders"),
         "deliveries_lake": load(runtime.spark, runtime.lake_dir, "lake_deliveries"),
     }

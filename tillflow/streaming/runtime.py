@@ -60,8 +60,6 @@ class Runtime:
     """Trigger intervals by checkpoint name, where they differ from the stream's default."""
     start_positions: Mapping[str, str] = field(default_factory=dict)
     """By its name, where a consumer first starts, if not at the earliest message."""
-    after_write: Callable[[str], None] = lambda name: None
-    """Is told the name of each stream that has finished a batch."""
 
     def __post_init__(self) -> None:
         require_atomic_renames(self.spark, self.work_dir)
@@ -189,7 +187,6 @@ class Runtime:
 
         def handle_batch(batch_rows: DataFrame, number: int) -> None:
             handle(batch_rows, Batch(writer_id(), number))
-            self.after_write(name)
 
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle_batch)
         return self.start(name, writer, every, waits_for_watermark)
