@@ -194,6 +194,17 @@ def test_a_batch_of_trips_meets_only_the_days_within_reach(shop):
     assert values(rows_of(met.where("is_order")), "time") == [at(days=23), at(days=30)]
 
 
+def test_trips_that_nothing_can_reach_any_more_are_pruned(shop):
+    for day in (0, 10, 20, 30):
+        shop.send(ORDERS, order(f"o{day}", at(days=day)))
+        shop.send(DELIVERIES, delivery(f"o{day}", at(days=day)))
+        await_all(delivery_times.start_delivery_times(shop.runtime(), prune_every=2))
+    waiting = rows_of(shop.runtime().read(delivery_times.TRIP_EVENTS))
+    assert values(waiting, "order_id") == ["o20", "o20", "o30", "o30"]
+    hours = rows_of(shop.runtime().read(delivery_times.HOURLY_DELIVERY_TIMES))
+    assert values(hours, "completed_deliveries") == [1] * 4
+
+
 def test_the_metrics_remember_only_keys_that_can_still_be_repeated(shop):
     for hour in range(4):
         shop.send(

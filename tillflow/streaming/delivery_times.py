@@ -1,16 +1,18 @@
 """Hourly delivery times, kept current straight from the order and delivery streams."""
 
 from dataclasses import replace
+from datetime import timedelta
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType
 
 from tillflow.functions.nulls import present
-from tillflow.functions.times import DAY, HOUR, numbered_period_start, period_number
+from tillflow.functions.times import DAY, HOUR, numbered_period_start, period_number, shifted
 from tillflow.operators.joins import lookup
+from tillflow.operators.timeline import time_bounds, watermark_after
 from tillflow.operators.trips import TRIP_KEY, pool_means, trip_times
 from tillflow.schemas import TEXT, TIME, record
 from tillflow.sources.topics import DELIVERIES, ORDERS
@@ -31,11 +33,14 @@ _HOURLY = record(
 )
 
 
-def start_delivery_times(runtime: Runtime, max_hours: int = HOURS_TO_DELIVER) -> StreamingQuery:
+def start_delivery_times(
+    runtime: Runtime, max_hours: int = HOURS_TO_DELIVER, prune_every: int = 256
+) -> StreamingQuery:
     """Keep the mean minutes from order to door current, per delivery hour and ordered speed.
 
     Orders and deliveries wait for each other in the table ``trip_events``, which has a folder per
-    day. A batch reads only the days within reach of its own events, so older ones cost nothing.
+    day. A batch reads only the days within reach of its own events. After every ``prune_every``
+    batches the table is rewritten without the events that nothing on time can reach any more.
     """
     events = _trip_events(runtime, max_hours)
     waiting = runtime.folder_store.table(TRIP_EVENTS).create(events.schema, split_by="time")
@@ -48,6 +53,8 @@ def start_delivery_times(runtime: Runtime, max_hours: int = HOURS_TO_DELIVER) ->
                 old = waiting_for(new, waiting, max_hours)
                 totals.write(_completed(old, new, max_hours), batch)
             write_once(waiting, new, batch)
+        if (batch.number + 1) % prune_every == 0:
+            waiting.overwrite(_within_reach(waiting.read(), runtime.watermark_delay, max_hours))
 
     return runtime.for_each_batch(HOURLY_DELIVERY_TIMES, events, add, every="30 seconds")
 
@@ -95,6 +102,18 @@ def _trip_events(runtime: Runtime, max_hours: int) -> DataFrame:
     return events.where(present("order_id", "time"))
 
 
+def _within_reach(events: DataFrame, delay: timedelta, max_hours: int) -> DataFrame:
+    """The events from ``max_hours`` before the watermark, which follows the slower side."""
+    reach = max_hours * HOUR
+
+    def is_behind(side: str, lag: timedelta) -> Column:
+        _, newest = time_bounds(events.where(side), "time")
+        return F.col("time") < shifted(watermark_after(newest, lag), -reach)
+
+    is_out = is_behind("is_order", delay) & is_behind("NOT is_order", delay + reach)
+    return events.where(~is_out.eqNullSafe(True))
+
+
 def _completed(old: DataFrame, new: DataFrame, max_hours: int) -> DataFrame:
     """The trips that have at least one end among the ``new`` events."""
     orders = old.unionByName(new).where("is_order")
