@@ -84,11 +84,11 @@ def mask(text: str, spans: list[Span]) -> str:
 
 
 def _sample(rows: DataFrame, count: int, *columns: Column) -> list[Row]:
-    """At most ``count`` rows, by the hash of their text. The tasks send about twice that in all."""
+    """At most ``count`` distinct rows, by the hash of their text, from about twice as many."""
     place = F.shiftrightunsigned(F.xxhash64("text"), 1)
     thinned = rows.where(place < 2.0**63 * 2 * count / max(rows.count(), 1))
-    chosen = thinned.select(place.alias("place"), *columns).orderBy("place").limit(count)
-    return chosen.drop("place").collect()
+    distinct = thinned.select(place.alias("place"), *columns).distinct()
+    return distinct.orderBy("place").limit(count).drop("place").collect()
 
 
 def _with_findings(docs: DataFrame, carried: Column, model: SpanModel) -> DataFrame:
