@@ -7,11 +7,18 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.segments import Shingle, Similarity, words_of
-from tillflow.llm.workers import Batches, in_batches, map_batches, rows_in, spread, utf8_of
+from tillflow.llm.workers import (
+    Batches,
+    in_batches,
+    map_batches,
+    rows_in,
+    shuffle_partitions,
+    utf8_of,
+)
 from tillflow.operators.joins import lookup
 from tillflow.storage.scratch import materialize
 
@@ -19,6 +26,9 @@ BLOCK_SHINGLES = 200_000
 
 # Visitors are streamed past a block, so a task can take more of them than it holds members.
 _VISITORS_PER_MEMBER = 2
+# Comparisons grow with members times visitors, so many short texts are split up as well.
+_FEW_TEXTS = 128
+_MOST_EXTRA_PARTS = 8
 _LINKS = pa.schema({"node": pa.int64(), "other": pa.int64(), "n_links": pa.int64()})
 
 
@@ -87,10 +97,15 @@ def verify_visits(
         visits.withColumn("visits", F.lit(True))
     )
     roles = materialize(roles.join(nodes.select("node", "size", "copies"), "node"))
-    volume = F.col("size") / block_shingles
+
+    def parts(has_role: Column, shingles: int) -> Column:
+        by_volume = F.ceil(F.sum(F.when(has_role, F.col("size"))) / shingles)
+        by_number = F.least(F.ceil(F.count_if(has_role) / _FEW_TEXTS), F.lit(_MOST_EXTRA_PARTS))
+        return F.greatest(by_volume, by_number)
+
     layout = roles.groupBy("family").agg(
-        F.ceil(F.sum(F.when(~F.col("visits"), volume))).alias("blocks"),
-        F.ceil(F.sum(F.when(F.col("visits"), volume / _VISITORS_PER_MEMBER))).alias("parties"),
+        parts(~F.col("visits"), block_shingles).alias("blocks"),
+        parts(F.col("visits"), block_shingles * _VISITORS_PER_MEMBER).alias("parties"),
     )
     placed = lookup(roles, layout.where("parties > 0"), ["family"], "inner")
     placed = placed.join(nodes.select("node", F.col("text").cast("binary")), "node")
@@ -106,7 +121,11 @@ def verify_visits(
         meetings = (rows for _, rows in groupby(rows_in(batches), itemgetter(*meeting)))
         return in_batches((edge for rows in meetings for edge in _meet(rows, similarity)), _LINKS)
 
-    dealt = spread(placed.select(*meeting, "visits", "node", "size", "copies", "text"), *meeting)
+    # The meetings of one family go to consecutive tasks, so that no two of them collide.
+    task = F.hash("family") + F.col("block") * F.col("parties") + F.col("party")
+    sent = placed.select(task.alias("task"), *meeting, "visits", "node", "size", "copies", "text")
+    tasks = shuffle_partitions(nodes.sparkSession)
+    dealt = sent.repartitionById(tasks, F.pmod("task", F.lit(tasks)).cast("int"))
     return map_batches(dealt.sortWithinPartitions(*meeting, "visits", "node"), verify, _LINKS)
 
 

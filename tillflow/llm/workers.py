@@ -59,7 +59,11 @@ def prepare_workers(spark: SparkSession) -> None:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out small rows that each stand for much work, which Spark would give to one task."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def rows_in(batches: Batches) -> Iterator[dict]:
