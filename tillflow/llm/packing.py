@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillflow.llm.corpus import ids_and_texts
 from tillflow.llm.tokenizing import ID_TYPE, json_encoder, share_vocabulary
-from tillflow.llm.workers import Batches, as_blobs, bounds_of, map_batches, spread
+from tillflow.llm.workers import Batches, as_blobs, bounds_of, map_batches, shuffle_partitions
 from tillflow.storage.scratch import materialize
 
 WINDOW = 4096
@@ -135,9 +135,9 @@ def pack_pieces(
 
     # Until a piece is placed, it has the id of its group's first sequence.
     grouped = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-    ordered = spread(grouped, "sequence_id").sortWithinPartitions(
-        "sequence_id", F.desc("length"), "doc_id", "start"
-    )
+    tasks = min(groups, shuffle_partitions(pieces.sparkSession))
+    dealt = grouped.repartitionById(tasks, F.col("sequence_id").cast("int"))
+    ordered = dealt.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "start")
     return map_batches(ordered, pack, StructType([*grouped.schema]).add("offset", "long"))
 
 
