@@ -13,7 +13,7 @@ from tests.llm.corpora import ODD_TEXTS, prose
 from tillflow.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from tillflow.llm.tokenizing import WordwiseEncoder, json_encoder, tokenizer_file
 
-TRICKY = [*"ab1'.s \n\t\r\0é́\xa0\x85 ᠎   　Σ語🎁", "  ", "'ll"]
+TRICKY = [*"abZ1'.,s \n\t\r\0é́\xa0\x85 ᠎   　Σ語🎁", "  ", "'ll"]
 texts = st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(), max_size=6)
 
 

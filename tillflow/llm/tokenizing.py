@@ -19,11 +19,8 @@ from tillflow.llm.workers import as_blobs, as_lists, bounds_of, kept_by_worker
 # How ids are laid out in binary columns.
 ID_TYPE = np.dtype("<u4")
 
-# Patterns of public tokenizers that match nothing across the start of a run of white space.
-_WORDWISE_PATTERNS = (
-    r"\s+",
-    r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",
-)
+# A public tokenizer's pattern, which like the byte-level one keeps letters apart from all else.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The last byte but one, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_BLANK_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 _LONGEST_KEPT_WORD = 32
@@ -46,9 +43,9 @@ class Tokens(NamedTuple):
 class WordwiseEncoder:
     """Encodes texts word by word, and remembers the ids of at most ``capacity`` words.
 
-    A word starts at one of the ``separators`` that follows something other than white space. The
-    caller vouches that its tokenizer never looks across such a place; with no separators, texts are
-    encoded whole.
+    A word starts at one of the ``separators``: a blank one after anything but white space, or any
+    after a letter from a to z. The caller vouches that its tokenizer never looks across such a
+    place; with no separators, texts are encoded whole.
     """
 
     def __init__(
@@ -145,11 +142,11 @@ def json_encoder(definition: bytes) -> WordwiseEncoder:
         singly = plain().encode_batch_fast(words, add_special_tokens=False)
         return pa.array([word.ids for word in singly], pa.list_(pa.int32()))
 
-    return WordwiseEncoder(encode_words, b" \n" if _works_wordwise(marking) else b"")
+    return WordwiseEncoder(encode_words, b" \n.," if _works_wordwise(marking) else b"")
 
 
 def _works_wordwise(tokenizer: Tokenizer) -> bool:
-    """Whether some step splits at white space and no step is known to look beyond it."""
+    """Whether some step splits off white space and punctuation, and none looks beyond them."""
     steps = []
     for part in (tokenizer.normalizer, tokenizer.pre_tokenizer):
         if part is not None:
@@ -157,9 +154,10 @@ def _works_wordwise(tokenizer: Tokenizer) -> bool:
             steps += step.get("normalizers") or step.get("pretokenizers") or [step]
 
     def is_local(step: dict) -> bool:
-        if step["type"] in ("Split", "Replace"):
-            is_known = step["pattern"].get("Regex") in _WORDWISE_PATTERNS
-            return is_known and step.get("behavior", step.get("content")) in ("Removed", " ")
+        if step["type"] == "Split":
+            return step["pattern"].get("Regex") == _WORD_PATTERN and step["behavior"] == "Removed"
+        if step["type"] == "Replace":
+            return step["pattern"].get("Regex") == r"\s+" and step["content"] == " "
         if step["type"] == "ByteLevel":
             return not step["add_prefix_space"]
         return step["type"] in ("NFC", "NFD", "Lowercase")
@@ -179,8 +177,11 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray, separators: bytes) -
     is_bound = np.zeros(len(data) + 1, bool)
     for separator in separators:
         is_bound[2:-1] |= data[2:] == separator
-    is_bound[1:] &= data > ord(" ")
-    after_wide = np.flatnonzero(is_bound[1:] & (data >= 0x80)) + 1
-    is_bound[after_wide] = ~np.isin(data[after_wide - 2], _WIDE_BLANK_BYTES)
+    places = np.flatnonzero(is_bound)
+    before = data.take(places - 1)
+    doubtful = places[(before < ord("a")) | (before > ord("z"))]
+    before = data.take(doubtful - 1)
+    after_wide_blank = (before >= 0x80) & np.isin(data.take(doubtful - 2), _WIDE_BLANK_BYTES)
+    is_bound[doubtful] = (data.take(doubtful) <= ord(" ")) & (before > ord(" ")) & ~after_wide_blank
     is_bound[text_bounds] = True
     return np.flatnonzero(is_bound)
