@@ -42,18 +42,16 @@ def with_parsed(frame: DataFrame, name: str, text: Column, data_type: DataType)
 
     seal = f'{{"_seal":"{_SEAL}"}}'
     envelope = F.from_json(
-        F.concat(F.lit(f'{{"body":[{seal},'), text, F.lit(f",{seal}]}}")),
+        F.concat(F.lit(f'{{"body":[{seal},'), F.try_validate_utf8(text), F.lit(f",{seal}]}}")),
         record(body=ArrayType(record(_as_sent(data_type), _seal=TEXT)), _fault=TEXT),
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "_fault"},
     )
     parsed = "get(_envelope.body, 1)"
     is_sound = F.expr("_envelope._fault IS NULL") & _is_sealed(F.col("_envelope.body._seal"))
     is_doubtful = F.expr(" OR ".join(["false", *dict(_coercion_signs(parsed, data_type)).values()]))
-    value = (
-        F.when(~F.is_valid_utf8(text), None)
-        .when(is_sound & ~is_doubtful.eqNullSafe(True), F.expr(parsed).dropFields("_seal"))
-        .when(_is_one_object(text), _parsed_with_care(text, data_type))
-    )
+    careful = F.when(_is_one_object(text), _parsed_with_care(text, data_type))
+    plain = F.expr(parsed).dropFields("_seal")
+    value = F.when(is_sound & ~is_doubtful.eqNullSafe(True), plain).otherwise(careful)
     valued = frame.withColumn("_envelope", envelope).withColumn(name, value)
     # Spark pushes a filter below a projection by parsing again for it, but not below a generator.
     return valued.select(*frame.columns, F.explode(F.array(name)).alias(name))
@@ -137,7 +135,7 @@ def _is_sealed(texts: Column) -> Column:
 
 def _is_one_object(text: Column) -> Column:
     """Judged on a list of texts, since Spark passes over errors of syntax inside a record."""
-    sealed = F.concat(F.lit(f'["{_SEAL}",'), text, F.lit(f',"{_SEAL}"]'))
+    sealed = F.concat(F.lit(f'["{_SEAL}",'), F.try_validate_utf8(text), F.lit(f',"{_SEAL}"]'))
     return text.rlike(r"\A[ \t\r\n]*+\{") & let(_elements(sealed), _is_sealed)
 
 
