@@ -270,6 +270,16 @@ def test_depth_tells_real_nulls_from_subtotals(shop, result):
     ]
 
 
+def test_only_top_level_names_count_as_fields_once_per_payload(shop, result):
+    shop.send(CARTS, b'{"cart_id": null, "cart_id": 5, "device": {"os": 1}}', b'{"cut": 1')
+    shop.send(CARTS, {"cart_id": "c1", "order_id": "o1"}, arrived=at(1))
+    assert result("schema_drift_report") == [
+        ("carts", "cart_id", True, 2, at(0), at(1)),
+        ("carts", "device", False, 1, at(0), at(0)),
+        ("carts", "order_id", False, 1, at(1), at(1)),
+    ]
+
+
 def test_response_times_run_between_first_arrivals(shop, result):
     for topic, seconds in ((CARTS, 0), (CARTS, 3), (ORDERS, 4), (ORDERS, 50), (DELIVERIES, 10)):
         shop.send(topic, delivery(), arrived=at(seconds=seconds))
