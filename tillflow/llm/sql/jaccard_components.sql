@@ -23,5 +23,5 @@ reached AS (
     UNION
     SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
