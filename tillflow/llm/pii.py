@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 from tillflow.llm.corpus import whole_text
 from tillflow.llm.pii_examples import invent_examples
 from tillflow.llm.pii_patterns import Span, base_spans, in_order
-from tillflow.llm.span_features import ANCHOR
 from tillflow.llm.span_model import Example, SpanModel
 from tillflow.llm.workers import Batches, map_batches
 
@@ -61,16 +60,7 @@ def mask_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 def all_spans(text: str, base: list[Span], model: SpanModel) -> list[Span]:
     """The ``base`` spans, and those of the model that say more than they do."""
-    kinds_at: dict[int, set[str]] = {}
-    for span in base:
-        for position in range(span.start, span.end):
-            kinds_at.setdefault(position, set()).add(span.kind)
-
-    def is_news(span: Span) -> bool:
-        known = [kinds_at.get(position, ()) for position in range(span.start, span.end)]
-        return not all(known) and not any(span.kind in kinds for kinds in known)
-
-    return in_order([*base, *filter(is_news, model.find(text))])
+    return _merged(base, model.find(text))
 
 
 def mask(text: str, spans: list[Span]) -> str:
@@ -83,6 +73,19 @@ def mask(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
+def _merged(base: list[Span], modelled: list[Span]) -> list[Span]:
+    kinds_at: dict[int, set[str]] = {}
+    for span in base:
+        for position in range(span.start, span.end):
+            kinds_at.setdefault(position, set()).add(span.kind)
+
+    def is_news(span: Span) -> bool:
+        known = [kinds_at.get(position, ()) for position in range(span.start, span.end)]
+        return not all(known) and not any(span.kind in kinds for kinds in known)
+
+    return in_order([*base, *filter(is_news, modelled)])
+
+
 def _sample(rows: DataFrame, count: int, *columns: Column) -> list[Row]:
     """At most ``count`` distinct rows, by the hash of their text, from about twice as many."""
     place = F.shiftrightunsigned(F.xxhash64("text"), 1)
@@ -95,17 +98,16 @@ def _with_findings(docs: DataFrame, carried: Column, model: SpanModel) -> DataFr
     # The model's size is bounded by that of its sample.
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def findings(text: str) -> dict:
-        if not ANCHOR.search(text):
-            return {"base_spans": [], "spans": [], "masked": None}
+    def findings(text: str, modelled: list[Span]) -> dict:
         base = base_spans(text)
-        spans = all_spans(text, base, shared.value)
+        spans = _merged(base, modelled)
         return {"base_spans": base, "spans": spans, "masked": mask(text, spans) if spans else None}
 
     def search(batches: Batches) -> Batches:
         for batch in batches:
+            texts = batch["text"].to_pylist()
             found = pa.RecordBatch.from_pylist(
-                [*map(findings, batch["text"].to_pylist())], _FINDINGS
+                [*map(findings, texts, shared.value.find_in_each(texts))], _FINDINGS
             )
             yield found.add_column(0, batch.field(0), batch.column(0))
 

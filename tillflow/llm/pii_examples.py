@@ -7,10 +7,11 @@ training set. So values are drawn at random from the formats below.
 import random
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 from tillflow.llm.pii_patterns import Span, luhn_remainder
-from tillflow.llm.span_features import ANCHOR, GIVEN_NAMES, MONTHS, STREETS, TITLES
+from tillflow.llm.span_features import GIVEN_NAMES, MONTHS, STREETS, TITLES
 from tillflow.llm.span_model import Example
 
 # In a format, ‹› mark the entity, {a|b} is a choice, # is a digit and <name> is a random part.
@@ -18,6 +19,7 @@ _FORMATS = {
     "email": (
         "{|Email: |write to |mailto:}‹<word>{|.<word>|_<word>|##|.##|+<word>}@<word>{|#}<domain>›",
         "{|Email: }‹<word>{|.<word>}{ [at] |[at]| (at) }<word>{ [dot] |[dot]| (dot) | dot |.}org›",
+        "{|Email: |write to }‹<word>{||.<word>| dot <word>} {at|AT} <word> {dot|DOT} {org|com|de}›",
     ),
     "ip": (
         "{|from |host |IP: }‹<byte>.<byte>.<byte>.<byte>›",
@@ -33,6 +35,9 @@ _FORMATS = {
     "person": (
         "{|by |Dear |thanks, |and }‹<given> {|||<letter>. |<given> }<Word>{|||-<Word>}›",
         "{|with |Dear |said }‹<title>{|.} {||<given> |<Word> }<Word>›",
+        "{Dear|Hi|Hello|thanks,|Regards,|Sincerely,|signed|Name:|name is|Author:|Liebe} ‹<name>›",
+        "{by|by|by|By|written by|with|ask|Ask|contact|Contact|met|told|von|par|por} ‹<name>›",
+        "‹<name>› {said|says|wrote|writes|asked|replied|lives|works|sagte|dijo}",
     ),
     "address": (
         "{|lives at |Address: |to }‹{#|##|###|####} <Word>{|| <Word>} <street>›",
@@ -54,6 +59,9 @@ _FORMATS = {
         "{password|passwd|token|secret|api_key|Password}{=|: | = | is }‹<key>›",
         '{password|token|secret|api_key}{=|: | = }"‹<key>›"',
         "{|key |Bearer }‹{AKIA<capitals>|ghp_<key>|sk-<key>}›",
+        "{||key }‹AKIA<capitals>›",
+        "{password|passwd|pwd|token|secret|api_key|Password}{=|=|: | = }‹<phrase>{|||!}›",
+        '{password|token|secret|api_key}{=|: | = }"‹<phrase>{|||!}›"',
     ),
 }
 _LOOK_ALIKES = (
@@ -64,25 +72,33 @@ _LOOK_ALIKES = (
     "{|at }{##:##|##:##:##|#:## pm|#-#|##/##|19##-20##|+#|+##.#|# # ##|### ###}",
     "{|order |invoice |ISBN |item }{######|########|##########|############|978-#-###-#####-#}",
     "{|order |serial }<no card>",
+    "{|<word> }<number>",
     "{|build }{9##.<byte>.<byte>.<byte>|<byte>.3##.<byte>.<byte>|<byte>.<byte>.<byte>.4##}",
     "{|commit |sha |checksum: |id=}<hex>",
     "{|the }{<word>#|<word>###|<letter>##|<letter><letter>###|##th|<word>_#|<word>-##}",
     "{@<word>|<word> @ <word>|<word>@<word>|http://<word>.org/<word>/###}",
     "{#|##|###} {<Word>|<Word> <Word>|<word> <word>}",
     "{key|token|account|call|security|password} {#|##|of ##|in 20##}",
+    "{key|token|secret|password|name|thanks|dear}{|| is| of| for|,|.} <word>",
+    "{|the |the |The |in |of |See }<Word> <Word>{|| <Word>| <Word> <Word>}",
+    "{<word> at <word>|<word> at the <word>|the dot <word>|<word>{=|: | = }<word>}",
+    "{<WORD>|<WORD> <WORD>|<WORD><WORD>|<word><Word><Word>|<Word><word><word>}",
 )
 _DATES = "{19##-0#-1#|0#/2#/19##|1#.0#.20##|<month> #, 19##|1# <month> 19##|<month> 2#, 20##}"
 _PLAIN_WORDS = "The report was sent to the office, and a copy is on file. See New York or a map."
+_MAYBE_PERSONAL = re.compile(
+    "|".join([r"[0-9@=]|[\[(]at[\])]", *(rf"\b{word}\b" for word in [*TITLES, *GIVEN_NAMES])])
+)
 _PART = re.compile(r"\{([^{}]*)\}|<([\w ]+)>|#")
 
 
 def invent_examples(excerpts: Sequence[str], count: int, seed: int = 0) -> list[Example]:
     """``count`` lines with some entities and look-alikes each, between words of the ``excerpts``.
 
-    Words with an anchor are not used, since they could be personal data that has no label.
+    Words that look like personal data are not used, since they have no label.
     """
     draw = random.Random(seed)
-    words = [w for text in (*excerpts, _PLAIN_WORDS) for w in text.split() if not ANCHOR.search(w)]
+    words = [word for text in excerpts for word in _harmless_words(text)] + _PLAIN_WORDS.split()
 
     def filler() -> str:
         start = draw.randrange(len(words))
@@ -104,6 +120,13 @@ def invent_examples(excerpts: Sequence[str], count: int, seed: int = 0) -> list[
     return examples
 
 
+def _harmless_words(text: str) -> Iterator[str]:
+    for capitalised, run in groupby(text.split(), lambda word: word[0].isupper()):
+        words = list(run)
+        if not capitalised or len(words) == 1:
+            yield from (word for word in words if not _MAYBE_PERSONAL.search(word))
+
+
 def _fill(pattern: str, draw: random.Random) -> str:
     def some(alphabet: str, least: int, most: int) -> str:
         return "".join(draw.choices(alphabet, k=draw.randint(least, most)))
@@ -117,6 +140,9 @@ def _fill(pattern: str, draw: random.Random) -> str:
     parts = {
         "word": lambda: some(string.ascii_lowercase, 3, 9),
         "Word": lambda: some(string.ascii_lowercase, 4, 9).capitalize(),
+        "WORD": lambda: some(string.ascii_uppercase, 2, 12),
+        "name": lambda: _fill("<Word> {|||<letter>. |<Word> }<Word>{|||-<Word>}", draw),
+        "phrase": lambda: _fill("{<word>|<Word>}{|<word>|<word>|<Word>|<word><word>}", draw),
         "letter": lambda: some(string.ascii_uppercase, 1, 1),
         "given": lambda: draw.choice(GIVEN_NAMES),
         "title": lambda: draw.choice(TITLES),
@@ -124,11 +150,12 @@ def _fill(pattern: str, draw: random.Random) -> str:
         "month": lambda: draw.choice(MONTHS),
         "date": lambda: _fill(_DATES, draw),
         "domain": lambda: draw.choice([".com", ".org", ".example.com", ".co.uk"]),
+        "number": lambda: some(string.digits, 7, 12),
         "byte": lambda: str(draw.randrange(256)),
         "quad": lambda: some(hex_digits, 3, 4),
         "hex": lambda: some(hex_digits, 7, 40),
-        "key": lambda: some(draw.choice([hex_digits, alphanumerics]), 8, 40) + _fill("#", draw),
-        "capitals": lambda: some(string.ascii_uppercase + "234567", 15, 15) + _fill("#", draw),
+        "key": lambda: some(draw.choice([hex_digits, alphanumerics, string.ascii_letters]), 9, 41),
+        "capitals": lambda: some(string.ascii_uppercase + draw.choice(["", "234567"]), 16, 16),
         "card": lambda: card(0),
         "no card": lambda: card(draw.randint(1, 9)),
     }

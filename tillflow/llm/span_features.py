@@ -1,14 +1,18 @@
 """The candidate segments of a text, and features that describe each of them as a whole.
 
-An entity lies within one line, has at most ``MAX_TOKENS`` tokens, and contains an anchor: a digit,
-an @ or its disguise, a title or a known given name. Lines without an anchor need no decoding.
+A token is a run of letters and digits, or any other visible character. Every run of up to
+``MAX_TOKENS`` tokens within a line is a candidate. Its features come in parts that many candidates
+share: how it opens, how it closes, and its form. The word lists below only provide features.
 """
 
-import re
-from bisect import bisect_left
-from functools import lru_cache
+import sys
+from collections.abc import Iterator, Sequence
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from tillflow.llm.pii_patterns import BASE_KINDS, base_spans
@@ -35,6 +39,7 @@ CUES = {
     "identity": "ssn passport security tax insurance ausweis passeport pasaporte dni",
     "bank": "iban account konto compte cuenta",
     "secret": "password passwd pwd token secret key apikey bearer passwort contraseña",
+    "name": "dear hi hello thanks regards sincerely signed name author liebe lieber cher hola",
 }
 
 _CLASSES = {
@@ -42,115 +47,247 @@ _CLASSES = {
     **dict.fromkeys(GIVEN_NAMES, "given name"),
     **dict.fromkeys(MONTHS, "month"),
     **dict.fromkeys([*STREETS, "rue", "calle"], "street"),
-    **{word: word for word in ("at", "dot", "AT", "DOT")},
+    **{word: word.lower() for word in ("at", "dot", "AT", "DOT")},
+    **dict.fromkeys(["com", "org", "net", "edu"], "domain"),
 }
+# Bits that tell what a segment contains, wherever it stands.
+_AT, _DOT, _TWO_PLAIN_WORDS = 1, 2, 4
 _CUE_NUMBERS = {word: n for n, words in enumerate(CUES.values(), 1) for word in words.split()}
 _CUE_DISTANCE = 4
-_TOKEN = re.compile(r"[^\W_]+|\S|\n")
-# Every branch starts with a plain character, which lets the search skip most of a text.
-ANCHOR = re.compile(
-    "|".join([*"0123456789@", r"\[at\]", r"\(at\)", *(rf"{w}\b" for w in [*TITLES, *GIVEN_NAMES])])
-)
-_PRIME = np.uint64(0x100000001B3)
+_LONG_TOKEN = 16
+_PREFIX = 4
+_PRIME = np.uint64(0x9E3779B97F4A7C55)
+_INVERSE = np.uint64(pow(int(_PRIME), -1, 1 << 64))
 _MARGIN = 2
 
 
+class Part(NamedTuple):
+    """Some features of segments: each segment's variant, and each feature's hash by variant."""
+
+    variants: np.ndarray
+    keys: np.ndarray
+
+
 class Lattice:
     """The tokens of some lines, each line followed by a line feed, and their candidate segments."""
 
     def __init__(self, lines: str):
-        text = "\n" * _MARGIN + lines + "\n" * _MARGIN
-        matches = list(_TOKEN.finditer(text))
-        self.starts = np.array([match.start() for match in matches]) - _MARGIN
-        self.ends = np.array([match.end() for match in matches]) - _MARGIN
-        facts = np.array([_facts(match[0]) for match in matches], np.uint64).T
-        self._word, self._shape, self._fine, digits, cues, self._opens, self._closes, breaks = facts
-        self.is_break = breaks.astype(bool)
-
-        self._glued = (self.starts == np.roll(self.ends, 1)).astype(np.uint64)
-        self._digits = np.cumsum(digits)
-        self._lines = np.cumsum(breaks)
-        anchors = np.searchsorted(self.ends, [m.start() for m in ANCHOR.finditer(lines)], "right")
-        self._anchors = np.cumsum(np.bincount(anchors, minlength=len(matches)))
-        places = np.arange(len(matches))
+        tokens = _Tokens("\n" * _MARGIN + lines + "\n" * _MARGIN)
+        self.starts, self.ends = tokens.starts - _MARGIN, tokens.ends - _MARGIN
+        self.is_break, self._is_word = tokens.initials == ord("\n"), tokens.is_word
+        self._word, self._shape, self._fine, self._digits, cues = _facts(tokens)
+
+        self._glued = self.starts == np.roll(self.ends, 1)
+        is_at = (tokens.initials == ord("@")) | (self._shape == _hash("at"))
+        is_dot = self._shape == _hash("dot")
+        plain = self._is_word & ~is_at & ~is_dot
+        self._marks = _AT * is_at + _DOT * is_dot + _TWO_PLAIN_WORDS * (plain & np.roll(plain, 1))
+        places = np.arange(len(self))
         last_cue = np.maximum.accumulate(np.where((cues > 0) | self.is_break, places, 0))
         self._cue = np.where(places - last_cue < _CUE_DISTANCE, cues[last_cue], 0)
-        self._checked_end, self._checked_kind = np.zeros((2, len(matches)), np.int64)
+        self._checked_extra, self._checked_kind = np.zeros((2, len(self)), np.int32)
         for span in base_spans(lines):
-            first = bisect_left(self.starts, span.start)
-            self._checked_end[first] = span.end
-            self._checked_kind[first] = 1 + BASE_KINDS.index(span.kind)
+            first = np.searchsorted(self.starts, span.start)
+            last = np.searchsorted(self.ends, span.end)
+            if self.ends[last] == span.end:
+                self._checked_extra[first] = last - first
+                self._checked_kind[first] = 1 + BASE_KINDS.index(span.kind)
 
     def __len__(self) -> int:
         return len(self.starts)
 
-    def candidates(self, begin: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The segments that start among these tokens: first token, last token, feature hashes."""
-        opening = begin + np.flatnonzero(self._opens[begin:stop])
-        grid = np.minimum(opening[:, None] + np.arange(MAX_TOKENS), len(self) - 1)
-        allowed = (self._closes[grid] > 0) & (self._lines[grid] == self._lines[opening, None])
-        allowed &= self._anchors[grid] > self._anchors[opening - 1, None]
-        rows, extra = np.nonzero(allowed)
-        first, last = opening[rows], grid[allowed]
-
-        def sequence_of(shapes: np.ndarray) -> np.ndarray:
-            steps = shapes[grid]
-            steps[:, 1:] += self._glued[grid[:, 1:]]
-            return np.cumsum(steps * np.cumprod(np.full(MAX_TOKENS, _PRIME)), axis=1)[allowed]
-
-        shape, glued, cue = self._shape, self._glued, self._cue[first - 1]
-        outline = sequence_of(shape)
-        digits = self._digits[last] - self._digits[first - 1]
-        checked = self._checked_kind[first] * (self._checked_end[first] == self.ends[last])
-        before = (shape[first - 1], glued[first])
-        after = (shape[last + 1], glued[last + 1])
-        features = (
-            (extra,),
-            (outline,),
-            (sequence_of(self._fine),),
-            (digits,),
-            (outline, checked),
-            (checked,),
-            (self._fine[first], extra > 0),
-            (self._fine[last], extra > 0),
+    def candidates(self) -> tuple[np.ndarray, np.ndarray, list[Part]]:
+        """All segments, in order: their first tokens, their last tokens and their features."""
+        forms, in_line = zip(*self.forms(0, len(self)))
+        offsets = np.cumsum([0, *map(len, in_line[:-1])])
+        grid = np.column_stack([form.variants for form in forms]) + offsets
+        first, extra = np.nonzero(np.concatenate(in_line)[grid])
+        parts = [Part(grid[first, extra], np.hstack([form.keys for form in forms]))]
+        for edges, tokens in ((self.openings, first), (self.closings, first + extra)):
+            parts += [Part(variants[tokens], keys) for variants, keys in edges(0, len(self))]
+        return first, first + extra, parts
+
+    def openings(self, begin: int, stop: int) -> list[Part]:
+        """For each of these tokens, the features of the segments that start with it."""
+        first = np.arange(begin, stop)
+        shape, word, cue = self._shape[first], self._word[first - 1], self._cue[first - 1]
+        before, in_line = (self._shape[first - 1], self._glued[first]), ~self.is_break[first - 1]
+        context = (
             before,
-            after,
-            (*before, glued[first - 1], self._closes[first - 2]),
-            (*after, glued[last + 2], self._closes[last + 2]),
-            (*before, shape[first]),
-            (*after, shape[last]),
-            (self._word[first - 1],),
+            (*before, self._glued[first - 1] & in_line, self._is_word[first - 2] & in_line),
+            (*before, shape),
+            (*before, cue, self._fine[first]),
             (cue,),
-            (cue, outline),
-            (cue, digits),
         )
-        keys = [_combined(template, parts) for template, parts in enumerate(features)]
-        return first, last, np.stack(keys, axis=1)
+        return _parts(100, context, ((word,), (word, shape)), ((self._word[first],),))
+
+    def closings(self, begin: int, stop: int) -> list[Part]:
+        """For these tokens and the next ``MAX_TOKENS``, the features of segments that end there."""
+        tokens = self._reach(begin, stop + 2)
+        last, following, beyond = tokens[:-2], tokens[1:-1], tokens[2:]
+        shape, word = self._shape[last], self._word[following]
+        after, in_line = (self._shape[following], self._glued[following]), ~self.is_break[following]
+        context = (
+            after,
+            (*after, self._glued[beyond] & in_line, self._is_word[beyond] & in_line),
+            (*after, shape),
+        )
+        return _parts(200, context, ((word,), (word, shape)))
+
+    def forms(self, begin: int, stop: int) -> Iterator[tuple[Part, np.ndarray]]:
+        """Length by length, the forms of the runs from these tokens, and which stay in a line."""
+        tokens, size = self._reach(begin, stop), stop - begin
+        facts = (self._fine[tokens], self._glued[tokens], self._digits[tokens])
+        steps, step_samples = distinct(_combined(0, facts))
+        # The forms make a tree, with a root for each cue and a branch for each further token.
+        variants, cue = self._cue[tokens[:size] - 1], np.arange(len(CUES) + 1)
+        outline, fine, digits = np.zeros((3, len(cue)), np.uint64)
+        in_line, marks = np.ones(len(cue), bool), np.zeros_like(cue)
+        for extra in range(MAX_TOKENS):
+            checked = self._checked_kind[begin:stop] * (self._checked_extra[begin:stop] == extra)
+            branches = variants * len(step_samples) + steps[extra : extra + size]
+            grown, samples = distinct(branches + checked * np.int64(len(cue) * len(step_samples)))
+            parents, variants, last = variants[samples], grown, tokens[samples + extra]
+            glued = self._glued[last] & (extra > 0)
+            outline = (outline[parents] + self._shape[last] + glued) * _PRIME
+            fine = (fine[parents] + self._fine[last] + glued) * _PRIME
+            digits = digits[parents] + self._digits[last]
+            in_line = in_line[parents] & ~self.is_break[last]
+            marks = marks[parents] | (self._marks[last] & (~0 if extra else ~_TWO_PLAIN_WORDS))
+            cue, checked = cue[parents], checked[samples]
+            extras = np.full(len(samples), extra)
+            features = (
+                (extras,),
+                (outline,),
+                (fine,),
+                (digits,),
+                (outline, checked),
+                (checked,),
+                (self._fine[begin + samples], extras > 0),
+                (self._fine[last], extras > 0),
+                (cue, outline),
+                (cue, digits),
+                (marks,),
+                (marks, self._shape[begin + samples], self._shape[last]),
+            )
+            keys = np.array([_combined(*feature) for feature in enumerate(features)])
+            yield Part(variants, keys), in_line
+
+    def _reach(self, begin: int, stop: int) -> np.ndarray:
+        return np.minimum(np.arange(begin, stop + MAX_TOKENS), len(self) - 1)
+
+
+def length_keys() -> np.ndarray:
+    """The hashes of the features that tell a segment's length. Every segment has one of them."""
+    return _combined(0, (np.arange(MAX_TOKENS),))
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each key, the same for equal ones, and a place where each number occurs."""
+    if (bound := int(keys.max()) + 1) < 32 * len(keys):
+        # Small keys index a table, which is faster than hashing them.
+        occurs, table = np.zeros(bound, bool), np.empty(bound, np.int32)
+        occurs[keys], table[keys] = True, np.arange(len(keys), dtype=np.int32)
+        present = np.flatnonzero(occurs)
+        samples = table[present].astype(np.intp)
+        table[present] = np.arange(len(present))
+        return table.take(keys).astype(np.intp), samples
+    encoded = pa.array(keys).dictionary_encode()
+    numbers = encoded.indices.to_numpy().astype(np.intp)
+    samples = np.empty(len(encoded.dictionary), np.intp)
+    samples[numbers] = np.arange(len(keys))
+    return numbers, samples
 
 
-def _combined(template: int, parts: tuple[np.ndarray, ...]) -> np.ndarray:
-    key = np.full(len(parts[0]), xxh3_64_intdigest(str(template)), np.uint64)
+def _parts(template: int, *groups: tuple) -> list[Part]:
+    parts = []
+    for features in groups:
+        keys = [_combined(*feature) for feature in enumerate(features, template)]
+        variants, samples = distinct(_combined(0, keys))
+        parts.append(Part(variants, np.array([key[samples] for key in keys])))
+        template += len(features)
+    return parts
+
+
+def _combined(template: int, parts: Sequence[np.ndarray]) -> np.ndarray:
+    key = np.full(len(parts[0]), _hash(str(template)))
     for part in parts:
-        key = key * _PRIME + part.astype(np.uint64)
+        key += part.astype(np.uint64, copy=False)
+        key *= _PRIME
     return key
 
 
-@lru_cache(maxsize=1 << 16)
-def _facts(token: str) -> tuple[int, ...]:
-    digits = sum(map(str.isdigit, token))
-    shape = _CLASSES.get(token) or _shape_of(token, digits)
-    size = len(token) if token.isdigit() and len(token) < 20 else min(len(token) // 8, 4)
-    fine = f"{shape} {size}" if digits else shape
-    hashes = map(xxh3_64_intdigest, (fine if digits else token.lower(), shape, fine))
-    cue = _CUE_NUMBERS.get(token.lower(), 0)
-    return *hashes, digits, cue, token.isalnum() or token in "+(", token.isalnum(), token == "\n"
-
-
-def _shape_of(token: str, digits: int) -> str:
-    if not token.isalnum():
-        return token
-    if digits:
-        return "number" if digits == len(token) else "CODE" if token.isupper() else "code"
-    if len(token) == 1 and token.isupper():
-        return "initial"
-    return "CAPITALS" if token.isupper() else "Capitalised" if token[0].isupper() else "word"
+def _hash(name: str) -> np.uint64:
+    return np.uint64(xxh3_64_intdigest(name))
+
+
+class _Tokens:
+    """The tokens and line feeds of a text that starts and ends with white space."""
+
+    def __init__(self, text: str):
+        self.codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.intp)
+        in_word = _having("isalnum")[self.codes]
+        alone = ~(in_word | _having("isspace")[self.codes]) | (self.codes == ord("\n"))
+        self.starts = np.flatnonzero(alone | (in_word & ~np.roll(in_word, 1)))
+        self.ends = np.flatnonzero(alone | (in_word & ~np.roll(in_word, -1))) + 1
+        self.initials, self.is_word = self.codes[self.starts], in_word[self.starts]
+        self._powers = np.cumprod(np.full(len(text), _PRIME))
+        self._shifts = np.cumprod(np.full(len(text), _INVERSE))[self.starts - 1]
+
+    def count(self, test: str) -> np.ndarray:
+        """How many characters of each token pass a test such as ``isdigit``."""
+        sums = np.cumsum(_having(test)[self.codes], dtype=np.int32)
+        return sums[self.ends - 1] - sums[self.starts - 1]
+
+    def hashes(self, codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A polynomial hash of the ``codes`` from each token's start to one of the ``ends``."""
+        sums = np.cumsum(codes.astype(np.uint64) * self._powers)
+        return (sums[ends - 1] - sums[self.starts - 1]) * self._shifts
+
+
+def _facts(tokens: _Tokens) -> tuple[np.ndarray, ...]:
+    """Of each token: hashes of its word, shape and finer shape, its digits and its cue."""
+    length = tokens.ends - tokens.starts
+    digits, capitals, small = map(tokens.count, ("isdigit", "isupper", "islower"))
+    spelling, is_upper = tokens.hashes(tokens.codes, tokens.ends), (capitals > 0) & (small == 0)
+    listed = _looked_up(spelling, {word: _hash(name) for word, name in _CLASSES.items()})
+    shapes = (
+        (listed > 0, listed),
+        (~tokens.is_word, spelling),
+        (digits == length, _hash("number")),
+        ((digits > 0) & is_upper, _hash("CODE")),
+        (digits > 0, _hash("code")),
+        (is_upper & (length == 1), _hash("initial")),
+        (is_upper, _hash("CAPITALS")),
+        (capitals > 2, _hash("mIxEd")),
+        (_having("isupper")[tokens.initials], _hash("Capitalised")),
+    )
+    shape = np.select(*zip(*shapes), _hash("word"))
+    is_long = length >= _LONG_TOKEN
+    size = np.where((digits == length) & (length < 20), length, np.minimum(length // 8, 4))
+    fine = np.where(is_long | (digits > 0), _combined(0, (shape, size)), shape)
+    # A long token hardly recurs, but the prefix of a key does.
+    ends = np.where(is_long, tokens.starts + _PREFIX, tokens.ends)
+    word = np.where(digits > 0, fine, tokens.hashes(_lower()[tokens.codes], ends) + fine * is_long)
+    return word, shape, fine, digits.astype(np.uint64), _looked_up(word, _CUE_NUMBERS)
+
+
+def _looked_up(hashes: np.ndarray, values: dict) -> np.ndarray:
+    """The value of the word with each hash, or zero."""
+    words = _Tokens(f" {' '.join(values)} ")
+    places = pc.index_in(hashes, pa.array(words.hashes(words.codes, words.ends)))
+    return np.pad(list(values.values()), (0, 1))[places.fill_null(-1).to_numpy()]
+
+
+@cache
+def _having(test: str) -> np.ndarray:
+    """By code point, whether the character passes a test such as ``isdigit``."""
+    return getattr(np.char, test)(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
+
+
+@cache
+def _lower() -> np.ndarray:
+    """By code point, that of the small letter."""
+    codes, capitals = np.arange(sys.maxunicode + 1, dtype=np.uint32), _having("isupper")
+    codes[capitals] = [ord(chr(code).lower()[0]) for code in codes[capitals]]
+    return codes

@@ -6,23 +6,29 @@ outside any entity, which score zero. Neighbouring labels add a transition score
 
 import heapq
 import random
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from functools import cached_property, reduce
+from itertools import accumulate, count, groupby
 from typing import NamedTuple
 
 import numpy as np
 
 from tillflow.llm.pii_patterns import KINDS, Span
-from tillflow.llm.span_features import ANCHOR, Lattice
+from tillflow.llm.span_features import Lattice, Part, distinct, length_keys
 
 # Labels are the places in KINDS, and after them this one.
 OUTSIDE = len(KINDS)
 
-_TOKENS_PER_STEP = 2048
+_TOKENS_PER_STEP = 1 << 17
+_CHARS_PER_LATTICE = 1 << 19
+_INDEX_BITS = 20
 _EXAMPLES_PER_UPDATE = 50
 # A feature that no true entity has needs this many candidates to get weights.
 _LEAST_OCCURRENCES = 8
+# Few of all segments are entities, so training starts from about these log odds.
+_PRIOR = -7.0
 
 
 class Example(NamedTuple):
@@ -54,37 +60,46 @@ class SpanModel:
         """Maximise the conditional likelihood of the examples' segmentations, with AdaGrad."""
         examples, step = random.Random(0).sample(examples, len(examples)), _EXAMPLES_PER_UPDATE
         batches = [Batch(examples[start : start + step]) for start in range(0, len(examples), step)]
-        seen, times = np.unique(np.concatenate([each.keys for each in batches]), return_counts=True)
+        seen, places = np.unique(np.hstack([each.keys for each in batches]), return_inverse=True)
+        times = np.bincount(places, np.hstack([each.key_counts for each in batches]))
         of_entities = np.concatenate([batch.true_keys() for batch in batches])
         features = np.union1d(seen[times >= _LEAST_OCCURRENCES], of_entities)
         weights, transitions = np.zeros((len(features) + 1, OUTSIDE)), np.zeros((OUTSIDE + 1,) * 2)
         model = cls(features, weights, transitions)
+        weights[model.rows_of(length_keys())] = _PRIOR
+        weights[-1] = 0
         weight_squares = np.full_like(weights, 0.1)
         transition_squares = np.full_like(transitions, 0.1)
         for batch in batches * epochs:
             rows, weight_slopes, transition_slopes = batch.gradient(model)
             weight_squares[rows] += weight_slopes**2
             weights[rows] += rate * weight_slopes / np.sqrt(weight_squares[rows])
-            weights[-1] = 0
             transition_squares += transition_slopes**2
             transitions += rate * transition_slopes / np.sqrt(transition_squares)
         return model
 
     def find(self, text: str) -> list[Span]:
         """The entities in the best segmentation of a whole text."""
-        spans, position = [], 0
-        while anchor := ANCHOR.search(text, position):
-            begin = text.rfind("\n", position, anchor.start()) + 1
-            position = _end_of_anchored_lines(text, anchor.end())
-            lattice = Lattice(text[begin:position])
-            for first, last, label, _ in self.best_path(self._promising(lattice)):
-                start, end = int(lattice.starts[first]), int(lattice.ends[last])
-                spans.append(Span(KINDS[label], begin + start, begin + end))
+        return self.find_in_each([text])[0]
+
+    def find_in_each(self, texts: Sequence[str]) -> list[list[Span]]:
+        """``find`` for every text. Scoring many together is much faster."""
+        joined, spans, begin = "\n".join(texts), [[] for _ in texts], 0
+        offsets = [0, *accumulate(len(text) + 1 for text in texts)]
+        while begin < len(joined):
+            stop = _end_of_line(joined, begin + _CHARS_PER_LATTICE)
+            for kind, start, end in self._decode(Lattice(joined[begin:stop])):
+                number = bisect_right(offsets, begin + start) - 1
+                shift = begin - offsets[number]
+                spans[number].append(Span(kind, start + shift, end + shift))
+            begin = stop + 1
         return spans
 
     def rows_of(self, keys: np.ndarray) -> np.ndarray:
         """The row of weights for each feature hash."""
-        rows = np.searchsorted(self.features, keys)
+        rows = self._first_rows.take((keys >> np.uint64(64 - _INDEX_BITS)).view(np.int64))
+        further = self.features.take(rows, mode="clip") < keys
+        rows[further] = np.searchsorted(self.features, keys[further])
         return np.where(self.features.take(rows, mode="clip") == keys, rows, len(self.features))
 
     def best_path(self, segments: Iterator[Segment]) -> list[Segment]:
@@ -116,25 +131,68 @@ class SpanModel:
             chosen.append(segment)
         return chosen[::-1]
 
+    @cached_property
+    def _first_rows(self) -> np.ndarray:
+        """By the leading bits of a hash, where its search among the features starts."""
+        prefixes = np.arange(1 << _INDEX_BITS, dtype=np.uint64) << np.uint64(64 - _INDEX_BITS)
+        return np.searchsorted(self.features, prefixes).astype(np.int32)
+
+    def _decode(self, lattice: Lattice) -> Iterator[Span]:
+        lines = np.cumsum(lattice.is_break)
+        for _, segments in groupby(self._promising(lattice), lambda segment: lines[segment.first]):
+            for first, last, label, _ in self.best_path(segments):
+                yield Span(KINDS[label], int(lattice.starts[first]), int(lattice.ends[last]))
+
     def _promising(self, lattice: Lattice) -> Iterator[Segment]:
         """All segments but those that lose to outside tokens whatever their neighbours are."""
         moves = self.transitions
         gain = (moves - moves[:, [OUTSIDE]]).max(axis=0) + (moves - moves[OUTSIDE]).max(axis=1)
         for begin in range(0, len(lattice), _TOKENS_PER_STEP):
-            first, last, keys = lattice.candidates(begin, begin + _TOKENS_PER_STEP)
-            scores = self.weights[self.rows_of(keys)].sum(axis=1)
-            places, labels = np.nonzero(scores + gain[:OUTSIDE] > 0)
-            columns = (first[places], last[places], labels, scores[places, labels])
+            stop = min(begin + _TOKENS_PER_STEP, len(lattice))
+            yield from sorted(self._scoring_above(-gain[:OUTSIDE], lattice, begin, stop))
+
+    def _scoring_above(
+        self, floors: np.ndarray, lattice: Lattice, begin: int, stop: int
+    ) -> Iterator[Segment]:
+        """Every segment that starts among these tokens and scores more than its label's floor."""
+        openings = [(part.variants, self._scores(part)) for part in lattice.openings(begin, stop)]
+        closings = [(part.variants, self._scores(part)) for part in lattice.closings(begin, stop)]
+        best_opening = sum(_best(scores)[variants] for variants, scores in openings)
+        best_closing = sum(_best(scores)[variants] for variants, scores in closings)
+        for extra, (form, in_line) in enumerate(lattice.forms(begin, stop)):
+            form_scores = self._scores(form)
+            # No label can score more than the best labels of all parts do together.
+            bound = np.where(in_line, _best(form_scores - floors), -np.inf)[form.variants]
+            at = np.flatnonzero(bound + best_opening + best_closing[extra:][: len(bound)] > 0)
+            totals = form_scores[form.variants[at]]
+            totals += sum(scores[variants[at]] for variants, scores in openings)
+            totals += sum(scores[variants[at + extra]] for variants, scores in closings)
+            places, labels = np.nonzero(totals > floors)
+            first = begin + at[places]
+            columns = (first, first + extra, labels, totals[places, labels])
             yield from map(Segment, *(column.tolist() for column in columns))
 
+    def _scores(self, part: Part) -> np.ndarray:
+        """What each variant of a part adds to each label's score."""
+        return _summed(self.weights, self.rows_of(part.keys))
+
 
 class Batch:
     """Some examples as one lattice, with the candidate segments that are their true entities."""
 
     def __init__(self, examples: Sequence[Example]):
         lattice = Lattice("\n".join(example.text for example in examples))
-        self.first, self.last, self.keys = lattice.candidates(0, len(lattice))
-        self._distinct, self._key_places = np.unique(self.keys, return_inverse=True)
+        self.first, self.last, parts = lattice.candidates()
+        keys = np.concatenate([part.keys.ravel() for part in parts])
+        self._key_places, samples = distinct(keys)
+        self.keys = keys[samples]
+        # The parts, with places among the distinct keys instead of the keys.
+        chunks = np.split(self._key_places, np.cumsum([part.keys.size for part in parts]))
+        self._parts = [
+            Part(part.variants, chunk.reshape(part.keys.shape))
+            for part, chunk in zip(parts, chunks)
+        ]
+        self.key_counts = self._sums_by_key(np.ones(len(self.first)))
         self._is_break = lattice.is_break
         places = np.arange(len(lattice))
         line_starts = np.where(np.roll(lattice.is_break, 1), places, 0)
@@ -145,7 +203,7 @@ class Batch:
             for depth in range(depths.max() + 1)
         ]
 
-        self._true_segments = np.zeros((len(self.first), OUTSIDE))
+        self._true_segments = np.zeros((len(self.first), OUTSIDE), np.int8)
         ending, starting = np.full((2, len(lattice) + 1), OUTSIDE)
         starts, ends, offset = lattice.starts[self.first], lattice.ends[self.last], 0
         for text, spans in examples:
@@ -159,18 +217,20 @@ class Batch:
 
     def true_keys(self) -> np.ndarray:
         """The feature hashes of the true entities."""
-        return self.keys[self._true_segments.any(axis=1)]
+        true = self._true_segments.any(axis=1)
+        return self.keys[np.vstack([part.keys[:, part.variants[true]] for part in self._parts]).T]
 
     def gradient(self, model: SpanModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The log-likelihood's slopes: rows of weights, theirs, and those of the transitions."""
-        rows = model.rows_of(self._distinct)
-        scores = model.weights[rows][self._key_places].sum(axis=1)
+        rows = model.rows_of(self.keys)
+        weights = model.weights[rows]
+        scores = sum(_summed(weights, part.keys).take(part.variants, 0) for part in self._parts)
         segments, moves = self.expectations(scores, model.transitions)
-        errors = np.repeat((self._true_segments - segments).T, self.keys.shape[1], axis=1)
-        slopes = [np.bincount(self._key_places.ravel(), error, len(rows)) for error in errors]
+        slopes = [self._sums_by_key(error) for error in (self._true_segments - segments).T.copy()]
         move_slopes = self._true_moves - moves
         move_slopes[OUTSIDE, OUTSIDE] = 0
-        return rows, np.transpose(slopes), move_slopes
+        known = np.flatnonzero(rows < len(model.features))
+        return rows[known], np.transpose([each[known] for each in slopes]), move_slopes
 
     def expectations(self, scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Forward-backward: each labelled segment's probability, and the expected transitions."""
@@ -189,7 +249,8 @@ class Batch:
             at_end, total = self._is_break[tokens], entered[tokens, OUTSIDE]
             onward[tokens, OUTSIDE] = np.where(at_end, -total, following[tokens + 1, OUTSIDE])
             rest = scores[segments] + following[self.last[segments] + 1, :OUTSIDE]
-            np.logaddexp.at(onward[:, :OUTSIDE], self.first[segments], rest)
+            firsts, groups = np.unique(self.first[segments], return_index=True)
+            onward[firsts, :OUTSIDE] = _log_sums(rest, groups)
             following[tokens] = _log_product(onward[tokens], moves.T)
 
         through = entered[self.first, :OUTSIDE] + scores + following[self.last + 1, :OUTSIDE]
@@ -197,6 +258,31 @@ class Batch:
         pairs = np.exp(ended[:-1] - scale).T @ np.exp(onward[:-1] + scale)
         return np.exp(through), pairs * np.exp(moves)
 
+    def _sums_by_key(self, values: np.ndarray) -> np.ndarray:
+        """For each of the ``keys``, the sum of the values of the segments that have it."""
+        sums = []
+        for variants, places in self._parts:
+            sums += [np.bincount(variants, values, places.shape[1])] * len(places)
+        return np.bincount(self._key_places, np.concatenate(sums))
+
+
+def _summed(weights: np.ndarray, rows_by_feature: np.ndarray) -> np.ndarray:
+    scores = np.zeros((rows_by_feature.shape[1], OUTSIDE))
+    for rows in rows_by_feature:
+        scores += weights.take(rows, axis=0)
+    return scores
+
+
+def _best(scores: np.ndarray) -> np.ndarray:
+    # Several times faster than a maximum along such short rows.
+    return reduce(np.maximum, scores.T)
+
+
+def _log_sums(logs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    scale = np.maximum.reduceat(logs, starts)
+    scaled = np.exp(logs - np.repeat(scale, np.diff(starts, append=len(logs)), axis=0))
+    return np.log(np.add.reduceat(scaled, starts)) + scale
+
 
 def _log_product(logs: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     scale = logs.max(axis=1, keepdims=True)
@@ -208,15 +294,6 @@ def _best_move(paths: list[tuple], label: int, moves: list[list[float]]) -> tupl
     return max(moved, key=lambda path: path[0])
 
 
-def _end_of_anchored_lines(text: str, position: int) -> int:
-    """The end of this line, or of a few more that have anchors too and are decoded with it."""
-    limit = position + 8 * _TOKENS_PER_STEP
-    end = _end_of_line(text, position)
-    while end < limit and ANCHOR.search(text, end, next_end := _end_of_line(text, end + 1)):
-        end = next_end
-    return end
-
-
 def _end_of_line(text: str, position: int) -> int:
     end = text.find("\n", position)
     return len(text) if end < 0 else end
