@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, values
 from tests.shop import at
+from tillflow.session import session_settings
 from tillflow.storage.tables import Batch, FolderStore, Table
 
 
@@ -107,6 +108,28 @@ def test_an_upsert_rewrites_only_its_days_and_reading_stays_a_scan(spark, tmp_pa
     )
 
 
+def test_a_large_day_is_upserted_by_several_tasks(spark, tmp_path):
+    def sales(start: int, total: int):
+        day = F.when(F.col("id") % 100 == 0, at(days=1)).otherwise(at(days=2))
+        return spark.range(start, start + 20_000, numPartitions=8).select(
+            "id", day.alias("sold"), F.lit(total).alias("total")
+        )
+
+    table = Table(spark, str(tmp_path)).create(sales(0, 0).schema, key=["id", "sold"])
+    small_tasks = {
+        "spark.sql.shuffle.partitions": 8,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    for start, total in ((0, 1), (10_000, 2)):
+        with session_settings(spark, small_tasks):
+            table.write(sales(start, total))
+        by_file = values(rows_of(table.read().groupBy(F.input_file_name()).count()), "count")
+        assert max(by_file) < sum(by_file) / 3
+    by_total = rows_of(table.read().groupBy("total").count())
+    assert values(by_total, "total", "count") == [(1, 10_000), (2, 20_000)]
+
+
 @pytest.mark.parametrize("key", [(), ["k"]])
 def test_only_the_partitions_around_some_rows_are_read(spark, tmp_path, key):
     days = spark.createDataFrame(

@@ -200,8 +200,11 @@ class Table:
 
     def _upsert(self, layout: Layout, rows: DataFrame, taken: dict[str, int]) -> None:
         def rewrite(content: DataFrame) -> None:
+            # Rebalancing keeps a small partition in one file and deals a large one to many tasks.
+            partitioning = layout.partitioning()
+            balanced = content.withColumns(partitioning).hint("rebalance", *partitioning)
             with self._next_edition(replace(layout, taken=taken)) as draft:
-                _write(content.repartition(*layout.partitioning().values()), layout, draft)
+                _write(balanced, layout, draft)
 
         if not layout.partitions:
             return rewrite(rows)
