@@ -59,18 +59,16 @@ class SpanModel:
     def fit(cls, examples: Sequence[Example], epochs: int = 4, rate: float = 0.5) -> "SpanModel":
         """Maximise the conditional likelihood of the examples' segmentations, with AdaGrad."""
         examples, step = random.Random(0).sample(examples, len(examples)), _EXAMPLES_PER_UPDATE
-        batches = [Batch(examples[start : start + step]) for start in range(0, len(examples), step)]
-        seen, places = np.unique(np.hstack([each.keys for each in batches]), return_inverse=True)
-        times = np.bincount(places, np.hstack([each.key_counts for each in batches]))
-        of_entities = np.concatenate([batch.true_keys() for batch in batches])
-        features = np.union1d(seen[times >= _LEAST_OCCURRENCES], of_entities)
+        # A batch takes hundreds of times the memory of its text, so it is built anew for each use.
+        groups = [examples[start : start + step] for start in range(0, len(examples), step)]
+        features = _chosen_features(map(Batch, groups))
         weights, transitions = np.zeros((len(features) + 1, OUTSIDE)), np.zeros((OUTSIDE + 1,) * 2)
         model = cls(features, weights, transitions)
         weights[model.rows_of(length_keys())] = _PRIOR
         weights[-1] = 0
         weight_squares = np.full_like(weights, 0.1)
         transition_squares = np.full_like(transitions, 0.1)
-        for batch in batches * epochs:
+        for batch in map(Batch, groups * epochs):
             rows, weight_slopes, transition_slopes = batch.gradient(model)
             weight_squares[rows] += weight_slopes**2
             weights[rows] += rate * weight_slopes / np.sqrt(weight_squares[rows])
@@ -192,7 +190,6 @@ class Batch:
             Part(part.variants, chunk.reshape(part.keys.shape))
             for part, chunk in zip(parts, chunks)
         ]
-        self.key_counts = self._sums_by_key(np.ones(len(self.first)))
         self._is_break = lattice.is_break
         places = np.arange(len(lattice))
         line_starts = np.where(np.roll(lattice.is_break, 1), places, 0)
@@ -215,6 +212,10 @@ class Batch:
         self._true_moves = np.zeros((OUTSIDE + 1,) * 2)
         np.add.at(self._true_moves, (ending, starting), 1)
 
+    def key_counts(self) -> np.ndarray:
+        """For each of the ``keys``, the number of segments that have it."""
+        return self._sums_by_key(np.ones(len(self.first)))
+
     def true_keys(self) -> np.ndarray:
         """The feature hashes of the true entities."""
         true = self._true_segments.any(axis=1)
@@ -266,6 +267,22 @@ class Batch:
         return np.bincount(self._key_places, np.concatenate(sums))
 
 
+def _chosen_features(batches: Iterator[Batch]) -> np.ndarray:
+    """The sorted hashes of the features that are frequent, or that a true entity has."""
+    seen, times = np.empty(0, np.uint64), np.empty(0, np.min_scalar_type(_LEAST_OCCURRENCES))
+    for batch in batches:
+        order = np.argsort(batch.keys)
+        keys, counts = batch.keys[order], batch.key_counts()[order]
+        places = np.searchsorted(seen, keys)
+        new = places == np.searchsorted(seen, keys, side="right")
+        seen, times = np.insert(seen, places[new], keys[new]), np.insert(times, places[new], 0)
+        places = np.searchsorted(seen, keys)
+        # Only whether a count reaches the threshold matters, so it stops there.
+        times[places] = np.minimum(times[places] + counts, _LEAST_OCCURRENCES)
+        times[np.searchsorted(seen, batch.true_keys())] = _LEAST_OCCURRENCES
+    return seen[times == _LEAST_OCCURRENCES]
+
+
 def _summed(weights: np.ndarray, rows_by_feature: np.ndarray) -> np.ndarray:
     scores = np.zeros((rows_by_feature.shape[1], OUTSIDE))
     for rows in rows_by_feature:
