@@ -24,7 +24,7 @@ from tillflow.storage.files import shared_root
 from tillflow.storage.scratch import BROADCAST_LIMIT_BYTES, broadcast_if_small, materialize
 from tillflow.streaming import delivery_times, ingest, matching, monitoring, order_state, shoppers
 from tillflow.streaming.fraud import fraud_detection
-from tillflow.streaming.runtime import await_all
+from tillflow.streaming.runtime import Pace, await_all
 from tillflow.streaming.sizing import StateSizing
 
 
@@ -172,6 +172,20 @@ def test_the_orders_of_a_flooded_cart_are_stored_once_under_several_keys(shop, w
     assert sum(per_key) == 400 and max(per_key) < 130
 
 
+def test_matching_reserves_no_disk_for_stores_that_hold_little(shop):
+    utilities = getattr(shop.spark._jvm, "org.apache.spark.util.Utils")
+    local_disk = Path(utilities.getLocalDir(shop.spark._jsc.sc().conf()))
+    of_other_streams = set(local_disk.rglob("MANIFEST-*"))
+    shop.send(CARTS, cart())
+    query = matching.start_cart_order_matches(replace(shop.runtime(), pace=Pace.EAGER))
+    try:
+        query.processAllAvailable()
+        manifests = set(local_disk.rglob("MANIFEST-*")) - of_other_streams
+        assert max(512 * file.stat().st_blocks for file in manifests) < 1 << 20
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize(
     "job", [order_state.order_state_upsert, fraud_detection, shoppers.stream_customer_totals]
 )

stream_cart_order_matches: reserve no disk for small state stores

Symptom: The stream took over 0.3 GB of local disk for 5,204 messages, and more with every state partition.
Evidence: It opens six RocksDB stores per partition, 72 here, and each reserved 4 MB for its manifest. The run was stopped at 0.30 GB, so larger inputs were not measured before.
Fix: This stream turns RocksDB's preallocation off. Its plan and checkpoints are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1600 -> 1087 s, shuffle 1.54 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.59 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10619 -> 5758 s, shuffle 9.21 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 3.49 GB, longest task 82 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1762 -> 1042 s, shuffle 1.54 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.59 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,6 +10,7 @@ from tillflow.functions.nulls import present
 from tillflow.functions.times import MINUTE, SECOND, duration_text, elapsed, period_number, shifted
 from tillflow.operators.cleaning import valid_records
 from tillflow.operators.windows import CLOCK, after_epoch, with_clock
+from tillflow.session import session_settings
 from tillflow.sources.topics import CARTS, ORDERS
 from tillflow.storage.scratch import materialize
 from tillflow.streaming.runtime import Runtime, await_all
@@ -52,7 +53,8 @@ def start_cart_order_matches(runtime: Runtime, wait: timedelta = TIME_TO_ORDER)
         "cart_total",
         elapsed("cart_time", "order_timestamp", SECOND).alias("seconds_to_order"),
     )
-    return runtime.serve(CART_ORDER_MATCHES, rows, _EVERY)
+    with session_settings(runtime.spark, runtime.sizing.join_settings()):
+        return runtime.serve(CART_ORDER_MATCHES, rows, _EVERY)
 
 
 def start_expired_carts(runtime: Runtime, wait: timedelta = TIME_TO_ORDER) -> StreamingQuery:

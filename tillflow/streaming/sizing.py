@@ -34,3 +34,12 @@ class StateSizing:
             }
             settings |= {f"spark.sql.streaming.stateStore.{name}": store[name] for name in store}
         return settings
+
+    def join_settings(self) -> dict[str, Setting]:
+        """Further settings for a stream that joins, and so has many stores in each partition."""
+        if not self.on_disk:
+            return {}
+        return {
+            # Otherwise every store reserves 4 MB of disk, however little it holds.
+            "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": False,
+        }
