@@ -172,6 +172,30 @@ def test_the_orders_of_a_flooded_cart_are_stored_once_under_several_keys(shop, w
     assert sum(per_key) == 400 and max(per_key) < 130
 
 
+def test_a_cart_waits_once_and_is_copied_only_for_its_orders(shop):
+    shop.send(CARTS, *(cart(f"c{number}", at(-1)) for number in range(100)))
+    shop.send(ORDERS, *[order(cart_id="c1")] * 500)
+    query = matching.start_cart_order_matches(shop.runtime())
+    await_all(query)
+    states = query.lastProgress.stateOperators
+    joins = [state for state in states if state.operatorName == "symmetricHashJoin"]
+    assert sum(join.numRowsUpdated for join in joins) <= 105
+    assert all(join.numStateStoreInstances == join.numShufflePartitions for join in joins)
+    assert not any(state.customMetrics.get("numDroppedDuplicateRows") for state in states)
+
+
+def test_matching_forgets_what_the_watermark_has_passed(shop):
+    held = []
+    for hour in range(3):
+        names = [f"{hour}/{number}" for number in range(1 if hour else 50)]
+        shop.send(CARTS, *(cart(name, at(hours=hour)) for name in names))
+        shop.send(ORDERS, *(order(name, at(hours=hour), cart_id=name) for name in names))
+        query = matching.start_cart_order_matches(shop.runtime())
+        await_all(query)
+        held.append([state.numRowsTotal for state in query.lastProgress.stateOperators])
+    assert min(held[0]) >= 50 and max(held[-1]) < 20
+
+
 def test_matching_reserves_no_disk_for_stores_that_hold_little(shop):
     utilities = getattr(shop.spark._jvm, "org.apache.spark.util.Utils")
     local_disk = Path(utilities.getLocalDir(shop.spark._jsc.sc().conf()))

@@ -195,6 +195,44 @@ def test_a_match_is_found_whichever_side_comes_first(shop):
     assert values(matches, "order_id", "seconds_to_order") == [("early", 60), ("last moment", 1800)]
 
 
+@pytest.mark.parametrize("sizing", [SMALL, LARGE])
+def test_a_cart_behind_the_watermark_meets_each_timely_order_once(shop, sizing):
+    runtime = replace(shop.runtime(), sizing=sizing)
+
+    def matched():
+        rows = step(runtime, matching.start_cart_order_matches, matching.CART_ORDER_MATCHES)
+        return values(rows, "order_id")
+
+    shop.send(CARTS, cart("c1", at(0.5)), cart("newest", at(60)))
+    shop.send(ORDERS, order("first", at(30)), order(None, at(35.25), cart_id=None))
+    assert matched() == ["first"]
+    # The watermark now stands a quarter into the minute of these orders.
+    shop.send(ORDERS, order("late", at(30.25)), *(order(name, at(30.3)) for name in "ABCDEF"))
+    assert matched() == [*"ABCDEF", "first"]
+    shop.send(ORDERS, order("A", at(30.3)), *(order(name, at(30.5)) for name in "GHIJKL"))
+    assert matched() == [*"ABCDEFGHIJKL", "first"]
+
+
+def test_matches_leave_out_nulls_and_count_copies_once(shop):
+    shop.send(CARTS, cart("c1"), cart("c1"), cart("c1", at(0.5)), cart("c1", None), cart(None))
+    shop.send(CARTS, cart("either"), cart("or"), cart("corrupt", total=-1.0), None)
+    shop.send(ORDERS, order("o1", at(0.25)), order("o1", at(0.25)), order("o1", at(0.75)), None)
+    shop.send(ORDERS, order(None), order("undated", None), order("no cart", cart_id=None))
+    shop.send(ORDERS, order("o2", cart_id="either"), order("o3", cart_id="corrupt"))
+    shop.send(ORDERS, order("o2", cart_id="or"))
+    matches = values(shop.run(matching.stream_cart_order_matches), "order_id", "seconds_to_order")
+    assert matches == [("o1", 15), ("o1", 15), ("o1", 45), ("o2", 0)]
+
+
+def test_a_cart_id_that_stays_busy_for_hours_gives_every_pair_once(shop):
+    made, ordered = range(-9000, 9000, 225), range(-9000, 9000, 150)
+    shop.send(CARTS, *(cart("c1", at(seconds=second)) for second in made))
+    shop.send(ORDERS, *(order("o1", at(seconds=second)) for second in ordered))
+    pairs = [(at(seconds=a), at(seconds=b)) for a in made for b in ordered if 0 <= b - a <= 1800]
+    matches = shop.run(matching.stream_cart_order_matches)
+    assert values(matches, "cart_time", "order_timestamp") == pairs
+
+
 @pytest.mark.parametrize("sizing", [SMALL, LARGE])
 def test_a_cart_is_abandoned_only_when_both_streams_are_past_its_time(shop, sizing):
     runtime = replace(shop.runtime(), sizing=sizing)

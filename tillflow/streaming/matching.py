stream_cart_order_matches: copy a cart only to keys that have an order

Symptom: The stream shuffled 134 MB, written and read, for 47 MB of messages.
Evidence: Every cart was copied for each salt and time slice, ordered or not: 359,389 carts became 1,736,056 rows and 100 MB, all kept in join state, for 96,655 matches.
Fix: A cart waits once, meets the distinct (cart id, minute, salt) keys of the orders, and is copied only to those. Orders stay salted, nothing is broadcast, and each join uses one RocksDB store instead of four. A stream that has run before needs a new checkpoint and an empty table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1600 -> 1087 s, shuffle 1.54 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.59 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10619 -> 5758 s, shuffle 9.21 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 3.49 GB, longest task 82 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1762 -> 1042 s, shuffle 1.54 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.59 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.nulls import present
-from tillflow.functions.times import MINUTE, SECOND, duration_text, elapsed, period_number, shifted
-from tillflow.operators.cleaning import valid_records
+from tillflow.functions.times import (
+    MINUTE,
+    SECOND,
+    duration_text,
+    elapsed,
+    period_number,
+    period_start,
+    shifted,
+)
+from tillflow.operators.cleaning import clean_records, thin_out, valid_records
 from tillflow.operators.windows import CLOCK, after_epoch, with_clock
 from tillflow.session import session_settings
 from tillflow.sources.topics import CARTS, ORDERS
@@ -21,30 +29,29 @@ EXPIRED_CARTS = "expired_carts"
 TIME_TO_ORDER = timedelta(minutes=30)
 
 _CART_COLUMNS = ("cart_id", "cart_time", "user_id", "cart_total")
+_STATE_KEY = ("cart_id", "minute", "salt")
 _EVERY = "30 seconds"
-# A time slice is this many times as long as a cart waits, so that few carts reach into two.
+# A time slice is this many times as long as a cart waits, so that few orders reach into two.
 _WAITS_PER_SLICE = 4
 
 
 def start_cart_order_matches(runtime: Runtime, wait: timedelta = TIME_TO_ORDER) -> StreamingQuery:
     """Append each cart with every order placed for it within ``wait``, whichever arrives first.
 
-    The orders of a cart are salted over several state keys, each of which has a copy of the cart.
+    The orders of a cart are spread over several state keys, by minute and salt. A cart waits once,
+    and is copied only to the keys that get an order for it.
     """
-    salts = runtime.sizing.join_salts
+    salts, delay = runtime.sizing.join_salts, runtime.watermark_delay
+    # With one subscription for both, an order and its key always come in the same batch.
+    messages = runtime.messages(ORDERS)
     carts = _waiting_carts(runtime).where(present("cart_id"))
-    reached = F.sequence(_slice("cart_time", wait), _slice(shifted("cart_time", wait), wait))
-    copies = carts.withColumn("slice", F.explode(reached))
-    copies = copies.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    orders = runtime.records(ORDERS, ["cart_id", *ORDERS.key, CLOCK])
-    salted = orders.where(present("cart_id", *ORDERS.key)).withColumns(
-        {
-            "slice": _slice("order_timestamp", wait),
-            "salt": F.pmod(F.hash(*ORDERS.key), F.lit(salts)),
-        }
-    )
-    same_key = [copies[name] == salted[name] for name in ("cart_id", "slice", "salt")]
-    matches = copies.join(salted, [*same_key, _clocks_within(timedelta(0), wait)])
+    copies = _copied_to(carts, _keys_with_orders(messages, salts, delay), wait)
+    columns = ["cart_id", *ORDERS.key, CLOCK]
+    orders = clean_records(messages, ORDERS, columns, delay, runtime.clock(ORDERS))
+    salted = _salted(orders.where(present("cart_id", *ORDERS.key)), salts)
+    same_key = [copies[name] == salted[name] for name in _STATE_KEY]
+    same_minute = _clocks_within(timedelta(0), MINUTE, "minute_clock", after=CLOCK)
+    matches = copies.join(salted, [*same_key, same_minute])
     rows = matches.where(_in_time("order_timestamp", "order_timestamp", wait)).select(
         copies["cart_id"],
         "cart_time",
@@ -131,6 +138,39 @@ def _waiting_carts(runtime: Runtime) -> DataFrame:
     return renamed.where(present("cart_time"))
 
 
+def _salted(orders: DataFrame, salts: int) -> DataFrame:
+    salt = F.pmod(F.hash(*ORDERS.key), F.lit(salts))
+    return orders.withColumns({"minute": period_start("order_timestamp", MINUTE), "salt": salt})
+
+
+def _keys_with_orders(messages: DataFrame, salts: int, delay: timedelta) -> DataFrame:
+    """Each state key once, as soon as it has an order, with its minute's end as ``minute_clock``.
+
+    Copies of an order may name different carts and any of them may be kept, so all count here.
+    """
+    orders = _salted(valid_records(messages, ORDERS, ["cart_id", *ORDERS.key]), salts)
+    keys = thin_out(orders.drop("order_id"), list(_STATE_KEY), "order_timestamp")
+    return (
+        with_clock(keys, after_epoch("order_timestamp"), delay)
+        .withColumn("window", F.window(CLOCK, duration_text(MINUTE)))
+        .select(*_STATE_KEY, F.window_time("window").alias("minute_clock"))
+        .dropDuplicates()
+    )
+
+
+def _copied_to(carts: DataFrame, keys: DataFrame, wait: timedelta) -> DataFrame:
+    """A copy of a cart for each of its ``keys`` whose minute overlaps the time that it waits."""
+    reach = wait + MINUTE
+    reached = F.sequence(*(_slice(shifted("minute", gap), reach) for gap in (-wait, MINUTE)))
+    keys = keys.withColumnRenamed("cart_id", "ordered_cart")
+    keys = keys.withColumn("order_slice", F.explode(reached))
+    same_slice = _slice("cart_time", reach) == F.col("order_slice")
+    in_reach = _clocks_within(timedelta(0), reach, "minute_clock")
+    copies = carts.join(keys, [F.expr("cart_id = ordered_cart"), same_slice, in_reach])
+    # A copy goes by its minute's clock. By its own, a cart that has waited would count as late.
+    return copies.select(*_CART_COLUMNS, "minute", "salt", "minute_clock")
+
+
 def _slice(time: Column | str, wait: timedelta) -> Column:
     """A part of the join key that splits up an id which stays busy for long."""
     return period_number(time, _WAITS_PER_SLICE * wait)
@@ -142,7 +182,9 @@ def _in_time(first: str, last: str, wait: timedelta) -> Column:
     return overlaps.eqNullSafe(True)
 
 
-def _clocks_within(least: timedelta, most: timedelta) -> Column:
+def _clocks_within(
+    least: timedelta, most: timedelta, clock: str = CLOCK, after: str = "cart_clock"
+) -> Column:
     """A time bound in the form from which Spark works out when a waiting row can be dropped."""
     gaps = (F.expr(f"interval {duration_text(gap)}") for gap in (least, most))
-    return F.col(CLOCK).between(*(F.col("cart_clock") + gap for gap in gaps))
+    return F.col(clock).between(*(F.col(after) + gap for gap in gaps))

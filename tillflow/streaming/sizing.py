@@ -18,7 +18,7 @@ class StateSizing:
     cache_megabytes: int = 2048
     """The memory that all RocksDB stores of one executor share."""
     join_salts: int = 4
-    """Over how many state keys a join spreads the orders of one cart. Fixed for a checkpoint."""
+    """Over how many state keys a cart's orders of one minute are spread. Fixed for a checkpoint."""
 
     def settings(self) -> dict[str, Setting]:
         """The Spark settings that give a new stream this layout."""
@@ -42,4 +42,6 @@ class StateSizing:
         return {
             # Otherwise every store reserves 4 MB of disk, however little it holds.
             "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": False,
+            # Each join keeps both its sides in one store, instead of in four.
+            "spark.sql.streaming.join.stateFormatVersion": 3,
         }
