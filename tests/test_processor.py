@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, sql_rows, values
-from tests.shop import at, cart, delivery, order
+from tests.shop import as_payload, at, cart, delivery, order
 from tillflow.cli import main
 from tillflow.definitions import definition
 from tillflow.jobs import jobs, streams
@@ -90,6 +90,25 @@ def test_catching_up_keeps_the_limit_and_stores_records_from_their_first_batch(s
         assert values(stored, "record_id", "event_time", "batch_no") == list(first.values())[::-1]
 
 
+@pytest.mark.parametrize("limit", [4, 100])
+def test_catching_up_stores_the_first_valid_copy_of_each_key_nulls_included(shop, limit):
+    keys = [(None, None), (None, at()), ("c1", None), ("c1", at())]
+    shop.send(CARTS, cart("c1", total=-1.0), None)
+    for user in ("first", "second"):
+        shop.send(CARTS, *(cart(*key, user_id=user) for key in keys))
+    twice = {"partition_id": 1, "msg_offset": 0, "arrived_at": at(1)}
+    shop.store(CARTS.archive, *[twice | {"msg_value": as_payload(cart("c2"))}] * 2)
+    account = shop.run(catch_up_in_limited_batches, max_messages_per_batch=limit)
+    fates = [row[2:] for row in values(account, *POSITION, "valid", "stored")]
+    invalid, stored, repeated = (False, False), (True, True), (True, False)
+    assert fates == [invalid] * 2 + [stored] * 4 + [repeated] * 4 + [stored] * 2
+    carts = rows_of(shop.runtime().within("catch_up").read(ingest.RAW_CARTS))
+    assert values(carts, *CARTS.key, "user_id") == [
+        *((*key, "first") for key in keys),
+        ("c2", at(), "u1"),
+    ]
+
+
 def test_a_failing_stream_ends_the_others_and_reports_why(shop):
     shop.send(ORDERS, order())
     runtime = replace(shop.runtime(), pace=Pace.LIVE)

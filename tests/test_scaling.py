@@ -15,6 +15,7 @@ from tests.shop import at, cart, delivery, order
 from tillflow.operators.cleaning import thin_out, valid_records
 from tillflow.operators.joins import lookup, salted_lookup
 from tillflow.operators.revenue import LOCATION_FIELDS, LOCATION_KEY, revenue_by_location
+from tillflow.operators.timeline import time_bounds
 from tillflow.operators.trips import trip_times
 from tillflow.plans import carts, customers, dashboard, deliveries, sales, topic_traffic
 from tillflow.session import session_settings
@@ -23,6 +24,7 @@ from tillflow.sources.topics import CARTS, DELIVERIES, ORDERS
 from tillflow.storage.files import shared_root
 from tillflow.storage.scratch import BROADCAST_LIMIT_BYTES, broadcast_if_small, materialize
 from tillflow.streaming import delivery_times, ingest, matching, monitoring, order_state, shoppers
+from tillflow.streaming.catch_up import catch_up_in_limited_batches
 from tillflow.streaming.fraud import fraud_detection
 from tillflow.streaming.runtime import Pace, await_all
 from tillflow.streaming.sizing import StateSizing
@@ -210,6 +212,19 @@ def test_matching_reserves_no_disk_for_stores_that_hold_little(shop):
         query.stop()
 
 
+def test_catching_up_finds_the_period_of_a_batch_without_grouping_it(shop, plan_of, monkeypatch):
+    periods = []
+
+    def noted_bounds(rows, time):
+        periods.append(rows.agg(F.min(time), F.max(time)))
+        return time_bounds(rows, time)
+
+    monkeypatch.setattr("tillflow.operators.orders.time_bounds", noted_bounds)
+    shop.send(ORDERS, order(), order())
+    assert values(shop.run(catch_up_in_limited_batches), "stored") == [False, True]
+    assert periods and not any("hashpartitioning" in plan_of(period) for period in periods)
+
+
 @pytest.mark.parametrize(
     "job", [order_state.order_state_upsert, fraud_detection, shoppers.stream_customer_totals]
 )

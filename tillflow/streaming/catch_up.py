@@ -53,8 +53,7 @@ def _start_topic(runtime: Runtime, topic: Topic) -> StreamingQuery:
 
     def store(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            first = F.min_by(F.struct(*POSITION, *schema.names), F.struct(*POSITION)).alias("first")
-            unique = rows.where("valid").groupBy(*topic.key).agg(first).select("first.*")
+            unique = _first_copies(rows.where("valid").drop("valid"), topic)
             with cached(not_yet_stored(unique, table.read(), topic)) as new:
                 entries = flag_matches(rows, new.select(*POSITION), "stored").withColumns(
                     {
@@ -71,6 +70,17 @@ def _start_topic(runtime: Runtime, topic: Topic) -> StreamingQuery:
     return runtime.for_each_batch(f"accounted_{name}", messages, store, "5 seconds")
 
 
+def _first_copies(records: DataFrame, topic: Topic) -> DataFrame:
+    """Of each key, the record at the least position.
+
+    The key is taken from the grouping and not from the chosen record. Spark can then find the
+    period that these records cover from their times alone, without grouping them a second time.
+    """
+    others = [name for name in records.columns if name not in topic.key]
+    first = F.min_by(F.struct(*others), F.struct(*POSITION)).alias("first")
+    return records.groupBy(*topic.key).agg(first).select(*topic.key, "first.*")
+
+
 def catch_up_in_limited_batches(
     spark: SparkSession,
     data_dir: str,
