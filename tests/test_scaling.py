@@ -25,6 +25,7 @@ from tillflow.storage.files import shared_root
 from tillflow.storage.scratch import BROADCAST_LIMIT_BYTES, broadcast_if_small, materialize
 from tillflow.streaming import delivery_times, ingest, matching, monitoring, order_state, shoppers
 from tillflow.streaming.catch_up import catch_up_in_limited_batches
+from tillflow.streaming.consumers import consumer_report, start_consumers
 from tillflow.streaming.fraud import fraud_detection
 from tillflow.streaming.runtime import Pace, await_all
 from tillflow.streaming.sizing import StateSizing
@@ -225,6 +226,13 @@ def test_catching_up_finds_the_period_of_a_batch_without_grouping_it(shop, plan_
     assert periods and not any("hashpartitioning" in plan_of(period) for period in periods)
 
 
+def test_the_consumer_report_scans_each_topic_once(shop, plan_of):
+    await_all(*start_consumers(shop.runtime()))
+    plan = plan_of(consumer_report(shop.runtime()))
+    for topic in (CARTS, ORDERS, DELIVERIES):
+        assert plan.count(f"{shop.data_dir}/{topic.archive}.parquet") == 1
+
+
 @pytest.mark.parametrize(
     "job", [order_state.order_state_upsert, fraud_detection, shoppers.stream_customer_totals]
 )

@@ -146,6 +146,23 @@ def test_services_skip_what_was_retained_and_keep_their_start_for_good(shop):
     assert report(processor="latest") == [("delivery_service", 1, 2, 1), ("processor", 0, 3, 0)]
 
 
+def test_each_consumer_is_counted_with_unreadable_and_repeated_messages(shop):
+    runtime = replace(shop.runtime(), start_positions=LIVE_START_POSITIONS)
+    ordered = cart(next(filter(is_ordered, map(str, range(100)))))
+    shop.send(CARTS, ordered, None)
+    await_all(*start_consumers(runtime))
+    shop.send(CARTS, ordered, ordered, cart(None))
+    shop.store(CARTS.archive, *[{"partition_id": None, "msg_offset": 7}] * 2)
+    await_all(*start_consumers(runtime))
+    report = rows_of(consumer_report(runtime))
+    assert values(report, "consumer", "partition_id", "skipped", "consumed", "published") == [
+        ("order_service", None, 0, 2, 0),
+        ("order_service", 0, 2, 3, 2),
+        ("processor", None, 0, 2, 0),
+        ("processor", 0, 0, 5, 0),
+    ]
+
+
 def test_each_order_id_passes_as_one_of_its_own_records(spark, data_dir):
     passed = rows_of(stream_dedup_orders_by_id(spark, data_dir))
     messages = readable_messages(data_dir, ORDERS).values()

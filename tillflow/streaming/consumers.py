@@ -37,7 +37,7 @@ def start_consumers(runtime: Runtime) -> list[StreamingQuery]:
     reads = runtime.folder_store.table(SERVICE_READS).create(_READS)
 
     def note(consumer: str, topic: Topic, messages: DataFrame, batch: Batch) -> None:
-        reads.write(_consumption(_labelled(messages, consumer, topic)), batch)
+        reads.write(_consumption(_labelled(messages, [consumer], topic)), batch)
 
     starters = [lambda runtime: start_accounted_ingest(runtime.as_consumer(PROCESSOR))]
     for name, (start, topic, _) in _SERVICES.items():
@@ -48,19 +48,18 @@ def start_consumers(runtime: Runtime) -> list[StreamingQuery]:
 def consumer_report(runtime: Runtime) -> DataFrame:
     """Per consumer and partition of topics in folders: messages skipped, consumed and answered."""
 
-    def counted(data_dir: str, stored: Topic, consumer: str, topic: Topic, name: str) -> DataFrame:
-        messages = _labelled(load(runtime.spark, data_dir, stored.archive), consumer, topic)
+    def counted(data_dir: str, stored: Topic, by: list[str], topic: Topic, name: str) -> DataFrame:
+        messages = _labelled(load(runtime.spark, data_dir, stored.archive), by, topic)
         return messages.select(*_READER, F.lit(1).alias(name))
 
     account = runtime.folder_store.table(MESSAGE_ACCOUNT).read()
     facts = [
         runtime.folder_store.table(SERVICE_READS).read(),
         _consumption(account.withColumn("consumer", F.lit(PROCESSOR))),
-        *(counted(runtime.bus.data_dir, topic, PROCESSOR, topic, "held") for topic in TOPICS),
+        *(counted(runtime.bus.data_dir, topic, _readers(topic), topic, "held") for topic in TOPICS),
     ]
     for name, (_, topic, answers) in _SERVICES.items():
-        facts.append(counted(runtime.bus.data_dir, topic, name, topic, "held"))
-        facts.append(counted(runtime.outbox.data_dir, answers, name, topic, "published"))
+        facts.append(counted(runtime.outbox.data_dir, answers, [name], topic, "published"))
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
     return together.groupBy(*_READER).agg(
         (F.count("held") - sum_or_zero("consumed")).alias("skipped"),
@@ -70,8 +69,14 @@ def consumer_report(runtime: Runtime) -> DataFrame:
     )
 
 
-def _labelled(messages: DataFrame, consumer: str, topic: Topic) -> DataFrame:
-    return messages.withColumns({"consumer": F.lit(consumer), "topic": F.lit(topic.name)})
+def _readers(topic: Topic) -> list[str]:
+    return [PROCESSOR, *(name for name, (_, source, _) in _SERVICES.items() if source is topic)]
+
+
+def _labelled(messages: DataFrame, consumers: list[str], topic: Topic) -> DataFrame:
+    """Each message once for each of the ``consumers``, so that one scan serves them all."""
+    labelled = messages.withColumn("topic", F.lit(topic.name))
+    return labelled.withColumn("consumer", F.explode(F.lit(consumers)))
 
 
 def _consumption(messages: DataFrame) -> DataFrame:
